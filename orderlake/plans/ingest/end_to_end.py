@@ -58,7 +58,7 @@ def continuous_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         _land_exports(lake, data_dir)
         records.where(is_backlog).write.parquet(lake.bus)
         bus = stream_bus(spark, lake.bus)
-        with deployed(bus, lake, every="1 second", refresh_every="2 seconds") as job:
+        with deployed(bus, lake, every="1 second", refresh_seconds=10) as job:
             records.where(~is_backlog).write.parquet(f"{lake.bus}/_pending/later")
             job.catch_up()
             Folder(spark, lake.bus).move_up("_pending")

@@ -60,7 +60,8 @@ def stream_status_transitions(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """A row for each snapshot whose status differs from its order's previous one."""
-    store = _keep(spark, data_dir, lake_dir, "transitions", order_tracking.start_status_transitions)
+    start = order_tracking.start_status_transitions
+    store = _keep(spark, data_dir, lake_dir, "status_transitions", start)
     return store.read(order_tracking.STATUS_TRANSITIONS)
 
 
@@ -68,7 +69,7 @@ def stream_order_balance(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """What each order was billed and has paid, and whether that settles it."""
-    store = _keep(spark, data_dir, lake_dir, "balances", order_tracking.start_order_balances)
+    store = _keep(spark, data_dir, lake_dir, "order_balances", order_tracking.start_order_balances)
     return store.read(order_tracking.ORDER_BALANCES)
 
 
@@ -76,7 +77,8 @@ def stream_order_payment_join(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Orders with the payments that arrived within half an hour, and the orders that got none."""
-    store = _keep(spark, data_dir, lake_dir, "matches", order_tracking.start_payment_matches)
+    start = order_tracking.start_payment_matches
+    store = _keep(spark, data_dir, lake_dir, "payment_matches", start)
     return store.read(order_tracking.PAYMENT_MATCHES)
 
 
@@ -99,6 +101,6 @@ def _keep(
     start: Callable[[DataFrame, Store], StreamingQuery],
 ) -> Store:
     with open_lake(spark, lake_dir) as lake:
-        store = lake.store(f"live/{name}")
+        store = lake.live(name)
         runner.run(start(stream_bus(spark, bus_path(data_dir)), store))
         return store

@@ -7,10 +7,20 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_ON_A_MOUNT = {
+    # Listing a few thousand folders is quicker there than scheduling a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # The default manager starts several processes for each checkpoint file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def job_defaults(spark: SparkSession) -> dict[str, str]:
+
+def job_defaults(spark: SparkSession, on_mount: bool) -> dict[str, str]:
     """Settings for jobs that stream or write. They affect speed and memory, never results."""
-    return {
+    settings = {
         # Deduplication state outgrows the heap; RocksDB keeps it on disk and uploads only changes.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +29,7 @@ def job_defaults(spark: SparkSession) -> dict[str, str]:
         # List date folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
     }
+    return settings | _ON_A_MOUNT if on_mount else settings
 
 
 def core_count(spark: SparkSession) -> int:
@@ -47,13 +58,19 @@ def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> li
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one machine, as used in development and tests."""
+    """A session for small data on one machine, as used in development and tests."""
     chosen = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "4g",
+        # Short jobs end before optimised machine code pays off, and reuse generated classes.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         **(settings or {}),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("orderlake")

@@ -25,6 +25,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._at(""))
 
+    def is_mounted(self) -> bool:
+        """Whether it lies on a local or network mount, as opposed to HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._at("")).getLength()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.events.kinds import EventKind
 from orderlake.schemas import RAW_ARCHIVE
 from orderlake.session import defaults, job_defaults
+from orderlake.sources.folder import Folder
 from orderlake.sources.store import Store
 from orderlake.sources.workspace import shared_folder
 
@@ -56,6 +57,9 @@ class Lake:
     def store(self, name: str) -> Store:
         return Store(self.spark, f"{self.root}/{name}")
 
+    def live(self, table: str) -> Store:
+        return self.store(f"live/{table}")
+
     def read_raw(self) -> DataFrame:
         return self.spark.read.schema(RAW_ARCHIVE).json(self.raw)
 
@@ -66,8 +70,9 @@ class Lake:
 @contextmanager
 def open_lake(spark: SparkSession, root: str | None = None) -> Iterator[Lake]:
     """Work on the lake at ``root``, or on a new one in the shared folder, under the job defaults."""
-    with defaults(spark, job_defaults(spark)):
-        yield Lake(spark, root or f"{shared_folder(spark)}/orderlake-run-{uuid4().hex}")
+    root = root or f"{shared_folder(spark)}/orderlake-run-{uuid4().hex}"
+    with defaults(spark, job_defaults(spark, Folder(spark, root).is_mounted())):
+        yield Lake(spark, root)
 
 
 def write_processed(rows: DataFrame, kind: EventKind, path: str) -> None:

@@ -74,7 +74,7 @@ def start_processed(
 
     for kind in kinds:
         Folder(lake.spark, lake.processed(kind)).create()
-    writer = fresh.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = runner.for_each_batch(fresh, write_batch)
     return runner.start(writer, lake.checkpoint("_".join(kind.table for kind in kinds)), every)
 
 

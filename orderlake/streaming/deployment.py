@@ -1,10 +1,13 @@
 """All layers as one job: bus to lake, lake to staging, staging to the star schema."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import chain
+from threading import Event, Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +18,7 @@ from orderlake.streaming.staging import start_staging
 from orderlake.warehouse.refresh import is_up_to_date, refresh
 from orderlake.warehouse.staged import Staged
 
-_CATCH_UP_POLL_SECONDS = 0.5
+REFRESH_SECONDS = 300
 
 
 def sync_once(bus: DataFrame, lake: Lake) -> None:
@@ -36,42 +39,55 @@ def refresh_from_staging(lake: Lake) -> None:
 
 
 class Deployment:
-    """The running consumer, staging copies and refresh timer. See ``deployed``."""
+    """The refresh timer that runs beside the consumer and staging streams. See ``deployed``."""
 
-    def __init__(self, lake: Lake, queries: list[StreamingQuery]):
+    def __init__(self, lake: Lake, streams: list[StreamingQuery], refresh_seconds: float):
         self._lake = lake
-        self._queries = queries
+        self._streams = streams
+        self._stopping = Event()
+        self._refreshing = Lock()
+        self._thread = ThreadPoolExecutor(max_workers=1)
+        self._timer = self._thread.submit(
+            inheritable_thread_target(lake.spark)(self._keep_refreshing), refresh_seconds
+        )
 
     def wait(self) -> None:
-        """Block until some part fails, and raise its error."""
-        runner.watch(self._queries)
+        """Block until a stream or a refresh fails, and raise its error."""
+        while any(stream.isActive for stream in self._streams) and not self._timer.done():
+            runner.watch(self._streams, seconds=1)
+        runner.watch(self._streams, seconds=0)
+        self.stop()
 
     def catch_up(self) -> None:
-        """Block until the warehouse reflects everything that has arrived."""
-        *streams, _timer = self._queries
-        for stream in streams:
+        """Wait until all that has arrived is staged, and refresh ahead of the timer."""
+        for stream in self._streams:
             stream.processAllAvailable()
-        staged = Staged(self._lake.spark, self._lake.staging)
-        while not is_up_to_date(self._lake.warehouse, staged):
-            runner.watch(self._queries, _CATCH_UP_POLL_SECONDS)
+        self._refresh()
+
+    def stop(self) -> None:
+        """End the timer, letting a refresh under way finish."""
+        self._stopping.set()
+        self._thread.shutdown()
+        self._timer.result()
+
+    def _keep_refreshing(self, seconds: float) -> None:
+        while not self._stopping.wait(seconds):
+            self._refresh()
+
+    def _refresh(self) -> None:
+        with self._refreshing:
+            refresh_from_staging(self._lake)
 
 
 @contextmanager
 def deployed(
-    bus: DataFrame, lake: Lake, every: str = LIVE_INTERVAL, refresh_every: str = "5 minutes"
+    bus: DataFrame, lake: Lake, every: str = LIVE_INTERVAL, refresh_seconds: float = REFRESH_SECONDS
 ) -> Iterator[Deployment]:
     """Keep all layers running side by side for the length of a block."""
-    parts = chain(
-        start_consumer(bus, lake, every),
-        start_staging(lake, every),
-        _start_refresh_timer(lake, refresh_every),
-    )
-    with runner.running(parts) as queries:
-        yield Deployment(lake, queries)
-
-
-def _start_refresh_timer(lake: Lake, every: str) -> Iterator[StreamingQuery]:
-    """A stream of ticks, so that the refresh is scheduled and supervised like the other parts."""
-    ticks = lake.spark.readStream.format("rate").option("numPartitions", 1).load()
-    writer = ticks.writeStream.foreachBatch(lambda _ticks, _id: refresh_from_staging(lake))
-    yield runner.start(writer, lake.checkpoint("refresh_timer"), every)
+    layers = chain(start_consumer(bus, lake, every), start_staging(lake, every))
+    with runner.running(layers) as streams:
+        deployment = Deployment(lake, streams, refresh_seconds)
+        try:
+            yield deployment
+        finally:
+            deployment.stop()

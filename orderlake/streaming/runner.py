@@ -1,12 +1,34 @@
 """Starting and supervising streaming queries."""
 
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _POLL_SECONDS = 0.25
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch of new or updated rows, and its id, to ``handle``.
+
+    Spark turns adaptive execution off for a stream with state. The batch is already planned
+    when it gets here, so the joins and writes of ``handle`` can have it back, and with it the
+    splitting of hot keys and the sizing of files.
+    """
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        settings = batch.sparkSession.conf
+        of_the_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
+        try:
+            handle(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, of_the_stream)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle_adaptively)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -46,7 +46,7 @@ def start_changing(
         with store.change(batch_id) as change:
             apply(change, batch)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = runner.for_each_batch(stream, write_batch)
     return runner.start(writer, store.root / "_checkpoint", every)
 
 

@@ -89,7 +89,7 @@ def start_export_copy(lake: Lake, export: Export, every: str | None = None) -> S
             add_files_once(lines, batch_id, target, write_accepted)
 
     stream = stream_exports(lake.spark, source, export.file_schema)
-    writer = stream.writeStream.foreachBatch(write_batch)
+    writer = runner.for_each_batch(stream, write_batch)
     return runner.start(writer, lake.checkpoint(export.staging_table), every)
 
 

@@ -1,11 +1,14 @@
 """Comparing Spark results with plain SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from orderlake.plans.plain_sql import plain_sql, with_cleaned_inputs
 from orderlake.schemas import TABLES
@@ -14,6 +17,28 @@ from orderlake.sources.tables import table_path
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+@dataclass(frozen=True)
+class Result:
+    """A collected DataFrame, with the physical plan that produced it."""
+
+    rows: list[Row]
+    dtypes: list[tuple[str, str]]
+    plan: str
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        rows = frame.collect()
+        with redirect_stdout(io.StringIO()) as plan:
+            frame.explain()
+        return cls(rows, frame.dtypes, plan.getvalue())
+
+    def pick(self, *columns: str) -> list[tuple]:
+        return [tuple(row[name] for name in columns) for row in self.rows]
+
+    def column(self, name: str) -> list:
+        return [row[name] for row in self.rows]
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table that the data folder has."""
     connection = duckdb.connect()
@@ -30,20 +55,14 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
     return connect(data_dir).execute(with_cleaned_inputs(statement)).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> list:
-    """Check types and rows of the columns that the query's SQL states; return all of ``result``."""
+def assert_matches_sql(result: DataFrame | Result, query: Callable, data_dir: str) -> None:
+    """Check the types and rows of the columns that the query's SQL states."""
+    result = Result.of(result) if isinstance(result, DataFrame) else result
     connection, statement = connect(data_dir), plain_sql(query)
     described = connection.execute(f"DESCRIBE {statement}").fetchall()
     types = {name: _SPARK_TYPES.get(kind.lower(), kind.lower()) for name, kind, *_ in described}
     assert [column for column in result.dtypes if column[0] in types] == list(types.items())
-    rows = result.collect()
-    assert_same_rows(pick(rows, *types), connection.execute(statement).fetchall())
-    return rows
-
-
-def pick(rows: Iterable, *columns: str) -> list[tuple]:
-    """Some columns of Spark rows, as tuples."""
-    return [tuple(row[name] for name in columns) for row in rows]
+    assert_same_rows(result.pick(*types), connection.execute(statement).fetchall())
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
