@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.events.kinds import EVENT_TYPES, ITEM, KINDS, ORDER, PAYMENT, EventKind
@@ -40,24 +41,28 @@ _REQUIREMENTS = {
     PAYMENT: {"bad_payment_value": "payment_value > 0"},
 }
 
-_FRAME = schemas.schema(envelope=schemas.ENVELOPE, complete=schemas.BOOLEAN)
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
-def with_envelope(records: DataFrame) -> DataFrame:
+def with_envelope(records: DataFrame, envelope: StructType = schemas.ENVELOPE) -> DataFrame:
     """Add the envelope fields of ``payload``, all null unless it ``is_well_formed``.
 
-    On its own ``from_json`` ignores whatever follows the first value and can salvage fields
-    from broken text. So the payload is parsed inside a frame, whose last field the parser
-    reaches only if the payload was exactly one complete value.
+    On its own ``from_json`` ignores whatever follows the first value. So the payload is parsed
+    inside a frame, whose last field is reached only if the payload was one complete value.
+    The parser also steps over a flaw in a declared field, be it a wrong type or broken syntax.
+    The few flawed payloads are read again with no field declared, which tells the two apart.
     """
     framed = F.concat(F.lit('{"envelope":'), "payload", F.lit(',"complete":true}'))
-    parsed = F.from_json(framed, _FRAME, {"allowSingleQuotes": "false"})
-    envelope = F.when(F.col("complete"), F.col("envelope"))
+    end = schemas.schema(complete=schemas.BOOLEAN)
+    frame = schemas.schema(end, envelope=envelope, flawed=schemas.STRING)
+    complete = F.when(F.col("flawed").isNull(), F.col("complete")).otherwise(
+        F.from_json(framed, end, _STRICT_JSON)["complete"]
+    )
     # Filters cannot be pushed through the generator, where each would repeat the parsing.
     return (
-        records.select("*", F.inline(F.array(parsed)))
-        .withColumns({"envelope": envelope, "is_well_formed": envelope.isNotNull()})
-        .select(*records.columns, "envelope.*", "is_well_formed")
+        records.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
+        .withColumn("envelope", F.when(complete, F.col("envelope")))
+        .select(*records.columns, "envelope.*", F.isnotnull("envelope").alias("is_well_formed"))
     )
 
 

@@ -1,5 +1,7 @@
 """Calendar and clock expressions on zoneless UTC times. None reads the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def is_before(time: Column | str, day: date) -> Column:
+    """Whether a time or date lies before the start of ``day``."""
+    return as_column(time) < F.lit(day.isoformat()).cast("date")
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of a time's month."""
     return F.trunc(day_of(time), "month")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import is_filled, or_unknown
+from orderlake.functions.times import is_before
 from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import with_running_sums
 from orderlake.plans.reports.customers import buying_habits, order_spend
@@ -52,7 +53,7 @@ def product_recommendations(
         Staged(spark, data_dir)
         .sold_items()
         .where(is_filled("customer_id") & is_filled("product_id"))
-        .where(F.col("purchase_ts") < train_before)
+        .where(is_before("purchase_ts", train_before))
         .groupBy("customer_id", "product_id")
         .agg(F.min(or_unknown("seller_id")).alias("seller"))
     )

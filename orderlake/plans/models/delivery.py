@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import is_finite
 from orderlake.functions.text import or_unknown
-from orderlake.functions.times import day_of, days_between, is_late
+from orderlake.functions.times import day_of, days_between, is_before, is_late
 from orderlake.operators.joins import lookup, lookup_as_of
 from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
@@ -98,7 +98,7 @@ def _purchase_features(staged: Staged, train_before: date) -> tuple[DataFrame, D
     orders = materialize(
         lookup_as_of(orders, addresses, "customer_id", "day", "load_date").select(
             "order_id",
-            (F.col("day") < train_before).alias("is_past"),
+            is_before("day", train_before).alias("is_past"),
             or_unknown("customer_state").alias("state"),
             or_unknown("seller_id").alias("seller"),
             F.log1p(F.greatest(promised, F.lit(0))).alias("log_promise"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import is_filled
-from orderlake.functions.times import day_of
+from orderlake.functions.times import day_of, is_before
 from orderlake.schemas import PRODUCT_MEASURES
 from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
@@ -70,7 +70,7 @@ def missing_category_prediction(
     products = materialize(
         Staged(spark, data_dir).latest_products().withColumn("staged_category", staged_category)
     )
-    is_known = (F.col("load_date") < train_before) & F.col("staged_category").isNotNull()
+    is_known = is_before("load_date", train_before) & F.col("staged_category").isNotNull()
     logs = [F.log1p(F.when(F.col(name) > 0, F.col(name))) for name in PRODUCT_MEASURES]
     n_known, *means = products.where(is_known).agg(F.count("*"), *map(F.avg, logs)).first()
     filled = [F.coalesce(log, F.lit(mean or 0.0)) for log, mean in zip(logs, means, strict=True)]

@@ -5,9 +5,10 @@ rewritten files for new ones. Compacted files go to a store instead, published t
 the names of the files that they replace, and ``read_orders`` combines the two.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
@@ -50,10 +51,11 @@ def compact_orders(lake: Lake, closed_before: date, file_bytes: int = 128 * 2**2
             )
             .withColumn("n_needed", F.ceil(F.col("n_bytes") / file_bytes))
             .where(F.col("n_files") > F.col("n_needed"))
+            .withColumn("first_task", F.sum("n_needed").over(Window.orderBy("purchase_date")))
         )
         if bytes_due := due.agg(F.sum("n_bytes")).first()[0]:
             folder = change.add_folder(_ORDERS)
-            tasks = max(core_count(lake.spark), bytes_due // file_bytes)
+            tasks = max(core_count(lake.spark), math.ceil(bytes_due / file_bytes))
             _rewrite(orders.join(due, "purchase_date"), folder, tasks)
             _check_row_counts(lake.spark.read.schema(ORDER.schema).parquet(folder), due)
             change.append(_REPLACED, files.join(due, "purchase_date", "left_semi"))
@@ -61,9 +63,10 @@ def compact_orders(lake: Lake, closed_before: date, file_bytes: int = 128 * 2**2
 
 
 def _rewrite(rows: DataFrame, folder: str, tasks: int) -> None:
+    """Deal the new files out to the tasks in turn, so that no task gets two of one date."""
     new_file = F.pmod(F.xxhash64("file", "row_in_file"), F.col("n_needed"))
-    by_file = rows.repartition(tasks, "purchase_date", new_file).select(*ORDER.schema.names)
-    by_file.write.partitionBy("purchase_date").parquet(folder)
+    by_file = rows.repartitionById(tasks, (F.col("first_task") + new_file).cast("int"))
+    by_file.select(*ORDER.schema.names).write.partitionBy("purchase_date").parquet(folder)
 
 
 def _check_row_counts(written: DataFrame, due: DataFrame) -> None:
