@@ -9,30 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake import plans
 from orderlake.events.encoding import read_feed_events
 from orderlake.events.kinds import KINDS
+from orderlake.events.reconciliation import reconcile, summarize
 from orderlake.events.replay import replay
 from orderlake.operators.sampling import shuffled_sample
-from orderlake.sources.bus import publish, stream_bus, stream_kafka
+from orderlake.sources.brokers import CONNECTORS, publish_to_kafka, stream_broker
+from orderlake.sources.bus import publish, stream_bus
 from orderlake.sources.catalog import register_processed
 from orderlake.sources.compaction import compact_orders
 from orderlake.sources.lake import Lake, open_lake
-from orderlake.streaming import monitors, order_tracking, runner
+from orderlake.streaming import runner
 from orderlake.streaming.consumer import LIVE_INTERVAL, start_consumer
 from orderlake.streaming.deployment import REFRESH_SECONDS, deployed, sync_once
+from orderlake.streaming.live import live_tables
 from orderlake.streaming.staging import start_staging
+from orderlake.views import run_sql
 from orderlake.warehouse.refresh import refresh
 from orderlake.warehouse.staged import Staged
 
-_LIVE_TABLES = {
-    "event_counts": monitors.start_event_counts,
-    "key_activity": monitors.start_key_activity,
-    "sliding_payments": monitors.start_sliding_payments,
-    "category_sales": monitors.start_category_sales,
-    "order_status": order_tracking.start_order_status,
-    "status_transitions": order_tracking.start_status_transitions,
-    "order_balances": order_tracking.start_order_balances,
-    "payment_matches": order_tracking.start_payment_matches,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -45,12 +38,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Publish the rows of the three CSV feeds as events on the lake's bus."""
+    """Publish the rows of the three CSV feeds as events, on the lake's bus or to Kafka."""
     paths = {kind: getattr(args, kind.table) for kind in KINDS}
     events = read_feed_events(lake.spark, paths, f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}")
     if args.sample:
         events = shuffled_sample(events, args.sample, "send_order")
-    publish(events, lake.bus)
+    if args.kafka:
+        publish_to_kafka(events, dict(args.kafka))
+    else:
+        publish(events, lake.bus)
 
 
 def _consume(lake: Lake, args: argparse.Namespace) -> None:
@@ -66,7 +62,7 @@ def _stage(lake: Lake, args: argparse.Namespace) -> None:
 def _refresh(lake: Lake, args: argparse.Namespace) -> None:
     """Load both dimensions and the fact from staging, and publish them together."""
     staged = Staged(lake.spark, lake.staging)
-    refresh(lake.warehouse, staged, args.date, latest_only=not args.all_staged_rows)
+    refresh(lake.warehouse, staged, args.date, deduplicate=not args.all_staged_rows)
 
 
 def _sync(lake: Lake, args: argparse.Namespace) -> None:
@@ -79,11 +75,9 @@ def _sync(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _live(lake: Lake, args: argparse.Namespace) -> None:
-    """Keep a live table current from the bus."""
-    start, extras = _LIVE_TABLES[args.table], {}
-    if start is monitors.start_category_sales:
-        extras["products"] = Staged(lake.spark, lake.staging).latest_products()
-    runner.run(start(_bus(lake, args), store=lake.live(args.table), every=args.every, **extras))
+    """Keep live tables current from the bus."""
+    bus, tables = _bus(lake, args), live_tables(lake.staging)
+    runner.run(tables[name].start(bus, lake.live(name), args.every) for name in args.tables)
 
 
 def _replay(lake: Lake, _: argparse.Namespace) -> None:
@@ -101,9 +95,29 @@ def _register(lake: Lake, args: argparse.Namespace) -> None:
     register_processed(lake, args.database)
 
 
+def _reconcile(lake: Lake, args: argparse.Namespace) -> None:
+    """Check key by key that the raw archive, the processed tables and staging agree."""
+    keys = reconcile(lake)
+    _deliver(keys.where("verdict != 'sound'") if args.keys else summarize(keys), args)
+
+
+def _retired(lake: Lake, args: argparse.Namespace) -> None:
+    """Print the folders of a store that its newest versions no longer use."""
+    for folder in lake.store(args.store).retired_folders(args.keep_versions):
+        print(folder)
+
+
+def _sql(lake: Lake, args: argparse.Namespace) -> None:
+    """Run a SQL statement on the lake's tables, and show or save its result."""
+    _deliver(run_sql(lake, args.statement), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or save its result."""
-    result = getattr(plans, args.name)(spark, args.data_dir)
+    _deliver(getattr(plans, args.name)(spark, args.data_dir), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -111,11 +125,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _bus(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    if args.kafka:
-        return stream_kafka(lake.spark, dict(option.split("=", 1) for option in args.kafka))
+    if args.broker:
+        return stream_broker(lake.spark, args.broker, dict(args.option or ()))
     return stream_bus(lake.spark, args.bus or lake.bus, args.files_per_batch)
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -128,7 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--bus", help="a bus file or folder other than the lake's own")
     source.add_argument("--files-per-batch", type=int, help="work a backlog off in such steps")
-    source.add_argument("--kafka", action="append", metavar="OPTION=VALUE", help="read from Kafka")
+    source.add_argument("--broker", choices=CONNECTORS, help="read a message broker instead")
+    settings = {"action": "append", "type": _name_and_value, "metavar": "NAME=VALUE"}
+    source.add_argument("--option", **settings, help="an option of the broker's connector")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--out", help="a new folder to write the result to as Parquet")
 
     def job(name: str, run: Callable, *shared: argparse.ArgumentParser) -> Callable:
         command = commands.add_parser(name, help=run.__doc__, parents=shared)
@@ -140,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     for kind in KINDS:
         option(f"--{kind.table}", required=True, help="a CSV file, or a folder of them")
     option("--sample", type=int, help="publish only this many events, drawn at random")
+    option("--kafka", **settings, help="send to Kafka with this connector option")
 
     option = job("consume", _consume, source, timing)
     option("--shared-read", action="store_true", help="read the bus once for all three tables")
@@ -148,13 +174,13 @@ def _parser() -> argparse.ArgumentParser:
 
     option = job("refresh", _refresh)
     option("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="the run date")
-    option("--all-staged-rows", action="store_true", help="load all rows of an id, not its last")
+    option("--all-staged-rows", action="store_true", help="load repeated rows too, which multiply")
 
     option = job("sync", _sync, source, timing)
     option("--refresh-seconds", type=float, default=REFRESH_SECONDS, help="time between refreshes")
 
     option = job("live", _live, source, timing)
-    option("table", choices=_LIVE_TABLES)
+    option("tables", nargs="+", choices=live_tables(""), metavar="table", help="%(choices)s")
 
     job("replay", _replay)
 
@@ -164,8 +190,17 @@ def _parser() -> argparse.ArgumentParser:
     option = job("register", _register)
     option("--database", default="processed", help="the database to hold the three tables")
 
-    option = commands.add_parser("query", help=_query.__doc__).add_argument
+    option = job("reconcile", _reconcile, output)
+    option("--keys", action="store_true", help="list the keys that disagree instead of counting")
+
+    option = job("retired", _retired)
+    option("store", help="such as warehouse, replayed or live/event_counts")
+    option("--keep-versions", type=int, default=10, help="how many versions stay readable")
+
+    option = job("sql", _sql, output)
+    option("statement")
+
+    option = commands.add_parser("query", help=_query.__doc__, parents=[output]).add_argument
     option("name", choices=plans.__all__, metavar="name", help="one of: %(choices)s")
     option("--data-dir", required=True, help="a folder of <table>.parquet, such as LAKE/staging")
-    option("--out", help="a new folder to write the result to as Parquet")
     return parser

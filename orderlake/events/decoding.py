@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.events.kinds import EVENT_TYPES, ITEM, KINDS, ORDER, PAYMENT, EventKind
@@ -44,14 +43,15 @@ _REQUIREMENTS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
-def with_envelope(records: DataFrame, envelope: StructType = schemas.ENVELOPE) -> DataFrame:
-    """Add the envelope fields of ``payload``, all null unless it ``is_well_formed``.
+def with_envelope(records: DataFrame, *fields: str) -> DataFrame:
+    """Add the envelope ``fields`` (by default all) of ``payload``, null unless ``is_well_formed``.
 
     On its own ``from_json`` ignores whatever follows the first value. So the payload is parsed
     inside a frame, whose last field is reached only if the payload was one complete value.
     The parser also steps over a flaw in a declared field, be it a wrong type or broken syntax.
     The few flawed payloads are read again with no field declared, which tells the two apart.
     """
+    envelope = schemas.pick(schemas.ENVELOPE, *fields) if fields else schemas.ENVELOPE
     framed = F.concat(F.lit('{"envelope":'), "payload", F.lit(',"complete":true}'))
     end = schemas.schema(complete=schemas.BOOLEAN)
     frame = schemas.schema(end, envelope=envelope, flawed=schemas.STRING)
@@ -98,6 +98,11 @@ def valid_events(records: DataFrame, *kinds: EventKind) -> DataFrame:
     return events.where(F.col("event_type").isin(event_types) & F.col("reason").isNull())
 
 
+def invalid_events(records: DataFrame) -> DataFrame:
+    """The records that ``valid_events`` drops, each with its ``reason``."""
+    return judged_events(records).where("reason IS NOT NULL").select(*records.columns, "reason")
+
+
 def processed_rows(events: DataFrame, kind: EventKind, *extra: str) -> DataFrame:
     """Rows in the shape of the kind's processed table, with the columns derived for it."""
     if kind is ORDER:

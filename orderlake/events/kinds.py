@@ -36,12 +36,18 @@ class EventKind:
     @property
     def schema(self) -> StructType:
         """The processed table: the columns in its files, then those in its folder names."""
-        return schemas.schema(self.file_schema, **dict.fromkeys(self.partition_columns, schemas.DATE))
+        in_folder_names = dict.fromkeys(self.partition_columns, schemas.DATE)
+        return schemas.schema(self.file_schema, **in_folder_names)
 
     def line_no(self) -> Column:
         """A processed row's number within its order; null for the order itself."""
         return F.coalesce(*self.key[1:], F.lit(None).cast("int"))
 
+    def event_key(self) -> list[Column]:
+        """A processed row's business key in the form that all kinds share, ``EVENT_KEY``."""
+        event_type = F.lit(self.event_type).alias("event_type")
+        return [event_type, F.col("order_id"), self.line_no().alias("line_no")]
+
 
 ORDER = EventKind(
     event_type="ORDER_SNAPSHOT",

@@ -5,6 +5,9 @@ each item is anchored in its largest basket and is never paired there: what that
 to a result follows from its size and from one membership lookup.
 """
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,6 +111,29 @@ def page_rank(members: DataFrame, steps: int, damping: float) -> DataFrame:
     return scores.select("item", (F.col("score") / n_items).alias("score"))
 
 
+def frequent_sets(members: DataFrame, min_baskets: int, one_basket_in: int) -> DataFrame:
+    """``items``, ``n_baskets`` and ``support`` of the sets that reach both thresholds.
+
+    ``members`` are plain (``basket``, ``item``) rows. Rare items are in no such set and are left
+    out first, so even the largest basket is gathered with no more items than the result names.
+    """
+    members = materialize(members.distinct())
+    n_baskets = max(members.select("basket").distinct().count(), 1)
+    needed = max(min_baskets, math.ceil(n_baskets / one_basket_in))
+    frequent = members.groupBy("item").count().where(F.col("count") >= needed)
+    contents = materialize(
+        lookup(members, frequent, "item")
+        .groupBy("basket")
+        .agg(F.collect_list(F.when(F.isnotnull("count"), F.col("item"))).alias("items"))
+        .select("items")
+    )
+    # Half a basket of slack keeps rounding from moving the threshold.
+    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / n_baskets))
+    found = miner.fit(contents).freqItemsets.withColumnRenamed("freq", "n_baskets")
+    support = F.col("n_baskets") / n_baskets
+    return found.where(F.col("n_baskets") >= needed).withColumn("support", support)
+
+
 def _in_company(members: DataFrame) -> DataFrame:
     return members.where(F.col("size") > 1)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many eight-byte key hashes may be sent to every executor.
+_MOST_BROADCAST_KEYS = 5_000_000
 _KEY_HASH = "_key_hash"
 
 
@@ -33,6 +35,18 @@ def left_join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     return lookup(rows, table, on, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def prefilter(table: DataFrame, rows: DataFrame, on: str, n_rows: int | None = None) -> DataFrame:
+    """Cut a large ``table`` down for a join with ``rows``, so that the rest is never shuffled.
+
+    That takes broadcasting hashes of the keys of ``rows``, which are counted first unless
+    ``n_rows`` bounds them. If they are too many, the table stays whole for the join to sort out.
+    """
+    if (rows.count() if n_rows is None else n_rows) > _MOST_BROADCAST_KEYS:
+        return table
+    table, rows = _hashed(table, rows, [on])
+    return table.join(F.broadcast(rows.select(_KEY_HASH)), _KEY_HASH, "left_semi").drop(_KEY_HASH)
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, since: str) -> DataFrame:
     """Give each row its key's version with the latest date ``since`` on or before ``day``.
 

@@ -42,8 +42,15 @@ def with_running_maxima(
 
 
 def with_row_numbers(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 without gaps."""
-    return with_running_sums(rows, {name: F.lit(1)}, order).drop(f"{name}_overall")
+    """Number all rows from 1 without gaps. Slices are numbered as they are cut, in one shuffle."""
+    labels = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(labels)
+    )
+    ends = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")
+    shifted = sliced.join(F.broadcast(ends.select(_SLICE, shift.alias("_shift"))), _SLICE)
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def with_previous(

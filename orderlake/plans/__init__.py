@@ -35,6 +35,7 @@ from orderlake.plans.live.tables import (
     stream_key_sessions,
     stream_latest_order_status,
     stream_order_balance,
+    stream_order_milestones,
     stream_order_payment_join,
     stream_sliding_payments,
     stream_status_transitions,
@@ -49,9 +50,11 @@ from orderlake.plans.models.products import category_demand_forecast, missing_ca
 from orderlake.plans.quality.bus import (
     approx_hot_keys,
     bus_duplicate_report,
+    bus_shard_load,
     order_event_lateness,
     payload_schema_drift,
 )
+from orderlake.plans.quality.layers import fact_fanout_audit, ingestion_lag, layer_reconciliation
 from orderlake.plans.quality.orders import (
     double_submitted_orders,
     item_number_gaps,
@@ -111,6 +114,7 @@ from orderlake.plans.star.facts import (
     fact_orders,
     fact_pending_items,
     load_fact_transactions,
+    star_quarterly_sales,
     warehouse_refresh,
 )
 
@@ -120,6 +124,7 @@ __all__ = [
     "approx_price_quantiles",
     "assign_surrogate_keys",
     "bus_duplicate_report",
+    "bus_shard_load",
     "bus_to_star_schema",
     "catalog_partitions",
     "category_demand_forecast",
@@ -138,16 +143,19 @@ __all__ = [
     "dim_product_upsert",
     "double_submitted_orders",
     "fact_asof_dimensions",
+    "fact_fanout_audit",
     "fact_merge_late_payments",
     "fact_orders",
     "fact_pending_items",
     "freight_by_weight_band",
     "freight_cost_fit",
     "frequent_category_sets",
+    "ingestion_lag",
     "installment_cash_schedule",
     "item_number_gaps",
     "late_delivery_classifier",
     "late_rate_by_state",
+    "layer_reconciliation",
     "load_dim_customer",
     "load_dim_product",
     "load_fact_transactions",
@@ -181,6 +189,7 @@ __all__ = [
     "stage_product_files",
     "staging_column_profile",
     "staging_dedup",
+    "star_quarterly_sales",
     "stream_category_sales",
     "stream_consumer",
     "stream_dedup_bounded",
@@ -189,6 +198,7 @@ __all__ = [
     "stream_key_sessions",
     "stream_latest_order_status",
     "stream_order_balance",
+    "stream_order_milestones",
     "stream_order_payment_join",
     "stream_orders",
     "stream_payments",

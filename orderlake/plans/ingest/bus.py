@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.events.decoding import judged_events, route, with_envelope
+from orderlake.events.decoding import invalid_events, route, with_envelope
 from orderlake.events.kinds import ITEM, KINDS, ORDER, PAYMENT, EventKind
 from orderlake.events.replay import REPLAYED, replay
 from orderlake.sources.bus import bus_path, read_bus, stream_bus
 from orderlake.sources.lake import open_lake
-from orderlake.sources.store import Table
 from orderlake.sources.tables import union_all
 from orderlake.streaming import runner
 from orderlake.streaming.consumer import start_consumer, start_processed, start_raw_archive
-
-BAD_EVENTS = Table(
-    "bad_events",
-    schemas.schema(sequence_number=schemas.BIGINT, reason=schemas.STRING, payload=schemas.STRING),
-)
+from orderlake.streaming.monitors import BAD_EVENTS
 
 
 def stream_consumer(
@@ -83,7 +78,7 @@ def quarantine_bad_events(
 ) -> DataFrame:
     """Store every record that validation drops, with the first rule that it breaks."""
     with open_lake(spark, lake_dir) as lake:
-        rejected = judged_events(read_bus(spark, bus_path(data_dir))).where("reason IS NOT NULL")
+        rejected = invalid_events(read_bus(spark, bus_path(data_dir)))
         return lake.store("quarantine").replace(BAD_EVENTS, rejected)
 
 
@@ -95,9 +90,7 @@ def replay_raw_archive(spark: SparkSession, data_dir: str, lake_dir: str | None
 
         def keys(kind: EventKind, *amount: str) -> DataFrame:
             return store.read(REPLAYED[kind]).select(
-                F.lit(kind.event_type).alias("event_type"),
-                "order_id",
-                kind.line_no().alias("line_no"),
+                *kind.event_key(),
                 "n_copies",
                 F.coalesce(*amount, F.lit(None).cast("double")).alias("amount"),
             )

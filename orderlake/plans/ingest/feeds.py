@@ -7,6 +7,7 @@ from orderlake.events.decoding import with_envelope
 from orderlake.events.encoding import read_feed_events
 from orderlake.events.kinds import KINDS, EventKind
 from orderlake.operators.sampling import shuffled_sample
+from orderlake.schemas import ENVELOPE_HEADER
 from orderlake.session import side_by_side
 from orderlake.sources.bus import publish, read_bus
 from orderlake.sources.csv_files import write_feed
@@ -29,7 +30,7 @@ def publish_feed_events(
 
         side_by_side(spark, export, KINDS)
         publish(read_feed_events(spark, paths, sent_at), lake.bus)
-        return with_envelope(read_bus(spark, lake.bus)).select(
+        return with_envelope(read_bus(spark, lake.bus), *ENVELOPE_HEADER.names).select(
             "partition_key",
             "event_type",
             "event_time",

@@ -2,30 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake import schemas
 from orderlake.events.decoding import processed_rows
 from orderlake.events.kinds import KINDS, EventKind
 from orderlake.plans.schedule import waves
 from orderlake.session import side_by_side
 from orderlake.sources.csv_files import write_exports
 from orderlake.sources.lake import Lake, open_lake, write_processed
-from orderlake.sources.tables import literal_table, read_table, union_all
+from orderlake.sources.tables import read_table, union_all
 from orderlake.streaming import runner, staging
 from orderlake.streaming.sinks import add_files_once
 from orderlake.streaming.staging import CUSTOMER_EXPORT, EXPORTS, PRODUCT_EXPORT, Export
 
 _CAPTURED_LINES = {CUSTOMER_EXPORT: "customer_csv", PRODUCT_EXPORT: "product_csv"}
-_LOAD_FIGURES = schemas.schema(
-    table_name=schemas.STRING,
-    load_no=schemas.INT,
-    rows_added=schemas.BIGINT,
-    rows_total=schemas.BIGINT,
-    n_orders=schemas.BIGINT,
-    last_ingested_at=schemas.TIME,
-)
 
 
 def stage_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +27,21 @@ def stage_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with open_lake(spark) as lake:
 
         def load_in_waves(kind: EventKind) -> DataFrame:
-            figures, rows_before = [], 0
+            states = []
             for load_no, (_, wave) in enumerate([*waves("ingested_at"), (None, None)], start=1):
                 if wave is not None:
                     land_processed(lake, data_dir, kind, wave)
                 runner.run(staging.start_processed_copy(lake, kind))
-                rows, orders, latest = _measure(read_table(spark, lake.staging, kind.staging_table))
-                figures.append((kind.table, load_no, rows - rows_before, rows, orders, latest))
-                rows_before = rows
-            return literal_table(spark, _LOAD_FIGURES, figures)
+                states.append(_measure_staging(lake, kind, load_no))
+            return union_all(states)
 
-        return union_all(side_by_side(spark, load_in_waves, KINDS))
+        loads = union_all(side_by_side(spark, load_in_waves, KINDS))
+    rows_before = F.lag("rows_total", default=0).over(
+        Window.partitionBy("table_name").orderBy("load_no")
+    )
+    return loads.withColumn("rows_added", F.col("rows_total") - rows_before).select(
+        "table_name", "load_no", "rows_added", "rows_total", "n_orders", "last_ingested_at"
+    )
 
 
 def stage_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +87,12 @@ def _staged_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFra
         return staging.read_staged_export(lake, export).select("file_name", *export.file_schema.names)
 
 
-def _measure(table: DataFrame) -> tuple[int, int, str | None]:
-    latest = F.max("ingested_at").cast("string")
-    return tuple(table.agg(F.count("*"), F.count_distinct("order_id"), latest).first())
+def _measure_staging(lake: Lake, kind: EventKind, load_no: int) -> DataFrame:
+    """Figures of the files that the table has now; a reader does not see later ones."""
+    return read_table(lake.spark, lake.staging, kind.staging_table).agg(
+        F.lit(kind.table).alias("table_name"),
+        F.lit(load_no).alias("load_no"),
+        F.count("*").alias("rows_total"),
+        F.count_distinct("order_id").alias("n_orders"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )

@@ -3,104 +3,89 @@
 Given the ``lake_dir`` of an earlier run, it resumes from that run's checkpoint.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import EVENT_KEY
 from orderlake.sources.bus import bus_path, stream_bus
 from orderlake.sources.lake import open_lake
-from orderlake.sources.store import Store
-from orderlake.streaming import consumer, monitors, order_tracking, runner
-from orderlake.warehouse.staged import Staged
+from orderlake.streaming import runner
+from orderlake.streaming.live import live_tables
 
 
-def stream_event_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_event_counts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Records and bytes per kind of event in five-minute windows."""
-    store = _keep(spark, data_dir, lake_dir, "event_counts", monitors.start_event_counts)
-    return store.read(monitors.EVENT_COUNTS)
+    return _caught_up(spark, data_dir, lake_dir, "event_counts")
 
 
-def stream_key_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_key_sessions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Each partition key's bursts of activity, which show retry storms and stragglers."""
-    store = _keep(spark, data_dir, lake_dir, "key_activity", monitors.start_key_activity)
-    return monitors.key_sessions(store)
+    return _caught_up(spark, data_dir, lake_dir, "key_sessions")
 
 
 def stream_sliding_payments(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Deduplicated takings per payment type over the last hour, every fifteen minutes."""
-    store = _keep(spark, data_dir, lake_dir, "sliding_payments", monitors.start_sliding_payments)
-    return store.read(monitors.SLIDING_PAYMENTS)
+    return _caught_up(spark, data_dir, lake_dir, "sliding_payments")
 
 
 def stream_category_sales(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Deduplicated item sales per hour and product category."""
-
-    def start(bus: DataFrame, store: Store) -> StreamingQuery:
-        return monitors.start_category_sales(bus, Staged(spark, data_dir).latest_products(), store)
-
-    return _keep(spark, data_dir, lake_dir, "category_sales", start).read(monitors.CATEGORY_SALES)
+    return _caught_up(spark, data_dir, lake_dir, "category_sales")
 
 
 def stream_latest_order_status(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Each order's first and latest status."""
-    store = _keep(spark, data_dir, lake_dir, "order_status", order_tracking.start_order_status)
-    return store.read(order_tracking.ORDER_STATUS).drop("first_sequence_number")
+    return _caught_up(spark, data_dir, lake_dir, "order_statuses").drop("first_sequence_number")
 
 
 def stream_status_transitions(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """A row for each snapshot whose status differs from its order's previous one."""
-    start = order_tracking.start_status_transitions
-    store = _keep(spark, data_dir, lake_dir, "status_transitions", start)
-    return store.read(order_tracking.STATUS_TRANSITIONS)
+    return _caught_up(spark, data_dir, lake_dir, "status_transitions")
+
+
+def stream_order_milestones(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Each order's milestones and delivery measures, filled in as later snapshots report them."""
+    return _caught_up(spark, data_dir, lake_dir, "order_milestones")
 
 
 def stream_order_balance(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """What each order was billed and has paid, and whether that settles it."""
-    store = _keep(spark, data_dir, lake_dir, "order_balances", order_tracking.start_order_balances)
-    return store.read(order_tracking.ORDER_BALANCES)
+    return _caught_up(spark, data_dir, lake_dir, "order_balances")
 
 
 def stream_order_payment_join(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Orders with the payments that arrived within half an hour, and the orders that got none."""
-    start = order_tracking.start_payment_matches
-    store = _keep(spark, data_dir, lake_dir, "payment_matches", start)
-    return store.read(order_tracking.PAYMENT_MATCHES)
+    return _caught_up(spark, data_dir, lake_dir, "payment_matches")
 
 
 def stream_dedup_bounded(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """How often each key gets through a deduplication that remembers it for only an hour."""
+    emitted = _caught_up(spark, data_dir, lake_dir, "recent_events")
+    return emitted.groupBy(*EVENT_KEY).agg(F.count("*").alias("n_emitted"))
+
+
+def _caught_up(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:
+    table = live_tables(data_dir)[name]
     with open_lake(spark, lake_dir) as lake:
-        sink = f"{lake.root}/live/recent_events"
-        runner.run(consumer.start_recent_dedup(stream_bus(spark, bus_path(data_dir)), sink))
-        emitted = spark.read.schema(consumer.RECENT_EVENTS).parquet(sink)
-        return emitted.groupBy(*EVENT_KEY).agg(F.count("*").alias("n_emitted"))
-
-
-def _keep(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None,
-    name: str,
-    start: Callable[[DataFrame, Store], StreamingQuery],
-) -> Store:
-    with open_lake(spark, lake_dir) as lake:
-        store = lake.live(name)
-        runner.run(start(stream_bus(spark, bus_path(data_dir)), store))
-        return store
+        runner.run(table.start(stream_bus(spark, bus_path(data_dir)), lake.live(name), None))
+        return table.read(lake.live(name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.events.decoding import valid_events, with_envelope
 from orderlake.events.kinds import ORDER
+from orderlake.functions.money import ratio
 from orderlake.functions.text import is_filled
 from orderlake.functions.times import minutes
 from orderlake.operators.joins import lookup
@@ -59,7 +60,7 @@ def bus_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each event type really carries, to spot new or emptying ones."""
     fields = (
-        with_envelope(read_bus(spark, bus_path(data_dir)))
+        with_envelope(read_bus(spark, bus_path(data_dir)), "event_type", "data")
         .where("event_type IS NOT NULL AND data IS NOT NULL")
         .select(
             "event_type", "arrival_ts", F.posexplode_outer("data").alias("place", "field_name", "value")
@@ -116,7 +117,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition keys, products and sellers with 1% of bus traffic or more, from sketches."""
     records = read_bus(spark, bus_path(data_dir))
     values = (
-        with_envelope(records)
+        with_envelope(records, "product_id", "seller_id")
         .unpivot([], ["partition_key", "product_id", "seller_id"], "field_name", "key_value")
         .where(is_filled("key_value"))
     )
@@ -133,3 +134,32 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("field_name", "key_value", "est_records")
         .where(F.col("est_records") >= records.select(F.count("*")).scalar() * _REPORTED_SHARE)
     )
+
+
+def bus_shard_load(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """What each shard would carry in all, in its busiest minute and for its busiest key.
+
+    Shards divide the range of the partition keys' MD5 digests evenly. More shards relieve a busy
+    one only if its ``top_key_share`` is low.
+    """
+    digest = F.conv(F.substring(F.md5("partition_key"), 1, 8), 16, 10).cast("long")
+    n_records, n_bytes, is_minute = F.col("n_records"), F.col("n_bytes"), F.isnotnull("minute")
+    return (
+        read_bus(spark, bus_path(data_dir))
+        .withColumn("shard", F.shiftright(digest * shards, 32).cast("int"))
+        .withColumn("minute", F.window("arrival_ts", "1 minute")["start"])
+        .groupingSets(
+            [["shard", "minute"], ["shard", "partition_key"]], "shard", "minute", "partition_key"
+        )
+        .agg(F.count("*").alias("n_records"), F.sum(F.octet_length("payload")).alias("n_bytes"))
+        .groupBy("shard")
+        .agg(
+            F.sum(F.when(is_minute, n_records)).alias("n_records"),
+            F.sum(F.when(is_minute, n_bytes)).alias("n_bytes"),
+            F.max(F.when(is_minute, n_records)).alias("peak_minute_records"),
+            F.max(F.when(is_minute, n_bytes)).alias("peak_minute_bytes"),
+            F.count("partition_key").alias("n_keys"),
+            F.max(F.when(~is_minute, n_records)).alias("top_key_records"),
+        )
+        .withColumn("top_key_share", ratio("top_key_records", "n_records"))
+    )

@@ -1,13 +1,13 @@
 """Audits of whether each order's rows agree with one another."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import total, total_or_zero
 from orderlake.functions.text import is_filled
 from orderlake.functions.times import elapsed_seconds, minutes
 from orderlake.operators.ordered import with_previous
-from orderlake.schemas import ITEM_KEY, PAYMENT_KEY
+from orderlake.schemas import PAYMENT_KEY
 from orderlake.warehouse.staged import Staged
 
 # Pairs of milestones of which the first must not be the earlier.
@@ -18,6 +18,8 @@ _MILESTONE_ORDER = (
     ("delivered", "purchase"),
     ("estimated", "purchase"),
 )
+# Line numbers have 31 bits, so no order has more than half a million such blocks.
+_LINES_PER_BLOCK = 4096
 
 
 def payment_pairing_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +95,34 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of missing line numbers within orders, each a sign of lost item events."""
-    number = F.col("order_item_id")
-    lines = Staged(spark, data_dir).items.where(number > 0).select(*ITEM_KEY).distinct()
-    expected = F.coalesce("previous.order_item_id", F.lit(0)) + 1
+    """Runs of missing line numbers within orders, each a sign of lost item events.
+
+    Numbers are gathered in blocks, so that a very long order is never whole in one task. A gap
+    lies either inside a block or between the ends of two.
+    """
+    number, numbers = F.col("order_item_id"), F.col("numbers")
+    blocks = (
+        Staged(spark, data_dir)
+        .items.where(number > 0)
+        .groupBy("order_id", F.floor(number / _LINES_PER_BLOCK))
+        .agg(F.sort_array(F.collect_set(number)).alias("numbers"))
+    )
+    inside = blocks.select(
+        "order_id", F.inline(F.arrays_zip(numbers, F.slice(numbers, 2, _LINES_PER_BLOCK)))
+    ).toDF("order_id", "below", "above")
+    block_before = F.lag("last", default=0).over(Window.partitionBy("order_id").orderBy("above"))
+    between = blocks.select(
+        "order_id", F.array_min(numbers).alias("above"), F.array_max(numbers).alias("last")
+    ).select("order_id", block_before.alias("below"), "above")
     return (
-        with_previous(lines, ["order_item_id"], ["order_item_id"], ["order_id"])
-        .where(number > expected)
-        .select(
+        inside.unionByName(between)
+        .selectExpr(
             "order_id",
-            expected.alias("first_missing"),
-            (number - 1).alias("last_missing"),
-            (number - expected).alias("n_missing"),
+            "below + 1 AS first_missing",
+            "above - 1 AS last_missing",
+            "above - below - 1 AS n_missing",
         )
+        .where("n_missing > 0")
     )
 
 

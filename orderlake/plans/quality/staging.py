@@ -14,7 +14,6 @@ from orderlake.sources.tables import literal_table, read_table, table_path, unio
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import NARROW_TEXT_BYTES, TEXT_BYTES
 
-_STAGING_TABLES = ("stg_orders", "stg_items", "stg_payments", "stg_customers", "stg_products")
 _DIMENSION_IDS = ("customer_id", "product_id")
 _AMOUNT_LIMIT = 10.0 ** (schemas.AMOUNT.precision - schemas.AMOUNT.scale)
 _UNTRACKED = {
@@ -41,7 +40,7 @@ def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = read_table(spark, data_dir, table).agg(F.array(*checks).alias("checks"))
         return counted.select(F.inline("checks"))
 
-    return union_all(map(audit, _STAGING_TABLES))
+    return union_all(map(audit, schemas.STAGING_TABLES))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +70,10 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     every_column = literal_table(
         spark,
         schemas.schema(table_name=schemas.STRING, column_name=schemas.STRING, n=schemas.BIGINT),
-        [(table, name, 0) for table in _STAGING_TABLES for name in schemas.TABLES[table].names],
+        [(t, name, 0) for t in schemas.STAGING_TABLES for name in schemas.TABLES[t].names],
     )
     return (
-        union_all(map(value_counts, _STAGING_TABLES))
+        union_all(map(value_counts, schemas.STAGING_TABLES))
         .unionByName(every_column, allowMissingColumns=True)
         .groupBy("table_name", "column_name")
         .agg(

@@ -1,8 +1,5 @@
 """Products: rankings, prices, and what is bought together."""
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +10,6 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import with_running_sums
 from orderlake.operators.quantiles import medians
 from orderlake.schemas import ITEM_KEY
-from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
 
 
@@ -117,27 +113,16 @@ def frequent_category_sets(
 ) -> DataFrame:
     """The sets of categories, of any size, that are often ordered together."""
     staged = Staged(spark, data_dir)
-    # However many items an order has, its set is no larger than the list of categories.
-    orders = materialize(
+    members = (
         staged.with_product(staged.items)
         .where(is_filled("product_category_name"))
-        .groupBy("order_id")
-        .agg(F.collect_set("category").alias("items"))
-        .select("items")
+        .selectExpr("order_id AS basket", "category AS item")
     )
-    n_orders = max(orders.count(), 1)
-    needed = max(min_baskets, math.ceil(n_orders / one_basket_in))
-    # Half a basket of slack keeps rounding from moving the threshold.
-    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / n_orders))
-    return (
-        miner.fit(orders)
-        .freqItemsets.where(F.col("freq") >= needed)
-        .select(
-            F.array_join(F.sort_array("items"), "|").alias("categories"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("n_baskets"),
-            (F.col("freq") / n_orders).alias("support"),
-        )
+    return baskets.frequent_sets(members, min_baskets, one_basket_in).select(
+        F.array_join(F.sort_array("items"), "|").alias("categories"),
+        F.size("items").alias("set_size"),
+        "n_baskets",
+        "support",
     )
 
 

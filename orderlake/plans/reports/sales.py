@@ -7,6 +7,7 @@ from orderlake.functions.money import ratio, total, total_or_zero
 from orderlake.functions.text import is_filled
 from orderlake.functions.times import day_of, month_of
 from orderlake.operators.joins import lookup
+from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
 
 
@@ -36,7 +37,7 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The categories with the highest revenue, and their share of all revenue."""
     staged = Staged(spark, data_dir)
-    categories = (
+    categories = materialize(
         staged.with_product(staged.first_items())
         .groupBy("category")
         .agg(
@@ -45,11 +46,11 @@ def top_categories(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
             F.count_distinct("order_id").alias("n_orders"),
         )
     )
-    # These windows see one row per category.
-    rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "category"))
-    share = ratio("revenue", F.sum("revenue").over(Window.partitionBy()))
-    ranked = categories.select(rank.alias("rank_no"), "*", share.alias("share"))
-    return ranked.where(F.col("rank_no") <= top)
+    by_revenue = [F.desc("revenue"), "category"]
+    rank = F.row_number().over(Window.orderBy(*by_revenue))
+    share = ratio("revenue", categories.select(F.sum("revenue")).scalar())
+    best = categories.orderBy(*by_revenue).limit(top)
+    return best.select(rank.alias("rank_no"), "*", share.alias("share"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

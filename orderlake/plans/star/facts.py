@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import total_or_zero
 from orderlake.functions.times import day_of
 from orderlake.operators.joins import lookup, lookup_as_of
 from orderlake.plans.schedule import LOAD_DATES, loads
 from orderlake.schemas import ITEM_KEY
 from orderlake.sources.lake import open_lake
 from orderlake.warehouse import facts, tables
-from orderlake.warehouse.refresh import refresh
+from orderlake.warehouse.dimensions import calendar
+from orderlake.warehouse.refresh import refresh, star_rows
 from orderlake.warehouse.staged import Staged
 
 
@@ -26,15 +28,36 @@ def load_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, latest_only: bool = False
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, deduplicate: bool = False
 ) -> DataFrame:
     """Refresh dimensions and fact together on each load date; return what each run changed."""
     with open_lake(spark, lake_dir) as lake:
         for day, staged in loads(spark, data_dir):
-            refresh(lake.warehouse, staged, day, latest_only)
+            refresh(lake.warehouse, staged, day, deduplicate)
         return lake.warehouse.read(tables.REFRESH_LOG)
 
 
+def star_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a deduplicated star schema, then slice its fact by quarter, state and category."""
+    staged = Staged(spark, data_dir)
+    with open_lake(spark) as lake:
+        refresh(lake.warehouse, staged, LOAD_DATES[-1], deduplicate=True)
+        lake.warehouse.replace(tables.DIM_DATE, calendar(staged.orders))
+        star = lake.warehouse.snapshot()
+    days = star.read(tables.DIM_DATE).withColumnRenamed("date_key", "purchase_date_key")
+    return (
+        lookup(star_rows(star), days, "purchase_date_key", "inner")
+        .groupBy("calendar_year", "quarter_no", "customer_state", "product_category_name")
+        .agg(
+            F.count("*").alias("n_items"),
+            total_or_zero(F.sum("item_price")).alias("revenue"),
+            total_or_zero(F.sum("freight_value")).alias("freight"),
+            total_or_zero(F.sum("payment_value")).alias("paired_payments"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+        )
+    )
+
+
 def fact_merge_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """An item fact in which a payment that comes after its item was loaded is still attached."""
     with open_lake(spark) as lake:

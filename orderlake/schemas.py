@@ -21,6 +21,11 @@ def schema(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def pick(whole: T.StructType, *names: str) -> T.StructType:
+    """The named fields of a schema."""
+    return T.StructType([whole[name] for name in names])
+
+
 def _text(*names: str) -> T.StructType:
     return schema(**dict.fromkeys(names, STRING))
 
@@ -136,3 +141,4 @@ TABLES = {
     "stg_customers": CUSTOMERS,
     "stg_products": PRODUCTS,
 }
+STAGING_TABLES = tuple(name for name in TABLES if name.startswith("stg_"))

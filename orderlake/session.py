@@ -20,18 +20,27 @@ _ON_A_MOUNT = {
 
 def job_defaults(spark: SparkSession, on_mount: bool) -> dict[str, str]:
     """Settings for jobs that stream or write. They affect speed and memory, never results."""
+    cores = core_count(spark)
     settings = {
         # Deduplication state outgrows the heap; RocksDB keeps it on disk and uploads only changes.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A stream keeps this many state stores for life. Spark's 200 are too many for one machine
+        # and too few for a large cluster.
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 2 * cores)),
         # List date folders with one task per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return settings | _ON_A_MOUNT if on_mount else settings
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""The event bus: Parquet files of records, or any streaming connector.
+"""The event bus as Parquet files of records. ``brokers`` reaches Kafka and Kinesis instead.
 
 Every reader returns the same four columns: ``sequence_number``, ``arrival_ts``,
 ``partition_key`` and ``payload``, the record's bytes as text. The jobs expect the records of
@@ -6,21 +6,19 @@ one order to be delivered in sequence order from one micro-batch to the next. Wi
 any order will do.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import to_utc, utc_now
+from orderlake.functions.times import utc_now
 from orderlake.operators.keys import keys_after
 from orderlake.schemas import BUS_RECORDS
 from orderlake.session import core_count
 from orderlake.sources.folder import Folder
 from orderlake.sources.tables import NEVER_TOO_OLD, table_path
 
-# Between these sizes on disk a bus is worth parsing in parallel, yet may have too few row groups.
-_MIN_BYTES_PER_TASK = 2**19
+# A task reads at least a row group, but far less than that is worth parsing in parallel.
 _ROW_GROUP_BYTES = 2**27
+_BYTES_WORTH_SHARING = 2**20
 
 
 def bus_path(data_dir: str) -> str:
@@ -50,34 +48,18 @@ def stream_bus(spark: SparkSession, path: str, files_per_batch: int | None = Non
     return _with_text_payload(_spread(reader.parquet(path), location))
 
 
-def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """The records of a Kafka topic from the earliest on. Needs Spark's Kafka connector."""
-    reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-    return from_kafka(reader.options(**options).load())
-
-
-def from_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka messages as bus records. An order stays in one partition, so offsets order it."""
-    return messages.select(
-        F.col("offset").alias("sequence_number"),
-        to_utc("timestamp").alias("arrival_ts"),
-        F.col("key").cast("string").alias("partition_key"),
-        F.col("value").cast("string").alias("payload"),
-    )
-
-
 def publish(events: DataFrame, path: str, shards: int = 8) -> None:
     """Append events (``partition_key``, ``payload``) to a bus folder, after its last record.
 
-    A key's events lie side by side in one shard's folder. Several tasks write a large shard.
+    A key's events lie side by side in one shard's folder, in several files if they are many.
     """
     spark = events.sparkSession
     Folder(spark, path).create()
     published = spark.read.schema(BUS_RECORDS).parquet(path, recursiveFileLookup=True)
     last_number = published.select(F.coalesce(F.max("sequence_number"), F.lit(0))).scalar()
     records = (
-        events.withColumn("shard", F.pmod(F.xxhash64("partition_key"), F.lit(shards)))
-        .hint("rebalance", "shard")
+        events.withColumn("shard", F.pmod(F.hash("partition_key"), F.lit(shards)))
+        .hint("rebalance", "partition_key")
         .sortWithinPartitions("shard", "partition_key")
         .select(
             keys_after(last_number).alias("sequence_number"),
@@ -95,9 +77,9 @@ def _with_text_payload(records: DataFrame) -> DataFrame:
 
 
 def _spread(records: DataFrame, location: Folder) -> DataFrame:
-    """Share a small bus among the cores. A large one is split by the scan, with no shuffle."""
-    size, cores = location.size_in_bytes(), core_count(records.sparkSession)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks > 1 and size < cores * _ROW_GROUP_BYTES:
-        return records.repartition(tasks, "sequence_number")
+    """Share a bus of few, small files among the cores. Others are split by the scan itself."""
+    n_files, n_bytes = location.measure()
+    cores = core_count(records.sparkSession)
+    if n_bytes >= _BYTES_WORTH_SHARING and max(n_files, n_bytes // _ROW_GROUP_BYTES) < cores / 2:
+        return records.repartition(cores, "sequence_number")
     return records

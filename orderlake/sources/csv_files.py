@@ -72,9 +72,13 @@ def write_exports(
 
 def _export_name() -> Column:
     """The name of the export's folder if it came in parts, else that of the file."""
-    name = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
+    path, marker = F.col("_metadata.file_path"), "/file_name="
+    name = escaped = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
     # The name was escaped twice: to be a folder name, and as part of a URI.
     for _ in range(2):
         name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    in_parts = F.col("_metadata.file_path").contains("/file_name=")
-    return F.when(in_parts, name).otherwise(F.col("_metadata.file_name"))
+    return (
+        F.when(~path.contains(marker), F.col("_metadata.file_name"))
+        .when(escaped.contains("%"), name)
+        .otherwise(escaped)
+    )

@@ -29,19 +29,21 @@ class Folder:
         """Whether it lies on a local or network mount, as opposed to HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._at("")).getLength()
+    def measure(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their size in bytes."""
+        summary = self._fs.getContentSummary(self._at(""))
+        return summary.getFileCount(), summary.getLength()
+
+    def list_older(self, subfolder: str, than: str) -> list[str]:
+        """The entries of ``subfolder`` that were last changed before the file ``than``."""
+        limit = self._fs.getFileStatus(self._at(than)).getModificationTime()
+        entries = self._fs.listStatus(self._at(subfolder)) if self.exists(subfolder) else []
+        older = (entry for entry in entries if entry.getModificationTime() < limit)
+        return [f"{subfolder}/{entry.getPath().getName()}" for entry in older]
 
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))
 
-    def create_temporary(self, name: str) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        unique = f"{name}-{uuid4().hex}"
-        self._fs.mkdirs(self._at(unique))
-        self._fs.deleteOnExit(self._at(unique))
-        return self / unique
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -74,3 +76,16 @@ class Folder:
                 self.move_up(subfolder, f"{below}{name}/")
             elif not self._fs.rename(source, self._at(below + name)):
                 raise OSError(f"could not move {source} into {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, which lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._at(""))
+
+    def discard(self) -> None:
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

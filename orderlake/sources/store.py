@@ -23,6 +23,8 @@ from orderlake.sources.tables import empty_table
 # A table thus keeps few folders, and a row is rewritten only a few times in its life.
 FOLD_SIZE = 16
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def evenly(rows: DataFrame) -> DataFrame:
     """The default file layout: files of similar size, in no order."""
@@ -40,8 +42,8 @@ class Table:
 
     name: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    layout: Callable[[DataFrame], DataFrame] = evenly
+    merge: Transform | None = None
+    layout: Transform = evenly
 
 
 class Snapshot:
@@ -64,16 +66,16 @@ class Snapshot:
     def folders(self, table: Table) -> list[str]:
         return [self._root / part["folder"] for part in self._entry(table)["parts"]]
 
-    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or just those whose key columns match a row of ``only``."""
-        return self._scan(table, self.folders(table), only)
+    def read(self, table: Table, narrow: Transform | None = None) -> DataFrame:
+        """The table's rows. ``narrow`` may drop whole keys first, which spares merging them."""
+        return self._scan(table, self.folders(table), narrow)
 
-    def _scan(self, table: Table, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], narrow: Transform | None = None) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
         rows = self.spark.read.schema(table.schema).parquet(*folders)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+        if narrow:
+            rows = narrow(rows)
         if table.merge and len(folders) > 1:
             rows = table.merge(rows)
         return rows.select(*table.schema.names)
@@ -133,6 +135,11 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, path)
 
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream that writes to the store keeps its checkpoint."""
+        return self.root / "_checkpoint"
+
     def version(self) -> int:
         """The number of changes published. Manifests count from 0, so no listing is needed."""
 
@@ -166,6 +173,24 @@ class Store:
         with self.change() as change:
             return change.replace(table, rows)
 
+    def retired_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that none of the newest versions uses, for a retention job to remove.
+
+        Only folders older than those versions are named, so a change under way is safe.
+        """
+        newest = self.version()
+        kept = range(max(1, newest - keep_versions + 1), newest + 1)
+        if not kept:
+            return []
+        entries = [entry for version in kept for entry in self._manifest(version)["tables"].items()]
+        used = {part["folder"] for _, entry in entries for part in entry["parts"]}
+        return sorted(
+            self.root / folder
+            for table in {name for name, _ in entries}
+            for folder in self.root.list_older(table, than=_manifest_name(kept[0] - 1))
+            if folder not in used
+        )
+
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"position": None, "tables": {}}

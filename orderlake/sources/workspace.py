@@ -1,10 +1,16 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.folder import Folder
+from orderlake.session import is_local
+from orderlake.sources.folder import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -13,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
     return context.getCheckpointDir()
@@ -26,6 +32,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     every later use sees the same rows and reads only the columns that it needs.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).create_temporary("orderlake-scratch")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "orderlake-scratch")
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made in a block at its end, for jobs that never end themselves."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -11,6 +11,7 @@ from orderlake.events.kinds import KINDS, EventKind
 from orderlake.schemas import BIGINT, EVENT_KEY, INT, STRING, TIME, schema
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake, write_processed
+from orderlake.sources.store import Store
 from orderlake.streaming import runner
 from orderlake.streaming.dedup import drop_recent_repeats, first_arrivals
 from orderlake.streaming.sinks import add_files_once, cached
@@ -35,10 +36,14 @@ def start_consumer(
 
     Each sink has its own checkpoint and its own read of the bus, so a slow one holds up no
     other. With ``shared_read`` the three tables share one read, for a bus that limits or bills
-    its readers. A lake must stay with the choice that it began with.
+    its readers. The checkpoints of the two ways do not mix, so a lake keeps the one it began with.
     """
+    together, apart = [KINDS], [(kind,) for kind in KINDS]
+    chosen, other = (together, apart) if shared_read else (apart, together)
+    if any(Folder(lake.spark, _checkpoint(lake, kinds)).exists() for kinds in other):
+        raise ValueError(f"{lake.root} was begun with shared_read={not shared_read}")
     yield start_raw_archive(bus, lake, every)
-    for kinds in [KINDS] if shared_read else [(kind,) for kind in KINDS]:
+    for kinds in chosen:
         yield start_processed(bus, lake, *kinds, every=every)
 
 
@@ -74,18 +79,26 @@ def start_processed(
 
     for kind in kinds:
         Folder(lake.spark, lake.processed(kind)).create()
-    writer = runner.for_each_batch(fresh, write_batch)
-    return runner.start(writer, lake.checkpoint("_".join(kind.table for kind in kinds)), every)
+    return runner.start(runner.for_each_batch(fresh, write_batch), _checkpoint(lake, kinds), every)
 
 
 def start_recent_dedup(
-    bus: DataFrame, path: str, memory: str = "1 hour", every: str | None = None
+    bus: DataFrame, store: Store, every: str | None = None, memory: str = "1 hour"
 ) -> StreamingQuery:
-    """Append valid events to ``path`` unless their key came within ``memory``.
+    """Append valid events to a folder of ``store``, unless their key came within ``memory``.
 
     The consumer remembers keys for ever. This sink's state stays bounded instead, at the price
     of letting a much later copy through.
     """
     events = valid_events(bus).select(*RECENT_EVENTS.names)
     writer = drop_recent_repeats(events, EVENT_KEY, memory).writeStream.format("parquet")
-    return runner.start(writer.option("path", path), f"{path}/_checkpoint", every)
+    return runner.start(writer.option("path", store.root / "events"), store.checkpoint, every)
+
+
+def read_recent_events(store: Store) -> DataFrame:
+    """All events that ``start_recent_dedup`` has let through."""
+    return store.spark.read.schema(RECENT_EVENTS).parquet(store.root / "events")
+
+
+def _checkpoint(lake: Lake, kinds: tuple[EventKind, ...]) -> str:
+    return lake.checkpoint("_".join(kind.table for kind in kinds))

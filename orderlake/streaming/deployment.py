@@ -35,7 +35,7 @@ def refresh_from_staging(lake: Lake) -> None:
     """Refresh the warehouse as of today, unless it already reflects all of staging."""
     staged = Staged(lake.spark, lake.staging)
     if not is_up_to_date(lake.warehouse, staged):
-        refresh(lake.warehouse, staged, datetime.now(UTC).date(), latest_only=True)
+        refresh(lake.warehouse, staged, datetime.now(UTC).date(), deduplicate=True)
 
 
 class Deployment:

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
-from orderlake.events.decoding import valid_events, with_envelope
+from orderlake.events.decoding import invalid_events, valid_events, with_envelope
 from orderlake.events.kinds import EVENT_TYPES, ITEM, PAYMENT
 from orderlake.functions.money import to_amount, total, total_or_zero
 from orderlake.functions.text import or_unknown
 from orderlake.functions.times import minutes
-from orderlake.operators.joins import lookup
+from orderlake.operators.dedup import last_per_key
+from orderlake.operators.joins import lookup, prefilter
 from orderlake.schemas import BIGINT, STRING, TIME, TOTAL, schema
-from orderlake.sources.store import Store, Table
+from orderlake.sources.store import Change, Store, Table
 from orderlake.streaming.dedup import first_arrivals
-from orderlake.streaming.sinks import start_upserting
+from orderlake.streaming.sinks import cached, start_changing, start_upserting
+from orderlake.warehouse.staged import Staged
 
 SESSION_GAP_MINUTES = 30
 
@@ -49,6 +51,7 @@ SLIDING_PAYMENTS = _summing_table(
 CATEGORY_SALES = _summing_table(
     "category_sales", {"hour_start": TIME, "category": STRING}, n_items=BIGINT, revenue=TOTAL
 )
+BAD_EVENTS = Table("bad_events", schema(sequence_number=BIGINT, reason=STRING, payload=STRING))
 KEY_ACTIVITY = Table(
     "key_activity",
     schema(
@@ -68,7 +71,7 @@ def start_event_counts(bus: DataFrame, store: Store, every: str | None = None) -
 
     def to_rows(batch: DataFrame) -> DataFrame:
         event_type = F.col("event_type")
-        return with_envelope(batch).select(
+        return with_envelope(batch, "event_type").select(
             F.window("arrival_ts", "5 minutes")["start"].alias("window_start"),
             F.when(event_type.isin(*EVENT_TYPES), event_type).otherwise("other").alias("kind"),
             F.lit(1).alias("n_events"),
@@ -97,22 +100,40 @@ def start_sliding_payments(
 
 
 def start_category_sales(
-    bus: DataFrame, products: DataFrame, store: Store, every: str | None = None
+    bus: DataFrame, store: Store, every: str | None = None, *, data_dir: str
 ) -> StreamingQuery:
-    """Keep ``CATEGORY_SALES``: hourly sales by the category in ``products``, one row per id."""
+    """Keep ``CATEGORY_SALES``: hourly sales by the latest category staged in ``data_dir``.
+
+    Each batch looks its products up anew, so those staged after the start are found too.
+    """
     items = first_arrivals(valid_events(bus, ITEM), ITEM.key, ["arrival_ts", "product_id", "price"])
-    categories = products.select("product_id", "product_category_name")
 
-    def to_rows(batch: DataFrame) -> DataFrame:
-        # A best seller enters the join as one row per hour.
-        by_product = batch.groupBy(F.window("arrival_ts", "1 hour"), "product_id").agg(
-            F.count("*").alias("n_items"), total("price").alias("revenue")
-        )
-        return lookup(by_product, categories, "product_id").withColumns(
-            {"hour_start": F.col("window.start"), "category": or_unknown("product_category_name")}
-        )
+    def apply(change: Change, batch: DataFrame) -> None:
+        with cached(batch):
+            # A best seller enters the join as one row per hour.
+            sold = batch.groupBy(F.window("arrival_ts", "1 hour"), "product_id").agg(
+                F.count("*").alias("n_items"), total("price").alias("revenue")
+            )
+            staged = prefilter(Staged(batch.sparkSession, data_dir).products, batch, "product_id")
+            products = last_per_key(staged, ["product_id"], "load_seq")
+            rows = lookup(sold, products, "product_id").select(
+                F.col("window.start").alias("hour_start"),
+                or_unknown("product_category_name").alias("category"),
+                "n_items",
+                "revenue",
+            )
+            change.append(CATEGORY_SALES, CATEGORY_SALES.merge(rows))
+
+    return start_changing(items.drop(*ITEM.key, "ingested_at"), store, apply, every)
+
+
+def start_bad_events(bus: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Append to ``BAD_EVENTS`` every record that the consumer drops, with the reason."""
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        change.append(BAD_EVENTS, batch)
 
-    return start_upserting(items, store, CATEGORY_SALES, to_rows, every)
+    return start_changing(invalid_events(bus).select(*BAD_EVENTS.schema.names), store, apply, every)
 
 
 def start_key_activity(bus: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

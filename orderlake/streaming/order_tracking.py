@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.events.decoding import is_kind, valid_events
 from orderlake.events.kinds import ITEM, ORDER, PAYMENT
 from orderlake.functions.money import to_amount, total_or_zero
-from orderlake.functions.times import day_of, minutes
-from orderlake.operators.dedup import last_per_key
-from orderlake.operators.joins import lookup
+from orderlake.functions.times import delivery_measures, minutes, to_instant
+from orderlake.operators.joins import lookup, prefilter
 from orderlake.operators.ordered import with_previous
-from orderlake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, EVENT_KEY, INT, STRING, TIME, TOTAL
-from orderlake.schemas import schema
+from orderlake.schemas import BIGINT, BOOLEAN, DOUBLE, EVENT_KEY, INT, STRING, TIME, TOTAL, schema
 from orderlake.sources.store import Change, Store, Table
 from orderlake.streaming.dedup import first_arrivals
 from orderlake.streaming.sinks import cached, start_changing, start_upserting
 
+_MILESTONES = ("purchase_ts", "approved_ts", "carrier_ts", "delivered_ts", "estimated_ts")
+
 
 def _merge_statuses(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(
@@ -29,6 +29,12 @@ def _merge_statuses(rows: DataFrame) -> DataFrame:
     )
 
 
+def _merge_milestones(rows: DataFrame) -> DataFrame:
+    latest = [F.max_by(name, f"{name}_source").alias(name) for name in _MILESTONES]
+    sources = [F.max(f"{name}_source").alias(f"{name}_source") for name in _MILESTONES]
+    return rows.groupBy("order_id").agg(*latest, *sources)
+
+
 def _merge_balances(rows: DataFrame) -> DataFrame:
     balances = rows.groupBy("order_id").agg(
         F.max("has_snapshot").alias("has_snapshot"),
@@ -63,8 +69,22 @@ ORDER_STATUS = Table(
 STATUS_TRANSITIONS = Table(
     "status_transitions",
     schema(
-        sequence_number=BIGINT, order_id=STRING, from_status=STRING, to_status=STRING, arrival_ts=TIME
+        sequence_number=BIGINT,
+        order_id=STRING,
+        from_status=STRING,
+        to_status=STRING,
+        arrival_ts=TIME,
+    ),
+)
+# Each milestone is kept with the sequence number of the snapshot that it came from.
+ORDER_MILESTONES = Table(
+    "order_milestones",
+    schema(
+        order_id=STRING,
+        **dict.fromkeys(_MILESTONES, TIME),
+        **{f"{name}_source": BIGINT for name in _MILESTONES},
     ),
+    _merge_milestones,
 )
 ORDER_BALANCES = Table(
     "order_balances",
@@ -98,10 +118,10 @@ _ARRIVALS = Table(
         order_id=STRING,
         line_no=INT,
         arrival_ts=TIME,
-        arrival_date=DATE,
+        arrival_second=BIGINT,
         payment_value=DOUBLE,
     ),
-    layout=lambda rows: rows.hint("rebalance", "arrival_date").sortWithinPartitions("arrival_date"),
+    layout=lambda rows: rows.sortWithinPartitions("arrival_second"),
 )
 
 
@@ -120,7 +140,8 @@ def start_status_transitions(
 
     def apply(change: Change, batch: DataFrame) -> None:
         with cached(batch):
-            known = change.read(ORDER_STATUS, only=batch.select("order_id").distinct()).select(
+            stored = change.read(ORDER_STATUS, lambda rows: prefilter(rows, batch, "order_id"))
+            known = stored.select(
                 "order_id",
                 F.col("latest_status").alias("order_status"),
                 F.col("last_sequence_number").alias("sequence_number"),
@@ -132,8 +153,31 @@ def start_status_transitions(
     return start_changing(_snapshots(bus), store, apply, every)
 
 
+def start_order_milestones(
+    bus: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``ORDER_MILESTONES``: each time as the latest snapshot that states it has it.
+
+    The consumer keeps an order's first snapshot, which is often sent before the delivery.
+    """
+
+    def to_rows(batch: DataFrame) -> DataFrame:
+        number = F.col("sequence_number")
+        sources = {f"{name}_source": F.when(F.isnotnull(name), number) for name in _MILESTONES}
+        return batch.withColumns(sources)
+
+    snapshots = valid_events(bus, ORDER).select("order_id", "sequence_number", *_MILESTONES)
+    return start_upserting(snapshots, store, ORDER_MILESTONES, to_rows, every)
+
+
+def order_timelines(store: Store) -> DataFrame:
+    """Each order's milestones as now known, with the delivery measures that follow from them."""
+    milestones = store.read(ORDER_MILESTONES).select("order_id", *_MILESTONES)
+    return milestones.withColumns(delivery_measures())
+
+
 def start_order_balances(bus: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``ORDER_BALANCES``: what each order was billed and has paid, from events in any order."""
+    """Keep ``ORDER_BALANCES``: each order's billed and paid totals, from events in any order."""
     values = ["price", "freight_value", "payment_value"]
     events = first_arrivals(valid_events(bus), EVENT_KEY, values)
 
@@ -152,7 +196,7 @@ def start_order_balances(bus: DataFrame, store: Store, every: str | None = None)
 
 
 def start_payment_matches(
-    bus: DataFrame, store: Store, within_minutes: int = 30, every: str | None = None
+    bus: DataFrame, store: Store, every: str | None = None, within_minutes: int = 30
 ) -> StreamingQuery:
     """Append to ``PAYMENT_MATCHES`` each order and payment that arrived close to each other.
 
@@ -166,10 +210,11 @@ def start_payment_matches(
 
     def apply(change: Change, batch: DataFrame) -> None:
         earlier = change.read(_ARRIVALS)
-        new = change.append(_ARRIVALS, batch.withColumn("arrival_date", day_of("arrival_ts")))
-        # Only the days around this batch can hold partners; older files are skipped unread.
-        first_day = new.select(day_of(F.min("arrival_ts") - reach)).scalar()
-        near = earlier.where(F.col("arrival_date") >= first_day)
+        second = F.unix_seconds(to_instant("arrival_ts"))
+        new = change.append(_ARRIVALS, batch.withColumn("arrival_second", second))
+        # Parquet skips row groups by numbers but not by zoneless times. Older ones stay unread.
+        first_second = new.select(F.min("arrival_second") - 60 * within_minutes).scalar()
+        near = earlier.where(F.col("arrival_second") >= first_second)
 
         def matches(orders: DataFrame, payments: DataFrame) -> DataFrame:
             pairs = lookup(_payment_side(payments), _order_side(orders), "order_id", "inner")

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderlake.sources.workspace import scratch_scope
+
 _POLL_SECONDS = 0.25
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -24,7 +26,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
         of_the_stream = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
         try:
-            handle(batch, batch_id)
+            with scratch_scope():
+                handle(batch, batch_id)
         finally:
             settings.set(_ADAPTIVE, of_the_stream)
 

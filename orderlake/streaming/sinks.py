@@ -47,7 +47,7 @@ def start_changing(
             apply(change, batch)
 
     writer = runner.for_each_batch(stream, write_batch)
-    return runner.start(writer, store.root / "_checkpoint", every)
+    return runner.start(writer, store.checkpoint, every)
 
 
 def start_upserting(

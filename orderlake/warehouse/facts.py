@@ -10,24 +10,41 @@ from orderlake.functions.times import date_key, delivery_measures
 from orderlake.operators.dedup import first_per_key
 from orderlake.operators.joins import left_join_many, lookup
 from orderlake.operators.ordered import with_row_numbers
-from orderlake.schemas import ITEM_KEY
+from orderlake.schemas import ITEM_KEY, ORDER_KEY
 from orderlake.sources.store import Change
+from orderlake.warehouse.backlog import take_backlog
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import FACT_ITEM_PAYMENTS, FACT_TRANSACTIONS, ITEM_KEYS
 from orderlake.warehouse.writing import append_keyed_rows, append_rows, last_key
 
 
 def load_transactions(
-    change: Change, staged: Staged, customer_keys: DataFrame, product_keys: DataFrame, day: date
+    change: Change,
+    staged: Staged,
+    customer_keys: DataFrame,
+    product_keys: DataFrame,
+    day: date,
+    deduplicate: bool = False,
 ) -> None:
     """Append the staged items that no earlier load took.
 
     An item waits in staging until its order, customer and product are all there. It takes the
-    payment whose number equals its line number, and never changes once loaded. Repeated staged
-    rows, and ids with several keys, multiply.
+    payment whose number equals its line number, and never changes once loaded. Ids with several
+    keys multiply. So do repeated staged rows, unless ``deduplicate`` keeps only the first.
     """
-    loaded = change.read(FACT_TRANSACTIONS).select(*ITEM_KEY).distinct()
-    orders = staged.orders.withColumns(
+    backlog = take_backlog(change, staged.items)
+    orders = backlog.of_same_orders(staged.orders)
+    payments = _by_paired_item(backlog.of_same_orders(staged.payments))
+    if deduplicate:
+        orders = first_per_key(orders, ORDER_KEY, "ingested_at")
+        payments = first_per_key(payments, ITEM_KEY, "ingested_at").drop("ingested_at")
+        items = first_per_key(backlog.items, ITEM_KEY, "ingested_at")
+        rows = items.join(payments, list(ITEM_KEY), "left")
+    else:
+        rows = left_join_many(backlog.items, payments.drop("ingested_at"), ITEM_KEY)
+
+    # Orders trade their times and customer id for short keys before they fan out to their items.
+    order_columns = orders.drop("ingested_at").withColumns(
         {
             "purchase_date_key": date_key("purchase_ts"),
             "approved_date_key": date_key("approved_ts"),
@@ -35,12 +52,9 @@ def load_transactions(
             **delivery_measures(),
         }
     )
-    # The anti join goes first: on all loads but the first it leaves little to join.
-    rows = lookup(staged.items.drop("ingested_at"), loaded, ITEM_KEY, "left_anti")
-    rows = left_join_many(rows, _by_paired_item(staged.payments).drop("ingested_at"), ITEM_KEY)
-    rows = lookup(rows, orders.drop("ingested_at"), "order_id", "inner")
+    order_columns = lookup(order_columns, customer_keys, "customer_id", "inner")
     rows = lookup(rows, product_keys, "product_id", "inner")
-    rows = lookup(rows, customer_keys, "customer_id", "inner")
+    rows = lookup(rows, order_columns, "order_id", "inner")
     measures = {
         "item_price": to_amount("price"),
         "freight_value": to_amount("freight_value"),

@@ -5,11 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from orderlake.operators.dedup import last_per_key
 from orderlake.operators.joins import lookup
 from orderlake.session import side_by_side
 from orderlake.sources.store import Snapshot, Store
 from orderlake.sources.tables import literal_table
-from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT
+from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension
 from orderlake.warehouse.facts import load_transactions
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS, REFRESH_LOG
@@ -19,12 +20,12 @@ log = logging.getLogger(__name__)
 STAR_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS)
 
 
-def refresh(warehouse: Store, staged: Staged, run_date: date, latest_only: bool = False) -> None:
+def refresh(warehouse: Store, staged: Staged, run_date: date, deduplicate: bool = False) -> None:
     """Bring the star schema up to date with staging, and log what that changed.
 
     A run that fails publishes nothing, and one that is already published is not run again, so a
-    scheduler may retry freely. With ``latest_only`` the dimensions see just the last staged row
-    of each id, which keeps one current version per id; otherwise they see every staged row.
+    scheduler may retry freely. Every staged row is loaded, repeats included, unless
+    ``deduplicate`` keeps one current version per id and one fact row per item.
     """
     position = [run_date.isoformat(), staged.file_count]
     published = warehouse.snapshot()
@@ -32,15 +33,23 @@ def refresh(warehouse: Store, staged: Staged, run_date: date, latest_only: bool
         log.warning("skipping the refresh of %s: the warehouse is already that far", run_date)
         return
 
-    loads = (
-        (CUSTOMER, staged.latest_customers() if latest_only else staged.customers),
-        (PRODUCT, staged.latest_products() if latest_only else staged.products),
-    )
+    sources = {CUSTOMER: staged.customers, PRODUCT: staged.products}
     with warehouse.change(position) as change:
+
+        def load_dimension(dimension: Dimension) -> None:
+            rows, notes = sources[dimension], change.notes(dimension.table)
+            extent = [len(rows.inputFiles()), str(staged.before), deduplicate]
+            if not deduplicate:
+                dimension.load(change, rows, run_date)
+            elif extent != notes.get("loaded_from"):
+                # Exports land far more rarely than events, and the same ones change nothing.
+                dimension.load(change, last_per_key(rows, [dimension.entity], "load_seq"), run_date)
+            notes["loaded_from"] = extent
+
         change.create_if_missing(*STAR_TABLES, REFRESH_LOG)
-        side_by_side(warehouse.spark, lambda load: load[0].load(change, load[1], run_date), loads)
+        side_by_side(warehouse.spark, load_dimension, sources)
         keys = CUSTOMER.current_keys(change), PRODUCT.current_keys(change)
-        load_transactions(change, staged, *keys, run_date)
+        load_transactions(change, staged, *keys, run_date, deduplicate)
         change.append(REFRESH_LOG, _log_rows(published, change, run_date))
         change.notes(REFRESH_LOG)["staged_files"] = staged.file_count
 

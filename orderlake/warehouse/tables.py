@@ -1,10 +1,7 @@
 """The warehouse's tables: columns, constraints and file layout."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from orderlake.operators.dedup import last_per_key
 from orderlake.schemas import (
     AMOUNT,
@@ -14,13 +11,14 @@ from orderlake.schemas import (
     DATE,
     INT,
     ITEM_KEY,
+    ITEMS,
     PRODUCT_MEASURES,
     STRING,
     TIME,
     TOTAL,
     schema,
 )
-from orderlake.sources.store import Table
+from orderlake.sources.store import Table, Transform
 
 # The widths, in UTF-8 bytes, that text must fit to be served from a SQL warehouse.
 TEXT_BYTES = 256
@@ -38,7 +36,7 @@ class KeyedTable(Table):
     required: tuple[str, ...] = ()
 
 
-def _clustered(by: str, *sort: str) -> Callable[[DataFrame], DataFrame]:
+def _clustered(by: str, *sort: str) -> Transform:
     """Files hashed by one column, a hot value split over several, and sorted inside."""
     return lambda rows: rows.hint("rebalance", by).sortWithinPartitions(*sort)
 
@@ -126,6 +124,8 @@ FACT_TRANSACTIONS = KeyedTable(
     key="transaction_key",
     required=("order_id", "customer_key", "product_key"),
 )
+# The staged items that the last load of the transaction fact found missing from it.
+DUE_ITEMS = Table("due_items", ITEMS)
 FACT_ORDERS = Table(
     "fact_orders",
     schema(

@@ -3,13 +3,15 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 
 from orderlake import schemas
 from orderlake.cli import main
 from orderlake.events.kinds import ORDER
 from orderlake.events.replay import REPLAYED
 from orderlake.sources.compaction import read_orders
-from orderlake.streaming.monitors import CATEGORY_SALES
 from orderlake.warehouse.refresh import star_rows
 from tests.comparing import assert_same_rows
 from tests.conftest import configured
@@ -21,11 +23,16 @@ def write_csv(path: Path, schema, *lines: str) -> str:
     return str(path)
 
 
-def test_feeds_reach_the_star_schema_and_the_reports(spark, lake, tmp_path):
+def test_feeds_reach_the_star_schema_and_the_reports(spark, lake, tmp_path, capsys):
     def run(*arguments: str) -> None:
         with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
             main([*arguments, "--lake", lake.root])
 
+    def ask(*arguments: str) -> DataFrame:
+        out = str(tmp_path / uuid4().hex)
+        run(*arguments, "--out", out)
+        return spark.read.parquet(out)
+
     def publish(order_id: str, price: str) -> None:
         feeds = {
             "orders": f"{order_id},c1, Shipped ,2025-03-01 10:00:00,,,,",
@@ -66,9 +73,18 @@ def test_feeds_reach_the_star_schema_and_the_reports(spark, lake, tmp_path):
         spark.read.parquet(report), [(date(2025, 3, 1), 2, 1, 2, Decimal("14.50"), Decimal("2.00"))]
     )
 
-    run("live", "category_sales", "--once")
-    sales = lake.live("category_sales").read(CATEGORY_SALES).groupBy("category").sum("revenue")
+    by_state = """SELECT customer_state, is_weekend, sum(item_price)
+                  FROM fact_order_transactions JOIN dim_customer USING (customer_key)
+                  JOIN dim_date ON date_key = purchase_date_key GROUP BY ALL"""
+    assert_same_rows(ask("sql", by_state), [("QA", True, 10.5), ("QB", True, 4)])
+    assert ask("reconcile", "--keys").isEmpty()
+    run("retired", "warehouse", "--keep-versions", "1")
+    assert [Path(line).parent.name for line in capsys.readouterr().out.split()] == ["dim_customer"]
+
+    run("live", "category_sales", "event_counts", "--once")
+    sales = ask("sql", "SELECT category, sum(revenue) FROM category_sales GROUP BY ALL")
     assert_same_rows(sales, [("tools", Decimal("14.50"))])
+    assert_same_rows(ask("sql", "SELECT sum(n_events) FROM event_counts"), [(12,)])
     run("replay")
     assert lake.store("replayed").read(REPLAYED[ORDER]).count() == 2
     run("compact", "--before", "2025-04-01")

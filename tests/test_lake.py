@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlake import plans
 from orderlake.events.decoding import processed_rows
-from orderlake.events.kinds import KINDS, ORDER
+from orderlake.events.kinds import ITEM, KINDS, ORDER
+from orderlake.events.reconciliation import reconcile
 from orderlake.events.replay import REPLAYED, replay
 from orderlake.schemas import CUSTOMER_FILE, ORDERS, TABLES
 from orderlake.sources import compaction
@@ -19,6 +20,7 @@ from orderlake.sources.tables import table_path
 from orderlake.streaming import runner, staging
 from orderlake.streaming.staging import CUSTOMER_EXPORT
 from tests.comparing import assert_same_rows
+from tests.made_up import bus_record, item_event, write_rows, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -139,3 +141,18 @@ def test_a_repeated_replay_replaces_its_output(spark, lake, data_dirs):
         assert first
         assert_same_rows(second, first)
     assert all("/purchase_date=" in path for path in store.read(REPLAYED[ORDER]).inputFiles())
+
+
+def test_reconciliation_names_the_layer_that_went_wrong(spark, lake, tmp_path):
+    def items(*order_ids: str) -> list[dict]:
+        return [{"order_id": order_id, "order_item_id": 1} for order_id in order_ids]
+
+    sent = ["sound", "sound", "repeated", "not_staged", "not_processed"]
+    records = [bus_record(number, item_event(order_id)) for number, order_id in enumerate(sent)]
+    plans.stream_raw_archive(spark, write_tables(tmp_path / "data", bus_records=records), lake.root)
+    for kind in KINDS:
+        rows = items("sound", "repeated", "not_staged", "not_archived") if kind is ITEM else []
+        write_rows(f"{lake.processed(kind)}/1.parquet", kind.staging_table, rows)
+    write_tables(lake.staging, stg_items=items("sound", "repeated", "repeated"))
+    verdicts = reconcile(lake).select("order_id", "verdict")
+    assert_same_rows(verdicts, [(name, name) for name in {*sent, "not_archived"}])

@@ -9,10 +9,10 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import baskets, ordered, sampling
+from orderlake.operators import baskets, joins, ordered, sampling
 from orderlake.operators.components import component_roots
 from orderlake.operators.dedup import first_per_key, first_with_counts, last_per_key
-from orderlake.operators.joins import left_join_many, lookup
+from orderlake.operators.joins import left_join_many, lookup, prefilter
 from orderlake.operators.quantiles import medians, percentiles
 from tests.comparing import Result, assert_same_rows
 from tests.conftest import configured
@@ -139,6 +139,15 @@ def test_a_left_join_splits_a_hot_key_on_its_right_side(spark):
     assert "skew=true" in result.plan
 
 
+def test_a_prefilter_broadcasts_keys_only_up_to_its_limit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_KEYS", 3)
+    table = spark.range(100)
+    cut_down = Result.of(prefilter(table, spark.range(3), "id"))
+    assert sorted(cut_down.column("id")) == [0, 1, 2]
+    assert "hashpartitioning" not in cut_down.plan
+    assert prefilter(table, spark.range(4), "id") is table
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="bigint with int"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
@@ -203,3 +212,16 @@ def test_a_basket_with_billions_of_pairs_is_never_unfolded(spark):
     assert_same_rows(baskets.repeated_pairs(members), [("0", "1", 2, 2, 2)])
     counts = baskets.neighbour_counts(members).groupBy("n_neighbours").count()
     assert_same_rows(counts, [(99_999, 100_000)])
+
+
+def test_frequent_sets_equal_those_from_all_subsets(spark):
+    noise = random.Random(5)
+    contents = [sorted(noise.sample(range(7), noise.randint(1, 5))) for _ in range(60)] + [[98, 99]]
+    rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    members = spark.createDataFrame(rows + rows[:9], "basket int, item int")
+    subsets = Counter(s for items in contents for n in range(1, 6) for s in combinations(items, n))
+    found = baskets.frequent_sets(members, min_baskets=2, one_basket_in=15)
+    assert_same_rows(
+        found.select(F.sort_array("items"), "n_baskets", "support"),
+        [(list(items), n, n / len(contents)) for items, n in subsets.items() if n >= 5],
+    )

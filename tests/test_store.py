@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import BIGINT, STRING, schema
 from orderlake.sources import store as store_module
+from orderlake.sources.folder import Folder
 from orderlake.sources.lake import open_lake
 from orderlake.sources.store import Table
-from orderlake.sources.workspace import materialize, shared_folder
+from orderlake.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows
 
 LEFT, RIGHT = Table("left", schema(id=BIGINT)), Table("right", schema(id=BIGINT))
@@ -71,7 +72,21 @@ def test_many_upserts_fold_into_few_folders(spark, store, monkeypatch):
             change.append(SUMS, spark.range(size).selectExpr("id", "1L AS n"))
     assert len(store.snapshot().folders(SUMS)) == 3
     assert_same_rows(store.read(SUMS), [(key, 7 - key) for key in range(7)])
-    assert_same_rows(store.snapshot().read(SUMS, only=spark.range(1, 2)), [(1, 6)])
+    assert_same_rows(store.snapshot().read(SUMS, lambda rows: rows.where("id = 1")), [(1, 6)])
+
+
+def test_only_folders_that_no_kept_version_or_open_change_uses_are_retired(spark, store):
+    assert store.retired_folders() == []
+    store.replace(RIGHT, spark.range(1))
+    versions = []
+    for size in range(3):
+        store.replace(LEFT, spark.range(size))
+        versions += store.snapshot().folders(LEFT)
+    with store.change() as change:
+        change.replace(LEFT, spark.range(9))
+        assert store.retired_folders(keep_versions=1) == sorted(versions[:2])
+        assert store.retired_folders(keep_versions=2) == versions[:1]
+        assert store.retired_folders(keep_versions=99) == []
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
@@ -79,6 +94,18 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_discards_its_own_scratch_tables_only(spark):
+    def exists(table) -> bool:
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(before)
+        assert exists(inside)
+    after = materialize(before)
+    assert [exists(table) for table in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

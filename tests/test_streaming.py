@@ -14,6 +14,7 @@ from orderlake.sources.bus import bus_path, stream_bus
 from orderlake.sources.folder import Folder
 from orderlake.streaming import consumer, runner
 from orderlake.streaming.deployment import deployed
+from orderlake.streaming.live import live_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.conftest import configured
 from tests.made_up import OddRows, bus_record, item_event, order_event, payment_event, write_rows
@@ -35,7 +36,9 @@ class GrowingBus:
 
     def add(self, *records: dict) -> None:
         self._files += 1
-        write_rows(f"{self.path}/{self._files}.parquet", "bus_records", records)
+        hidden = Path(self.path, "_writing")
+        write_rows(hidden, "bus_records", records)
+        hidden.rename(hidden.with_name(f"{self._files}.parquet"))
 
 
 @pytest.fixture
@@ -70,6 +73,7 @@ def crash_after_writing(monkeypatch) -> None:
         plans.stream_category_sales,
         plans.stream_latest_order_status,
         plans.stream_status_transitions,
+        plans.stream_order_milestones,
         plans.stream_order_balance,
         plans.stream_order_payment_join,
     ],
@@ -116,6 +120,32 @@ def test_one_shared_read_fills_the_same_tables(spark, lake, data_dirs):
     dates = list(Path(lake.processed(ORDER)).glob("purchase_date=*"))
     assert dates and all(len(list(date.glob("*.parquet"))) == 1 for date in dates)
     assert list(Path(lake.processed(ITEM)).glob("*.parquet"))
+    with pytest.raises(ValueError, match="begun with shared_read=True"):
+        plans.stream_consumer(spark, data_dirs["odd"], lake.root)
+
+
+def test_the_live_quarantine_holds_what_the_batch_one_does(spark, lake, data_dirs):
+    table, store = live_tables(data_dirs["odd"])["bad_events"], lake.live("bad_events")
+    for _ in range(2):
+        runner.run(table.start(stream_bus(spark, bus_path(data_dirs["odd"])), store, None))
+    assert_matches_sql(table.read(store), plans.quarantine_bad_events, data_dirs["odd"])
+
+
+def test_running_category_sales_see_products_staged_after_their_start(spark, lake, bus):
+    def stage_product(number: int) -> None:
+        product = {"load_seq": number, "product_id": f"p{number}", "product_category_name": "tools"}
+        write_rows(f"{bus.data_dir}/stg_products.parquet/{number}", "stg_products", [product])
+
+    table, store = live_tables(bus.data_dir)["category_sales"], lake.live("category_sales")
+    stage_product(1)
+    bus.add(bus_record(1, item_event("o1", product="p2")))
+    with runner.running([table.start(stream_bus(spark, bus.path), store, "1 second")]) as [query]:
+        query.processAllAvailable()
+        stage_product(2)
+        bus.add(bus_record(2, item_event("o2", product="p2")))
+        query.processAllAvailable()
+    sales = table.read(store).select("category", "n_items")
+    assert_same_rows(sales, [("unknown", 1), ("tools", 1)])
 
 
 def test_a_failing_sink_ends_the_running_consumer_with_its_error(spark, lake, bus, monkeypatch):
@@ -146,7 +176,7 @@ def test_a_failing_refresh_ends_the_deployment_with_its_error(spark, lake, bus,
 
 
 def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(spark, lake, bus):
-    sink = f"{lake.root}/recent"
+    sink = lake.live("recent_events")
 
     def work_off() -> int:
         query = consumer.start_recent_dedup(stream_bus(spark, bus.path), sink)
@@ -160,7 +190,7 @@ def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(spark, lake, b
     assert work_off() == 1
     bus.add(bus_record(33, payment_event("old", number=None), minute=601))
     work_off()
-    emitted = spark.read.parquet(sink).groupBy("order_id").count()
+    emitted = consumer.read_recent_events(sink).groupBy("order_id").count()
     assert_same_rows(emitted, [("storm", 1), ("old", 2), ("new", 1)])
 
 

@@ -100,11 +100,11 @@ def test_the_refresh_picks_up_late_dimensions_and_never_changes_loaded_rows(spar
         star = refresh.star_rows(lake.warehouse.snapshot())
         return star.select("order_id", "order_item_id", "payment_value", "customer_city", "loaded_on")
 
-    refresh.refresh(lake.warehouse, Staged(spark, shop, before=DAY_1), DAY_1, latest_only=True)
+    refresh.refresh(lake.warehouse, Staged(spark, shop, before=DAY_1), DAY_1, deduplicate=True)
     first_load = [("o1", 1, Decimal("30.50"), "here", DAY_1), ("o1", 2, None, "here", DAY_1)]
     assert_same_rows(fact(), first_load)
     for day in (DAY_2, DAY_3):
-        refresh.refresh(lake.warehouse, Staged(spark, shop), day, latest_only=True)
+        refresh.refresh(lake.warehouse, Staged(spark, shop), day, deduplicate=True)
         assert_same_rows(fact(), [*first_load, ("o2", 1, None, "here", DAY_2)])
     assert_same_rows(
         lake.warehouse.read(tables.REFRESH_LOG).where("table_name = 'dim_customer'").drop("table_name"),
