@@ -49,20 +49,21 @@ def with_envelope(records: DataFrame, *fields: str) -> DataFrame:
     On its own ``from_json`` ignores whatever follows the first value. So the payload is parsed
     inside a frame, whose last field is reached only if the payload was one complete value.
     The parser also steps over a flaw in a declared field, be it a wrong type or broken syntax.
-    The few flawed payloads are read again with no field declared, which tells the two apart.
+    The few flawed payloads are read again without a schema, which tells the two apart.
     """
     envelope = schemas.pick(schemas.ENVELOPE, *fields) if fields else schemas.ENVELOPE
+    frame = schemas.schema(envelope=envelope, complete=schemas.BOOLEAN, flawed=schemas.STRING)
     framed = F.concat(F.lit('{"envelope":'), "payload", F.lit(',"complete":true}'))
-    end = schemas.schema(complete=schemas.BOOLEAN)
-    frame = schemas.schema(end, envelope=envelope, flawed=schemas.STRING)
-    complete = F.when(F.col("flawed").isNull(), F.col("complete")).otherwise(
-        F.from_json(framed, end, _STRICT_JSON)["complete"]
-    )
-    # Filters cannot be pushed through the generator, where each would repeat the parsing.
-    return (
-        records.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
-        .withColumn("envelope", F.when(complete, F.col("envelope")))
-        .select(*records.columns, "envelope.*", F.isnotnull("envelope").alias("is_well_formed"))
+
+    def if_complete(parsed: Column) -> Column:
+        reread = F.try_variant_get(F.try_parse_json(framed), "$.complete", "boolean")
+        complete = F.when(parsed["flawed"].isNull(), parsed["complete"]).otherwise(reread)
+        return F.when(complete, parsed["envelope"])
+
+    # Filters cannot be pushed through a generator, so none of them repeats the parsing.
+    just_one = F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), if_complete)
+    return records.withColumn("envelope", F.explode(just_one)).select(
+        *records.columns, "envelope.*", F.isnotnull("envelope").alias("is_well_formed")
     )
 
 

@@ -12,7 +12,9 @@ from orderlake.sources.csv_files import read_feed
 from orderlake.sources.tables import union_all
 
 
-def read_feed_events(spark: SparkSession, paths: Mapping[EventKind, str], sent_at: str) -> DataFrame:
+def read_feed_events(
+    spark: SparkSession, paths: Mapping[EventKind, str], sent_at: str
+) -> DataFrame:
     """The events for all rows of the CSV feeds at ``paths``."""
     return union_all(
         to_events(read_feed(spark, path, TABLES[kind.feed]), kind, sent_at)

@@ -8,7 +8,7 @@ to a result follows from its size and from one membership lookup.
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
@@ -40,7 +40,9 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     """
     guests = _away_from_anchor(members)
     a, b = F.col("a"), F.col("b")
-    met = _meetings(guests, guests).where(a["item"] < b["item"]).groupBy("a", "b").count()
+    item = F.struct("item", "n_baskets", "anchor")
+    pairs = _meetings(guests, guests, item, item).where(a["item"] < b["item"])
+    met = pairs.groupBy("a", "b").count()
     to_settle = met.withColumns(
         {
             "basket": F.least(a["anchor"], b["anchor"])["basket"],
@@ -62,18 +64,38 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """``item`` and ``n_neighbours``: the rest of its anchor, plus others that it met elsewhere."""
+    """``item`` and ``n_neighbours``: how many other items share a basket with it.
+
+    The anchor counts by its size. What the second largest basket adds is counted once for all
+    items that have the same two. Only in smaller baskets does an item meet the others one by one.
+    """
     linked = _in_company(members)
-    met = _meetings(_away_from_anchor(members), linked).select(
-        F.col("a.item").alias("host"), F.col("a.anchor.basket"), F.col("b.item")
+    anchor = F.col("anchor.basket")
+
+    def not_in(met: DataFrame, basket: str) -> DataFrame:
+        contents = linked.select(F.col("basket").alias(basket), "item")
+        return lookup(met, contents, [basket, "item"], "left_anti")
+
+    guests = _away_from_anchor(members)
+    hosts = guests.groupBy("item", anchor.alias("first")).agg(
+        F.max(F.struct("size", "basket"))["basket"].alias("second")
     )
-    outside = lookup(met.distinct(), linked, ["basket", "item"], "left_anti")
-    inside = linked.where(F.col("basket") == F.col("anchor.basket"))
+    two = ["first", "second"]
+    seconds = linked.selectExpr("basket AS second", "item")
+    in_second = lookup(hosts.select(*two).distinct(), seconds, "second", "inner")
+    from_second = lookup(hosts, not_in(in_second, "first").groupBy(*two).count(), two, "inner")
+
+    visitors = lookup(guests, hosts, "item", "inner").where("basket != second")
+    met = _meetings(visitors, linked, F.struct("item", *two), F.col("item"))
+    met = met.selectExpr("a.item AS host", "a.first", "a.second", "b AS item").distinct()
+    from_rest = not_in(not_in(met, "first"), "second")
     return (
-        inside.select("item", (F.col("size") - 1).alias("n"))
-        .unionByName(outside.select(F.col("host").alias("item"), F.lit(1).alias("n")))
+        linked.where(F.col("basket") == anchor)
+        .selectExpr("item", "size - 1 AS count")
+        .unionByName(from_second.select("item", "count"))
+        .unionByName(from_rest.selectExpr("host AS item", "1 AS count"))
         .groupBy("item")
-        .agg(F.sum("n").alias("n_neighbours"))
+        .agg(F.sum("count").alias("n_neighbours"))
     )
 
 
@@ -99,11 +121,11 @@ def page_rank(members: DataFrame, steps: int, damping: float) -> DataFrame:
     for step in range(1, steps + 1):
         payments = scores.select("item", (F.col("score") / F.col("weight")).alias("paid"))
         pots = lookup(flows, payments, "item").groupBy(*pot).agg(F.sum("paid").alias("sum"))
-        collected = F.sum(F.col("sum") * F.col("times"))
+        score = 1 - damping + damping * F.sum(F.col("sum") * F.col("times"))
         scores = (
             lookup(flows, pots, pot)
             .groupBy("item")
-            .agg(F.max("weight").alias("weight"), (1 - damping + damping * collected).alias("score"))
+            .agg(F.max("weight").alias("weight"), score.alias("score"))
         )
         if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
             scores = materialize(scores)
@@ -142,14 +164,13 @@ def _away_from_anchor(members: DataFrame) -> DataFrame:
     return _in_company(members).where(F.col("basket") != F.col("anchor.basket"))
 
 
-def _meetings(visitors: DataFrame, others: DataFrame) -> DataFrame:
-    """Structs ``a`` and ``b`` for each visitor and each of the ``others`` in its basket."""
+def _meetings(visitors: DataFrame, others: DataFrame, a: Column, b: Column) -> DataFrame:
+    """``a`` of each visitor beside ``b`` of each of the ``others`` in its basket."""
     tiles = F.ceil(F.col("size") / _TILE_SIZE)
-    item = F.struct("item", "n_baskets", "anchor")
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     return lookup(
-        visitors.select("basket", every_tile.alias("tile"), item.alias("a")),
-        others.select("basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), item.alias("b")),
+        visitors.select("basket", every_tile.alias("tile"), a.alias("a")),
+        others.select("basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), b.alias("b")),
         ["basket", "tile"],
         "inner",
     )

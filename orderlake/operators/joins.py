@@ -1,6 +1,8 @@
 """Equi-joins whose hot keys adaptive execution can always split over many tasks."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +31,15 @@ def lookup(
 def left_join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join in which ``table`` may have hot keys too.
 
-    An outer join can be split on its left side only, an inner join on both.
+    An outer join can be split on its left side only, an inner join on both. With the null keys
+    set aside, the inner join and the search for unmatched rows share one shuffle of ``rows``.
     """
-    unmatched = lookup(rows, table.select(*on).distinct(), on, "left_anti")
-    return lookup(rows, table, on, "inner").unionByName(unmatched, allowMissingColumns=True)
+    has_key = reduce(and_, map(F.isnotnull, on))
+    keyed = rows.where(has_key)
+    unmatched = lookup(keyed, table.select(*on).distinct(), on, "left_anti")
+    return lookup(keyed, table, on, "inner").unionByName(
+        unmatched.unionByName(rows.where(~has_key)), allowMissingColumns=True
+    )
 
 
 def prefilter(table: DataFrame, rows: DataFrame, on: str, n_rows: int | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def with_previous(
     ends = sliced.groupBy(_SLICE).agg(F.max_by(row, F.struct(_GROUP, *order)).alias("_end"))
     handed_over = ends.select(_SLICE, F.lag("_end").over(Window.orderBy(_SLICE)).alias("_end"))
 
-    in_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(*order)
+    in_slice = Window.partitionBy(*group, _SLICE).orderBy(*order)
     across_slices = F.when(F.col("_end")[_GROUP] == F.col(_GROUP), F.col("_end.columns"))
     return (
         sliced.withColumn("previous", F.lag(F.struct(*columns)).over(in_slice))
@@ -100,7 +100,7 @@ def _running(
         .where(F.col("_slices") > 1)
     )
 
-    in_slice = Window.partitionBy(_SLICE, _GROUP)
+    in_slice = Window.partitionBy(*group, _SLICE)
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local, final = {}, {}
     for name in values:

@@ -66,7 +66,8 @@ inserting_loads AS (
     SELECT table_name, id, run_date, sees_before
     FROM tracked_rows JOIN loads ON load_date < sees_before
     GROUP BY table_name, id, run_date, sees_before
-    QUALIFY count(DISTINCT tracked) > 1 OR run_date = min(run_date) OVER (PARTITION BY table_name, id)
+    QUALIFY count(DISTINCT tracked) > 1
+        OR run_date = min(run_date) OVER (PARTITION BY table_name, id)
 ),
 loaded_versions AS (
     SELECT table_name, id, load_seq,
@@ -84,7 +85,8 @@ loaded_versions AS (
 bus_objects AS (
     SELECT sequence_number, arrival_ts, partition_key, octet_length(data) AS n_bytes,
            decode(data) AS payload,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc
+           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+                THEN payload END AS doc
     FROM bus_records
 ),
 typed_events AS (
@@ -119,8 +121,8 @@ judged_events AS (
     SELECT *,
            CASE
                WHEN doc IS NULL THEN 'malformed'
-               WHEN coalesce(event_type, '') NOT IN ('ORDER_SNAPSHOT', 'ITEM_ADDED', 'PAYMENT_RECEIVED')
-                   THEN 'unknown_type'
+               WHEN coalesce(event_type, '')
+                   NOT IN ('ORDER_SNAPSHOT', 'ITEM_ADDED', 'PAYMENT_RECEIVED') THEN 'unknown_type'
                WHEN order_id IS NULL THEN 'no_order_id'
                WHEN event_type = 'ORDER_SNAPSHOT' AND purchase_ts IS NULL THEN 'bad_purchase_time'
                WHEN event_type = 'ITEM_ADDED' AND line_no IS NULL THEN 'bad_item_number'
@@ -163,7 +165,8 @@ judged_lines AS (
            len(cells) = if(export = 'customers', 5, 9)
            AND len([cell FOR cell IN if(export = 'customers', cells[3:3], cells[3:9])
                     IF cell IS NOT NULL AND (NOT regexp_full_match(cell, '[+-]?\d+')
-                                             OR try_cast(cell AS BIGINT) IS NULL)]) = 0 AS is_accepted
+                                             OR try_cast(cell AS BIGINT) IS NULL)]) = 0
+               AS is_accepted
     FROM split_lines
 ),
 last_lines AS (

@@ -36,7 +36,9 @@ def stream_consumer(
         return counts.unionByName(archived, allowMissingColumns=True)
 
 
-def stream_raw_archive(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_raw_archive(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Archive every payload untouched, for replay and debugging."""
     with open_lake(spark, lake_dir) as lake:
         runner.run(start_raw_archive(stream_bus(spark, bus_path(data_dir)), lake))
@@ -82,7 +84,9 @@ def quarantine_bad_events(
         return lake.store("quarantine").replace(BAD_EVENTS, rejected)
 
 
-def replay_raw_archive(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def replay_raw_archive(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Archive the bus, rebuild the processed tables from the archive, and list their keys."""
     with open_lake(spark, lake_dir) as lake:
         store = lake.store("replayed")

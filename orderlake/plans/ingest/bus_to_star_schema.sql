@@ -6,7 +6,8 @@ SELECT i.order_id, i.line_no AS order_item_id,
        strftime(o.delivered_ts, '%Y%m%d')::INT AS delivered_date_key,
        o.order_status, i.seller_id,
        p.payment_type, p.line_no AS payment_sequential, p.payment_installments,
-       i.price_amount AS item_price, i.freight_amount AS freight_value, p.paid_amount AS payment_value,
+       i.price_amount AS item_price, i.freight_amount AS freight_value,
+       p.paid_amount AS payment_value,
        o.delivery_days, o.delivery_delay_days
 FROM bus_items i
 JOIN bus_orders o ON o.order_id = i.order_id

@@ -1,4 +1,5 @@
-SELECT 'orders' AS table_name, purchase_date, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders
+SELECT 'orders' AS table_name, purchase_date,
+       count(*) AS n_rows, count(DISTINCT order_id) AS n_orders
 FROM measured_orders
 GROUP BY purchase_date
 UNION ALL

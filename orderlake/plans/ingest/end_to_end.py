@@ -14,7 +14,9 @@ from orderlake.streaming.staging import EXPORTS, Export
 from orderlake.warehouse.refresh import star_rows
 
 
-def bus_to_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def bus_to_star_schema(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Run consumer, staging and refresh in turn; return one fact row per item, with dimensions."""
     with open_lake(spark, lake_dir) as lake:
         _land_exports(lake, data_dir)

@@ -84,7 +84,8 @@ def _staged_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFra
     with open_lake(spark) as lake:
         land_export(lake, data_dir, export)
         runner.run(staging.start_export_copy(lake, export))
-        return staging.read_staged_export(lake, export).select("file_name", *export.file_schema.names)
+        staged = staging.read_staged_export(lake, export)
+        return staged.select("file_name", *export.file_schema.names)
 
 
 def _measure_staging(lake: Lake, kind: EventKind, load_no: int) -> DataFrame:

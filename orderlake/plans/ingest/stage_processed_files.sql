@@ -1,5 +1,6 @@
 WITH waves (load_no, sees_before) AS (
-    VALUES (1, DATE '2024-05-01'), (2, DATE '2024-09-01'), (3, DATE 'infinity'), (4, DATE 'infinity')
+    VALUES (1, DATE '2024-05-01'), (2, DATE '2024-09-01'),
+           (3, DATE 'infinity'), (4, DATE 'infinity')
 ),
 staged AS (
     SELECT 'orders' AS table_name, load_no, order_id, ingested_at

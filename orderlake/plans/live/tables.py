@@ -6,7 +6,6 @@ Given the ``lake_dir`` of an earlier run, it resumes from that run's checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.schemas import EVENT_KEY
 from orderlake.sources.bus import bus_path, stream_bus
 from orderlake.sources.lake import open_lake
 from orderlake.streaming import runner
@@ -81,7 +80,7 @@ def stream_dedup_bounded(
 ) -> DataFrame:
     """How often each key gets through a deduplication that remembers it for only an hour."""
     emitted = _caught_up(spark, data_dir, lake_dir, "recent_events")
-    return emitted.groupBy(*EVENT_KEY).agg(F.count("*").alias("n_emitted"))
+    return emitted.groupBy("event_type", "order_id", "line_no").agg(F.count("*").alias("n_emitted"))
 
 
 def _caught_up(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ _PRIOR_PURCHASES = 10
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Cluster accounts by k-means on the standardised logarithms of recency, frequency and spend."""
+    """Cluster accounts by k-means on standardised logarithms of recency, frequency and spend."""
     orders = order_spend(Staged(spark, data_dir)).where(is_filled("customer_id"))
     accounts = buying_habits(orders, "customer_id")
     logs = [F.log1p(F.greatest(n, F.lit(0))) for n in ("recency_days", "frequency", "monetary")]
@@ -69,8 +69,9 @@ def product_recommendations(
         candidates.withColumn("score", prior + loyalty.otherwise(0))
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
-        .select("customer_id", F.row_number().over(by_score).alias("rank_no"), "product_id", "score")
+        .withColumn("rank_no", F.row_number().over(by_score))
         .where(F.col("rank_no") <= top)
+        .select("customer_id", "rank_no", "product_id", "score")
     )
 
 

@@ -28,7 +28,7 @@ def late_delivery_classifier(
 ) -> DataFrame:
     """The probability that each newer order misses its promised day, by logistic regression."""
     past, newer = _purchase_features(Staged(spark, data_dir), train_before)
-    training = past.where("is_late IS NOT NULL").withColumn("label", F.col("is_late").cast("double"))
+    training = past.withColumn("label", F.col("is_late").cast("double")).where("label IS NOT NULL")
     late_share = training.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     if 0 < late_share < 1:
         model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(training)

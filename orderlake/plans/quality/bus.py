@@ -62,9 +62,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = (
         with_envelope(read_bus(spark, bus_path(data_dir)), "event_type", "data")
         .where("event_type IS NOT NULL AND data IS NOT NULL")
-        .select(
-            "event_type", "arrival_ts", F.posexplode_outer("data").alias("place", "field_name", "value")
-        )
+        .select("*", F.posexplode_outer("data").alias("place", "field_name", "value"))
         .groupBy("event_type", "field_name")
         .agg(
             F.count("*").alias("n_records"),
@@ -76,10 +74,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     share = F.col("n_records") / F.sum("n_opened").over(Window.partitionBy("event_type"))
-    return (
-        fields.withColumn("share", share)
-        .where("field_name IS NOT NULL")
-        .select("event_type", "field_name", "n_records", "n_blank", "share", "first_seen", "last_seen")
+    named = fields.withColumn("share", share).where("field_name IS NOT NULL")
+    return named.select(
+        "event_type", "field_name", "n_records", "n_blank", "share", "first_seen", "last_seen"
     )
 
 
@@ -129,8 +126,9 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("field_name")
         .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_ITEMS}) AS sketch"))
     )
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {_MOST_REPORTED})")
     return (
-        sketches.selectExpr("field_name", f"inline(approx_top_k_estimate(sketch, {_MOST_REPORTED}))")
+        sketches.select("field_name", F.inline(estimates))
         .toDF("field_name", "key_value", "est_records")
         .where(F.col("est_records") >= records.select(F.count("*")).scalar() * _REPORTED_SHARE)
     )

@@ -78,7 +78,8 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose milestones or status contradict each other, one row per broken rule."""
 
     def finding(rule: str, broken: Column, seconds: Column) -> Column:
-        return F.when(broken, F.struct(F.lit(rule).alias("rule_name"), seconds.alias("seconds_early")))
+        row = F.struct(F.lit(rule).alias("rule_name"), seconds.alias("seconds_early"))
+        return F.when(broken, row)
 
     findings = [
         finding(
@@ -132,14 +133,13 @@ def double_submitted_orders(
     """Orders that repeat the same customer's basket within minutes under another id."""
     staged = Staged(spark, data_dir)
     # Sums of hashes ignore order and respect multiplicity, so no basket is ever gathered. Two
-    # halves of a SHA-256 digest make a 120-bit fingerprint.
-    digest = F.sha2("product_id", 256)
-    halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(19)") for start in (1, 16)]
+    # differently seeded hashes make a 128-bit fingerprint.
+    hashes = [F.xxhash64(F.lit(seed), "product_id").cast("decimal(19)") for seed in (1, 2)]
     baskets = (
         staged.first_items()
         .where("product_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(F.concat_ws(":", *map(F.sum, halves)).alias("basket"))
+        .agg(F.concat_ws(":", *map(F.sum, hashes)).alias("basket"))
     )
     orders = staged.first_orders().where(is_filled("customer_id"))
     orders = orders.select("order_id", "customer_id", "purchase_ts").join(baskets, "order_id")

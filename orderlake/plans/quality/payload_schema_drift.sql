@@ -10,5 +10,7 @@ SELECT event_type, field_name,
        count(*) / max(n_taken) AS share,
        min(arrival_ts) AS first_seen,
        max(arrival_ts) AS last_seen
-FROM (SELECT *, unnest(json_keys(fields)) AS field_name, unnest(fields ->> '$.*') AS cell FROM taken)
+FROM (
+    SELECT *, unnest(json_keys(fields)) AS field_name, unnest(fields ->> '$.*') AS cell FROM taken
+)
 GROUP BY ALL

@@ -17,8 +17,8 @@ from orderlake.warehouse.tables import NARROW_TEXT_BYTES, TEXT_BYTES
 _DIMENSION_IDS = ("customer_id", "product_id")
 _AMOUNT_LIMIT = 10.0 ** (schemas.AMOUNT.precision - schemas.AMOUNT.scale)
 _UNTRACKED = {
-    "customer": ("customer_unique_id", "customer_zip_code_prefix"),
-    "product": schemas.PRODUCT_MEASURES,
+    "customer": ["customer_unique_id", "customer_zip_code_prefix"],
+    "product": list(schemas.PRODUCT_MEASURES),
 }
 
 
@@ -125,10 +125,10 @@ def untracked_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame
         )
 
     rows = as_text("customer", staged.customers).unionByName(as_text("product", staged.products))
-    names = F.coalesce(*[F.when(F.col("entity") == e, F.lit(list(n))) for e, n in _UNTRACKED.items()])
+    names = F.coalesce(*[F.when(F.col("entity") == e, F.lit(_UNTRACKED[e])) for e in _UNTRACKED])
     place = F.col("place")
     return (
-        with_previous(rows, ["values"], ["load_seq"], ["entity", "entity_id"])
+        with_previous(rows, ["values"], ["load_seq"], ["entity_id", "entity"])
         .where("previous IS NOT NULL")
         .select("*", F.posexplode("values").alias("place", "new_value"))
         .select(

@@ -16,7 +16,8 @@ WITH cells AS (
 ),
 counted AS (
     SELECT table_name, column_name,
-           if(cell = '-0.0' AND column_name IN ('price', 'freight_value', 'payment_value'), '0.0', cell)
+           if(cell = '-0.0' AND column_name IN ('price', 'freight_value', 'payment_value'),
+              '0.0', cell)
                AS text,
            count(text) OVER (PARTITION BY table_name, column_name, text) AS n_alike
     FROM cells

@@ -1,7 +1,7 @@
 SELECT 'orders' AS table_name, order_id, NULL::INT AS line_no,
        min(ingested_at) AS ingested_at, count(*) - 1 AS n_removed,
-       count(DISTINCT (customer_id, order_status, purchase_ts, approved_ts, carrier_ts, delivered_ts,
-                       estimated_ts)) AS n_versions
+       count(DISTINCT (customer_id, order_status, purchase_ts, approved_ts, carrier_ts,
+                       delivered_ts, estimated_ts)) AS n_versions
 FROM stg_orders GROUP BY order_id
 UNION ALL
 SELECT 'items', order_id, order_item_id, min(ingested_at), count(*) - 1,

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT 'customer' AS entity, load_seq, column_name, customer_id AS entity_id, load_date, cell
     FROM (SELECT load_seq, load_date, customer_id, COLUMNS('unique_id|zip_code')::VARCHAR
           FROM stg_customers)
-        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (customer_unique_id, customer_zip_code_prefix))
+        UNPIVOT INCLUDE NULLS
+            (cell FOR column_name IN (customer_unique_id, customer_zip_code_prefix))
     UNION ALL
     SELECT 'product', load_seq, column_name, product_id, load_date, cell::VARCHAR
     FROM stg_products

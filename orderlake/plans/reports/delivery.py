@@ -92,8 +92,10 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         entered = start.isNotNull() & (delivered.isNull() | (delivered > start))
         return [F.when(entered, step(start, count, 1)), F.when(entered, step(delivered, count, -1))]
 
+    def net(count: str) -> Column:
+        return F.sum(F.when(F.col("count") == count, F.col("by")).otherwise(0)).alias(count)
+
     steps = F.array(step(purchased, "new", 1), *stay("open", purchased), *stay("overdue", overdue))
-    net = {n: F.when(F.col("count") == n, F.col("by")).otherwise(0) for n in ("new", "open", "overdue")}
     changes = (
         Staged(spark, data_dir)
         .first_orders()
@@ -101,7 +103,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.inline(steps))
         .where("day IS NOT NULL")
         .groupBy("day")
-        .agg(*[F.sum(change).alias(name) for name, change in net.items()])
+        .agg(net("new"), net("open"), net("overdue"))
     )
 
     # One row per calendar day from here on. Its counts hold until the next day with a change.

@@ -7,6 +7,7 @@ WITH plans AS (
 SELECT purchase_month,
        (purchase_month + to_months(step))::DATE AS due_month,
        count(*) AS n_installments,
-       (sum(cents // n + if(step = 0, cents % n, 0))::DECIMAL(30) * 0.01)::DECIMAL(28, 2) AS amount_due
+       (sum(cents // n + if(step = 0, cents % n, 0))::DECIMAL(30) * 0.01)::DECIMAL(28, 2)
+           AS amount_due
 FROM (SELECT *, unnest(range(n)) AS step FROM plans)
 GROUP BY ALL

@@ -10,7 +10,8 @@ months AS (
     GROUP BY ALL
 )
 SELECT *,
-       (revenue - lag(revenue) OVER by_month)::DOUBLE / nullif(lag(revenue) OVER by_month, 0) AS growth,
+       (revenue - lag(revenue) OVER by_month)::DOUBLE
+           / nullif(lag(revenue) OVER by_month, 0) AS growth,
        (sum(revenue) OVER by_month)::DECIMAL(28, 2) AS running_revenue
 FROM months
 WINDOW by_month AS (PARTITION BY category ORDER BY purchase_month)

@@ -65,8 +65,8 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(F.count("*").alias("n_items"), total("price").alias("revenue"))
     )
-    orders = staged.with_customer(staged.first_orders()).select(
-        "order_id", month_of("purchase_ts").alias("purchase_month"), "state", F.lit(1).alias("n_orders")
+    orders = staged.with_customer(staged.first_orders()).withColumns(
+        {"purchase_month": month_of("purchase_ts"), "n_orders": F.lit(1)}
     )
     sums = [
         F.sum("n_items").alias("n_items"),

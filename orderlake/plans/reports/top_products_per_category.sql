@@ -4,7 +4,8 @@ WITH products AS (
     FROM first_items WHERE product_id <> '' GROUP BY ALL
 )
 SELECT category,
-       (row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id))::INT AS rank_no,
+       (row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id))::INT
+           AS rank_no,
        product_id, n_items, revenue
 FROM products
 QUALIFY rank_no <= 3

@@ -1,4 +1,6 @@
-WITH times AS (SELECT unnest([purchase_ts, approved_ts, delivered_ts])::DATE AS day FROM stg_orders),
+WITH times AS (
+    SELECT unnest([purchase_ts, approved_ts, delivered_ts])::DATE AS day FROM stg_orders
+),
 days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM times)
 SELECT strftime(day, '%Y%m%d')::INT AS date_key,
        day AS calendar_date,

@@ -78,8 +78,9 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, with each order's true item and payment totals."""
+    orders = facts.order_totals(Staged(spark, data_dir))
     with open_lake(spark) as lake:
-        return lake.warehouse.replace(tables.FACT_ORDERS, facts.order_totals(Staged(spark, data_dir)))
+        return lake.warehouse.replace(tables.FACT_ORDERS, orders)
 
 
 def fact_asof_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,11 @@ SELECT i.order_id, i.order_item_id, c.key AS customer_key, d.key AS product_key,
 FROM loads l
 JOIN priced_items i ON i.ingested_at < sees_before
 JOIN measured_orders o ON o.order_id = i.order_id AND o.ingested_at < sees_before
-JOIN visible_keys c ON c.run_date = l.run_date AND c.table_name = 'dim_customer' AND c.id = customer_id
-JOIN visible_keys d ON d.run_date = l.run_date AND d.table_name = 'dim_product' AND d.id = product_id
+JOIN visible_keys c
+    ON c.run_date = l.run_date AND c.table_name = 'dim_customer' AND c.id = customer_id
+JOIN visible_keys d
+    ON d.run_date = l.run_date AND d.table_name = 'dim_product' AND d.id = product_id
 LEFT JOIN priced_payments p
-    ON p.order_id = i.order_id AND payment_sequential = order_item_id AND p.ingested_at < sees_before
+    ON p.order_id = i.order_id AND payment_sequential = order_item_id
+    AND p.ingested_at < sees_before
 QUALIFY l.run_date = min(l.run_date) OVER (PARTITION BY i.order_id, i.order_item_id)

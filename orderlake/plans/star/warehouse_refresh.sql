@@ -8,7 +8,8 @@ WITH fact AS (
     JOIN loaded_versions d ON d.table_name = 'dim_product' AND d.id = product_id
         AND run_date BETWEEN d.effective_date AND d.expiration_date
     LEFT JOIN stg_payments p
-        ON p.order_id = i.order_id AND payment_sequential = order_item_id AND p.ingested_at < sees_before
+        ON p.order_id = i.order_id AND payment_sequential = order_item_id
+        AND p.ingested_at < sees_before
     QUALIFY run_date = min(run_date) OVER (PARTITION BY i.order_id, i.order_item_id)
 ),
 stored AS (

@@ -34,7 +34,8 @@ def _text(*names: str) -> T.StructType:
 ORDER_KEY = ("order_id",)
 ITEM_KEY = ("order_id", "order_item_id")
 PAYMENT_KEY = ("order_id", "payment_sequential")
-EVENT_KEY = ("event_type", "order_id", "line_no")
+# Of any kind of event. Sorts compare a prefix of the first column, so the most varied one leads.
+EVENT_KEY = ("order_id", "line_no", "event_type")
 
 # The shop's CSV exports. Cells stay text until the consumer reads them.
 FEED_ORDERS = _text(

@@ -1,5 +1,6 @@
 """Session settings that the jobs work best with, and running independent steps at once."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,6 +31,8 @@ def job_defaults(spark: SparkSession, on_mount: bool) -> dict[str, str]:
         # A stream keeps this many state stores for life. Spark's 200 are too many for one machine
         # and too few for a large cluster.
         "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 2 * cores)),
+        # Join by hashing instead of sorting wherever all partitions of one side turn out small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
         # List date folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
@@ -66,7 +69,9 @@ def side_by_side(spark: SparkSession, step: Callable, arguments: Iterable) -> li
         return [run.result() for run in runs]
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for small data on one machine, as used in development and tests."""
     chosen = {
         "spark.ui.enabled": "false",
@@ -78,6 +83,8 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         # Short jobs end before optimised machine code pays off, and reuse generated classes.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            # Hadoop starts a process to set the permissions of each local file.
+            + (" -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
         ),
         "spark.sql.codegen.cache.maxEntries": "2000",
         **(settings or {}),

@@ -69,7 +69,7 @@ class Lake:
 
 @contextmanager
 def open_lake(spark: SparkSession, root: str | None = None) -> Iterator[Lake]:
-    """Work on the lake at ``root``, or on a new one in the shared folder, under the job defaults."""
+    """Work on the lake at ``root``, or a new one in the shared folder, under the job defaults."""
     root = root or f"{shared_folder(spark)}/orderlake-run-{uuid4().hex}"
     with defaults(spark, job_defaults(spark, Folder(spark, root).is_mounted())):
         yield Lake(spark, root)

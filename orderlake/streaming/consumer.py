@@ -11,7 +11,7 @@ from orderlake.events.kinds import KINDS, EventKind
 from orderlake.schemas import BIGINT, EVENT_KEY, INT, STRING, TIME, schema
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake, write_processed
-from orderlake.sources.store import Store
+from orderlake.sources.store import Store, evenly
 from orderlake.streaming import runner
 from orderlake.streaming.dedup import drop_recent_repeats, first_arrivals
 from orderlake.streaming.sinks import add_files_once, cached
@@ -58,15 +58,15 @@ def start_processed(
 ) -> StreamingQuery:
     """Append the first valid event of every business key to the processed tables of ``kinds``."""
     events = valid_events(bus, *kinds)
-    stored = {name for kind in kinds for name in kind.schema.names} - set(EVENT_KEY)
-    fresh = first_arrivals(events, EVENT_KEY, [name for name in events.columns if name in stored])
+    key = kinds[0].key if len(kinds) == 1 else EVENT_KEY
+    stored = {name for kind in kinds for name in kind.schema.names} - set(key)
+    fresh = first_arrivals(events, key, [name for name in events.columns if name in stored])
 
     def write_table(batch: DataFrame, batch_id: int, kind: EventKind) -> None:
+        # Left running, a file per state partition and batch would soon be millions of files.
+        rows = processed_rows(evenly(batch) if every else batch, kind)
         add_files_once(
-            processed_rows(batch.where(is_kind(kind)), kind),
-            batch_id,
-            lake.processed(kind),
-            lambda rows, path: write_processed(rows, kind, path),
+            rows, batch_id, lake.processed(kind), lambda new, path: write_processed(new, kind, path)
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,7 @@ def start_processed(
             return
         with cached(batch):
             for kind in kinds:
-                write_table(batch, batch_id, kind)
+                write_table(batch.where(is_kind(kind)), batch_id, kind)
 
     for kind in kinds:
         Folder(lake.spark, lake.processed(kind)).create()

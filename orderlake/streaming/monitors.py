@@ -15,7 +15,7 @@ from orderlake.functions.times import minutes
 from orderlake.operators.dedup import last_per_key
 from orderlake.operators.joins import lookup, prefilter
 from orderlake.schemas import BIGINT, STRING, TIME, TOTAL, schema
-from orderlake.sources.store import Change, Store, Table
+from orderlake.sources.store import Change, Store, Table, evenly
 from orderlake.streaming.dedup import first_arrivals
 from orderlake.streaming.sinks import cached, start_changing, start_upserting
 from orderlake.warehouse.staged import Staged
@@ -131,7 +131,7 @@ def start_bad_events(bus: DataFrame, store: Store, every: str | None = None) ->
     """Append to ``BAD_EVENTS`` every record that the consumer drops, with the reason."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.append(BAD_EVENTS, batch)
+        change.append(BAD_EVENTS, evenly(batch))
 
     return start_changing(invalid_events(bus).select(*BAD_EVENTS.schema.names), store, apply, every)
 

@@ -11,7 +11,7 @@ from orderlake.functions.times import delivery_measures, minutes, to_instant
 from orderlake.operators.joins import lookup, prefilter
 from orderlake.operators.ordered import with_previous
 from orderlake.schemas import BIGINT, BOOLEAN, DOUBLE, EVENT_KEY, INT, STRING, TIME, TOTAL, schema
-from orderlake.sources.store import Change, Store, Table
+from orderlake.sources.store import Change, Store, Table, evenly
 from orderlake.streaming.dedup import first_arrivals
 from orderlake.streaming.sinks import cached, start_changing, start_upserting
 
@@ -211,7 +211,7 @@ def start_payment_matches(
     def apply(change: Change, batch: DataFrame) -> None:
         earlier = change.read(_ARRIVALS)
         second = F.unix_seconds(to_instant("arrival_ts"))
-        new = change.append(_ARRIVALS, batch.withColumn("arrival_second", second))
+        new = change.append(_ARRIVALS, evenly(batch).withColumn("arrival_second", second))
         # Parquet skips row groups by numbers but not by zoneless times. Older ones stay unread.
         first_second = new.select(F.min("arrival_second") - 60 * within_minutes).scalar()
         near = earlier.where(F.col("arrival_second") >= first_second)

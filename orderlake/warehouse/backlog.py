@@ -15,6 +15,8 @@ from orderlake.schemas import ITEM_KEY, TIME
 from orderlake.sources.store import Change
 from orderlake.warehouse.tables import DUE_ITEMS, FACT_TRANSACTIONS
 
+# Up to this many fact rows, comparing everything is quicker than keeping track.
+_SHORT_HISTORY = 1_000_000
 # Filtering the history ahead of a join pays off when it is this many times the size of the load.
 _HISTORY_FACTOR = 4
 
@@ -35,12 +37,15 @@ class Backlog:
 
 def take_backlog(change: Change, staged_items: DataFrame) -> Backlog:
     """All staged rows of the items that are not in the fact. Moves the mark for the next load."""
-    if not change.folders(FACT_TRANSACTIONS):
-        return Backlog(staged_items)
+    if change.notes(FACT_TRANSACTIONS).get("n_rows", 0) <= _SHORT_HISTORY:
+        return Backlog(_unloaded(change, Backlog(staged_items)))
     unsettled = _unsettled(change, staged_items)
-    loaded = unsettled.of_same_orders(change.read(FACT_TRANSACTIONS)).select(*ITEM_KEY).distinct()
-    due = change.replace(DUE_ITEMS, lookup(unsettled.items, loaded, ITEM_KEY, "left_anti"))
-    return Backlog(due, unsettled.at_most)
+    return Backlog(change.replace(DUE_ITEMS, _unloaded(change, unsettled)), unsettled.at_most)
+
+
+def _unloaded(change: Change, candidates: Backlog) -> DataFrame:
+    loaded = candidates.of_same_orders(change.read(FACT_TRANSACTIONS)).select(*ITEM_KEY).distinct()
+    return lookup(candidates.items, loaded, ITEM_KEY, "left_anti")
 
 
 def _unsettled(change: Change, staged_items: DataFrame) -> Backlog:

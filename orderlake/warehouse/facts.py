@@ -101,10 +101,9 @@ def load_item_keys(change: Change, items: DataFrame, load_no: int) -> None:
     """Number the items that have no key yet in key order, without gaps, after the last key."""
     known = change.read(ITEM_KEYS)
     new = items.select(*ITEM_KEY).distinct().join(known, list(ITEM_KEY), "left_anti")
-    keyed = with_row_numbers(new, "number", ITEM_KEY).withColumns(
-        {"transaction_key": F.col("number") + last_key(change, ITEM_KEYS), "load_no": F.lit(load_no)}
-    )
-    append_keyed_rows(change, ITEM_KEYS, keyed)
+    key = F.col("number") + last_key(change, ITEM_KEYS)
+    keyed = with_row_numbers(new, "number", ITEM_KEY).withColumn("transaction_key", key)
+    append_keyed_rows(change, ITEM_KEYS, keyed.withColumn("load_no", F.lit(load_no)))
 
 
 def order_totals(staged: Staged) -> DataFrame:
@@ -133,7 +132,8 @@ def order_totals(staged: Staged) -> DataFrame:
         .join(items, "order_id", "left")
         .join(payments, "order_id", "left")
         .fillna(0, ["n_items", "n_sellers", "n_payments"])
-        .withColumns({**totals, **delivery_measures(), "purchase_date_key": date_key("purchase_ts")})
+        .withColumns(totals | delivery_measures())
+        .withColumn("purchase_date_key", date_key("purchase_ts"))
     )
 
 

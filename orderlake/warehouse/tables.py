@@ -53,7 +53,9 @@ DIM_CUSTOMER = KeyedTable(
 DIM_CUSTOMER_HISTORY = KeyedTable(
     "dim_customer_history",
     schema(
-        schema(customer_key=BIGINT, customer_id=STRING, version_no=INT), CUSTOMER_FILE[1:], _VALIDITY
+        schema(customer_key=BIGINT, customer_id=STRING, version_no=INT),
+        CUSTOMER_FILE[1:],
+        _VALIDITY,
     ),
     layout=_clustered("customer_id", "customer_id", "version_no"),
     key="customer_key",
@@ -167,6 +169,10 @@ ITEM_KEYS = KeyedTable(
 REFRESH_LOG = Table(
     "refresh_log",
     schema(
-        run_date=DATE, table_name=STRING, rows_inserted=BIGINT, rows_expired=BIGINT, rows_total=BIGINT
+        run_date=DATE,
+        table_name=STRING,
+        rows_inserted=BIGINT,
+        rows_expired=BIGINT,
+        rows_total=BIGINT,
     ),
 )

@@ -30,7 +30,8 @@ def append_keyed_rows(change: Change, table: KeyedTable, rows: DataFrame) -> Non
     written = _check(table, change.append(table, rows), first_key=F.min(table.key))
     if written.n_rows and written.first_key <= earlier:
         raise ConstraintError(f"{table.name}: {table.key} {written.first_key} is not new")
-    notes.update(n_rows=notes.get("n_rows", 0) + written.n_rows, last_key=written.last_key or earlier)
+    notes["n_rows"] = notes.get("n_rows", 0) + written.n_rows
+    notes["last_key"] = written.last_key or earlier
 
 
 def replace_versions(change: Change, table: KeyedTable, versions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orderlake.schemas import CUSTOMER_FILE, PRODUCT_FILE, PRODUCT_MEASURES, TABLES
+from orderlake.schemas import CUSTOMER_FILE, PRODUCT_FILE, PRODUCT_MEASURES, STRING, TABLES
 from orderlake.sources.tables import table_path
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -80,6 +80,7 @@ class OddRows:
     WORDS = (None, "", "x", "X", "x ", "unknown", "é" * 129)
     STATUSES = (None, "", "delivered", "delivered", "canceled", " Shipped ", "shipped\t", "É" * 26)
     AMOUNTS = (None, NAN, INFINITY, 1e16, 0.0, -0.0, -7.005, 0.005, 1.005, 2.675, 10.0, 10.0, 99.9)
+    MEASURES = (None, -1, 0, 499, 500, 2000, 10_000)
     # Load dates, month ends, and an hour that São Paulo's clocks once skipped.
     MOMENTS = tuple(
         map(
@@ -206,7 +207,7 @@ class OddRows:
         return {
             "product_id": self._id_or_null(),
             "product_category_name": self._pick(self.WORDS),
-            **{name: self._pick([None, -1, 0, 499, 500, 2000, 10_000]) for name in PRODUCT_MEASURES},
+            **{name: self._pick(self.MEASURES) for name in PRODUCT_MEASURES},
         }
 
     def _event(self) -> dict | str:
@@ -271,7 +272,7 @@ class OddRows:
             name = self._pick(list(counters))
             counters[name] += 1
             cells = [self._id()] + [
-                self._pick(texts if field.dataType.typeName() == "string" else numbers + bad_numbers)
+                self._pick(texts if field.dataType == STRING else numbers + bad_numbers)
                 for field in schema[1:]
             ]
             cells = self._pick([[], schema.names, cells[:-1], [*cells, ""], *[cells] * 16])

@@ -5,11 +5,13 @@ from itertools import count
 
 import pytest
 
+from orderlake import plans
 from orderlake.sources.tables import table_path
-from orderlake.warehouse import facts
+from orderlake.warehouse import backlog, facts
 from orderlake.warehouse.refresh import refresh
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS
+from tests.comparing import assert_matches_sql
 from tests.made_up import write_rows
 
 START = datetime(2024, 1, 1)
@@ -48,6 +50,11 @@ def item(order_id: str, line: int, hour: int, product: str = "p1") -> dict:
     return {**key, "product_id": product, "ingested_at": START + timedelta(hours=hour)}
 
 
+@pytest.fixture(autouse=True)
+def any_history_is_long(monkeypatch):
+    monkeypatch.setattr(backlog, "_SHORT_HISTORY", 0)
+
+
 @pytest.fixture
 def backlogs(monkeypatch) -> list:
     """The backlog that each fact load worked on."""
@@ -94,3 +101,10 @@ def test_small_loads_after_a_history(spark, lake, backlogs, deduplicate):
     staging.add("stg_items", item("old4", 2, hour=1))
     assert staging.refresh(deduplicate) == [("old4", 2)]
     assert backlogs[-1].at_most is None
+
+
+def test_filtering_the_history_loads_the_same_fact(spark, data_dirs, backlogs, monkeypatch):
+    monkeypatch.setattr(backlog, "_HISTORY_FACTOR", 0)
+    fact = plans.load_fact_transactions(spark, data_dirs["odd"])
+    assert backlogs[-1].at_most
+    assert_matches_sql(fact, plans.load_fact_transactions, data_dirs["odd"])

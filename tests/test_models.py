@@ -37,9 +37,12 @@ def test_predicted_days_beat_the_median(result_of, data_dirs):
 
 @pytest.mark.parametrize("train_before", [date.min, date(2024, 11, 1)])
 @pytest.mark.parametrize(
-    ("query", "highest"), [(plans.late_delivery_classifier, 1), (plans.delivery_days_regression, 99)]
+    ("query", "highest"),
+    [(plans.late_delivery_classifier, 1), (plans.delivery_days_regression, 99)],
 )
-def test_every_order_is_scored_even_without_training(spark, data_dirs, query, highest, train_before):
+def test_every_order_is_scored_even_without_training(
+    spark, data_dirs, query, highest, train_before
+):
     scores = [row[2] for row in query(spark, data_dirs["odd"], train_before).collect()]
     assert scores and all(0 <= score <= highest for score in scores)
 
@@ -50,7 +53,8 @@ def test_what_happens_after_a_purchase_does_not_change_its_score(spark, data_dir
     for order in tables["stg_orders"]:
         if order["purchase_ts"] >= datetime(2024, 11, 1):
             later = order["purchase_ts"] + timedelta(days=90)
-            order.update(order_status="lost", approved_ts=later, carrier_ts=later, delivered_ts=later)
+            order["order_status"] = "lost"
+            order.update(approved_ts=later, carrier_ts=later, delivered_ts=later)
     before, after = (
         [(row[0], row[2]) for row in query(spark, folder).collect()]
         for folder in (data_dirs["odd"], write_tables(tmp_path, **tables))
@@ -83,7 +87,8 @@ def test_recommendations_find_later_purchases(result_of, data_dirs):
         for customer, bought in history.items()
         for product in [p for p in popular[: len(bought) + 5] if p not in bought][:5]
     }
-    offers = set(result_of(plans.product_recommendations, "sf0.1").pick("customer_id", "product_id"))
+    recommended = result_of(plans.product_recommendations, "sf0.1")
+    offers = set(recommended.pick("customer_id", "product_id"))
 
     def hits(pairs: set) -> int:
         return len({customer for customer, _ in pairs & later})
@@ -110,7 +115,8 @@ def test_recommendations_equal_those_from_scoring_every_pair(result_of, data_dir
     for customer, bought in history.items():
         loyalty = Counter(seller_of[product] for product in bought)
         scores = {
-            product: n * (loyalty[seller_of[product]] / turnover[seller_of[product]] + 10 / len(purchases))
+            product: n
+            * (loyalty[seller_of[product]] / turnover[seller_of[product]] + 10 / len(purchases))
             for product, n in buyers.items()
             if product not in bought
         }

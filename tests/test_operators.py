@@ -121,7 +121,8 @@ def test_a_hot_key_is_split_between_a_dedup_and_an_aggregate_on_it(spark):
     table = first_per_key(spark.range(60_000).selectExpr("id AS key", "id AS at"), ["key"], "at")
 
     def summary(joined) -> Result:
-        by_key = joined.groupBy("key").agg(F.count(F.concat("text", "at")).alias("n"), F.max("text"))
+        n_matched = F.count(F.concat("text", "at"))
+        by_key = joined.groupBy("key").agg(n_matched.alias("n"), F.max("text"))
         return Result.of(by_key.where("n > 1"))
 
     with configured(spark, TINY_PARTITIONS):
@@ -132,7 +133,7 @@ def test_a_hot_key_is_split_between_a_dedup_and_an_aggregate_on_it(spark):
 
 
 def test_a_left_join_splits_a_hot_key_on_its_right_side(spark):
-    rows = spark.range(-1, 60_000).selectExpr("id AS key")
+    rows = spark.range(-2, 60_000).selectExpr("nullif(id, -2) AS key")
     with configured(spark, TINY_PARTITIONS):
         result = Result.of(left_join_many(rows, skewed(spark), ["key"]))
         assert Counter(result.rows) == Counter(rows.join(skewed(spark), "key", "left").collect())
@@ -180,7 +181,8 @@ def test_basket_measures_equal_those_from_all_pairs(spark, monkeypatch):
     noise = random.Random(4)
     sizes = [40, 40, 25, *[noise.randint(1, 4) for _ in range(60)]]
     # Baskets and items share their names, which must not confuse them.
-    contents = {str(n): noise.sample(list(map(str, range(70))), size) for n, size in enumerate(sizes)}
+    names = list(map(str, range(70)))
+    contents = {names[n]: noise.sample(names, size) for n, size in enumerate(sizes)}
     rows = [(basket, item) for basket, items in contents.items() for item in items]
     members = baskets.anchored(spark.createDataFrame(rows + rows[:9], "basket string, item string"))
 
@@ -214,6 +216,16 @@ def test_a_basket_with_billions_of_pairs_is_never_unfolded(spark):
     assert_same_rows(counts, [(99_999, 100_000)])
 
 
+def test_neighbours_in_two_overlapping_giant_baskets_are_counted_without_pairs(spark):
+    one = spark.range(100_000).selectExpr("'one' AS basket", "id AS item")
+    other = spark.range(60_000, 150_000).selectExpr("'other' AS basket", "id AS item")
+    counts = baskets.neighbour_counts(baskets.anchored(one.unionByName(other)))
+    assert_same_rows(
+        counts.groupBy("n_neighbours").count(),
+        [(99_999, 60_000), (149_999, 40_000), (89_999, 50_000)],
+    )
+
+
 def test_frequent_sets_equal_those_from_all_subsets(spark):
     noise = random.Random(5)
     contents = [sorted(noise.sample(range(7), noise.randint(1, 5))) for _ in range(60)] + [[98, 99]]

@@ -79,7 +79,8 @@ def test_a_sample_larger_than_the_feeds_holds_every_event(result_of, data_dirs,
         f"coalesce({', '.join([*kind.key[1:], repr('')])}) FROM {kind.feed}"
         for kind in KINDS
     )
-    assert_same_rows(sample.pick("event_type", "order_id", "line_no"), ask(data_dirs[tables], events))
+    drawn = sample.pick("event_type", "order_id", "line_no")
+    assert_same_rows(drawn, ask(data_dirs[tables], events))
     assert sorted(sample.column("send_order")) == list(range(1, len(sample.rows) + 1))
 
 
@@ -96,8 +97,10 @@ def test_the_sample_keeps_the_mix_of_kinds(result_of, data_dirs):
 
 @both_tables
 def test_a_replayed_amount_comes_from_one_of_the_copies(result_of, data_dirs, tables):
-    amount = "CASE event_type WHEN 'ITEM_ADDED' THEN price WHEN 'PAYMENT_RECEIVED' THEN payment_value"
-    statement = f"SELECT event_type, order_id, line_no, {amount} END FROM valid_events"
+    statement = """SELECT event_type, order_id, line_no,
+                          CASE event_type WHEN 'ITEM_ADDED' THEN price
+                                          WHEN 'PAYMENT_RECEIVED' THEN payment_value END
+                   FROM valid_events"""
     replayed = result_of(plans.replay_raw_archive, tables)
     survivors = replayed.pick("event_type", "order_id", "line_no", "amount")
     assert set(map(repr, survivors)) <= set(map(repr, ask(data_dirs[tables], statement)))
@@ -144,8 +147,8 @@ def test_price_quantiles_are_within_one_percent_in_rank(result_of, data_dirs, ta
 
 @pytest.mark.parametrize("tables", ["sf0.1", "odd"])
 def test_all_hot_keys_and_no_cold_ones_are_reported(result_of, data_dirs, tables):
-    records = ask(data_dirs[tables], "SELECT partition_key, product_id, seller_id FROM typed_events")
     fields = ("partition_key", "product_id", "seller_id")
+    records = ask(data_dirs[tables], f"SELECT {', '.join(fields)} FROM typed_events")
     counts = Counter(pair for record in records for pair in zip(fields, record) if pair[1])
     reported = {tuple(row[:2]): row[2] for row in result_of(plans.approx_hot_keys, tables).rows}
     assert {key for key, n in counts.items() if n >= len(records) * 0.01} <= set(reported)

@@ -186,7 +186,8 @@ def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(spark, lake, b
     bus.add(*[bus_record(n, order_event("storm"), minute=0) for n in range(30)])
     bus.add(bus_record(30, payment_event("old", number=None), minute=1))
     assert work_off() == 2
-    bus.add(bus_record(31, order_event("storm"), minute=59), bus_record(32, order_event("new"), 600))
+    bus.add(bus_record(31, order_event("storm"), minute=59))
+    bus.add(bus_record(32, order_event("new"), minute=600))
     assert work_off() == 1
     bus.add(bus_record(33, payment_event("old", number=None), minute=601))
     work_off()
@@ -201,7 +202,8 @@ def test_a_payment_in_a_later_batch_lifts_the_unpaid_flag(spark, lake, bus):
 
     bus.add(bus_record(1, order_event("o1"), minute=1430))
     assert_same_rows(matches(), [("o1", None, False)])
-    bus.add(bus_record(2, payment_event("o1", 1), 1460), bus_record(3, payment_event("o1", 2), 1461))
+    bus.add(bus_record(2, payment_event("o1", 1), minute=1460))
+    bus.add(bus_record(3, payment_event("o1", 2), minute=1461))
     assert_same_rows(matches(), [("o1", 1, True)])
 
 

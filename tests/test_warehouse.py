@@ -42,7 +42,7 @@ def shop(tmp_path) -> str:
             for order, customer in [("o1", "c1"), ("o2", "c2")]
         ],
         stg_items=[
-            {"order_id": o, "order_item_id": n, "product_id": "p1", "price": p, "ingested_at": EARLY}
+            dict(order_id=o, order_item_id=n, product_id="p1", price=p, ingested_at=EARLY)
             for o, n, p in lines
         ],
         stg_payments=[
@@ -62,10 +62,9 @@ def shop(tmp_path) -> str:
 
 
 def test_only_a_tracked_change_starts_a_version(lake):
-    first = load_customers(lake, DAY_1, ("c1", "a", "X", 1), ("c2", None, "Y", 2), ("c3", "c", "Z", 3))
-    second = load_customers(
-        lake, DAY_2, ("c1", "b", "X", 1), ("c2", "", "Y", 2), ("c3", "c", "Z", 99), ("c4", "d", "X", 4)
-    )
+    before = [("c1", "a", "X", 1), ("c2", None, "Y", 2), ("c3", "c", "Z", 3)]
+    after = [("c1", "b", "X", 1), ("c2", "", "Y", 2), ("c3", "c", "Z", 99), ("c4", "d", "X", 4)]
+    first, second = load_customers(lake, DAY_1, *before), load_customers(lake, DAY_2, *after)
     columns = ["customer_id", "customer_city", "customer_zip_code_prefix"]
     assert_same_rows(
         second.select(*columns, "effective_date", "expiration_date", "is_current"),
@@ -97,8 +96,9 @@ def test_a_version_replaced_on_its_first_day_is_valid_on_no_day(lake):
 
 def test_the_refresh_picks_up_late_dimensions_and_never_changes_loaded_rows(spark, lake, shop):
     def fact():
-        star = refresh.star_rows(lake.warehouse.snapshot())
-        return star.select("order_id", "order_item_id", "payment_value", "customer_city", "loaded_on")
+        return refresh.star_rows(lake.warehouse.snapshot()).select(
+            "order_id", "order_item_id", "payment_value", "customer_city", "loaded_on"
+        )
 
     refresh.refresh(lake.warehouse, Staged(spark, shop, before=DAY_1), DAY_1, deduplicate=True)
     first_load = [("o1", 1, Decimal("30.50"), "here", DAY_1), ("o1", 2, None, "here", DAY_1)]
@@ -106,8 +106,9 @@ def test_the_refresh_picks_up_late_dimensions_and_never_changes_loaded_rows(spar
     for day in (DAY_2, DAY_3):
         refresh.refresh(lake.warehouse, Staged(spark, shop), day, deduplicate=True)
         assert_same_rows(fact(), [*first_load, ("o2", 1, None, "here", DAY_2)])
+    log = lake.warehouse.read(tables.REFRESH_LOG)
     assert_same_rows(
-        lake.warehouse.read(tables.REFRESH_LOG).where("table_name = 'dim_customer'").drop("table_name"),
+        log.where("table_name = 'dim_customer'").drop("table_name"),
         [(DAY_1, 1, 0, 1), (DAY_2, 2, 1, 3), (DAY_3, 0, 0, 3)],
     )
 
