@@ -16,7 +16,7 @@ from orderlake.sources.workspace import materialize
 
 # An item meets about this many others per join key, so a large basket is shared among tasks.
 _TILE_SIZE = 512
-_STEPS_PER_CHECKPOINT = 2
+_STEPS_PER_CHECKPOINT = 4
 
 
 def anchored(members: DataFrame) -> DataFrame:

@@ -46,24 +46,22 @@ def bus_to_star_schema(
         )
 
 
-def continuous_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuous_warehouse_sync(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Run all layers side by side on timers while events keep arriving; return the fact.
 
-    The job starts on the earlier half of the bus as its backlog, and the later half arrives
-    while it runs. Payment columns are left out: whether an item gets its payment depends on
-    which refresh it catches.
+    The captured bus reaches the running job in consecutive ranges of sequence numbers, with a
+    timed refresh between any two. Payment columns are left out: whether an item gets its payment
+    depends on which refresh it catches.
     """
-    records = read_table(spark, data_dir, "bus_records")
-    number = F.col("sequence_number")
-    is_backlog = number <= records.select(F.min(number) / 2 + F.max(number) / 2).scalar()
     with open_lake(spark) as lake:
         _land_exports(lake, data_dir)
-        records.where(is_backlog).write.parquet(lake.bus)
-        bus = stream_bus(spark, lake.bus)
-        with deployed(bus, lake, every="1 second", refresh_seconds=10) as job:
-            records.where(~is_backlog).write.parquet(f"{lake.bus}/_pending/later")
-            job.catch_up()
-            Folder(spark, lake.bus).move_up("_pending")
+        first, *later = _hold_back(lake, read_table(spark, data_dir, "bus_records"), deliveries)
+        bus = Folder(spark, lake.bus)
+        bus.move_up(first)
+        with deployed(stream_bus(spark, bus.path), lake, "0.5 seconds", refresh_seconds=2) as job:
+            for delivery in later:
+                job.refresh_when_due()
+                bus.move_up(delivery)
             job.catch_up()
         return star_rows(lake.warehouse.snapshot()).select(
             "order_id",
@@ -79,6 +77,20 @@ def continuous_warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+def _hold_back(lake: Lake, records: DataFrame, deliveries: int) -> list[str]:
+    """Write the records to subfolders of the bus that streams ignore; return those in order."""
+    place = F.col("sequence_number").cast("double")
+    ends = records.select(F.array(F.min(place), F.max(place) + 1)).scalar()
+    delivery = F.least(F.width_bucket(place, ends[0], ends[1], deliveries), F.lit(deliveries))
+    # The inner folder lets a delivery move into view whole, by one rename.
+    labelled = records.withColumns({"held": delivery, "delivery": delivery})
+    labelled.write.partitionBy("held", "delivery").parquet(f"{lake.bus}/_pending")
+    subfolders = [f"_pending/held={number}" for number in range(1, deliveries + 1)]
+    for subfolder in subfolders:
+        Folder(lake.spark, f"{lake.bus}/{subfolder}").create()
+    return subfolders
+
+
 def _land_exports(lake: Lake, data_dir: str) -> None:
     """Land each export as one file, whose line order then tells which row of an id is last."""
 

@@ -12,10 +12,10 @@ from orderlake.events.kinds import KINDS, ORDER, EventKind
 from orderlake.functions.times import month_of
 from orderlake.plans.ingest.files import land_processed
 from orderlake.plans.schedule import LOAD_DATES, waves
-from orderlake.session import core_count, side_by_side
+from orderlake.session import side_by_side
 from orderlake.sources.catalog import register_processed
 from orderlake.sources.compaction import compact_orders, read_orders
-from orderlake.sources.lake import Lake, open_lake
+from orderlake.sources.lake import Lake, open_lake, write_partitioned
 from orderlake.sources.tables import read_table, union_all
 
 
@@ -82,17 +82,7 @@ def compact_order_partitions(
 
 
 def _land_by_ingestion_month(lake: Lake, orders: DataFrame) -> None:
-    """Write all months in one pass. Each has tasks of its own, so no file mixes two months."""
-    month = month_of("ingested_at")
-    months = orders.agg(F.collect_set(month)).first()[0]
-    tasks_per_month = max(1, core_count(lake.spark) // 4)
-    month_no = F.array_position(F.lit(months).cast("array<date>"), month) - 1
-    # A date has a quarter of its month's tasks, so that even a very busy one is spread out.
-    lane = F.pmod(F.xxhash64("order_id"), F.lit(max(1, tasks_per_month // 4)))
-    task = month_no * tasks_per_month + F.pmod(F.xxhash64("purchase_date", lane), tasks_per_month)
-    (
-        processed_rows(orders, ORDER)
-        .repartitionById(max(1, len(months)) * tasks_per_month, task.cast("int"))
-        .write.partitionBy("purchase_date")
-        .parquet(lake.processed(ORDER))
-    )
+    """Restore staged orders in one pass, with a subfolder per ingestion month in each date."""
+    folders = ["purchase_date", "ingested_in"]
+    rows = processed_rows(orders, ORDER).withColumn("ingested_in", month_of("ingested_at"))
+    write_partitioned(rows, folders, lake.processed(ORDER))

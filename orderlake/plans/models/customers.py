@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import ratio
 from orderlake.functions.text import is_filled, or_unknown
 from orderlake.functions.times import is_before
 from orderlake.operators.joins import lookup
@@ -17,8 +18,9 @@ from orderlake.warehouse.staged import Staged
 
 # The shelf that holds every product; each seller has one of their own, named by their id.
 _WHOLE_SHOP = ""
-# What everyone buys weighs as much as this many of a customer's own purchases.
-_PRIOR_PURCHASES = 10
+_VISIT = ("customer_id", "shelf")
+# Neither a customer's history nor what everyone buys ever weighs less than this.
+_LEAST_WEIGHT = 0.01
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -45,9 +47,9 @@ def product_recommendations(
     """The best unbought products for each customer, by popularity and loyalty to sellers.
 
     A product scores its share of its seller's sales for each purchase that the customer made
-    from that seller, plus a prior from its share of all sales. A seller's products thus rank
-    alike for everyone, and the exact best lie among the first unbought ones on the shelves of
-    the customer's sellers and of the whole shop. No other pair needs scoring.
+    from that seller, and its share of all sales, weighed by how loyal customers prove to be. A
+    seller's products thus rank alike for everyone, and the exact best lie among the first unbought
+    ones on the shelves of the customer's sellers and of the whole shop. No other pair is scored.
     """
     purchases = materialize(
         Staged(spark, data_dir)
@@ -59,14 +61,16 @@ def product_recommendations(
     )
     shelves = _shelves(purchases)
     bought = lookup(purchases, shelves, "product_id", "inner")
-    candidates = lookup(_first_free_places(bought, top), shelves, ["shelf", "place"], "inner")
+    visits = materialize(bought.groupBy(*_VISIT).agg(F.count("*").alias("n_bought")))
+    places = _first_free_places(bought, visits, top)
 
-    n_purchases = purchases.select(F.count("*")).scalar()
-    prior = _PRIOR_PURCHASES * F.col("n_buyers") / n_purchases
-    loyalty = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("n_bought") * F.col("shelf_share"))
+    loyalty = _loyalty(visits, shelves)
+    popularity = F.col("n_buyers") / purchases.select(F.count("*")).scalar()
+    habit = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("n_bought") * F.col("shelf_share"))
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.withColumn("score", prior + loyalty.otherwise(0))
+        lookup(places, shelves, ["shelf", "place"], "inner")
+        .withColumn("score", loyalty * habit.otherwise(0) + (1 - loyalty) * popularity)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank_no", F.row_number().over(by_score))
@@ -90,25 +94,35 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     values = {"place": F.lit(1), "sold": F.col("n_buyers")}
     ranked = with_running_sums(products, values, [F.desc("n_buyers"), "product_id"], ["shelf"])
     share = F.col("n_buyers") / F.col("sold_overall")
-    return materialize(
-        ranked.select("shelf", "place", "product_id", "n_buyers", share.alias("shelf_share"))
-    )
+    return materialize(ranked.withColumn("shelf_share", share))
+
+
+def _loyalty(visits: DataFrame, shelves: DataFrame) -> float:
+    """How much more often than by chance two of a customer's products have the same seller."""
+    n, in_whole_shop = F.col("n_bought").cast("double"), F.col("shelf") == _WHOLE_SHOP
+    same_seller = F.sum(F.when(~in_whole_shop, n * (n - 1)))
+    any_seller = F.sum(F.when(in_whole_shop, n * (n - 1)))
+    customers = visits.groupBy("customer_id").agg(ratio(same_seller, any_seller).alias("share"))
+
+    share = F.col("shelf_share")
+    two_of_theirs = F.sum(share) ** 2 - F.sum(share**2)
+    sellers = shelves.where(in_whole_shop).groupBy("seller").agg(two_of_theirs.alias("share"))
+    excess = F.avg("share") - sellers.select(F.sum("share")).scalar()
+    return min(max(customers.select(excess).first()[0] or 0, _LEAST_WEIGHT), 1 - _LEAST_WEIGHT)
 
 
-def _first_free_places(bought: DataFrame, count: int) -> DataFrame:
+def _first_free_places(bought: DataFrame, visits: DataFrame, count: int) -> DataFrame:
     """Per customer and shelf, unbought places that include the first ``count`` of them.
 
     Those lie at most ``count`` behind the front or a bought place, so every purchase yields its
     own few candidates, and a customer with very many is never gathered in one task.
     """
-    visit = ["customer_id", "shelf"]
-    visits = bought.groupBy(*visit).agg(F.count("*").alias("n_bought"))
     place, in_reach = F.col("place"), F.col("place") <= F.col("n_bought") + count
-    taken = lookup(bought.select(*visit, "place"), visits, visit, "inner").where(in_reach)
+    taken = lookup(bought.select(*_VISIT, "place"), visits, _VISIT, "inner").where(in_reach)
     return (
         taken.unionByName(visits.withColumn("place", F.lit(0)))
         .withColumn("behind", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(*visit, "n_bought", (place + F.col("behind")).alias("place"))
+        .groupBy(*_VISIT, "n_bought", (place + F.col("behind")).alias("place"))
         .agg(F.min("behind").alias("behind"))
         .where((F.col("behind") > 0) & in_reach)
     )

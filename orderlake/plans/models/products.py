@@ -5,26 +5,30 @@ from datetime import date
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import ratio
 from orderlake.functions.text import is_filled
 from orderlake.functions.times import day_of, is_before
 from orderlake.schemas import PRODUCT_MEASURES
 from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
 
-_LEVEL_WEEKS = 8
-# A sale this many days old counts half towards its category's share.
-_SHARE_FADE_DAYS = 90
+# A week this many weeks back counts half.
+_HALF_LIFE_WEEKS = 13
+# A week is unusual if it is off by this share from the median of the nine weeks around it.
+_UNUSUAL = 0.15
+# Unusual and very old weeks count only where there is nothing else to learn from.
+_LEAST_WEIGHT = 1e-9
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Forecast daily units per category for the last ``days`` days from the sales before them.
 
-    A single category's days are too noisy to learn from, so the forecast is the whole shop's
-    weekly level, split by weekday and by the category's share. The level is the median of
-    recent weeks, which a sales event does not move.
+    A single category's days are too noisy to learn from. So the forecast extends the trend of the
+    whole shop's weeks, and splits each week by weekday and by category. Weeks with a sales event
+    or a bulk order are passed over in all three.
     """
     staged = Staged(spark, data_dir)
     sales = materialize(
@@ -33,27 +37,24 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, days: int = 28)
         .agg(F.count("*").alias("n"))
     )
     train_end = F.lit(sales.agg(F.date_sub(F.max("day"), days)).first()[0]).cast("date")
-    n, age = F.col("n"), F.datediff(train_end, "day")
-    past = sales.where(age >= 0).withColumn("faded", n / (1 + age / _SHARE_FADE_DAYS))
-
-    def sold_when(condition):
-        return F.sum(F.when(condition, n).otherwise(0))
-
-    weeks = past.where(age < 7 * _LEVEL_WEEKS).groupBy(F.floor(age / 7)).agg(F.sum(n).alias("n"))
-    level = weeks.select(F.coalesce(F.median(n), F.lit(0.0))).scalar()
-    by_weekday = F.array(*[sold_when(F.weekday("day") == d) / F.sum(n) for d in range(7)])
-    shop = past.select(F.struct(by_weekday.alias("by_weekday"), F.sum("faded").alias("faded")))
-    shop = shop.scalar()
-    predicted = level * shop["by_weekday"][F.weekday("day")] * F.col("faded") / shop["faded"]
+    weeks_ago = F.floor(F.datediff(train_end, "day") / 7)
+    past = sales.withColumn("week", weeks_ago).where("week >= 0")
+    weeks = _weighted_weeks(past)
+    weighted = past.join(weeks, "week").withColumn("units", F.col("n") * F.col("weight"))
+
+    on_weekday = [F.sum(F.when(F.weekday("day") == d, F.col("units"))) for d in range(7)]
+    by_weekday = [units or 0.0 for units in weighted.agg(*on_weekday).first()]
+    weekday_share = ratio(F.lit(by_weekday)[F.weekday("day")], F.lit(sum(by_weekday)))
+    predicted = _trend(weeks, weeks_ago) * weekday_share * F.col("category_share")
     return (
-        past.groupBy("category")
-        .agg(F.sum("faded").alias("faded"))
+        weighted.groupBy("category")
+        .agg(ratio(F.sum("units"), F.lit(sum(by_weekday))).alias("category_share"))
         .withColumn("day", F.explode(F.sequence(train_end + 1, train_end + days)))
         .join(sales, ["category", "day"], "left")
         .select(
             "category",
             F.col("day").alias("forecast_date"),
-            F.coalesce(n, F.lit(0)).alias("actual_items"),
+            F.coalesce("n", F.lit(0)).alias("actual_items"),
             predicted.alias("predicted_items"),
         )
     )
@@ -87,3 +88,25 @@ def missing_category_prediction(
     else:
         others = others.withColumn("predicted_category", F.lit(None).cast("string"))
     return others.select("product_id", "staged_category", "predicted_category")
+
+
+def _weighted_weeks(past: DataFrame) -> DataFrame:
+    """One row per calendar ``week`` with sales: the units ``sold``, and its ``weight``."""
+    week, sold = F.col("week"), F.col("sold")
+    typical = F.percentile(sold, 0.5).over(Window.orderBy(week).rangeBetween(-4, 4))
+    faded = F.when(F.abs(sold / typical - 1) <= _UNUSUAL, F.pow(0.5, week / _HALF_LIFE_WEEKS))
+    weeks = past.groupBy(week).agg(F.sum("n").alias("sold"))
+    return weeks.withColumn("weight", F.greatest(faded, F.lit(_LEAST_WEIGHT)))
+
+
+def _trend(weeks: DataFrame, at_week: Column) -> Column:
+    """The weighted least-squares line through the weeks, flattened if they are few."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    week, sold = F.col("week"), F.col("sold")
+    spread = mean(week * week) - mean(week) ** 2
+    slope = (mean(week * sold) - mean(week) * mean(sold)) / (spread + 1)
+    start, per_week = weeks.agg(mean(sold) - slope * mean(week), slope).first()
+    return F.greatest(F.lit(start) + F.lit(per_week) * at_week, F.lit(0.0))

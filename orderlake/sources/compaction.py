@@ -20,6 +20,8 @@ from orderlake.sources.tables import union_all
 from orderlake.sources.workspace import materialize
 
 _STORE = "compacted"
+# A file is known by its path from here on, so a lake can be moved.
+_DATE_FOLDER = "/purchase_date="
 _ORDERS = Table("orders", ORDER.schema)
 _REPLACED = Table("replaced_files", schemas.schema(file=schemas.STRING))
 
@@ -86,10 +88,10 @@ def _live_rows(lake: Lake, compacted: Snapshot) -> DataFrame:
         reader = lake.spark.read.schema(ORDER.schema).option("basePath", folder)
         rows = reader.parquet(folder)
         paths = rows.inputFiles() if replaced else []
-        live = [path for path in paths if "/".join(path.split("/")[-2:]) not in replaced]
+        live = [path for path in paths if path.rpartition(_DATE_FOLDER)[2] not in replaced]
         return (rows if live == paths else reader.parquet(*live)).select(
-            "*",
-            F.substring_index("_metadata.file_path", "/", -2).alias("file"),
+            *ORDER.schema.names,
+            F.substring_index("_metadata.file_path", _DATE_FOLDER, -1).alias("file"),
             "_metadata.file_size",
             F.col("_metadata.row_index").alias("row_in_file"),
         )

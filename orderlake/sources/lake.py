@@ -1,6 +1,6 @@
 """Where each layer lies below a lake's root folder, and batch access to its plain tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -76,13 +76,14 @@ def open_lake(spark: SparkSession, root: str | None = None) -> Iterator[Lake]:
 
 
 def write_processed(rows: DataFrame, kind: EventKind, path: str) -> None:
-    """Add rows to a folder in the layout of the kind's processed table.
-
-    Orders get one file per date, and several for a date too large for one task.
-    """
-    if not kind.partition_columns:
+    """Add rows to a folder in the layout of the kind's processed table."""
+    if kind.partition_columns:
+        write_partitioned(rows, kind.partition_columns, path)
+    else:
         rows.write.mode("append").parquet(path)
-        return
+
+
+def write_partitioned(rows: DataFrame, columns: Sequence[str], path: str) -> None:
+    """Add one file to each partition's folder, and several where one task would have too much."""
     with defaults(rows.sparkSession, _SMALL_TASKS):
-        by_date = rows.hint("rebalance", *kind.partition_columns)
-        by_date.write.mode("append").partitionBy(*kind.partition_columns).parquet(path)
+        rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(path)

@@ -1,13 +1,11 @@
 """All layers as one job: bus to lake, lake to staging, staging to the star schema."""
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
-from threading import Event, Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,45 +36,29 @@ def refresh_from_staging(lake: Lake) -> None:
         refresh(lake.warehouse, staged, datetime.now(UTC).date(), deduplicate=True)
 
 
+@dataclass(frozen=True)
 class Deployment:
-    """The refresh timer that runs beside the consumer and staging streams. See ``deployed``."""
-
-    def __init__(self, lake: Lake, streams: list[StreamingQuery], refresh_seconds: float):
-        self._lake = lake
-        self._streams = streams
-        self._stopping = Event()
-        self._refreshing = Lock()
-        self._thread = ThreadPoolExecutor(max_workers=1)
-        self._timer = self._thread.submit(
-            inheritable_thread_target(lake.spark)(self._keep_refreshing), refresh_seconds
-        )
+    """The running consumer and staging streams of a lake, and the refresh that follows them."""
+
+    lake: Lake
+    streams: list[StreamingQuery]
+    refresh_seconds: float
 
     def wait(self) -> None:
-        """Block until a stream or a refresh fails, and raise its error."""
-        while any(stream.isActive for stream in self._streams) and not self._timer.done():
-            runner.watch(self._streams, seconds=1)
-        runner.watch(self._streams, seconds=0)
-        self.stop()
+        """Keep refreshing until a stream or a refresh fails, and raise its error."""
+        while any(stream.isActive for stream in self.streams):
+            self.refresh_when_due()
+
+    def refresh_when_due(self) -> None:
+        """Let one interval pass, then load what is staged by then. The streams run on meanwhile."""
+        runner.watch(self.streams, self.refresh_seconds)
+        refresh_from_staging(self.lake)
 
     def catch_up(self) -> None:
-        """Wait until all that has arrived is staged, and refresh ahead of the timer."""
-        for stream in self._streams:
+        """Wait until all that has arrived is staged, and load it."""
+        for stream in self.streams:
             stream.processAllAvailable()
-        self._refresh()
-
-    def stop(self) -> None:
-        """End the timer, letting a refresh under way finish."""
-        self._stopping.set()
-        self._thread.shutdown()
-        self._timer.result()
-
-    def _keep_refreshing(self, seconds: float) -> None:
-        while not self._stopping.wait(seconds):
-            self._refresh()
-
-    def _refresh(self) -> None:
-        with self._refreshing:
-            refresh_from_staging(self._lake)
+        refresh_from_staging(self.lake)
 
 
 @contextmanager
@@ -86,8 +68,4 @@ def deployed(
     """Keep all layers running side by side for the length of a block."""
     layers = chain(start_consumer(bus, lake, every), start_staging(lake, every))
     with runner.running(layers) as streams:
-        deployment = Deployment(lake, streams, refresh_seconds)
-        try:
-            yield deployment
-        finally:
-            deployment.stop()
+        yield Deployment(lake, streams, refresh_seconds)

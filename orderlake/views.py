@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,9 +36,11 @@ def table_readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
 
 
 def run_sql(lake: Lake, statement: str) -> DataFrame:
-    """Run a statement. The tables that it names become temporary views; no others are listed."""
+    """Run a statement. Only the tables that it names are opened, as views for this call."""
     words = set(re.findall(r"\w+", statement.lower()))
-    for name, read in table_readers(lake).items():
-        if name in words:
-            read().createOrReplaceTempView(name)
-    return lake.spark.sql(statement)
+    with ExitStack() as views:
+        for name, read in table_readers(lake).items():
+            if name in words:
+                read().createTempView(name)
+                views.callback(lake.spark.catalog.dropTempView, name)
+        return lake.spark.sql(statement)

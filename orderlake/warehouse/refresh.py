@@ -9,7 +9,7 @@ from orderlake.operators.dedup import last_per_key
 from orderlake.operators.joins import lookup
 from orderlake.session import side_by_side
 from orderlake.sources.store import Snapshot, Store
-from orderlake.sources.tables import literal_table
+from orderlake.sources.tables import count_files, literal_table
 from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension
 from orderlake.warehouse.facts import load_transactions
 from orderlake.warehouse.staged import Staged
@@ -38,7 +38,7 @@ def refresh(warehouse: Store, staged: Staged, run_date: date, deduplicate: bool
 
         def load_dimension(dimension: Dimension) -> None:
             rows, notes = sources[dimension], change.notes(dimension.table)
-            extent = [len(rows.inputFiles()), str(staged.before), deduplicate]
+            extent = [count_files(rows), str(staged.before), deduplicate]
             if not deduplicate:
                 dimension.load(change, rows, run_date)
             elif extent != notes.get("loaded_from"):

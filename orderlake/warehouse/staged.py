@@ -11,7 +11,7 @@ from orderlake.functions.text import or_unknown
 from orderlake.operators.dedup import first_per_key, last_per_key
 from orderlake.operators.joins import lookup
 from orderlake.schemas import ITEM_KEY, ORDER_KEY, PAYMENT_KEY
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import count_files, read_table
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class Staged:
     def file_count(self) -> int:
         """How far staging has grown: files are only ever added."""
         tables = (self.orders, self.items, self.payments, self.customers, self.products)
-        return sum(len(table.inputFiles()) for table in tables)
+        return sum(map(count_files, tables))
 
     def first_orders(self) -> DataFrame:
         return first_per_key(self.orders, ORDER_KEY, "ingested_at")

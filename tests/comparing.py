@@ -19,18 +19,21 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 @dataclass(frozen=True)
 class Result:
-    """A collected DataFrame, with the physical plan that produced it."""
+    """A DataFrame with its collected rows."""
 
+    frame: DataFrame
     rows: list[Row]
-    dtypes: list[tuple[str, str]]
-    plan: str
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Result":
-        rows = frame.collect()
-        with redirect_stdout(io.StringIO()) as plan:
-            frame.explain()
-        return cls(rows, frame.dtypes, plan.getvalue())
+        return cls(frame, frame.collect())
+
+    @property
+    def plan(self) -> str:
+        """The physical plan that produced the rows."""
+        with redirect_stdout(io.StringIO()) as text:
+            self.frame.explain()
+        return text.getvalue()
 
     def pick(self, *columns: str) -> list[tuple]:
         return [tuple(row[name] for name in columns) for row in self.rows]
@@ -61,7 +64,7 @@ def assert_matches_sql(result: DataFrame | Result, query: Callable, data_dir: st
     connection, statement = connect(data_dir), plain_sql(query)
     described = connection.execute(f"DESCRIBE {statement}").fetchall()
     types = {name: _SPARK_TYPES.get(kind.lower(), kind.lower()) for name, kind, *_ in described}
-    assert [column for column in result.dtypes if column[0] in types] == list(types.items())
+    assert [column for column in result.frame.dtypes if column[0] in types] == list(types.items())
     assert_same_rows(result.pick(*types), connection.execute(statement).fetchall())
 
 

@@ -1,7 +1,8 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -71,12 +72,19 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, data_dirs) -> Callable[[Callable, str], Result]:
-    """Run a query on one of ``data_dirs``, once for all the tests that look at its result."""
+def start_query(spark, data_dirs) -> Iterator[Callable[[Callable, str], Future]]:
+    """Start a query on one of ``data_dirs``, once for all the tests that look at its result."""
 
-    @cache
     def run(query: Callable, tables: str) -> Result:
-        with configured(spark, SCATTERED if tables == "odd" else {}):
-            return Result.of(query(spark, data_dirs[tables]))
+        session = spark.newSession()
+        with configured(session, SCATTERED if tables == "odd" else {}):
+            return Result.of(query(session, data_dirs[tables]))
 
-    return run
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield cache(partial(pool.submit, run))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def result_of(start_query) -> Callable[[Callable, str], Result]:
+    return lambda query, tables: start_query(query, tables).result()

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -109,14 +110,22 @@ def test_recommendations_equal_those_from_scoring_every_pair(result_of, data_dir
     for customer, product, _ in purchases:
         history[customer].add(product)
 
+    def same_seller(pair: tuple) -> bool:
+        return seller_of[pair[0]] == seller_of[pair[1]]
+
+    baskets = [bought for bought in history.values() if len(bought) > 1]
+    seen = np.mean([np.mean([*map(same_seller, permutations(bought, 2))]) for bought in baskets])
+    by_chance = sum(buyers[a] * buyers[b] for a, b in filter(same_seller, permutations(buyers, 2)))
+    loyalty = np.clip(seen - by_chance / len(purchases) ** 2, 0.01, 0.99)
+
     offers = defaultdict(list)
     for row in sorted(result_of(plans.product_recommendations, tables).rows):
         offers[row.customer_id].append(row)
     for customer, bought in history.items():
-        loyalty = Counter(seller_of[product] for product in bought)
+        visits = Counter(seller_of[product] for product in bought)
         scores = {
-            product: n
-            * (loyalty[seller_of[product]] / turnover[seller_of[product]] + 10 / len(purchases))
+            product: loyalty * visits[seller_of[product]] * n / turnover[seller_of[product]]
+            + (1 - loyalty) * n / len(purchases)
             for product, n in buyers.items()
             if product not in bought
         }
@@ -139,6 +148,21 @@ def test_the_forecast_beats_repeating_the_last_week(result_of, data_dirs):
     assert error < naive_error
 
 
+def test_the_forecast_follows_growth_and_passes_over_a_bulk_order(spark, tmp_path):
+    orders, items = [], []
+    for number in range(30 * 7):
+        time = datetime(2024, 1, 1) + timedelta(days=number)
+        units = (20 + number // 7) * (1 if time.weekday() >= 5 else 2) + 500 * (number == 150)
+        order = {"order_id": str(number), "ingested_at": time}
+        orders.append(order | {"purchase_ts": time})
+        items += [order | {"order_item_id": line} for line in range(units)]
+    shop = write_tables(tmp_path, stg_orders=orders, stg_items=items)
+    forecast = plans.category_demand_forecast(spark, shop).collect()
+    assert len(forecast) == 28
+    for day in forecast:
+        assert day.predicted_items == pytest.approx(day.actual_items, rel=0.01)
+
+
 def test_a_forecast_from_sparse_sales_is_finite(result_of):
     predictions = result_of(plans.category_demand_forecast, "odd").column("predicted_items")
     assert predictions and all(0 <= value < math.inf for value in predictions)

@@ -17,6 +17,14 @@ QUERIES = [getattr(plans, name) for name in plans.__all__]
 both_tables = pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def head_start(request, start_query):
+    """Start the selected queries together, as one of them on small tables leaves cores idle."""
+    for test in request.session.items:
+        if test.originalname == test_query_matches_its_sql.__name__:
+            start_query(test.callspec.params["query"], test.callspec.params["tables"])
+
+
 @both_tables
 @pytest.mark.parametrize("query", [query for query in QUERIES if plain_sql(query)])
 def test_query_matches_its_sql(result_of, data_dirs, query, tables):
