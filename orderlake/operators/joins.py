@@ -42,7 +42,9 @@ def left_join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     )
 
 
-def prefilter(table: DataFrame, rows: DataFrame, on: str, n_rows: int | None = None) -> DataFrame:
+def prefilter(
+    table: DataFrame, rows: DataFrame, *on: str, n_rows: int | None = None
+) -> DataFrame:
     """Cut a large ``table`` down for a join with ``rows``, so that the rest is never shuffled.
 
     That takes broadcasting hashes of the keys of ``rows``, which are counted first unless
@@ -50,7 +52,7 @@ def prefilter(table: DataFrame, rows: DataFrame, on: str, n_rows: int | None = N
     """
     if (rows.count() if n_rows is None else n_rows) > _MOST_BROADCAST_KEYS:
         return table
-    table, rows = _hashed(table, rows, [on])
+    table, rows = _hashed(table, rows, on)
     return table.join(F.broadcast(rows.select(_KEY_HASH)), _KEY_HASH, "left_semi").drop(_KEY_HASH)
 
 

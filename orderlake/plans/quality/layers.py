@@ -60,21 +60,19 @@ def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = Staged(spark, data_dir)
 
     def matches(rows: DataFrame, key: tuple[str, ...], entity: str, loaded: DataFrame) -> DataFrame:
-        versions = loaded.groupBy(f"{entity}_id").count()
-        matched = lookup(rows, versions, f"{entity}_id", "inner")
-        return matched.groupBy(*key).agg(F.sum("count").alias(f"{entity}_matches"))
+        on = f"{entity}_id"
+        copies = rows.groupBy(*key, on).agg(F.count("*").alias("n_copies"))
+        versions = loaded.groupBy(on).agg(F.count("*").alias("n_versions"))
+        ways = F.sum(F.col("n_copies") * F.col("n_versions")).alias(f"{entity}_matches")
+        return lookup(copies, versions, on, "inner").groupBy(*key).agg(ways)
 
-    payments = staged.payments.where("payment_sequential IS NOT NULL").groupBy(*PAYMENT_KEY).count()
+    payments = staged.payments.groupBy(*PAYMENT_KEY).count().toDF(*ITEM_KEY, "payment_matches")
+    items = matches(staged.items, ITEM_KEY, "product", staged.products)
+    items = items.join(payments, list(ITEM_KEY), "left").fillna(0, ["payment_matches"])
+    orders = matches(staged.orders, ORDER_KEY, "customer", staged.customers)
     n_fact_rows = F.expr("product_matches * customer_matches * greatest(payment_matches, 1)")
     return (
-        lookup(
-            matches(staged.items, ITEM_KEY, "product", staged.products)
-            .join(payments.toDF(*ITEM_KEY, "payment_matches"), list(ITEM_KEY), "left")
-            .fillna(0, ["payment_matches"]),
-            matches(staged.orders, ORDER_KEY, "customer", staged.customers),
-            "order_id",
-            "inner",
-        )
+        lookup(items, orders, "order_id", "inner")
         .withColumn("n_fact_rows", n_fact_rows)
         .where("n_fact_rows > 1")
     )

@@ -94,7 +94,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts of one person, following shared and changed ids through all loads."""
     rows = Staged(spark, data_dir).customers.where(is_filled("customer_id"))
-    claims = rows.where(is_filled("customer_unique_id")).select("customer_id", "customer_unique_id")
+    claims = rows.select("customer_id", "customer_unique_id").distinct()
+    claims = claims.where(is_filled("customer_unique_id"))
     # Linking each account to the first one with the same unique id connects them without pairs.
     firsts = claims.groupBy("customer_unique_id").agg(F.min("customer_id").alias("first_id"))
     roots = component_roots(lookup(claims, firsts, "customer_unique_id"), "customer_id", "first_id")

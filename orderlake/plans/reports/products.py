@@ -10,6 +10,7 @@ from orderlake.operators.joins import lookup
 from orderlake.operators.ordered import with_running_sums
 from orderlake.operators.quantiles import medians
 from orderlake.schemas import ITEM_KEY
+from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
 
 
@@ -52,7 +53,7 @@ def price_outliers(
     spark: SparkSession, data_dir: str, factor: int = 4, min_items: int = 5
 ) -> DataFrame:
     """Items priced more than ``factor`` times above or below their product's exact median."""
-    items = (
+    items = materialize(
         Staged(spark, data_dir)
         .first_items()
         .where(is_finite("price") & is_filled("product_id"))
@@ -114,7 +115,7 @@ def frequent_category_sets(
     """The sets of categories, of any size, that are often ordered together."""
     staged = Staged(spark, data_dir)
     members = (
-        staged.with_product(staged.items)
+        staged.with_product(staged.items.select("order_id", "product_id").distinct())
         .where(is_filled("product_category_name"))
         .selectExpr("order_id AS basket", "category AS item")
     )

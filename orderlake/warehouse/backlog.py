@@ -28,11 +28,11 @@ class Backlog:
     items: DataFrame
     at_most: int | None = None
 
-    def of_same_orders(self, history: DataFrame) -> DataFrame:
-        """Cut a table down for a join with the items, so that other orders are not shuffled."""
+    def narrow(self, history: DataFrame, *on: str) -> DataFrame:
+        """Cut a table down for a join with the items, so that the rest of it is not shuffled."""
         if self.at_most is None:
             return history
-        return prefilter(history, self.items, "order_id", self.at_most)
+        return prefilter(history, self.items, *on, n_rows=self.at_most)
 
 
 def take_backlog(change: Change, staged_items: DataFrame) -> Backlog:
@@ -44,8 +44,8 @@ def take_backlog(change: Change, staged_items: DataFrame) -> Backlog:
 
 
 def _unloaded(change: Change, candidates: Backlog) -> DataFrame:
-    loaded = candidates.of_same_orders(change.read(FACT_TRANSACTIONS)).select(*ITEM_KEY).distinct()
-    return lookup(candidates.items, loaded, ITEM_KEY, "left_anti")
+    loaded = candidates.narrow(change.read(FACT_TRANSACTIONS), *ITEM_KEY).select(*ITEM_KEY)
+    return lookup(candidates.items, loaded.distinct(), ITEM_KEY, "left_anti")
 
 
 def _unsettled(change: Change, staged_items: DataFrame) -> Backlog:

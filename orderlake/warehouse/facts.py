@@ -33,8 +33,8 @@ def load_transactions(
     keys multiply. So do repeated staged rows, unless ``deduplicate`` keeps only the first.
     """
     backlog = take_backlog(change, staged.items)
-    orders = backlog.of_same_orders(staged.orders)
-    payments = _by_paired_item(backlog.of_same_orders(staged.payments))
+    orders = backlog.narrow(staged.orders, *ORDER_KEY)
+    payments = backlog.narrow(_by_paired_item(staged.payments), *ITEM_KEY)
     if deduplicate:
         orders = first_per_key(orders, ORDER_KEY, "ingested_at")
         payments = first_per_key(payments, ITEM_KEY, "ingested_at").drop("ingested_at")
@@ -53,7 +53,7 @@ def load_transactions(
         }
     )
     order_columns = lookup(order_columns, customer_keys, "customer_id", "inner")
-    rows = lookup(rows, product_keys, "product_id", "inner")
+    rows = lookup(rows, backlog.narrow(product_keys, "product_id"), "product_id", "inner")
     rows = lookup(rows, order_columns, "order_id", "inner")
     measures = {
         "item_price": to_amount("price"),

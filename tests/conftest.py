@@ -44,6 +44,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.log.level": "OFF",
+            # Some tests lose shuffle output far more often than a cluster would put up with.
+            "spark.stage.maxConsecutiveAttempts": "100",
         }
     )
 

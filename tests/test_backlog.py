@@ -86,7 +86,7 @@ def test_small_loads_after_a_history(spark, lake, backlogs, deduplicate):
     staging.add("stg_orders", order("no_order"))
     copies = [("old2", 2)] * (1 if deduplicate else 2)
     assert staging.refresh(deduplicate) == [("no_order", 1), *copies, ("old3", 2)]
-    joined = backlogs[-1].of_same_orders(Staged(spark, lake.staging).orders).collect()
+    joined = backlogs[-1].narrow(Staged(spark, lake.staging).orders, "order_id").collect()
     assert {row.order_id for row in joined} == {"no_order", "old0", "old2", "old3"}
 
     before = lake.warehouse.snapshot()
