@@ -1,8 +1,10 @@
 """Run a job or a query. Cluster settings come from spark-submit or spark-defaults.conf."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,8 @@ from orderlake.warehouse.staged import Staged
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"orderlake {args.command}").getOrCreate()
     if args.command == "query":
         _query(spark, args)
@@ -114,7 +118,10 @@ def _sql(lake: Lake, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or save its result."""
-    _deliver(getattr(plans, args.name)(spark, args.data_dir), args)
+    query, target = getattr(plans, args.name), {"lake_dir": args.lake} if args.lake else {}
+    if args.lake and "lake_dir" not in signature(query).parameters:
+        raise SystemExit(f"{args.name} does not take --lake")
+    _deliver(query(spark, args.data_dir, **target), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -203,4 +210,5 @@ def _parser() -> argparse.ArgumentParser:
     option = commands.add_parser("query", help=_query.__doc__, parents=[output]).add_argument
     option("name", choices=plans.__all__, metavar="name", help="one of: %(choices)s")
     option("--data-dir", required=True, help="a folder of <table>.parquet, such as LAKE/staging")
+    option("--lake", help="the lake in which a query that stores tables keeps them")
     return parser

@@ -1,8 +1,8 @@
 """The ready-made queries.
 
 Each is a function ``(spark, data_dir) -> DataFrame`` over a data folder, which holds the tables
-of ``schemas.TABLES`` as ``<name>.parquet``. Those that write do so in a lake of their own in
-the shared folder, and return what they then read back.
+of ``schemas.TABLES`` as ``<name>.parquet``. Those that write return what they then read back.
+They write to the lake at ``lake_dir``, or else to a new one in the shared folder.
 """
 
 from orderlake.plans.ingest.bus import (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.events.decoding import processed_rows
 from orderlake.events.kinds import KINDS, EventKind
-from orderlake.plans.schedule import waves
+from orderlake.plans.schedule import loads
 from orderlake.session import side_by_side
 from orderlake.sources.csv_files import write_exports
 from orderlake.sources.lake import Lake, open_lake, write_processed
@@ -26,32 +26,38 @@ def stage_processed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with open_lake(spark) as lake:
 
+        def copy(kind: EventKind, load_no: int) -> DataFrame:
+            runner.run(staging.start_processed_copy(lake, kind))
+            return _measure_staging(lake, kind, load_no)
+
         def load_in_waves(kind: EventKind) -> DataFrame:
             states = []
-            for load_no, (_, wave) in enumerate([*waves("ingested_at"), (None, None)], start=1):
-                if wave is not None:
-                    land_processed(lake, data_dir, kind, wave)
-                runner.run(staging.start_processed_copy(lake, kind))
-                states.append(_measure_staging(lake, kind, load_no))
-            return union_all(states)
-
-        loads = union_all(side_by_side(spark, load_in_waves, KINDS))
+            for load in loads():
+                land_processed(lake, data_dir, kind, load.is_new("ingested_at"))
+                states.append(copy(kind, load.number))
+            return union_all([*states, copy(kind, len(states) + 1)])
+
+        figures = union_all(side_by_side(spark, load_in_waves, KINDS))
     rows_before = F.lag("rows_total", default=0).over(
         Window.partitionBy("table_name").orderBy("load_no")
     )
-    return loads.withColumn("rows_added", F.col("rows_total") - rows_before).select(
+    return figures.withColumn("rows_added", F.col("rows_total") - rows_before).select(
         "table_name", "load_no", "rows_added", "rows_total", "n_orders", "last_ingested_at"
     )
 
 
-def stage_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_customer_files(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Land the customer CSV files and load the lines that fit into typed staging."""
-    return _staged_lines(spark, data_dir, CUSTOMER_EXPORT)
+    return _staged_lines(spark, data_dir, lake_dir, CUSTOMER_EXPORT)
 
 
-def stage_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_product_files(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Land the product CSV files and load the lines that fit into typed staging."""
-    return _staged_lines(spark, data_dir, PRODUCT_EXPORT)
+    return _staged_lines(spark, data_dir, lake_dir, PRODUCT_EXPORT)
 
 
 def rejected_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +86,10 @@ def land_export(lake: Lake, data_dir: str, export: Export, merged_as: str | None
     add_files_once(lines, 0, lake.landing(export.name), write)
 
 
-def _staged_lines(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    with open_lake(spark) as lake:
+def _staged_lines(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, export: Export
+) -> DataFrame:
+    with open_lake(spark, lake_dir) as lake:
         land_export(lake, data_dir, export)
         runner.run(staging.start_export_copy(lake, export))
         staged = staging.read_staged_export(lake, export)

@@ -11,7 +11,7 @@ from orderlake.events.decoding import processed_rows
 from orderlake.events.kinds import KINDS, ORDER, EventKind
 from orderlake.functions.times import month_of
 from orderlake.plans.ingest.files import land_processed
-from orderlake.plans.schedule import LOAD_DATES, waves
+from orderlake.plans.schedule import LOAD_DATES, loads
 from orderlake.session import side_by_side
 from orderlake.sources.catalog import register_processed
 from orderlake.sources.compaction import compact_orders, read_orders
@@ -23,7 +23,8 @@ def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the processed folders, add later files, and count each partition by table name."""
     database = f"processed_{uuid4().hex}"
     with open_lake(spark) as lake:
-        for _, wave in waves("ingested_at", LOAD_DATES[1:]):
+        for load in loads(LOAD_DATES[1:]):
+            wave = load.is_new("ingested_at")
             side_by_side(spark, partial(land_processed, lake, data_dir, wave=wave), KINDS)
             register_processed(lake, database)
 

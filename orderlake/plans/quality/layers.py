@@ -18,9 +18,11 @@ from orderlake.streaming.staging import start_processed_copy
 from orderlake.warehouse.staged import Staged
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Consume and stage the bus, then check key by key that archive, lake and staging agree."""
-    with open_lake(spark) as lake:
+    with open_lake(spark, lake_dir) as lake:
         runner.run(start_consumer(stream_bus(spark, bus_path(data_dir)), lake, every=None))
         runner.run(start_processed_copy(lake, kind) for kind in KINDS)
         return summarize(reconcile(lake))

@@ -69,7 +69,9 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.withColumns(scores)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Distinct accounts per day and over the trailing 30 days, from stored daily sketches."""
     sketches = (
         Staged(spark, data_dir)
@@ -77,7 +79,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(day_of("purchase_ts").alias("purchase_date"))
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))
     )
-    with open_lake(spark) as lake:
+    with open_lake(spark, lake_dir) as lake:
         stored = lake.store("summaries").replace(DAILY_BUYERS, sketches)
     that_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))
     return (

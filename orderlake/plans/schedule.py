@@ -1,28 +1,56 @@
-"""The load dates by which a staged history is backfilled."""
+"""Backfilling a staged history: the loads that would have run on a series of past dates."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.sources.lake import open_lake
+from orderlake.sources.store import Change, Table
 from orderlake.warehouse.staged import Staged
 
 LOAD_DATES = (date(2024, 5, 1), date(2024, 9, 1), date(2025, 5, 1))
 
 
-def loads(
-    spark: SparkSession, data_dir: str, dates: Sequence[date] = LOAD_DATES
-) -> Iterator[tuple[date, Staged]]:
-    """Each date with staging as it stood then. The last load sees every row."""
-    for day in dates:
-        yield day, Staged(spark, data_dir, before=None if day == dates[-1] else day)
-
-
-def waves(arrived: str, dates: Sequence[date] = LOAD_DATES) -> Iterator[tuple[date, Column]]:
-    """Each date with the condition on column ``arrived`` for the rows that are new to its load."""
-    seen_before = F.lit(False)
-    for day in dates:
-        seen = F.lit(True) if day == dates[-1] else F.col(arrived) < day
-        yield day, seen & ~seen_before
-        seen_before = seen
+class Load(NamedTuple):
+    """The load of one ``day``. It sees what came ``before`` a date, or everything."""
+
+    number: int
+    day: date
+    previous_day: date | None
+    before: date | None
+
+    def is_new(self, arrived: str) -> Column:
+        """The condition on column ``arrived`` for rows that this load is the first to see."""
+        new = F.col(arrived) >= self.previous_day if self.previous_day else F.lit(True)
+        return new & (F.col(arrived) < self.before) if self.before else new
+
+
+def loads(dates: Sequence[date] = LOAD_DATES) -> Iterator[Load]:
+    """The loads of rising ``dates``, numbered from 1. The last one sees every row."""
+    for number, (previous_day, day) in enumerate(zip([None, *dates], dates), start=1):
+        yield Load(number, day, previous_day, before=None if number == len(dates) else day)
+
+
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None,
+    table: Table,
+    apply: Callable[[Change, Staged, Load], None],
+    dates: Sequence[date] = LOAD_DATES,
+) -> DataFrame:
+    """Apply and publish one load after the other, and return the warehouse's ``table``.
+
+    Loads that the table has already had are skipped, so a stopped backfill can be resumed.
+    """
+    with open_lake(spark, lake_dir) as lake:
+        reached = lake.warehouse.snapshot().notes(table).get("backfilled_to", "")
+        for load in loads(dates):
+            if load.day.isoformat() > reached:
+                with lake.warehouse.change() as change:
+                    apply(change, Staged(spark, data_dir, load.before), load)
+                    change.notes(table)["backfilled_to"] = load.day.isoformat()
+        return lake.warehouse.read(table).drop("created_at")

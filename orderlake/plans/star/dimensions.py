@@ -3,61 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.dedup import last_per_key
-from orderlake.plans.schedule import LOAD_DATES, loads, waves
+from orderlake.plans.schedule import LOAD_DATES, Load, backfill
 from orderlake.sources.lake import open_lake
+from orderlake.sources.store import Change
 from orderlake.warehouse import dimensions, tables
 from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT
 from orderlake.warehouse.staged import Staged
 
 
-def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dim_customer(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The type-2 customer dimension, versioned on city and state, loaded from all staged rows."""
-    with open_lake(spark) as lake:
-        for day, staged in loads(spark, data_dir):
-            with lake.warehouse.change() as change:
-                CUSTOMER.load(change, staged.customers, day)
-        return lake.warehouse.read(tables.DIM_CUSTOMER).drop("created_at")
 
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        CUSTOMER.load(change, staged.customers, load.day)
 
-def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill(spark, data_dir, lake_dir, tables.DIM_CUSTOMER, apply)
+
+
+def load_dim_product(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The type-2 product dimension, versioned on category, loaded from all staged rows."""
-    with open_lake(spark) as lake:
-        for day, staged in loads(spark, data_dir):
-            with lake.warehouse.change() as change:
-                PRODUCT.load(change, staged.products, day)
-        return lake.warehouse.read(tables.DIM_PRODUCT).drop("created_at")
+
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        PRODUCT.load(change, staged.products, load.day)
+
+    return backfill(spark, data_dir, lake_dir, tables.DIM_PRODUCT, apply)
 
 
-def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The product dimension merged batch by batch: new categories version, measures update."""
-    products = Staged(spark, data_dir).products
-    with open_lake(spark) as lake:
-        for day, wave in waves("load_date"):
-            latest = last_per_key(products.where(wave), ["product_id"], "load_seq")
-            with lake.warehouse.change() as change:
-                PRODUCT.upsert(change, latest, day)
-        return lake.warehouse.read(tables.DIM_PRODUCT).drop("created_at")
 
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        batch = staged.products.where(load.is_new("load_date"))
+        PRODUCT.upsert(change, last_per_key(batch, ["product_id"], "load_seq"), load.day)
 
-def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill(spark, data_dir, lake_dir, tables.DIM_PRODUCT, apply)
+
+
+def dim_customer_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Every customer's moves as gapless periods, with exactly one current row per customer."""
-    with open_lake(spark) as lake:
+    with open_lake(spark, lake_dir) as lake:
         with lake.warehouse.change() as change:
             dimensions.backfill_customer_history(change, Staged(spark, data_dir).daily_customers())
         return lake.warehouse.read(tables.DIM_CUSTOMER_HISTORY).drop("created_at")
 
 
-def dim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_payments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """One keyed row per payment type and installment count, added in two loads."""
-    with open_lake(spark) as lake:
-        for load_no, (_, staged) in enumerate(loads(spark, data_dir, LOAD_DATES[1:]), start=1):
-            with lake.warehouse.change() as change:
-                dimensions.load_payment_terms(change, staged.payments, load_no)
-        return lake.warehouse.read(tables.DIM_PAYMENTS).drop("created_at")
+
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        dimensions.load_payment_terms(change, staged.payments, load.number)
+
+    return backfill(spark, data_dir, lake_dir, tables.DIM_PAYMENTS, apply, LOAD_DATES[1:])
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The calendar that the facts' date keys point to."""
-    with open_lake(spark) as lake:
+    with open_lake(spark, lake_dir) as lake:
         days = dimensions.calendar(Staged(spark, data_dir).orders)
         return lake.warehouse.replace(tables.DIM_DATE, days)

@@ -6,25 +6,28 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import total_or_zero
 from orderlake.functions.times import day_of
 from orderlake.operators.joins import lookup, lookup_as_of
-from orderlake.plans.schedule import LOAD_DATES, loads
+from orderlake.plans.schedule import LOAD_DATES, Load, backfill, loads
 from orderlake.schemas import ITEM_KEY
 from orderlake.sources.lake import open_lake
+from orderlake.sources.store import Change
 from orderlake.warehouse import facts, tables
 from orderlake.warehouse.dimensions import calendar
 from orderlake.warehouse.refresh import refresh, star_rows
 from orderlake.warehouse.staged import Staged
 
 
-def load_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact_transactions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The item fact, appended load by load and keyed to each id's last staged row."""
     last_row = F.max("load_seq")
-    with open_lake(spark) as lake:
-        for day, staged in loads(spark, data_dir):
-            customers = staged.customers.groupBy("customer_id").agg(last_row.alias("customer_key"))
-            products = staged.products.groupBy("product_id").agg(last_row.alias("product_key"))
-            with lake.warehouse.change() as change:
-                facts.load_transactions(change, staged, customers, products, day)
-        return lake.warehouse.read(tables.FACT_TRANSACTIONS).drop("created_at")
+
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        customers = staged.customers.groupBy("customer_id").agg(last_row.alias("customer_key"))
+        products = staged.products.groupBy("product_id").agg(last_row.alias("product_key"))
+        facts.load_transactions(change, staged, customers, products, load.day)
+
+    return backfill(spark, data_dir, lake_dir, tables.FACT_TRANSACTIONS, apply)
 
 
 def warehouse_refresh(
@@ -32,15 +35,17 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Refresh dimensions and fact together on each load date; return what each run changed."""
     with open_lake(spark, lake_dir) as lake:
-        for day, staged in loads(spark, data_dir):
-            refresh(lake.warehouse, staged, day, deduplicate)
+        for load in loads():
+            refresh(lake.warehouse, Staged(spark, data_dir, load.before), load.day, deduplicate)
         return lake.warehouse.read(tables.REFRESH_LOG)
 
 
-def star_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_quarterly_sales(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load a deduplicated star schema, then slice its fact by quarter, state and category."""
     staged = Staged(spark, data_dir)
-    with open_lake(spark) as lake:
+    with open_lake(spark, lake_dir) as lake:
         refresh(lake.warehouse, staged, LOAD_DATES[-1], deduplicate=True)
         lake.warehouse.replace(tables.DIM_DATE, calendar(staged.orders))
         star = lake.warehouse.snapshot()
@@ -58,28 +63,32 @@ def star_quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_merge_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_merge_late_payments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """An item fact in which a payment that comes after its item was loaded is still attached."""
-    with open_lake(spark) as lake:
-        for day, staged in loads(spark, data_dir):
-            with lake.warehouse.change() as change:
-                facts.merge_item_payments(change, staged, day)
-        return lake.warehouse.read(tables.FACT_ITEM_PAYMENTS).drop("is_paid")
 
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        facts.merge_item_payments(change, staged, load.day)
 
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill(spark, data_dir, lake_dir, tables.FACT_ITEM_PAYMENTS, apply).drop("is_paid")
+
+
+def assign_surrogate_keys(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Gapless identity keys for order items, continued from one load to the next."""
-    with open_lake(spark) as lake:
-        for load_no, (_, staged) in enumerate(loads(spark, data_dir, LOAD_DATES[1:]), start=1):
-            with lake.warehouse.change() as change:
-                facts.load_item_keys(change, staged.items, load_no)
-        return lake.warehouse.read(tables.ITEM_KEYS)
 
+    def apply(change: Change, staged: Staged, load: Load) -> None:
+        facts.load_item_keys(change, staged.items.where(load.is_new("ingested_at")), load.number)
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backfill(spark, data_dir, lake_dir, tables.ITEM_KEYS, apply, LOAD_DATES[1:])
+
+
+def fact_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The order fact, with each order's true item and payment totals."""
     orders = facts.order_totals(Staged(spark, data_dir))
-    with open_lake(spark) as lake:
+    with open_lake(spark, lake_dir) as lake:
         return lake.warehouse.replace(tables.FACT_ORDERS, orders)
 
 

@@ -1,5 +1,6 @@
 """Where each layer lies below a lake's root folder, and batch access to its plain tables."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from orderlake.sources.folder import Folder
 from orderlake.sources.store import Store
 from orderlake.sources.workspace import shared_folder
 
+log = logging.getLogger(__name__)
+
 # Opening a file per date costs more than its rows, so even small writes use all cores.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
@@ -70,7 +73,9 @@ class Lake:
 @contextmanager
 def open_lake(spark: SparkSession, root: str | None = None) -> Iterator[Lake]:
     """Work on the lake at ``root``, or a new one in the shared folder, under the job defaults."""
-    root = root or f"{shared_folder(spark)}/orderlake-run-{uuid4().hex}"
+    if not root:
+        root = f"{shared_folder(spark)}/orderlake-run-{uuid4().hex}"
+        log.info("writing to a new lake at %s", root)
     with defaults(spark, job_defaults(spark, Folder(spark, root).is_mounted())):
         yield Lake(spark, root)
 

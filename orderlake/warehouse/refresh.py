@@ -52,6 +52,8 @@ def refresh(warehouse: Store, staged: Staged, run_date: date, deduplicate: bool
         load_transactions(change, staged, *keys, run_date, deduplicate)
         change.append(REFRESH_LOG, _log_rows(published, change, run_date))
         change.notes(REFRESH_LOG)["staged_files"] = staged.file_count
+    sizes = {table.name: change.notes(table)["n_rows"] for table in STAR_TABLES}
+    log.info("published the refresh of %s with these rows: %s", run_date, sizes)
 
 
 def is_up_to_date(warehouse: Store, staged: Staged) -> bool:

@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import plans
+from orderlake.operators import versioning
 from orderlake.operators.dedup import last_per_key
+from orderlake.plans.schedule import LOAD_DATES
 from orderlake.warehouse import facts, refresh, tables
 from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.writing import ConstraintError, append_keyed_rows
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import write_tables
 
 DAY_1, DAY_2, DAY_3 = (date(2018, 1, day) for day in (1, 2, 3))
@@ -126,6 +129,23 @@ def test_a_refresh_is_published_whole_and_once(spark, lake, shop, monkeypatch):
         assert [lake.warehouse.read(table).count() for table in refresh.STAR_TABLES] == [3, 1, 5]
 
 
+def test_a_stopped_backfill_resumes_with_the_load_that_failed(spark, lake, data_dirs, monkeypatch):
+    days, rule = [], versioning.expire_and_insert
+
+    def fail_the_second_time(*arguments):
+        days.append(arguments[-1])
+        if len(days) == 2:
+            raise OSError("made-up outage")
+        return rule(*arguments)
+
+    monkeypatch.setattr(versioning, "expire_and_insert", fail_the_second_time)
+    with pytest.raises(OSError, match="made-up"):
+        plans.load_dim_product(spark, data_dirs["odd"], lake.root)
+    dimension = plans.load_dim_product(spark, data_dirs["odd"], lake.root)
+    assert_matches_sql(dimension, plans.load_dim_product, data_dirs["odd"])
+    assert days == [*LOAD_DATES[:2], *LOAD_DATES[1:]]
+
+
 def test_files_are_sorted_as_their_table_declares(spark, lake, data_dirs):
     refresh.refresh(lake.warehouse, Staged(spark, data_dirs["sf0.001"]), DAY_1)
     sorts = (["customer_id"], ["product_id"], ["purchase_date_key", "order_id"])
