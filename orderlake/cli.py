@@ -14,7 +14,7 @@ from orderlake.events.kinds import KINDS
 from orderlake.events.reconciliation import reconcile, summarize
 from orderlake.events.replay import replay
 from orderlake.operators.sampling import shuffled_sample
-from orderlake.sources.brokers import CONNECTORS, publish_to_kafka, stream_broker
+from orderlake.sources.brokers import CONNECTORS, broker_writer, stream_broker
 from orderlake.sources.bus import publish, stream_bus
 from orderlake.sources.catalog import register_processed
 from orderlake.sources.compaction import compact_orders
@@ -42,15 +42,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _publish(lake: Lake, args: argparse.Namespace) -> None:
-    """Publish the rows of the three CSV feeds as events, on the lake's bus or to Kafka."""
+    """Publish the rows of the three CSV feeds as events on the lake's bus."""
     paths = {kind: getattr(args, kind.table) for kind in KINDS}
     events = read_feed_events(lake.spark, paths, f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}")
     if args.sample:
         events = shuffled_sample(events, args.sample, "send_order")
-    if args.kafka:
-        publish_to_kafka(events, dict(args.kafka))
-    else:
-        publish(events, lake.bus)
+    publish(events, lake.bus)
+
+
+def _forward(lake: Lake, args: argparse.Namespace) -> None:
+    """Send the records on the lake's bus to a message broker."""
+    records = stream_bus(lake.spark, args.bus or lake.bus, args.files_per_batch)
+    writer = broker_writer(records, args.broker, dict(args.option))
+    runner.run(runner.start(writer, lake.checkpoint(args.broker), args.every))
 
 
 def _consume(lake: Lake, args: argparse.Namespace) -> None:
@@ -133,7 +137,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _bus(lake: Lake, args: argparse.Namespace) -> DataFrame:
     if args.broker:
-        return stream_broker(lake.spark, args.broker, dict(args.option or ()))
+        return stream_broker(lake.spark, args.broker, dict(args.option))
     return stream_bus(lake.spark, args.bus or lake.bus, args.files_per_batch)
 
 
@@ -153,12 +157,19 @@ def _parser() -> argparse.ArgumentParser:
     timing.add_argument(
         "--once", dest="every", action="store_const", const=None, help="end when all is worked off"
     )
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--bus", help="a bus file or folder other than the lake's own")
-    source.add_argument("--files-per-batch", type=int, help="work a backlog off in such steps")
+    bus = argparse.ArgumentParser(add_help=False)
+    bus.add_argument("--bus", help="a bus file or folder other than the lake's own")
+    bus.add_argument("--files-per-batch", type=int, help="work a backlog off in such steps")
+    bus.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        type=_name_and_value,
+        metavar="NAME=VALUE",
+        help="an option of the broker's connector",
+    )
+    source = argparse.ArgumentParser(add_help=False, parents=[bus])
     source.add_argument("--broker", choices=CONNECTORS, help="read a message broker instead")
-    settings = {"action": "append", "type": _name_and_value, "metavar": "NAME=VALUE"}
-    source.add_argument("--option", **settings, help="an option of the broker's connector")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="a new folder to write the result to as Parquet")
 
@@ -172,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     for kind in KINDS:
         option(f"--{kind.table}", required=True, help="a CSV file, or a folder of them")
     option("--sample", type=int, help="publish only this many events, drawn at random")
-    option("--kafka", **settings, help="send to Kafka with this connector option")
+
+    option = job("forward", _forward, bus, timing)
+    option("broker", choices=CONNECTORS)
 
     option = job("consume", _consume, source, timing)
     option("--shared-read", action="store_true", help="read the bus once for all three tables")

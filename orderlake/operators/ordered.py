@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
 from orderlake.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -65,7 +66,8 @@ def with_previous(
     in_slice = Window.partitionBy(*group, _SLICE).orderBy(*order)
     across_slices = F.when(F.col("_end")[_GROUP] == F.col(_GROUP), F.col("_end.columns"))
     return (
-        sliced.withColumn("previous", F.lag(F.struct(*columns)).over(in_slice))
+        _task_per_slice(sliced)
+        .withColumn("previous", F.lag(F.struct(*columns)).over(in_slice))
         .join(F.broadcast(handed_over), _SLICE, "left")
         .withColumn("previous", F.coalesce("previous", across_slices))
         .drop(_SLICE, _GROUP, "_end")
@@ -110,7 +112,8 @@ def _running(
         final[name] = combine(F.col(name), before)
         final[overall] = combine(combine(F.col(overall), before), after)
     return (
-        sliced.withColumns(local)
+        _task_per_slice(sliced)
+        .withColumns(local)
         .join(F.broadcast(handed_over), [_SLICE, _GROUP], "left")
         .withColumns(final)
         .drop(_SLICE, _GROUP, "_before", "_after", "_slices")
@@ -121,3 +124,8 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str], group: Sequence[str]
     # The cuts come from a sample, so the slices are written down: all readers must see the same.
     labels = {_SLICE: F.spark_partition_id(), _GROUP: F.struct(*group) if group else F.lit(0)}
     return materialize(rows.repartitionByRange(*group, *order).withColumns(labels))
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Hashing would give some tasks several slices and others none."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
+
 _COPIES_PER_TASK = 100_000
 
 
@@ -38,7 +40,7 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_TASK)))
     )
     large = count > _COPIES_PER_TASK
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     spread = runs.where(~large).unionByName(runs.where(large).repartition(tasks, first))
     last = F.least(first + (_COPIES_PER_TASK - 1), count)
     return spread.select(*rows.columns, F.explode(F.sequence(first, last)).alias("_copy"))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.times import to_utc
 
@@ -39,16 +40,19 @@ def from_kinesis(records: DataFrame) -> DataFrame:
 
 
 class Connector(NamedTuple):
-    """How a streaming format is told to begin with its oldest record, and how that is read."""
+    """A streaming format: how to read it from its oldest record, and the columns that it sends."""
 
     from_earliest: Mapping[str, str]
     to_records: Callable[[DataFrame], DataFrame]
+    key_and_payload: tuple[str, str]
 
 
 # By the name of the streaming format.
 CONNECTORS = {
-    "kafka": Connector({"startingOffsets": "earliest"}, from_kafka),
-    "aws-kinesis": Connector({"kinesis.startingPosition": "TRIM_HORIZON"}, from_kinesis),
+    "kafka": Connector({"startingOffsets": "earliest"}, from_kafka, ("key", "value")),
+    "aws-kinesis": Connector(
+        {"kinesis.startingPosition": "TRIM_HORIZON"}, from_kinesis, ("partitionKey", "data")
+    ),
 }
 
 
@@ -59,7 +63,7 @@ def stream_broker(spark: SparkSession, name: str, options: Mapping[str, str]) ->
     return connector.to_records(reader.load())
 
 
-def publish_to_kafka(events: DataFrame, options: Mapping[str, str]) -> None:
-    """Send events (``partition_key``, ``payload``). The consumer drops what a retry sends twice."""
-    messages = events.selectExpr("partition_key AS key", "payload AS value")
-    messages.write.format("kafka").options(**options).save()
+def broker_writer(records: DataFrame, name: str, options: Mapping[str, str]) -> DataStreamWriter:
+    """A writer that sends a stream of records by key. The consumer drops what a retry repeats."""
+    messages = records.select("partition_key", "payload").toDF(*CONNECTORS[name].key_and_payload)
+    return messages.writeStream.format(name).options(**options)

@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -62,20 +64,30 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(f"{self / name} was written by another job")
 
-    def move_up(self, subfolder: str, below: str = "") -> None:
+    def move_up(self, subfolder: str) -> None:
         """Move the data files of ``subfolder`` to the same relative places in this folder.
 
-        Each file moves once, so a call that was interrupted can simply be repeated.
+        Each file moves once, so a call that was interrupted can simply be repeated. Several move
+        at a time, because an object store copies a file to rename it.
         """
+
+        def move(name: str) -> None:
+            if not self._fs.rename(self._at(f"{subfolder}/{name}"), self._at(name)):
+                raise OSError(f"could not move {subfolder}/{name} into {self.path}")
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(move, list(self._to_move(subfolder))))
+
+    def _to_move(self, subfolder: str, below: str = "") -> Iterator[str]:
+        """The files to move one by one, and the folders that are new here and can move whole."""
         for entry in self._fs.listStatus(self._at(f"{subfolder}/{below}")):
-            source = entry.getPath()
-            name = source.getName()
+            name = entry.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
             if entry.isDirectory() and self.exists(below + name):
-                self.move_up(subfolder, f"{below}{name}/")
-            elif not self._fs.rename(source, self._at(below + name)):
-                raise OSError(f"could not move {source} into {self.path}")
+                yield from self._to_move(subfolder, f"{below}{name}/")
+            else:
+                yield below + name
 
 
 class TemporaryFolder(Folder):

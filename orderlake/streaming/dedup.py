@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import to_instant, utc_now
+from orderlake.session import shuffle_partitions
 
 
 def first_arrivals(events: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_recent_repeats(events: DataFrame, key: Sequence[str], memory: str) -> D
     ``memory`` between batches. Copies are first thinned out in separate lanes, so a retry
     storm on one key reaches the final task as at most one record per lane.
     """
-    lanes = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(events.sparkSession)
     helpers = {
         "_arrival": to_instant("arrival_ts"),
         "_lane": F.pmod(F.xxhash64("sequence_number"), F.lit(lanes)),

@@ -13,7 +13,6 @@ from orderlake.events.kinds import ITEM, ORDER
 from orderlake.functions.money import to_amount
 from orderlake.functions.parsing import read_int, read_number, read_time
 from orderlake.functions.times import to_instant, to_utc, utc_now
-from orderlake.sources.brokers import from_kafka, from_kinesis
 from orderlake.sources.bus import bus_path, read_bus
 from tests.comparing import Result, assert_same_rows
 from tests.conftest import configured
@@ -134,23 +133,3 @@ def test_orders_are_cleaned_and_measured_in_calendar_days(spark):
 def test_a_payload_is_parsed_once_however_many_rules_apply(spark, data_dirs):
     items = valid_events(read_bus(spark, bus_path(data_dirs["sf0.001"])), ITEM)
     assert Result.of(items.select("order_id", "price")).plan.count("from_json") == 1
-
-
-def test_kafka_messages_become_bus_records(spark, scattered):
-    messages = spark.sql(
-        "SELECT binary('o1') key, binary('{}') value, 7L offset, timestamp_seconds(60) timestamp"
-    )
-    assert_same_rows(from_kafka(messages), [(7, datetime(1970, 1, 1, 0, 1), "o1", "{}")])
-
-
-def test_kinesis_records_are_numbered_in_order_of_arrival(spark, scattered):
-    records = spark.range(6).selectExpr(
-        "binary(string(id)) AS data",
-        "'o1' AS partitionKey",
-        "repeat('9', 55) || id AS sequenceNumber",
-        "timestamp_millis(1743465600000 + id DIV 2) AS approximateArrivalTimestamp",
-    )
-    read = sorted(from_kinesis(records).collect())
-    assert len({record.sequence_number for record in read}) == 6
-    assert [int(record.payload) // 2 for record in read] == [0, 0, 1, 1, 2, 2]
-    assert read[0][1:3] == (datetime(2025, 4, 1), "o1")

@@ -56,6 +56,13 @@ def test_a_hot_group_is_cut_into_slices(grouped):
     assert max(size for _, size in slices) < 300 / 4
 
 
+def test_each_slice_has_a_task_of_its_own(grouped):
+    result = ordered.with_previous(grouped, ["v"], ["place"], ["g"])
+    tasks = Counter(task for task, _ in result.select(F.spark_partition_id(), "previous").collect())
+    assert len(tasks) == 7
+    assert max(tasks.values()) < 300 / 5
+
+
 def test_running_sums(grouped, groups):
     result = ordered.with_running_sums(grouped, {"sum": F.col("v")}, ["place"], ["g"])
     assert_same_rows(
