@@ -4,6 +4,8 @@ Each cast stands behind a pattern, because Spark's casts also take text that no
 as a value ('1d' as a number, '10:00' as a time today).
 """
 
+from string import whitespace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ def read_time(text: Column) -> Column:
 
 def read_int(text: Column) -> Column:
     """A plain decimal number without its fraction ('1.9' is 1); null beyond 32 bits."""
-    number = F.when(_is(text, f"[+-]?{_DECIMAL}|{_RESPELLED_NUMBER}"), text.try_cast("double"))
-    return number.try_cast("int")
+    # Cutting the fraction off as text keeps a long one from being rounded up.
+    whole = F.concat(F.substring_index(F.btrim(text, F.lit(whitespace)), ".", 1), F.lit(".0"))
+    number = F.when(_is(text, f"[+-]?{_DECIMAL}"), whole).when(_is(text, _RESPELLED_NUMBER), text)
+    return number.try_cast("double").try_cast("int")
 
 
 def read_number(text: Column) -> Column:

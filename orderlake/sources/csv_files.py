@@ -10,6 +10,8 @@ from orderlake.sources.tables import NEVER_TOO_OLD
 # A header line, commas, and a quote inside quotes written twice.
 _DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"'}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What Spark calls the folder of an empty value.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -80,5 +82,6 @@ def _export_name() -> Column:
     return (
         F.when(~path.contains(marker), F.col("_metadata.file_name"))
         .when(escaped.contains("%"), name)
+        .when(escaped == _NO_NAME, "")
         .otherwise(escaped)
     )

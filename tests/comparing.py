@@ -44,7 +44,7 @@ class Result:
 
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table that the data folder has."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in TABLES:
         path = Path(table_path(data_dir, name))
         if path.exists():

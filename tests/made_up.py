@@ -266,7 +266,7 @@ class OddRows:
         texts = ("", '""', " x ", "x", '"a, ""b"""', "back\\slash", "#", "ü")
         numbers = ("", '""', "007", "+5", "-5", '"12"', "9223372036854775807") * 8
         bad_numbers = (" 5", "350.5", "none", "9223372036854775808")
-        counters = dict.fromkeys(["z.csv", "a b+c%20.csv", "_día=1.csv"], 0)
+        counters = dict.fromkeys(["z.csv", "a b+c%20.csv", "_día=1.csv", ""], 0)
         rows = []
         for line_id in range(self._size // 2):
             name = self._pick(list(counters))

@@ -31,6 +31,7 @@ READINGS = {
     read_int: {
         **{"7": 7, " 7 ": 7, "+7": 7, "1.0": 1, "1.9": 1, "-1.9": -1, "1.2345678E7": 12_345_678},
         **{"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)},
+        **{"0.99999999999999999999": 0, "2147483647.99999999999": 2**31 - 1, "-.5": 0, "5.": 5},
         **dict.fromkeys(["2147483648", "3.0E9", "1e2", "NaN", "1,0", "abc", ".", "", None]),
     },
     read_number: {
