@@ -36,12 +36,10 @@ class Folder:
         summary = self._fs.getContentSummary(self._at(""))
         return summary.getFileCount(), summary.getLength()
 
-    def list_older(self, subfolder: str, than: str) -> list[str]:
-        """The entries of ``subfolder`` that were last changed before the file ``than``."""
-        limit = self._fs.getFileStatus(self._at(than)).getModificationTime()
+    def names_in(self, subfolder: str) -> list[str]:
+        """What ``subfolder`` holds; nothing if it does not exist."""
         entries = self._fs.listStatus(self._at(subfolder)) if self.exists(subfolder) else []
-        older = (entry for entry in entries if entry.getModificationTime() < limit)
-        return [f"{subfolder}/{entry.getPath().getName()}" for entry in older]
+        return [entry.getPath().getName() for entry in entries]
 
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))

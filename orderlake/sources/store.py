@@ -98,7 +98,7 @@ class Change(Snapshot):
     def add_folder(self, table: Table, level: int = 0) -> str:
         """Add a new folder to the table and return its path for the caller to write."""
         self.create_if_missing(table)
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = f"{table.name}/{self._manifest['version']}-{uuid4().hex}"
         self._entry(table)["parts"].append({"folder": folder, "level": level})
         return self._root / folder
 
@@ -162,7 +162,7 @@ class Store:
     def change(self, position=None) -> Iterator[Change]:
         """Edit tables in a block, and publish all edits if it ends without an error."""
         version = self.version()
-        manifest = self._manifest(version)
+        manifest = self._manifest(version) | {"version": version + 1}
         yield Change(self.spark, self.root, manifest)
         if position is not None:
             manifest["position"] = position
@@ -176,19 +176,18 @@ class Store:
     def retired_folders(self, keep_versions: int = 1) -> list[str]:
         """Folders that none of the newest versions uses, for a retention job to remove.
 
-        Only folders older than those versions are named, so a change under way is safe.
+        A folder's name starts with the version that it was written for, so those of a change
+        still under way are not among them.
         """
         newest = self.version()
         kept = range(max(1, newest - keep_versions + 1), newest + 1)
-        if not kept:
-            return []
         entries = [entry for version in kept for entry in self._manifest(version)["tables"].items()]
         used = {part["folder"] for _, entry in entries for part in entry["parts"]}
         return sorted(
-            self.root / folder
-            for table in {name for name, _ in entries}
-            for folder in self.root.list_older(table, than=_manifest_name(kept[0] - 1))
-            if folder not in used
+            self.root / f"{table}/{name}"
+            for table in dict(entries)
+            for name in self.root.names_in(table)
+            if int(name.partition("-")[0]) <= newest and f"{table}/{name}" not in used
         )
 
     def _manifest(self, version: int) -> dict:

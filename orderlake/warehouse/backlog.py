@@ -1,19 +1,21 @@
 """Finding the staged items that the fact lacks, without comparing all of staging with all of it.
 
 Staging is never emptied, so nearly all of its items were loaded long ago. Each load therefore
-leaves a mark in ingestion time, and stores the items that it found unloaded. The next load
-looks at just those and at the items ingested from the mark on.
+leaves a mark in ingestion time, and stores the unloaded items behind it as ``WAITING_ITEMS``. The
+next load looks at the items from the mark on, and at the waiting ones that may have become ready.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup, prefilter
 from orderlake.schemas import ITEM_KEY, TIME
 from orderlake.sources.store import Change
-from orderlake.warehouse.tables import DUE_ITEMS, FACT_TRANSACTIONS
+from orderlake.sources.workspace import materialize
+from orderlake.warehouse.staged import Staged
+from orderlake.warehouse.tables import FACT_TRANSACTIONS, WAITING_ITEMS
 
 # Up to this many fact rows, comparing everything is quicker than keeping track.
 _SHORT_HISTORY = 1_000_000
@@ -35,12 +37,43 @@ class Backlog:
         return prefilter(history, self.items, *on, n_rows=self.at_most)
 
 
-def take_backlog(change: Change, staged_items: DataFrame) -> Backlog:
-    """All staged rows of the items that are not in the fact. Moves the mark for the next load."""
+@dataclass(frozen=True)
+class _Growth:
+    """Which rows of a staged table are new to this load, and which will be old to the next."""
+
+    is_new: Column
+    is_behind_mark: Column
+    n_new: int
+    n_rows: int
+
+
+def take_backlog(change: Change, staged: Staged, new_members: bool = True) -> Backlog:
+    """The staged item rows that are not in the fact and may be ready for it. Moves the marks.
+
+    Some items wait for ever. Unless a dimension has ``new_members``, only a new order row can make
+    a waiting item ready, so the others are left alone.
+    """
     if change.notes(FACT_TRANSACTIONS).get("n_rows", 0) <= _SHORT_HISTORY:
-        return Backlog(_unloaded(change, Backlog(staged_items)))
-    unsettled = _unsettled(change, staged_items)
-    return Backlog(change.replace(DUE_ITEMS, _unloaded(change, unsettled)), unsettled.at_most)
+        return Backlog(_unloaded(change, Backlog(staged.items)))
+
+    marks = change.notes(WAITING_ITEMS)
+    items = _move_mark(staged.items, marks.setdefault("items", {}))
+    orders = _move_mark(staged.orders, marks.setdefault("orders", {}))
+    wake_all = new_members or items.n_new == items.n_rows
+    waiting = change.read(WAITING_ITEMS).where(~items.is_new)
+    if not wake_all:
+        new_orders = staged.orders.where(orders.is_new)
+        waiting = prefilter(waiting, new_orders, "order_id", n_rows=orders.n_new)
+
+    size = items.n_new + waiting.count()
+    at_most = size if size * _HISTORY_FACTOR <= items.n_rows else None
+    candidates = waiting.unionByName(staged.items.where(items.is_new))
+    due = materialize(_unloaded(change, Backlog(candidates, at_most)))
+    if wake_all:
+        change.replace(WAITING_ITEMS, due.where(items.is_behind_mark))
+    else:
+        change.append(WAITING_ITEMS, due.where(items.is_behind_mark & items.is_new))
+    return Backlog(due, at_most)
 
 
 def _unloaded(change: Change, candidates: Backlog) -> DataFrame:
@@ -48,31 +81,21 @@ def _unloaded(change: Change, candidates: Backlog) -> DataFrame:
     return lookup(candidates.items, loaded.distinct(), ITEM_KEY, "left_anti")
 
 
-def _unsettled(change: Change, staged_items: DataFrame) -> Backlog:
-    """The rows that were due last time or are new since.
+def _move_mark(rows: DataFrame, mark: dict) -> _Growth:
+    """Move ``mark`` to the newest row.
 
-    A backfill can add rows behind the mark. That shows in the number of rows there, and then
-    every staged row is looked at once more.
+    A backfill can add rows behind the old mark. That shows in their number, and then every row
+    counts as new once more.
     """
-    notes, ingested = change.notes(DUE_ITEMS), F.col("ingested_at")
-    is_old = ingested < F.lit(notes.get("mark")).cast(TIME)
-    carried_over = change.read(DUE_ITEMS).where(is_old)
-    newest = staged_items.select(F.max(ingested)).scalar()
-    found = (
-        staged_items.agg(
-            F.count("*").alias("n_staged"),
-            F.count_if(is_old).alias("n_old"),
-            F.max(ingested).cast("string").alias("mark"),
-            F.count_if(ingested < newest).alias("n_behind_mark"),
-        )
-        .withColumn("n_carried_over", carried_over.select(F.count("*")).scalar())
-        .first()
-    )
-    mark_holds = notes.get("mark") and found.n_old == notes["n_behind_mark"]
-    notes.update(mark=found.mark, n_behind_mark=found.n_behind_mark)
-    if not mark_holds:
-        return Backlog(staged_items)
-
-    items = carried_over.unionByName(staged_items.where(~is_old))
-    size = found.n_carried_over + found.n_staged - found.n_old
-    return Backlog(items, size if size * _HISTORY_FACTOR <= found.n_staged else None)
+    ingested = F.col("ingested_at")
+    is_old = ingested < F.lit(mark.get("time")).cast(TIME)
+    n_rows, n_old, n_behind, newest = rows.agg(
+        F.count("*"),
+        F.count_if(is_old),
+        F.count_if(ingested < rows.select(F.max(ingested)).scalar()),
+        F.max(ingested).cast("string"),
+    ).first()
+    if not n_old or n_old != mark["n_behind"]:
+        is_old, n_old = F.lit(False), 0
+    mark.update(time=newest, n_behind=n_behind)
+    return _Growth(~is_old, ingested < F.lit(newest).cast(TIME), n_rows - n_old, n_rows)

@@ -25,14 +25,16 @@ def load_transactions(
     product_keys: DataFrame,
     day: date,
     deduplicate: bool = False,
+    new_members: bool = True,
 ) -> None:
     """Append the staged items that no earlier load took.
 
     An item waits in staging until its order, customer and product are all there. It takes the
     payment whose number equals its line number, and never changes once loaded. Ids with several
     keys multiply. So do repeated staged rows, unless ``deduplicate`` keeps only the first.
+    ``new_members`` tells whether the keys may cover ids that they did not at the last load.
     """
-    backlog = take_backlog(change, staged.items)
+    backlog = take_backlog(change, staged, new_members)
     orders = backlog.narrow(staged.orders, *ORDER_KEY)
     payments = backlog.narrow(_by_paired_item(staged.payments), *ITEM_KEY)
     if deduplicate:

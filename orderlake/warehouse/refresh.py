@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from orderlake.operators.dedup import last_per_key
 from orderlake.operators.joins import lookup
 from orderlake.session import side_by_side
-from orderlake.sources.store import Snapshot, Store
+from orderlake.sources.store import Snapshot, Store, Table
 from orderlake.sources.tables import count_files, literal_table
+from orderlake.sources.workspace import scratch_scope
 from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension
 from orderlake.warehouse.facts import load_transactions
 from orderlake.warehouse.staged import Staged
@@ -34,7 +35,7 @@ def refresh(warehouse: Store, staged: Staged, run_date: date, deduplicate: bool
         return
 
     sources = {CUSTOMER: staged.customers, PRODUCT: staged.products}
-    with warehouse.change(position) as change:
+    with scratch_scope(), warehouse.change(position) as change:
 
         def load_dimension(dimension: Dimension) -> None:
             rows, notes = sources[dimension], change.notes(dimension.table)
@@ -49,7 +50,8 @@ def refresh(warehouse: Store, staged: Staged, run_date: date, deduplicate: bool
         change.create_if_missing(*STAR_TABLES, REFRESH_LOG)
         side_by_side(warehouse.spark, load_dimension, sources)
         keys = CUSTOMER.current_keys(change), PRODUCT.current_keys(change)
-        load_transactions(change, staged, *keys, run_date, deduplicate)
+        new_members = any(_rise(published, change, dim.table, "n_rows") for dim in sources)
+        load_transactions(change, staged, *keys, run_date, deduplicate, new_members)
         change.append(REFRESH_LOG, _log_rows(published, change, run_date))
         change.notes(REFRESH_LOG)["staged_files"] = staged.file_count
     sizes = {table.name: change.notes(table)["n_rows"] for table in STAR_TABLES}
@@ -75,7 +77,10 @@ def star_rows(snapshot: Snapshot) -> DataFrame:
 def _log_rows(before: Snapshot, after: Snapshot, run_date: date) -> DataFrame:
     entries = []
     for table in STAR_TABLES:
-        old, new = before.notes(table), after.notes(table)
-        inserted, expired = (new.get(n, 0) - old.get(n, 0) for n in ("n_rows", "n_expired"))
-        entries.append((run_date, table.name, inserted, expired, new["n_rows"]))
+        inserted, expired = (_rise(before, after, table, n) for n in ("n_rows", "n_expired"))
+        entries.append((run_date, table.name, inserted, expired, after.notes(table)["n_rows"]))
     return literal_table(after.spark, REFRESH_LOG.schema, entries)
+
+
+def _rise(before: Snapshot, after: Snapshot, table: Table, figure: str) -> int:
+    return after.notes(table).get(figure, 0) - before.notes(table).get(figure, 0)

@@ -126,8 +126,8 @@ FACT_TRANSACTIONS = KeyedTable(
     key="transaction_key",
     required=("order_id", "customer_key", "product_key"),
 )
-# The staged items that the last load of the transaction fact found missing from it.
-DUE_ITEMS = Table("due_items", ITEMS)
+# Staged items that loads found missing from the transaction fact. Some have entered it since.
+WAITING_ITEMS = Table("waiting_items", ITEMS)
 FACT_ORDERS = Table(
     "fact_orders",
     schema(

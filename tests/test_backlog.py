@@ -2,16 +2,18 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from types import SimpleNamespace
 
 import pytest
 
 from orderlake import plans
+from orderlake.schemas import ITEM_KEY
 from orderlake.sources.tables import table_path
 from orderlake.warehouse import backlog, facts
 from orderlake.warehouse.refresh import refresh
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import write_rows
 
 START = datetime(2024, 1, 1)
@@ -41,8 +43,9 @@ class GrowingStaging:
         return sorted((row.order_id, row.order_item_id) for row in fact if row.loaded_on == day)
 
 
-def order(order_id: str) -> dict:
-    return {"order_id": order_id, "customer_id": "c1", "purchase_ts": START, "ingested_at": START}
+def order(order_id: str, hour: int) -> dict:
+    ingested = START + timedelta(hours=hour)
+    return dict(order_id=order_id, customer_id="c1", purchase_ts=START, ingested_at=ingested)
 
 
 def item(order_id: str, line: int, hour: int, product: str = "p1") -> dict:
@@ -57,12 +60,14 @@ def any_history_is_long(monkeypatch):
 
 @pytest.fixture
 def backlogs(monkeypatch) -> list:
-    """The backlog that each fact load worked on."""
+    """For each fact load, the bound of its backlog and the orders that it had to join."""
     taken, take_backlog = [], facts.take_backlog
 
-    def take_and_record(*arguments):
-        taken.append(take_backlog(*arguments))
-        return taken[-1]
+    def take_and_record(change, staged, new_members):
+        due = take_backlog(change, staged, new_members)
+        orders = {row.order_id for row in due.narrow(staged.orders, "order_id").collect()}
+        taken.append(SimpleNamespace(at_most=due.at_most, orders=orders))
+        return due
 
     monkeypatch.setattr(facts, "take_backlog", take_and_record)
     return taken
@@ -75,7 +80,7 @@ def test_small_loads_after_a_history(spark, lake, backlogs, deduplicate):
     staging.add("stg_payments")
     staging.add("stg_customers", {"customer_id": "c1", "load_seq": 1, "load_date": START.date()})
     staging.add_product("p1")
-    staging.add("stg_orders", *map(order, history))
+    staging.add("stg_orders", *map(order, history, count()))
     staging.add("stg_items", *[item(order_id, 1, hour) for hour, order_id in enumerate(history)])
     staging.add("stg_items", item("no_order", 1, 3), item("old0", 2, 3, product="not_yet"))
     assert len(staging.refresh(deduplicate)) == 40
@@ -83,11 +88,10 @@ def test_small_loads_after_a_history(spark, lake, backlogs, deduplicate):
 
     # A replay, a copied row, a row as old as the mark, and the order that an old item waits for.
     staging.add("stg_items", item("old1", 1, 50), *[item("old2", 2, 50)] * 2, item("old3", 2, 39))
-    staging.add("stg_orders", order("no_order"))
+    staging.add("stg_orders", order("no_order", hour=50))
     copies = [("old2", 2)] * (1 if deduplicate else 2)
     assert staging.refresh(deduplicate) == [("no_order", 1), *copies, ("old3", 2)]
-    joined = backlogs[-1].narrow(Staged(spark, lake.staging).orders, "order_id").collect()
-    assert {row.order_id for row in joined} == {"no_order", "old0", "old2", "old3"}
+    assert backlogs[-1].orders == {"no_order", "old2", "old3"}
 
     before = lake.warehouse.snapshot()
     staging.add_product("not_yet")
@@ -108,3 +112,16 @@ def test_filtering_the_history_loads_the_same_fact(spark, data_dirs, backlogs, m
     fact = plans.load_fact_transactions(spark, data_dirs["odd"])
     assert backlogs[-1].at_most
     assert_matches_sql(fact, plans.load_fact_transactions, data_dirs["odd"])
+
+
+def test_keeping_track_loads_what_comparing_everything_does(spark, lake, data_dirs, monkeypatch):
+    def fact_after_many_loads(name: str):
+        store = lake.store(name)
+        for day in (date(2024, 9, 1) + timedelta(days) for days in (0, 1, 8, 36, 999)):
+            refresh(store, Staged(spark, data_dirs["odd"], before=day), day)
+        return store.read(FACT_TRANSACTIONS).select(*ITEM_KEY, "item_price", "loaded_on")
+
+    monkeypatch.setattr(backlog, "_HISTORY_FACTOR", 0)
+    tracked = fact_after_many_loads("tracked")
+    monkeypatch.setattr(backlog, "_SHORT_HISTORY", float("inf"))
+    assert_same_rows(tracked, fact_after_many_loads("compared").collect())
