@@ -9,10 +9,16 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def statement_of(query: Callable) -> str | None:
+    """The text of the SQL file beside a query's code, or None if there is none."""
+    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    return file.read_text("utf-8") if file.is_file() else None
+
+
 def plain_sql(query: Callable) -> str | None:
     """One self-contained statement for a query of ``orderlake.plans``, or None if it has none."""
-    statement = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    return with_cleaned_inputs(statement.read_text("utf-8")) if statement.is_file() else None
+    statement = statement_of(query)
+    return statement and with_cleaned_inputs(statement)
 
 
 def with_cleaned_inputs(statement: str) -> str:

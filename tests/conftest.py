@@ -1,8 +1,10 @@
 import os
+import random
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -56,6 +58,22 @@ def scattered(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """Forget all shuffle output every second or so, as Spark does for an executor that is lost."""
+    environment, pauses, done = spark._jsc.sc().env(), random.Random(0), Event()
+
+    def keep_losing() -> None:
+        while not done.wait(pauses.expovariate(1)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=keep_losing)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Iterator[Lake]:
     with open_lake(spark, str(tmp_path / "lake")) as opened:

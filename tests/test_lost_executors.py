@@ -1,30 +1,11 @@
 """Jobs that number rows or keep state must give the same result when stages are run again."""
 
-import random
-from threading import Event, Thread
-
 import pytest
 
 from orderlake import plans
 from tests.comparing import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Forget all shuffle output every second or so, as Spark does for an executor that is lost."""
-    environment, pauses, done = spark._jsc.sc().env(), random.Random(0), Event()
-
-    def keep_losing() -> None:
-        while not done.wait(pauses.expovariate(1)):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=keep_losing)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("scattered", "losing_shuffles")
 @pytest.mark.parametrize(
     "query",
