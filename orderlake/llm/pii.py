@@ -22,7 +22,7 @@ from orderlake.llm.weak_labels import estimate_accuracies, fit_classifier, log_o
 LABELERS = {
     "check": 0.98,
     "form": 0.8,
-    "placeholder": 0.9,
+    "placeholder": 0.98,
     "gazetteer": 0.8,
     "counter_gazetteer": 0.9,
     "cue": 0.85,
