@@ -1,7 +1,11 @@
 """From JSON payloads to typed, validated events. The same code serves streams and batches."""
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderlake import schemas
 from orderlake.events.kinds import EVENT_TYPES, ITEM, KINDS, ORDER, PAYMENT, EventKind
@@ -41,29 +45,39 @@ _REQUIREMENTS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def with_envelope(records: DataFrame, *fields: str) -> DataFrame:
     """Add the envelope ``fields`` (by default all) of ``payload``, null unless ``is_well_formed``.
 
-    On its own ``from_json`` ignores whatever follows the first value. So the payload is parsed
-    inside a frame, whose last field is reached only if the payload was one complete value.
-    The parser also steps over a flaw in a declared field, be it a wrong type or broken syntax.
-    The few flawed payloads are read again without a schema, which tells the two apart.
+    On its own ``from_json`` ignores whatever follows the first value. So the payload is parsed as
+    the middle of an array, between two seals that it cannot forge: these come out as the first and
+    third element only if it was exactly one value. The parser also steps over a flaw in a declared
+    field, be it a wrong type or broken syntax. The few flawed payloads are read again without a
+    schema, which tells the two apart.
     """
     envelope = schemas.pick(schemas.ENVELOPE, *fields) if fields else schemas.ENVELOPE
-    frame = schemas.schema(envelope=envelope, complete=schemas.BOOLEAN, flawed=schemas.STRING)
-    framed = F.concat(F.lit('{"envelope":'), "payload", F.lit(',"complete":true}'))
+    element = schemas.schema(envelope, **{_SEAL: schemas.BOOLEAN})
+    frame = schemas.schema(frame=ArrayType(element), flawed=schemas.STRING)
+    seal = json.dumps({_SEAL: True})
+    framed = F.concat(F.lit(f'{{"frame":[{seal},'), "payload", F.lit(f",{seal}]}}"))
+
+    def if_sealed(parsed: Column) -> Column:
+        def has_seal(place: int) -> Column:
+            as_read = F.get(parsed["frame"], place)[_SEAL]
+            path = f"$.frame[{place}].{_SEAL}"
+            reread = F.try_variant_get(F.try_parse_json(framed), path, "boolean")
+            return F.when(parsed["flawed"].isNull(), as_read).otherwise(reread)
 
-    def if_complete(parsed: Column) -> Column:
-        reread = F.try_variant_get(F.try_parse_json(framed), "$.complete", "boolean")
-        complete = F.when(parsed["flawed"].isNull(), parsed["complete"]).otherwise(reread)
-        return F.when(complete, parsed["envelope"])
+        return F.when(has_seal(2) & has_seal(0), F.get(parsed["frame"], 1))
 
     # Filters cannot be pushed through a generator, so none of them repeats the parsing.
-    just_one = F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), if_complete)
+    just_one = F.transform(F.array(F.from_json(framed, frame, _STRICT_JSON)), if_sealed)
     return records.withColumn("envelope", F.explode(just_one)).select(
-        *records.columns, "envelope.*", F.isnotnull("envelope").alias("is_well_formed")
+        *records.columns,
+        *[f"envelope.{name}" for name in envelope.names],
+        F.isnotnull("envelope").alias("is_well_formed"),
     )
 
 
@@ -74,9 +88,8 @@ def judged_events(records: DataFrame, *kinds: EventKind) -> DataFrame:
     the item's or payment's number within its order.
     """
     kinds = kinds or KINDS
-    data = F.col("data")
     typed = {
-        name: read(data[field])
+        name: read(_integer_text(field) if read is read_int else F.col("data")[field])
         for kind in kinds
         for name, (read, field) in _DATA_COLUMNS[kind].items()
     }
@@ -120,6 +133,17 @@ def is_kind(kind: EventKind) -> Column:
     return F.col("event_type") == kind.event_type
 
 
+def _integer_text(field: str) -> Column:
+    """A field of the data object, with a JSON number spelled without an exponent.
+
+    The parser respells very large and very small fractional numbers with one, and a string that
+    looks the same is no plain number. So the rare field with an exponent is read again by its type.
+    """
+    text = F.col("data")[field]
+    number = F.from_json("payload", f"data struct<{field}: double>")["data"][field]
+    return F.when(text.contains("E"), number.try_cast("int").cast("string")).otherwise(text)
+
+
 def _line_number(kinds: tuple[EventKind, ...]) -> Column:
     return F.coalesce(*[F.when(is_kind(kind), kind.line_no()) for kind in kinds])
 

@@ -15,8 +15,6 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _CLOCK = r"[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})"
 _DECIMAL = r"(\d+\.?\d*|\.\d+)"
-# The JSON reader respells fractional numbers from 10^7 up and below 10^-3 with an exponent.
-_RESPELLED_NUMBER = r"-?\d\.\d+E([7-9]|-\d+)"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -34,8 +32,7 @@ def read_int(text: Column) -> Column:
     """A plain decimal number without its fraction ('1.9' is 1); null beyond 32 bits."""
     # Cutting the fraction off as text keeps a long one from being rounded up.
     whole = F.concat(F.substring_index(F.btrim(text, F.lit(whitespace)), ".", 1), F.lit(".0"))
-    number = F.when(_is(text, f"[+-]?{_DECIMAL}"), whole).when(_is(text, _RESPELLED_NUMBER), text)
-    return number.try_cast("double").try_cast("int")
+    return F.when(_is(text, f"[+-]?{_DECIMAL}"), whole).try_cast("double").try_cast("int")
 
 
 def read_number(text: Column) -> Column:

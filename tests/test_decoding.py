@@ -29,10 +29,10 @@ READINGS = {
         **dict.fromkeys(["2025-02-30", "2025-01-02 25:00", "02/01/2025", "10:00", "n/a", "", None]),
     },
     read_int: {
-        **{"7": 7, " 7 ": 7, "+7": 7, "1.0": 1, "1.9": 1, "-1.9": -1, "1.2345678E7": 12_345_678},
+        **{"7": 7, " 7 ": 7, "+7": 7, "1.0": 1, "1.9": 1, "-1.9": -1},
         **{"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)},
         **{"0.99999999999999999999": 0, "2147483647.99999999999": 2**31 - 1, "-.5": 0, "5.": 5},
-        **dict.fromkeys(["2147483648", "3.0E9", "1e2", "NaN", "1,0", "abc", ".", "", None]),
+        **dict.fromkeys(["2147483648", "1.0E7", "1e2", "NaN", "1,0", "abc", ".", "", None]),
     },
     read_number: {
         **{"58.9": 58.9, " -5 ": -5.0, ".5": 0.5, "1e2": 100.0, "NaN": NAN, "-Infinity": -INFINITY},
@@ -80,6 +80,8 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         (order_event("o1", purchased="2025-02-30 10:00:00"), "bad_purchase_time"),
         (item_event("o1", "1.0", 0), None),
         (item_event("o1", 12_345_678.0, NAN), None),
+        (item_event("o1", 0.00015), None),
+        *[(item_event("o1", n), "bad_item_number") for n in ("1.5E-3", "1.0E7", "1.0E2", 3e9)],
         (item_event("o1", "abc", ""), "bad_item_number"),
         (item_event("o1", 1, "12,50"), "bad_price"),
         (item_event("o1") | {"data": [1]}, "bad_item_number"),
@@ -99,6 +101,9 @@ def test_well_formed_means_what_a_strict_parser_accepts(spark):
     whole = json.dumps(item_event("o1", note='say "hi"', tags=[1, {"a": None}]))
     noise = random.Random(0)
     texts = {whole * 2, f"{whole},{whole}", f" {whole}\n", whole + "}", whole.replace('"', "'")}
+    # Attempts to continue a frame around the payload.
+    texts |= {f'{whole},"x":1', f'{whole},"complete":true}} junk', f'{{}},"envelope":{whole}'}
+    texts |= {f"{whole},{{}}]}} junk", f'{{}}],"frame":[{{}},{whole}', f'{whole}],"x":[0', "null"}
     for cut in range(len(whole) + 1):
         head, tail = whole[:cut], whole[cut:]
         texts |= {head, tail, head + tail[1:], head + noise.choice('{}[]",:\\x') + tail}
@@ -133,4 +138,5 @@ def test_orders_are_cleaned_and_measured_in_calendar_days(spark):
 
 def test_a_payload_is_parsed_once_however_many_rules_apply(spark, data_dirs):
     items = valid_events(read_bus(spark, bus_path(data_dirs["sf0.001"])), ITEM)
-    assert Result.of(items.select("order_id", "price")).plan.count("from_json") == 1
+    plan = Result.of(items.select("order_id", "price")).plan
+    assert plan.count("from_json(StructField(frame") == 1
