@@ -1,8 +1,9 @@
 """Exact measures of which items share baskets, without pairing up the contents of baskets.
 
-A basket of n items holds n * n pairs, and one standing order can hold much of the range. So
-each item is anchored in its largest basket and is never paired there: what that basket adds
-to a result follows from its size and from one membership lookup.
+A basket of n items holds n * n pairs, and one standing order can hold much of the range. So only
+small baskets are paired up. Items that lie in exactly the same large baskets form a class, and
+large baskets are worked off between classes. Even there each class is anchored in its largest
+basket and never paired in it: what that adds follows from its size and one membership lookup.
 """
 
 import math
@@ -16,6 +17,7 @@ from orderlake.sources.workspace import materialize
 
 # An item meets about this many others per join key, so a large basket is shared among tasks.
 _TILE_SIZE = 512
+_SMALL_BASKET = 32
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -35,67 +37,36 @@ def anchored(members: DataFrame) -> DataFrame:
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """Items ``a`` < ``b`` that share two baskets or more, with ``n_both``, ``n_a`` and ``n_b``.
 
-    The smallest basket of such a pair anchors neither item, so the pair is found there. Of the
-    two anchors only the smaller can hold both, which a lookup settles.
+    Classes are unfolded into pairs of items only where all those pairs are in the result.
     """
-    guests = _away_from_anchor(members)
-    a, b = F.col("a"), F.col("b")
-    item = F.struct("item", "n_baskets", "anchor")
-    pairs = _meetings(guests, guests, item, item).where(a["item"] < b["item"])
-    met = pairs.groupBy("a", "b").count()
-    to_settle = met.withColumns(
-        {
-            "basket": F.least(a["anchor"], b["anchor"])["basket"],
-            "item": F.when(a["anchor"] < b["anchor"], b["item"]).otherwise(a["item"]),
-        }
-    )
-    shared = _in_company(members).select("basket", "item", F.lit(1).alias("in_anchor"))
+    classes, leaders = _classes(members)
+    item = F.struct("item", "n_baskets")
+    sides = [classes.select(F.col("class").alias(f"class_{s}"), item.alias(s)) for s in "ab"]
+    in_large = lookup(_repeated_classes(leaders), sides[0], "class_a", "inner")
+    in_large = lookup(in_large, sides[1], "class_b", "inner").where("a != b")
+    in_large = in_large.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     return (
-        lookup(to_settle, shared, ["basket", "item"])
-        .select(
-            a["item"].alias("a"),
-            b["item"].alias("b"),
-            (F.col("count") + F.coalesce("in_anchor", F.lit(0))).alias("n_both"),
-            a["n_baskets"].alias("n_a"),
-            b["n_baskets"].alias("n_b"),
-        )
-        .where(F.col("n_both") >= 2)
+        _pairs_in_small_baskets(members, classes, leaders)
+        .selectExpr("a", "b", "n_small + n_large AS n_both")
+        .union(in_large.select("a", "b", "n_large"))
+        .where("n_both >= 2")
+        .groupBy("a", "b")
+        .agg(F.max("n_both").alias("n_both"))
+        .select("a.item", "b.item", "n_both", "a.n_baskets", "b.n_baskets")
+        .toDF("a", "b", "n_both", "n_a", "n_b")
     )
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """``item`` and ``n_neighbours``: how many other items share a basket with it.
-
-    The anchor counts by its size. What the second largest basket adds is counted once for all
-    items that have the same two. Only in smaller baskets does an item meet the others one by one.
-    """
-    linked = _in_company(members)
-    anchor = F.col("anchor.basket")
-
-    def not_in(met: DataFrame, basket: str) -> DataFrame:
-        contents = linked.select(F.col("basket").alias(basket), "item")
-        return lookup(met, contents, [basket, "item"], "left_anti")
-
-    guests = _away_from_anchor(members)
-    hosts = guests.groupBy("item", anchor.alias("first")).agg(
-        F.max(F.struct("size", "basket"))["basket"].alias("second")
-    )
-    two = ["first", "second"]
-    seconds = linked.selectExpr("basket AS second", "item")
-    in_second = lookup(hosts.select(*two).distinct(), seconds, "second", "inner")
-    from_second = lookup(hosts, not_in(in_second, "first").groupBy(*two).count(), two, "inner")
-
-    visitors = lookup(guests, hosts, "item", "inner").where("basket != second")
-    met = _meetings(visitors, linked, F.struct("item", *two), F.col("item"))
-    met = met.selectExpr("a.item AS host", "a.first", "a.second", "b AS item").distinct()
-    from_rest = not_in(not_in(met, "first"), "second")
+    """``item`` and ``n_neighbours``: how many other items share a basket with it."""
+    classes, leaders = _classes(members)
+    only_in_small = _pairs_in_small_baskets(members, classes, leaders).where("n_large = 0")
     return (
-        linked.where(F.col("basket") == anchor)
-        .selectExpr("item", "size - 1 AS count")
-        .unionByName(from_second.select("item", "count"))
-        .unionByName(from_rest.selectExpr("host AS item", "1 AS count"))
+        lookup(classes, _neighbours_of_classes(leaders), "class")
+        .select("item", "n")
+        .union(only_in_small.select(F.explode(F.array("a.item", "b.item")), F.lit(1)))
         .groupBy("item")
-        .agg(F.sum("count").alias("n_neighbours"))
+        .agg(F.sum("n").alias("n_neighbours"))
     )
 
 
@@ -156,6 +127,103 @@ def frequent_sets(members: DataFrame, min_baskets: int, one_basket_in: int) -> D
     return found.where(F.col("n_baskets") >= needed).withColumn("support", support)
 
 
+def _classes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``class`` of each item in a large basket, and the memberships of the classes' leaders.
+
+    A class goes by its smallest item, the leader, whose ``weight`` is the number of its items.
+    Sets of baskets are compared by 128 bits of hash.
+    """
+    large = members.where(F.col("size") > _SMALL_BASKET)
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(n), "basket")).alias(f"h{n}") for n in (0, 1)])
+    items = large.groupBy("item", "n_baskets").agg(digest.alias("digest"))
+    leader, weight = F.min("item").alias("class"), F.count("*").alias("weight")
+    classes = items.groupBy("digest").agg(leader, weight)
+    items = materialize(lookup(items, classes, "digest").drop("digest"))
+    leaders = items.where("item = class").select("item", "weight")
+    return items, materialize(lookup(large, leaders, "item", "inner"))
+
+
+def _pairs_in_small_baskets(
+    members: DataFrame, classes: DataFrame, leaders: DataFrame
+) -> DataFrame:
+    """Items ``a`` < ``b`` that meet in ``n_small`` small baskets, and in ``n_large`` large ones."""
+    small = members.where(F.col("size").between(2, _SMALL_BASKET))
+    small = lookup(small, classes.select("item", "class"), "item")
+    item = F.struct("item", "n_baskets")
+    sides = [small.select("basket", item, "class").toDF("basket", s, f"class_{s}") for s in "ab"]
+    both = ["class_a", "class_b"]
+    pairs = sides[0].join(sides[1], "basket").where("a.item < b.item").groupBy("a", "b", *both)
+    pairs = materialize(pairs.agg(F.count("*").alias("n_small")))
+
+    # Each large basket of the class that is in fewer is looked up for the other.
+    is_rarer = F.col("a.n_baskets") <= F.col("b.n_baskets")
+    rarer_first = F.when(is_rarer, F.array(*both)).otherwise(F.array(*both[::-1]))
+    pairs = pairs.withColumns({name: rarer_first[at] for at, name in enumerate(both)})
+    of_a, of_b = (leaders.select(F.col("item").alias(name), "basket") for name in both)
+    shared = lookup(pairs.select(*both).distinct(), of_a, "class_a", "inner")
+    shared = lookup(shared, of_b, ["class_b", "basket"], "left_semi").groupBy(*both)
+    return lookup(pairs, shared.agg(F.count("*").alias("n_large")), both).fillna(0, "n_large")
+
+
+def _repeated_classes(leaders: DataFrame) -> DataFrame:
+    """``class_a`` <= ``class_b`` that share ``n_large`` large baskets, two or more.
+
+    The smallest basket of two such classes anchors neither, so they meet there. Of their two
+    anchors only the smaller can hold both, which a lookup settles.
+    """
+    guests = _away_from_anchor(leaders)
+    a, b, leader = F.col("a"), F.col("b"), F.struct("item", "anchor")
+    met = _meetings(guests, guests, leader, leader).where(a["item"] <= b["item"]).groupBy("a", "b")
+    to_settle = met.count().withColumns(
+        {
+            "basket": F.least(a["anchor"], b["anchor"])["basket"],
+            "item": F.when(a["anchor"] < b["anchor"], b["item"]).otherwise(a["item"]),
+        }
+    )
+    shared = leaders.select("basket", "item", F.lit(1).alias("in_anchor"))
+    return (
+        lookup(to_settle, shared, ["basket", "item"])
+        .selectExpr("a.item", "b.item", "count + coalesce(in_anchor, 0)")
+        .toDF("class_a", "class_b", "n_large")
+        .where("n_large >= 2")
+    )
+
+
+def _neighbours_of_classes(leaders: DataFrame) -> DataFrame:
+    """Per ``class``, the ``n`` other items that one of its items meets in large baskets.
+
+    The anchor counts by its size. What the second largest basket adds is counted once for all
+    classes that have the same two. Only in further baskets do classes meet one by one.
+    """
+    anchor = F.col("anchor.basket")
+
+    def not_in(met: DataFrame, basket: str) -> DataFrame:
+        contents = leaders.select(F.col("basket").alias(basket), "item")
+        return lookup(met, contents, [basket, "item"], "left_anti")
+
+    guests = _away_from_anchor(leaders)
+    hosts = guests.groupBy("item", anchor.alias("first")).agg(
+        F.max(F.struct("size", "basket"))["basket"].alias("second")
+    )
+    two = ["first", "second"]
+    seconds = leaders.selectExpr("basket AS second", "item", "weight")
+    in_second = not_in(lookup(hosts.select(*two).distinct(), seconds, "second", "inner"), "first")
+    added_by_second = in_second.groupBy(*two).agg(F.sum("weight").alias("n"))
+    from_second = lookup(hosts, added_by_second, two, "inner")
+
+    visitors = lookup(guests, hosts, "item", "inner").where("basket != second")
+    met = _meetings(visitors, leaders, F.struct("item", *two), F.struct("item", "weight"))
+    met = met.selectExpr("a.item AS host", "a.first", "a.second", "b.*").distinct()
+    return (
+        leaders.where(F.col("basket") == anchor)
+        .selectExpr("item AS class", "size - 1 AS n")
+        .union(from_second.select("item", "n"))
+        .union(not_in(not_in(met, "first"), "second").select("host", "weight"))
+        .groupBy("class")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def _in_company(members: DataFrame) -> DataFrame:
     return members.where(F.col("size") > 1)
 

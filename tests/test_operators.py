@@ -186,7 +186,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 def test_basket_measures_equal_those_from_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(baskets, "_TILE_SIZE", 4)
     noise = random.Random(4)
-    sizes = [40, 40, 25, *[noise.randint(1, 4) for _ in range(60)]]
+    sizes = [40, 40, 38, 35, 33, 25, *[noise.randint(1, 4) for _ in range(60)]]
     # Baskets and items share their names, which must not confuse them.
     names = list(map(str, range(70)))
     contents = {names[n]: noise.sample(names, size) for n, size in enumerate(sizes)}
@@ -233,6 +233,16 @@ def test_neighbours_in_two_overlapping_giant_baskets_are_counted_without_pairs(s
     )
 
 
+def test_neighbours_in_four_overlapping_giant_baskets_are_counted_without_pairs(spark):
+    # Item n lies in basket b if bit b of n is set, so every combination of the four occurs.
+    items = spark.range(160_000).selectExpr("id AS item", "explode(array(1, 2, 4, 8)) AS basket")
+    counts = baskets.neighbour_counts(baskets.anchored(items.where("item & basket > 0")))
+    assert_same_rows(
+        counts.groupBy("n_neighbours").count(),
+        [(79_999, 40_000), (119_999, 60_000), (139_999, 40_000), (149_999, 10_000)],
+    )
+
+
 def test_frequent_sets_equal_those_from_all_subsets(spark):
     noise = random.Random(5)
     contents = [sorted(noise.sample(range(7), noise.randint(1, 5))) for _ in range(60)] + [[98, 99]]
