@@ -16,13 +16,13 @@ from orderlake.events.replay import replay
 from orderlake.operators.sampling import shuffled_sample
 from orderlake.sources.brokers import CONNECTORS, broker_writer, stream_broker
 from orderlake.sources.bus import publish, stream_bus
-from orderlake.sources.catalog import register_processed
-from orderlake.sources.compaction import compact_orders
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.lake import Lake, open_lake
 from orderlake.streaming import runner
 from orderlake.streaming.consumer import LIVE_INTERVAL, start_consumer
 from orderlake.streaming.deployment import REFRESH_SECONDS, deployed, sync_once
 from orderlake.streaming.live import live_tables
+from orderlake.streaming.recovery import recover_from_archive
 from orderlake.streaming.staging import start_staging
 from orderlake.views import run_sql
 from orderlake.warehouse.refresh import refresh
@@ -46,8 +46,9 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
     paths = {kind: getattr(args, kind.table) for kind in KINDS}
     events = read_feed_events(lake.spark, paths, f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}")
     if args.sample:
-        events = shuffled_sample(events, args.sample, "send_order")
-    publish(events, lake.bus)
+        publish(shuffled_sample(events, args.sample, "send_order"), lake.bus, "send_order")
+    else:
+        publish(events, lake.bus)
 
 
 def _forward(lake: Lake, args: argparse.Namespace) -> None:
@@ -68,17 +69,18 @@ def _stage(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _refresh(lake: Lake, args: argparse.Namespace) -> None:
-    """Load both dimensions and the fact from staging, and publish them together."""
+    """Load all dimensions and both facts from staging, and publish them together."""
     staged = Staged(lake.spark, lake.staging)
-    refresh(lake.warehouse, staged, args.date, deduplicate=not args.all_staged_rows)
+    refresh(lake.warehouse, staged, args.date, not args.all_staged_rows, whole_star=True)
 
 
 def _sync(lake: Lake, args: argparse.Namespace) -> None:
-    """Consume, stage and refresh as one job."""
+    """Consume, stage, refresh and keep the catalog current, as one job."""
+    bus, catalog = _bus(lake, args), Catalog(lake, args.database)
     if args.every is None:
-        sync_once(_bus(lake, args), lake)
+        sync_once(bus, lake, catalog)
         return
-    with deployed(_bus(lake, args), lake, args.every, args.refresh_seconds) as deployment:
+    with deployed(bus, lake, args.every, args.refresh_seconds, catalog) as deployment:
         deployment.wait()
 
 
@@ -93,14 +95,20 @@ def _replay(lake: Lake, _: argparse.Namespace) -> None:
     replay(lake.read_raw(), lake.store("replayed"))
 
 
+def _recover(lake: Lake, _: argparse.Namespace) -> None:
+    """Carry archived events that were never processed through staging into the warehouse."""
+    recover_from_archive(lake)
+
+
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
     """Compact the processed orders of closed purchase dates."""
-    compact_orders(lake, args.before)
+    lake.orders.compact(args.before)
+    Catalog(lake, args.database).register()
 
 
 def _register(lake: Lake, args: argparse.Namespace) -> None:
     """Register the processed folders in the catalog, or pick up their new partitions."""
-    register_processed(lake, args.database)
+    Catalog(lake, args.database).register()
 
 
 def _reconcile(lake: Lake, args: argparse.Namespace) -> None:
@@ -170,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     source = argparse.ArgumentParser(add_help=False, parents=[bus])
     source.add_argument("--broker", choices=CONNECTORS, help="read a message broker instead")
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--database", default="processed", help="the lake's catalog database")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="a new folder to write the result to as Parquet")
 
@@ -196,19 +206,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="the run date")
     option("--all-staged-rows", action="store_true", help="load repeated rows too, which multiply")
 
-    option = job("sync", _sync, source, timing)
+    option = job("sync", _sync, source, timing, catalog)
     option("--refresh-seconds", type=float, default=REFRESH_SECONDS, help="time between refreshes")
 
     option = job("live", _live, source, timing)
     option("tables", nargs="+", choices=live_tables(""), metavar="table", help="%(choices)s")
 
     job("replay", _replay)
+    job("recover", _recover)
 
-    option = job("compact", _compact)
+    option = job("compact", _compact, catalog)
     option("--before", type=date.fromisoformat, required=True, help="the first date still open")
 
-    option = job("register", _register)
-    option("--database", default="processed", help="the database to hold the three tables")
+    job("register", _register, catalog)
 
     option = job("reconcile", _reconcile, output)
     option("--keys", action="store_true", help="list the keys that disagree instead of counting")

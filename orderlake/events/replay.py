@@ -16,26 +16,28 @@ REPLAYED = {
 }
 
 
-def replay(archive: DataFrame, store: Store) -> None:
-    """Replace the three ``REPLAYED`` tables together with what ``archive`` holds.
+def replayed_events(archive: DataFrame, kind: EventKind) -> DataFrame:
+    """One valid event of ``kind`` per key, with its ``n_copies`` in the archive.
 
-    The archive keeps no arrival order, so of a key's ``n_copies`` the one with the smallest
-    values survives. That makes a replay repeatable.
+    The archive keeps no arrival order, so of a key's copies the one with the smallest values
+    survives. That makes a replay repeatable.
     """
-    payloads = archive.select(F.col("json_str").alias("payload"))
+    events = valid_events(archive.select(F.col("json_str").alias("payload")), kind)
+    values = [n for n in kind.schema.names if n in events.columns and n not in kind.key]
+    return (
+        events.groupBy(*kind.key)
+        .agg(F.min(F.struct(*values)).alias("values"), F.count("*").alias("n_copies"))
+        .select(*kind.key, "values.*", "n_copies", utc_now().alias("ingested_at"))
+    )
+
 
+def replay(archive: DataFrame, store: Store) -> None:
+    """Replace the three ``REPLAYED`` tables together with what ``archive`` holds."""
     with store.change() as change:
 
         def rebuild(kind: EventKind) -> None:
-            events = valid_events(payloads, kind)
-            values = [n for n in kind.schema.names if n in events.columns and n not in kind.key]
-            survivors = (
-                events.groupBy(*kind.key)
-                .agg(F.min(F.struct(*values)).alias("values"), F.count("*").alias("n_copies"))
-                .select(*kind.key, "values.*", "n_copies", utc_now().alias("ingested_at"))
-            )
             change.clear(REPLAYED[kind])
-            rows = processed_rows(survivors, kind, "n_copies")
+            rows = processed_rows(replayed_events(archive, kind), kind, "n_copies")
             write_processed(rows, kind, change.add_folder(REPLAYED[kind]))
 
         side_by_side(store.spark, rebuild, KINDS)

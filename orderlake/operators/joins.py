@@ -1,6 +1,7 @@
 """Equi-joins whose hot keys adaptive execution can always split over many tasks."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -56,6 +57,22 @@ def prefilter(
     return table.join(F.broadcast(rows.select(_KEY_HASH)), _KEY_HASH, "left_semi").drop(_KEY_HASH)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The counted ``rows`` that a job is about, or without any, everything."""
+
+    rows: DataFrame | None = None
+    n_rows: int | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Scope":
+        return cls(rows, rows.count())
+
+    def narrow(self, table: DataFrame, *on: str) -> DataFrame:
+        """``table``, cut down by ``prefilter`` to what can match the rows in the columns ``on``."""
+        return table if self.rows is None else prefilter(table, self.rows, *on, n_rows=self.n_rows)
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, since: str) -> DataFrame:
     """Give each row its key's version with the latest date ``since`` on or before ``day``.
 

@@ -19,7 +19,7 @@ OPEN_END = "9999-12-31"
 def expire_and_insert(
     stored: DataFrame, staged: DataFrame, entity: str, tracked: Sequence[str], day: date
 ) -> DataFrame:
-    """The dimension after loading ``staged`` on ``day``.
+    """The rows that loading ``staged`` on ``day`` changes or adds.
 
     A current row expires if any staged row of its entity differs in a tracked column. Then
     every staged row whose entity has no current row becomes one.
@@ -30,14 +30,14 @@ def expire_and_insert(
     differs = (state != F.col("_low")) | (state != F.col("_high"))
     checked = _expire(lookup(stored.where("is_current"), extremes, entity), differs, day)
     still_current = checked.where("is_current").select(entity).distinct()
-    inserted = _open(lookup(staged, still_current, entity, "left_anti"), day)
-    return _assemble(stored, checked, inserted)
+    inserted = opened(lookup(staged, still_current, entity, "left_anti"), day)
+    return _assemble(stored, checked.where("NOT is_current"), inserted)
 
 
 def upsert(
     stored: DataFrame, staged: DataFrame, entity: str, tracked: Sequence[str], day: date
 ) -> DataFrame:
-    """The dimension after merging one staged row per entity on ``day``.
+    """The rows that merging one staged row per entity on ``day`` changes or adds.
 
     A change in a tracked column starts a version. Otherwise the current row takes over the
     staged row's untracked columns in place.
@@ -47,12 +47,13 @@ def upsert(
     current = stored.where("is_current")
     news = staged.select(entity, state.alias("_state"), F.struct(*untracked).alias("_new"))
     same = state == F.col("_state")
-    updated = current.join(news, entity, "left").withColumns(
+    changed = current.join(news, entity).where(~same | (F.struct(*untracked) != F.col("_new")))
+    updated = changed.withColumns(
         {name: F.when(same, F.col("_new")[name]).otherwise(F.col(name)) for name in untracked}
     )
     known = current.select(entity, state.alias("_state"))
     inserted = staged.withColumn("_state", state).join(known, [entity, "_state"], "left_anti")
-    return _assemble(stored, _expire(updated, ~same, day), _open(inserted, day))
+    return _assemble(stored, _expire(updated, ~same, day), opened(inserted, day))
 
 
 def history(daily: DataFrame, entity: str, tracked: Sequence[str], day: str) -> DataFrame:
@@ -85,7 +86,8 @@ def _expire(current: DataFrame, changed: Column, day: date) -> DataFrame:
     )
 
 
-def _open(staged: DataFrame, day: date) -> DataFrame:
+def opened(staged: DataFrame, day: date) -> DataFrame:
+    """Rows as versions that are current from ``day`` on."""
     return staged.withColumns(
         {
             "effective_date": F.lit(day),
@@ -95,6 +97,5 @@ def _open(staged: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _assemble(stored: DataFrame, checked: DataFrame, inserted: DataFrame) -> DataFrame:
-    touched = checked.unionByName(inserted, allowMissingColumns=True)
-    return stored.where(~F.col("is_current")).unionByName(touched.select(*stored.columns))
+def _assemble(stored: DataFrame, changed: DataFrame, inserted: DataFrame) -> DataFrame:
+    return changed.unionByName(inserted, allowMissingColumns=True).select(*stored.columns)

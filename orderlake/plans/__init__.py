@@ -16,7 +16,7 @@ from orderlake.plans.ingest.bus import (
     stream_raw_archive,
 )
 from orderlake.plans.ingest.end_to_end import bus_to_star_schema, continuous_warehouse_sync
-from orderlake.plans.ingest.feeds import publish_feed_events, sample_feed_events
+from orderlake.plans.ingest.feeds import feeds_to_lake, publish_feed_events, sample_feed_events
 from orderlake.plans.ingest.files import (
     rejected_file_lines,
     stage_customer_files,
@@ -26,6 +26,7 @@ from orderlake.plans.ingest.files import (
 from orderlake.plans.ingest.partitions import (
     catalog_partitions,
     compact_order_partitions,
+    live_catalog_sync,
     orders_date_range,
 )
 from orderlake.plans.live.tables import (
@@ -40,7 +41,11 @@ from orderlake.plans.live.tables import (
     stream_sliding_payments,
     stream_status_transitions,
 )
-from orderlake.plans.models.customers import customer_segments, product_recommendations
+from orderlake.plans.models.customers import (
+    category_recommendations,
+    customer_segments,
+    product_recommendations,
+)
 from orderlake.plans.models.delivery import (
     delivery_days_regression,
     freight_cost_fit,
@@ -99,6 +104,7 @@ from orderlake.plans.reports.sales import (
     sales_cube,
     top_categories,
 )
+from orderlake.plans.star.corrections import fact_inferred_members, fact_restate_from_replay
 from orderlake.plans.star.dimensions import (
     dim_customer_history,
     dim_date,
@@ -113,6 +119,7 @@ from orderlake.plans.star.facts import (
     fact_merge_late_payments,
     fact_orders,
     fact_pending_items,
+    full_star_refresh,
     load_fact_transactions,
     star_quarterly_sales,
     warehouse_refresh,
@@ -128,6 +135,7 @@ __all__ = [
     "bus_to_star_schema",
     "catalog_partitions",
     "category_demand_forecast",
+    "category_recommendations",
     "compact_order_partitions",
     "continuous_warehouse_sync",
     "customer_cohort_retention",
@@ -144,18 +152,23 @@ __all__ = [
     "double_submitted_orders",
     "fact_asof_dimensions",
     "fact_fanout_audit",
+    "fact_inferred_members",
     "fact_merge_late_payments",
     "fact_orders",
     "fact_pending_items",
+    "fact_restate_from_replay",
+    "feeds_to_lake",
     "freight_by_weight_band",
     "freight_cost_fit",
     "frequent_category_sets",
+    "full_star_refresh",
     "ingestion_lag",
     "installment_cash_schedule",
     "item_number_gaps",
     "late_delivery_classifier",
     "late_rate_by_state",
     "layer_reconciliation",
+    "live_catalog_sync",
     "load_dim_customer",
     "load_dim_product",
     "load_fact_transactions",

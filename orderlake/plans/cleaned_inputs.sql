@@ -81,15 +81,16 @@ loaded_versions AS (
     WHERE load_date < sees_before
 ),
 
--- The bus: envelopes, their typed values, the verdict on each, and first arrivals.
-bus_objects AS (
-    SELECT sequence_number, arrival_ts, partition_key, octet_length(data) AS n_bytes,
+-- The bus and the archive: envelopes, their typed values, the verdict on each, and first arrivals.
+all_objects AS (
+    SELECT is_archived, sequence_number, arrival_ts, partition_key, octet_length(data) AS n_bytes,
            decode(data) AS payload,
            CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
                 THEN payload END AS doc
-    FROM bus_records
+    FROM (SELECT false AS is_archived, * FROM bus_records
+          UNION ALL SELECT true, line_id, NULL, NULL, encode(json_str) FROM raw_archive)
 ),
-typed_events AS (
+all_typed AS (
     SELECT *,
            doc ->> 'event_type' AS event_type,
            doc ->> 'order_id' AS order_id,
@@ -115,9 +116,9 @@ typed_events AS (
                    WHEN 'ITEM_ADDED' THEN doc ->> '$.data.order_item_id'
                    WHEN 'PAYMENT_RECEIVED' THEN doc ->> '$.data.payment_sequential'
                END, whole_part, 1) AS INT) AS line_no
-    FROM bus_objects
+    FROM all_objects
 ),
-judged_events AS (
+all_judged AS (
     SELECT *,
            CASE
                WHEN doc IS NULL THEN 'malformed'
@@ -130,19 +131,25 @@ judged_events AS (
                WHEN event_type = 'PAYMENT_RECEIVED' AND coalesce(payment_value, 0) <= 0
                    THEN 'bad_payment_value'
            END AS reason
-    FROM typed_events
+    FROM all_typed
 ),
-valid_events AS (
+all_valid AS (
     SELECT *,
            try_cast(price::VARCHAR AS DECIMAL(18, 2)) AS price_amount,
            try_cast(freight_value::VARCHAR AS DECIMAL(18, 2)) AS freight_amount,
            try_cast(payment_value::VARCHAR AS DECIMAL(18, 2)) AS paid_amount,
            (delivered_ts::DATE - purchase_ts::DATE)::INT AS delivery_days,
            (delivered_ts::DATE - estimated_ts::DATE)::INT AS delivery_delay_days,
-           row_number() OVER (PARTITION BY event_type, order_id, line_no ORDER BY sequence_number)
-               AS copy_no
-    FROM judged_events WHERE reason IS NULL
-),
+           row_number() OVER (
+               PARTITION BY is_archived, event_type, order_id, line_no ORDER BY sequence_number
+           ) AS copy_no
+    FROM all_judged WHERE reason IS NULL
+),
+archived_events AS (SELECT * FROM all_valid WHERE is_archived AND copy_no = 1),
+bus_objects AS (SELECT * FROM all_objects WHERE NOT is_archived),
+typed_events AS (SELECT * FROM all_typed WHERE NOT is_archived),
+judged_events AS (SELECT * FROM all_judged WHERE NOT is_archived),
+valid_events AS (SELECT * FROM all_valid WHERE NOT is_archived),
 snapshots AS (SELECT * FROM valid_events WHERE event_type = 'ORDER_SNAPSHOT'),
 bus_orders AS (SELECT * FROM snapshots WHERE copy_no = 1),
 bus_items AS (SELECT * FROM valid_events WHERE event_type = 'ITEM_ADDED' AND copy_no = 1),
@@ -158,7 +165,7 @@ split_lines AS (
         UNION ALL
         SELECT 'products', * FROM product_csv
     )
-    WHERE line_no <> 1 AND trim(line) <> ''
+    WHERE line_no <> 1 AND line <> ''
 ),
 judged_lines AS (
     SELECT *,

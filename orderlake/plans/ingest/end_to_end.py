@@ -1,100 +1,58 @@
 """The whole way from bus records and CSV lines to the published star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.plans.ingest.files import land_export
-from orderlake.session import side_by_side
+from orderlake.plans.ingest.files import land_exports
 from orderlake.sources.bus import bus_path, stream_bus
-from orderlake.sources.folder import Folder
-from orderlake.sources.lake import Lake, open_lake
-from orderlake.sources.tables import read_table
+from orderlake.sources.lake import open_lake
 from orderlake.streaming.deployment import deployed, sync_once
-from orderlake.streaming.staging import EXPORTS, Export
 from orderlake.warehouse.refresh import star_rows
 
+_STAR_COLUMNS = (
+    "order_id",
+    "order_item_id",
+    "customer_key",
+    "product_key",
+    "customer_id",
+    "customer_state",
+    "product_id",
+    "product_category_name",
+    "purchase_date_key",
+    "approved_date_key",
+    "delivered_date_key",
+    "order_status",
+    "seller_id",
+    "payment_type",
+    "payment_sequential",
+    "payment_installments",
+    "item_price",
+    "freight_value",
+    "payment_value",
+    "delivery_days",
+    "delivery_delay_days",
+)
+
 
 def bus_to_star_schema(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Run consumer, staging and refresh in turn; return one fact row per item, with dimensions."""
     with open_lake(spark, lake_dir) as lake:
-        _land_exports(lake, data_dir)
-        sync_once(stream_bus(spark, bus_path(data_dir)), lake)
-        return star_rows(lake.warehouse.snapshot()).select(
-            "order_id",
-            "order_item_id",
-            "customer_key",
-            "product_key",
-            "customer_id",
-            "customer_state",
-            "product_id",
-            "product_category_name",
-            "purchase_date_key",
-            "approved_date_key",
-            "delivered_date_key",
-            "order_status",
-            "seller_id",
-            "payment_type",
-            "payment_sequential",
-            "payment_installments",
-            "item_price",
-            "freight_value",
-            "payment_value",
-            "delivery_days",
-            "delivery_delay_days",
-        )
+        land_exports(lake, data_dir)
+        sync_once(stream_bus(spark, bus_path(data_dir)), lake, whole_star=False)
+        return star_rows(lake.warehouse.snapshot()).select(*_STAR_COLUMNS)
 
 
-def continuous_warehouse_sync(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Run all layers side by side on timers while events keep arriving; return the fact.
+def continuous_warehouse_sync(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, refresh_seconds: float = 1
+) -> DataFrame:
+    """Run all layers side by side on timers for as long as events keep arriving; return the fact.
 
-    The captured bus reaches the running job in consecutive ranges of sequence numbers, with a
-    timed refresh between any two. Payment columns are left out: whether an item gets its payment
-    depends on which refresh it catches.
+    Each refresh first lets all streams catch up, so an item gets the payment that came with it.
     """
-    with open_lake(spark) as lake:
-        _land_exports(lake, data_dir)
-        first, *later = _hold_back(lake, read_table(spark, data_dir, "bus_records"), deliveries)
-        bus = Folder(spark, lake.bus)
-        bus.move_up(first)
-        with deployed(stream_bus(spark, bus.path), lake, "0.5 seconds", refresh_seconds=2) as job:
-            for delivery in later:
-                job.refresh_when_due()
-                bus.move_up(delivery)
-            job.catch_up()
-        return star_rows(lake.warehouse.snapshot()).select(
-            "order_id",
-            "order_item_id",
-            "customer_id",
-            "customer_state",
-            "product_id",
-            "product_category_name",
-            "purchase_date_key",
-            "order_status",
-            "item_price",
-            "freight_value",
-        )
-
-
-def _hold_back(lake: Lake, records: DataFrame, deliveries: int) -> list[str]:
-    """Write the records to subfolders of the bus that streams ignore; return those in order."""
-    place = F.col("sequence_number").cast("double")
-    ends = records.select(F.array(F.min(place), F.max(place) + 1)).scalar()
-    delivery = F.least(F.width_bucket(place, ends[0], ends[1], deliveries), F.lit(deliveries))
-    # The inner folder lets a delivery move into view whole, by one rename.
-    labelled = records.withColumns({"held": delivery, "delivery": delivery})
-    labelled.write.partitionBy("held", "delivery").parquet(f"{lake.bus}/_pending")
-    subfolders = [f"_pending/held={number}" for number in range(1, deliveries + 1)]
-    for subfolder in subfolders:
-        Folder(lake.spark, f"{lake.bus}/{subfolder}").create()
-    return subfolders
-
-
-def _land_exports(lake: Lake, data_dir: str) -> None:
-    """Land each export as one file, whose line order then tells which row of an id is last."""
-
-    def land(export: Export) -> None:
-        land_export(lake, data_dir, export, merged_as=f"{export.name}.csv")
-
-    side_by_side(lake.spark, land, EXPORTS)
+    with open_lake(spark, lake_dir) as lake:
+        land_exports(lake, data_dir)
+        bus = stream_bus(spark, bus_path(data_dir))
+        with deployed(bus, lake, "0.25 seconds", refresh_seconds) as job:
+            job.wait_until_quiet()
+        return star_rows(lake.warehouse.snapshot()).select(*_STAR_COLUMNS)

@@ -13,7 +13,7 @@ from orderlake.sources.csv_files import write_exports
 from orderlake.sources.lake import Lake, open_lake, write_processed
 from orderlake.sources.tables import read_table, union_all
 from orderlake.streaming import runner, staging
-from orderlake.streaming.sinks import add_files_once
+from orderlake.streaming.sinks import FileSink
 from orderlake.streaming.staging import CUSTOMER_EXPORT, EXPORTS, PRODUCT_EXPORT, Export
 
 _CAPTURED_LINES = {CUSTOMER_EXPORT: "customer_csv", PRODUCT_EXPORT: "product_csv"}
@@ -83,7 +83,12 @@ def land_export(lake: Lake, data_dir: str, export: Export, merged_as: str | None
     """Restore an export's captured lines to CSV files in its landing folder, once per lake."""
     lines = read_table(lake.spark, data_dir, _CAPTURED_LINES[export])
     write = partial(write_exports, schema=export.file_schema, merged_as=merged_as)
-    add_files_once(lines, 0, lake.landing(export.name), write)
+    FileSink(lake.spark, lake.landing(export.name), write).add(lines, 0)
+
+
+def land_exports(lake: Lake, data_dir: str) -> None:
+    """Land each export as one file, whose line order then tells which row of an id is last."""
+    side_by_side(lake.spark, lambda e: land_export(lake, data_dir, e, f"{e.name}.csv"), EXPORTS)
 
 
 def _staged_lines(

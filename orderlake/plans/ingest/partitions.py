@@ -1,44 +1,51 @@
 """Working with the date-partitioned processed zone: catalog, range reads and compaction."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.events.decoding import processed_rows
-from orderlake.events.kinds import KINDS, ORDER, EventKind
+from orderlake.events.kinds import KINDS, ORDER
 from orderlake.functions.times import month_of
-from orderlake.plans.ingest.files import land_processed
+from orderlake.plans.ingest.files import land_export, land_processed
 from orderlake.plans.schedule import LOAD_DATES, loads
 from orderlake.session import side_by_side
-from orderlake.sources.catalog import register_processed
-from orderlake.sources.compaction import compact_orders, read_orders
+from orderlake.sources.bus import bus_path, stream_bus
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.lake import Lake, open_lake, write_partitioned
 from orderlake.sources.tables import read_table, union_all
+from orderlake.sources.workspace import materialize
+from orderlake.streaming import runner
+from orderlake.streaming.consumer import start_consumer
+from orderlake.streaming.staging import EXPORTS, start_export_copy
 
 
 def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the processed folders, add later files, and count each partition by table name."""
-    database = f"processed_{uuid4().hex}"
-    with open_lake(spark) as lake:
+    with _registered_lake(spark) as catalog:
         for load in loads(LOAD_DATES[1:]):
             wave = load.is_new("ingested_at")
-            side_by_side(spark, partial(land_processed, lake, data_dir, wave=wave), KINDS)
-            register_processed(lake, database)
+            side_by_side(spark, partial(land_processed, catalog.lake, data_dir, wave=wave), KINDS)
+            catalog.register()
+        ids = {kind.table: "order_id" for kind in KINDS}
+        return _counts(catalog, ids).withColumnRenamed("n_ids", "n_orders")
 
-    def counts(kind: EventKind) -> DataFrame:
-        table = spark.table(f"{database}.{kind.table}")
-        partition = F.coalesce(*kind.partition_columns, F.lit(None).cast("date"))
-        return (
-            table.groupBy(*kind.partition_columns)
-            .agg(F.count("*").alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
-            .withColumns({"table_name": F.lit(kind.table), "purchase_date": partition})
-            .select("table_name", "purchase_date", "n_rows", "n_orders")
-        )
 
-    return union_all(map(counts, KINDS))
+def live_catalog_sync(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the consumer and the CSV copies, which keep the catalog current; count by table name."""
+    with _registered_lake(spark, lake_dir) as catalog:
+        lake, bus = catalog.lake, stream_bus(spark, bus_path(data_dir))
+        side_by_side(spark, partial(land_export, lake, data_dir), EXPORTS)
+        copies = (start_export_copy(lake, export, catalog=catalog) for export in EXPORTS)
+        runner.run(chain(start_consumer(bus, lake, every=None, catalog=catalog), copies))
+        ids = {kind.table: "order_id" for kind in KINDS}
+        return _counts(catalog, ids | {"customers": "customer_id", "products": "product_id"})
 
 
 def orders_date_range(
@@ -68,20 +75,48 @@ def compact_order_partitions(
     """Store orders as they were ingested, compact the closed dates, and describe every date."""
     with open_lake(spark) as lake:
         _land_by_ingestion_month(lake, read_table(spark, data_dir, ORDER.staging_table))
-        old_files = compact_orders(lake, closed_before)
-        orders = read_orders(lake)
-    before = old_files.groupBy("purchase_date").agg(F.count("*").alias("files_before"))
+        before = lake.orders.compact(closed_before).withColumnRenamed("n_files", "files_before")
+        orders = lake.orders.read("_metadata.file_path")
     after = orders.groupBy("purchase_date").agg(
         (F.col("purchase_date") < closed_before).alias("is_closed"),
         F.count("*").alias("n_rows"),
         F.count_distinct("order_id").alias("n_orders"),
         F.max("ingested_at").alias("last_ingested_at"),
-        F.count_distinct("file").alias("files_after"),
+        F.count_distinct("file_path").alias("files_after"),
     )
     *measures, files_after = after.columns
     return after.join(before, "purchase_date").select(*measures, "files_before", files_after)
 
 
+@contextmanager
+def _registered_lake(spark: SparkSession, lake_dir: str | None = None) -> Iterator[Catalog]:
+    """A given lake stays registered as ``processed``; a new one only for the block."""
+    with open_lake(spark, lake_dir) as lake:
+        catalog = Catalog(lake) if lake_dir else Catalog(lake, f"processed_{uuid4().hex}")
+        catalog.register()
+        try:
+            yield catalog
+        finally:
+            if not lake_dir:
+                spark.sql(f"DROP DATABASE {catalog.database} CASCADE")
+
+
+def _counts(catalog: Catalog, ids: dict[str, str]) -> DataFrame:
+    """The rows and distinct ids in each partition of the tables named."""
+
+    def count(name: str, id_column: str) -> DataFrame:
+        partitions = ORDER.partition_columns if name == ORDER.table else ()
+        day = F.coalesce(*partitions, F.lit(None).cast("date"))
+        return (
+            catalog.lake.spark.table(catalog.name(name))
+            .groupBy(*partitions)
+            .agg(F.count("*").alias("n_rows"), F.count_distinct(id_column).alias("n_ids"))
+            .select(F.lit(name).alias("table_name"), day.alias("purchase_date"), "n_rows", "n_ids")
+        )
+
+    return materialize(union_all(map(count, ids, ids.values())))
+
+
 def _land_by_ingestion_month(lake: Lake, orders: DataFrame) -> None:
     """Restore staged orders in one pass, with a subfolder per ingestion month in each date."""
     folders = ["purchase_date", "ingested_in"]

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import ratio
@@ -16,7 +16,7 @@ from orderlake.plans.reports.customers import buying_habits, order_spend
 from orderlake.sources.workspace import materialize
 from orderlake.warehouse.staged import Staged
 
-# The shelf that holds every product; each seller has one of their own, named by their id.
+# The shelf that holds every product; each seller or category has one under its own name.
 _WHOLE_SHOP = ""
 _VISIT = ("customer_id", "shelf")
 # Neither a customer's history nor what everyone buys ever weighs less than this.
@@ -51,15 +51,8 @@ def product_recommendations(
     seller's products thus rank alike for everyone, and the exact best lie among the first unbought
     ones on the shelves of the customer's sellers and of the whole shop. No other pair is scored.
     """
-    purchases = materialize(
-        Staged(spark, data_dir)
-        .sold_items()
-        .where(is_filled("customer_id") & is_filled("product_id"))
-        .where(is_before("purchase_ts", train_before))
-        .groupBy("customer_id", "product_id")
-        .agg(F.min(or_unknown("seller_id")).alias("seller"))
-    )
-    shelves = _shelves(purchases)
+    purchases = _purchases(Staged(spark, data_dir), train_before)
+    shelves = _shelves(_with_main_seller(purchases), "seller")
     bought = lookup(purchases, shelves, "product_id", "inner")
     visits = materialize(bought.groupBy(*_VISIT).agg(F.count("*").alias("n_bought")))
     places = _first_free_places(bought, visits, top)
@@ -67,30 +60,75 @@ def product_recommendations(
     loyalty = _loyalty(visits, shelves)
     popularity = F.col("n_buyers") / purchases.select(F.count("*")).scalar()
     habit = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("n_bought") * F.col("shelf_share"))
+    score = loyalty * habit.otherwise(0) + (1 - loyalty) * popularity
+    return _best(lookup(places, shelves, ["shelf", "place"], "inner"), score, top)
+
+
+def category_recommendations(
+    spark: SparkSession, data_dir: str, train_before: date = date(2024, 11, 1), top: int = 5
+) -> DataFrame:
+    """The best unbought products for each customer, led by one of their favourite categories.
+
+    A product scores its share of its category's sales for each purchase that the customer made in
+    it, plus its share of all sales. The best product of a favourite, a category in which they
+    bought the most, is lifted to the top.
+    """
+    purchases = _purchases(Staged(spark, data_dir), train_before)
+    category = F.nullif("product_category_name", F.lit("")).alias("category")
+    known = Staged(spark, data_dir, train_before).latest_products().select("product_id", category)
+    products = purchases.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
+    shelves = _shelves(products.join(known, "product_id", "left"), "category")
+    bought = lookup(purchases, shelves, "product_id", "inner")
+    visits = materialize(bought.groupBy(*_VISIT).agg(F.count("*").alias("n_bought")))
+
+    n_bought, in_category = F.col("n_bought"), F.col("shelf") != _WHOLE_SHOP
+    most = visits.groupBy("customer_id").agg(F.max(F.when(in_category, n_bought)).alias("most"))
+    popularity = F.col("n_buyers") / purchases.select(F.count("*")).scalar()
+    appeal = F.when(in_category, n_bought * F.col("shelf_share")).otherwise(0) + popularity
+    as_favourite = F.when(in_category & (n_bought == F.col("most")), F.struct(appeal, "product_id"))
+    leads = as_favourite == F.max(as_favourite).over(Window.partitionBy("customer_id"))
+    offers = lookup(_first_free_places(bought, visits, top), shelves, ["shelf", "place"], "inner")
+    turn = F.row_number().over(Window.partitionBy(*_VISIT).orderBy("place"))
+    offers = offers.withColumn("turn", turn).where(F.col("turn") <= top).join(most, "customer_id")
+    lifted = offers.withColumn("lift", F.when(leads, n_bought + 1).otherwise(0))
+    return _best(lifted, appeal + F.col("lift"), top, "category")
+
+
+def _purchases(staged: Staged, before: date) -> DataFrame:
+    """Each customer's distinct products, with a seller that they came from."""
+    return materialize(
+        staged.sold_items()
+        .where(is_filled("customer_id") & is_filled("product_id"))
+        .where(is_before("purchase_ts", before))
+        .groupBy("customer_id", "product_id")
+        .agg(F.min(or_unknown("seller_id")).alias("seller"))
+    )
+
+
+def _best(offers: DataFrame, score: Column, top: int, *described_by: str) -> DataFrame:
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(places, shelves, ["shelf", "place"], "inner")
-        .withColumn("score", loyalty * habit.otherwise(0) + (1 - loyalty) * popularity)
-        .groupBy("customer_id", "product_id")
+        offers.withColumn("score", score)
+        .groupBy("customer_id", "product_id", *described_by)
         .agg(F.max("score").alias("score"))
         .withColumn("rank_no", F.row_number().over(by_score))
         .where(F.col("rank_no") <= top)
-        .select("customer_id", "rank_no", "product_id", "score")
+        .select("customer_id", "rank_no", "product_id", *described_by, "score")
     )
 
 
-def _shelves(purchases: DataFrame) -> DataFrame:
-    """Each product's ``place`` by buyers, on its main seller's shelf and in the whole shop."""
-    products = (
-        purchases.groupBy("product_id", "seller")
-        .count()
-        .groupBy("product_id")
-        .agg(
-            F.sum("count").alias("n_buyers"),
-            F.max(F.struct("count", "seller"))["seller"].alias("seller"),
-        )
-        .withColumn("shelf", F.explode(F.array("seller", F.lit(_WHOLE_SHOP))))
+def _with_main_seller(purchases: DataFrame) -> DataFrame:
+    sales = purchases.groupBy("product_id", "seller").count()
+    return sales.groupBy("product_id").agg(
+        F.sum("count").alias("n_buyers"),
+        F.max(F.struct("count", "seller"))["seller"].alias("seller"),
     )
+
+
+def _shelves(products: DataFrame, own_shelf: str) -> DataFrame:
+    """Each product's ``place`` by buyers, on its own shelf if it has one, and in the whole shop."""
+    both = F.array_compact(F.array(own_shelf, F.lit(_WHOLE_SHOP)))
+    products = products.withColumn("shelf", F.explode(both))
     values = {"place": F.lit(1), "sold": F.col("n_buyers")}
     ranked = with_running_sums(products, values, [F.desc("n_buyers"), "product_id"], ["shelf"])
     share = F.col("n_buyers") / F.col("sold_overall")

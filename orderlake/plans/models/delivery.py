@@ -70,7 +70,7 @@ def freight_cost_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     has_line = varies(kilograms)
     return (
-        staged.with_customer(staged.with_product(staged.sold_items()))
+        staged.described_items()
         .where(is_finite(freight) & (kilograms > 0))
         .groupBy("state")
         .agg(

@@ -9,6 +9,7 @@ from orderlake.events.kinds import KINDS, EventKind
 from orderlake.operators.dedup import first_with_counts
 from orderlake.operators.ordered import with_previous
 from orderlake.session import side_by_side
+from orderlake.sources.folder import Folder
 from orderlake.sources.lake import open_lake
 from orderlake.sources.tables import literal_table, read_table, table_path, union_all
 from orderlake.warehouse.staged import Staged
@@ -86,19 +87,21 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def staging_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def staging_dedup(spark: SparkSession, data_dir: str, repaired_dir: str | None = None) -> DataFrame:
     """Write staging anew with only the first ingested row of each key; report what that removed.
 
-    The repaired tables form the data folder ``Lake.staging`` of a new lake.
+    ``repaired_dir`` becomes a data folder with all five tables, on which a refresh can go on.
     """
-    with open_lake(spark, lake_dir) as lake:
+    with open_lake(spark, repaired_dir) as target:
+
+        def write(rows: DataFrame, table: str) -> DataFrame:
+            rows.write.parquet(table_path(target.root, table))
+            return spark.read.schema(rows.schema).parquet(table_path(target.root, table))
 
         def repair(kind: EventKind) -> DataFrame:
             staged = read_table(spark, data_dir, kind.staging_table)
-            kept = first_with_counts(staged, kind.key, "ingested_at")
-            path = table_path(lake.staging, kind.staging_table)
-            kept.write.parquet(path)
-            return spark.read.schema(kept.schema).parquet(path).select(
+            kept = write(first_with_counts(staged, kind.key, "ingested_at"), kind.staging_table)
+            return kept.select(
                 F.lit(kind.table).alias("table_name"),
                 "order_id",
                 kind.line_no().alias("line_no"),
@@ -107,6 +110,9 @@ def staging_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
                 "n_versions",
             )
 
+        for table in ("stg_customers", "stg_products"):
+            if Folder(spark, table_path(data_dir, table)).exists():
+                write(read_table(spark, data_dir, table), table)
         return union_all(side_by_side(spark, repair, KINDS))
 
 

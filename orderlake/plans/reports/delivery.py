@@ -155,7 +155,7 @@ def freight_by_weight_band(spark: SparkSession, data_dir: str) -> DataFrame:
     grams = F.when(F.col("product_weight_g") > 0, F.col("product_weight_g"))
     band = F.greatest(*[F.when(grams >= start, start) for start in _WEIGHT_BANDS])
     return (
-        staged.with_customer(staged.with_product(staged.sold_items()))
+        staged.described_items()
         .groupBy("state", band.alias("band_from_g"))
         .agg(
             F.count("*").alias("n_items"),

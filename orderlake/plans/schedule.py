@@ -7,10 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.lake import open_lake
-from orderlake.sources.store import Change, Table
+from orderlake.sources.lake import Lake, open_lake
+from orderlake.sources.store import Change, Snapshot, Table
+from orderlake.sources.workspace import scratch_scope
+from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.refresh import last_run_date, refresh
 from orderlake.warehouse.staged import Staged
+from orderlake.warehouse.tables import BOOKKEEPING
 
+Dates = Sequence[date]
 LOAD_DATES = (date(2024, 5, 1), date(2024, 9, 1), date(2025, 5, 1))
 
 
@@ -28,7 +33,7 @@ class Load(NamedTuple):
         return new & (F.col(arrived) < self.before) if self.before else new
 
 
-def loads(dates: Sequence[date] = LOAD_DATES) -> Iterator[Load]:
+def loads(dates: Dates = LOAD_DATES) -> Iterator[Load]:
     """The loads of rising ``dates``, numbered from 1. The last one sees every row."""
     for number, (previous_day, day) in enumerate(zip([None, *dates], dates), start=1):
         yield Load(number, day, previous_day, before=None if number == len(dates) else day)
@@ -39,18 +44,37 @@ def backfill(
     data_dir: str,
     lake_dir: str | None,
     table: Table,
-    apply: Callable[[Change, Staged, Load], None],
-    dates: Sequence[date] = LOAD_DATES,
+    apply: Callable[[Change, Tracked, Load], None],
+    dates: Dates,
 ) -> DataFrame:
     """Apply and publish one load after the other, and return the warehouse's ``table``.
 
-    Loads that the table has already had are skipped, so a stopped backfill can be resumed.
+    Loads that the table has already had are skipped, so a stopped backfill can be resumed. If
+    that leaves none although staging has changed, it is an error: pass a later date.
     """
     with open_lake(spark, lake_dir) as lake:
-        reached = lake.warehouse.snapshot().notes(table).get("backfilled_to", "")
-        for load in loads(dates):
-            if load.day.isoformat() > reached:
-                with lake.warehouse.change() as change:
-                    apply(change, Staged(spark, data_dir, load.before), load)
-                    change.notes(table)["backfilled_to"] = load.day.isoformat()
-        return lake.warehouse.read(table).drop("created_at")
+        staged, notes = Tracked.of(Staged(spark, data_dir)), lake.warehouse.snapshot().notes(table)
+        due = [load for load in loads(dates) if str(load.day) > notes.get("backfilled_to", "")]
+        if not due and notes.get("backfill_saw") != staged.marks:
+            raise ValueError(f"staging has changed since the last load of {table.name}; add a date")
+        for load in due:
+            visible = staged.until(load.before)
+            with scratch_scope(), lake.warehouse.change() as change:
+                apply(change, visible, load)
+                change.notes(table).update(backfilled_to=str(load.day), backfill_saw=visible.marks)
+        return lake.warehouse.read(table).drop(*BOOKKEEPING)
+
+
+def new_to_backfill(change: Change, table: Table, staged: Tracked, source: str) -> DataFrame:
+    """The rows of the staging table ``source`` that the backfill of ``table`` has not seen."""
+    return staged.arrivals(source, change.notes(table).get("backfill_saw")).rows
+
+
+def refresh_on(dates: Dates, lake: Lake, data_dir: str, **options: bool) -> dict[date, Snapshot]:
+    """Make the refreshes not yet made, the last in any case, and return what each published."""
+    staged, published = Tracked.of(Staged(lake.spark, data_dir)), {}
+    for load in loads(dates):
+        if load.before is None or load.day > last_run_date(lake.warehouse.snapshot()):
+            refresh(lake.warehouse, staged.until(load.before), load.day, **options)
+            published[load.day] = lake.warehouse.snapshot()
+    return published

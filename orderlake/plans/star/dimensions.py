@@ -3,42 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.dedup import last_per_key
-from orderlake.plans.schedule import LOAD_DATES, Load, backfill
+from orderlake.plans.schedule import LOAD_DATES, Dates, Load, backfill, new_to_backfill
 from orderlake.sources.lake import open_lake
 from orderlake.sources.store import Change
 from orderlake.warehouse import dimensions, tables
+from orderlake.warehouse.arrivals import Tracked
 from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT
 from orderlake.warehouse.staged import Staged
 
 
-def load_dim_customer(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def load_dim_customer(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES
+) -> DataFrame:
     """The type-2 customer dimension, versioned on city and state, loaded from all staged rows."""
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
+    def apply(change: Change, staged: Tracked, load: Load) -> None:
         CUSTOMER.load(change, staged.customers, load.day)
 
-    return backfill(spark, data_dir, lake_dir, tables.DIM_CUSTOMER, apply)
+    return backfill(spark, data_dir, lake_dir, tables.DIM_CUSTOMER, apply, dates)
 
 
-def load_dim_product(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def load_dim_product(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES
+) -> DataFrame:
     """The type-2 product dimension, versioned on category, loaded from all staged rows."""
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
+    def apply(change: Change, staged: Tracked, load: Load) -> None:
         PRODUCT.load(change, staged.products, load.day)
 
-    return backfill(spark, data_dir, lake_dir, tables.DIM_PRODUCT, apply)
+    return backfill(spark, data_dir, lake_dir, tables.DIM_PRODUCT, apply, dates)
 
 
 def dim_product_upsert(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES
 ) -> DataFrame:
     """The product dimension merged batch by batch: new categories version, measures update."""
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
-        batch = staged.products.where(load.is_new("load_date"))
+    def apply(change: Change, staged: Tracked, load: Load) -> None:
+        batch = new_to_backfill(change, tables.DIM_PRODUCT, staged, "products")
         PRODUCT.upsert(change, last_per_key(batch, ["product_id"], "load_seq"), load.day)
 
-    return backfill(spark, data_dir, lake_dir, tables.DIM_PRODUCT, apply)
+    return backfill(spark, data_dir, lake_dir, tables.DIM_PRODUCT, apply, dates)
 
 
 def dim_customer_history(
@@ -51,13 +56,15 @@ def dim_customer_history(
         return lake.warehouse.read(tables.DIM_CUSTOMER_HISTORY).drop("created_at")
 
 
-def dim_payments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def dim_payments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES[1:]
+) -> DataFrame:
     """One keyed row per payment type and installment count, added in two loads."""
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
-        dimensions.load_payment_terms(change, staged.payments, load.number)
+    def apply(change: Change, staged: Tracked, _: Load) -> None:
+        dimensions.load_payment_terms(change, staged)
 
-    return backfill(spark, data_dir, lake_dir, tables.DIM_PAYMENTS, apply, LOAD_DATES[1:])
+    return backfill(spark, data_dir, lake_dir, tables.DIM_PAYMENTS, apply, dates)
 
 
 def dim_date(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

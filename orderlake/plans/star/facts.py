@@ -6,40 +6,58 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import total_or_zero
 from orderlake.functions.times import day_of
 from orderlake.operators.joins import lookup, lookup_as_of
-from orderlake.plans.schedule import LOAD_DATES, Load, backfill, loads
-from orderlake.schemas import ITEM_KEY
+from orderlake.plans.schedule import LOAD_DATES, Dates, Load, backfill, new_to_backfill, refresh_on
+from orderlake.schemas import ITEM_KEY, PAYMENT_TERMS
 from orderlake.sources.lake import open_lake
-from orderlake.sources.store import Change
+from orderlake.sources.store import Change, Snapshot
+from orderlake.sources.tables import union_all
 from orderlake.warehouse import facts, tables
-from orderlake.warehouse.dimensions import calendar
+from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.dimensions import calendar, load_payment_terms
 from orderlake.warehouse.refresh import refresh, star_rows
 from orderlake.warehouse.staged import Staged
 
 
 def load_fact_transactions(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES
 ) -> DataFrame:
     """The item fact, appended load by load and keyed to each id's last staged row."""
     last_row = F.max("load_seq")
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
+    def apply(change: Change, staged: Tracked, load: Load) -> None:
         customers = staged.customers.groupBy("customer_id").agg(last_row.alias("customer_key"))
         products = staged.products.groupBy("product_id").agg(last_row.alias("product_key"))
-        facts.load_transactions(change, staged, customers, products, load.day)
+        members = [str(staged.before), *map(staged.files.states.get, ("customers", "products"))]
+        facts.load_transactions(change, staged, customers, products, members, load.day)
 
-    return backfill(spark, data_dir, lake_dir, tables.FACT_TRANSACTIONS, apply)
+    return backfill(spark, data_dir, lake_dir, tables.FACT_TRANSACTIONS, apply, dates)
 
 
 def warehouse_refresh(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, deduplicate: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    deduplicate: bool = False,
+    dates: Dates = LOAD_DATES,
 ) -> DataFrame:
     """Refresh dimensions and fact together on each load date; return what each run changed."""
     with open_lake(spark, lake_dir) as lake:
-        for load in loads():
-            refresh(lake.warehouse, Staged(spark, data_dir, load.before), load.day, deduplicate)
+        refresh_on(dates, lake, data_dir, deduplicate=deduplicate)
         return lake.warehouse.read(tables.REFRESH_LOG)
 
 
+def full_star_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES
+) -> DataFrame:
+    """Refresh all six tables on each load date; return every order as each run published it."""
+    with open_lake(spark, lake_dir) as lake:
+        published = refresh_on(dates, lake, data_dir, whole_star=True)
+    return union_all(
+        _orders_through_the_star(star).select(F.lit(day).alias("run_date"), "*")
+        for day, star in published.items()
+    )
+
+
 def star_quarterly_sales(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -64,32 +82,37 @@ def star_quarterly_sales(
 
 
 def fact_merge_late_payments(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES
 ) -> DataFrame:
     """An item fact in which a payment that comes after its item was loaded is still attached."""
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
+    def apply(change: Change, staged: Tracked, load: Load) -> None:
         facts.merge_item_payments(change, staged, load.day)
 
-    return backfill(spark, data_dir, lake_dir, tables.FACT_ITEM_PAYMENTS, apply).drop("is_paid")
+    fact = backfill(spark, data_dir, lake_dir, tables.FACT_ITEM_PAYMENTS, apply, dates)
+    return fact.drop("is_paid")
 
 
 def assign_surrogate_keys(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, dates: Dates = LOAD_DATES[1:]
 ) -> DataFrame:
     """Gapless identity keys for order items, continued from one load to the next."""
 
-    def apply(change: Change, staged: Staged, load: Load) -> None:
-        facts.load_item_keys(change, staged.items.where(load.is_new("ingested_at")), load.number)
+    def apply(change: Change, staged: Tracked, load: Load) -> None:
+        items = new_to_backfill(change, tables.ITEM_KEYS, staged, "items")
+        facts.load_item_keys(change, items, load.number)
 
-    return backfill(spark, data_dir, lake_dir, tables.ITEM_KEYS, apply, LOAD_DATES[1:])
+    return backfill(spark, data_dir, lake_dir, tables.ITEM_KEYS, apply, dates)
 
 
 def fact_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The order fact, with each order's true item and payment totals."""
-    orders = facts.order_totals(Staged(spark, data_dir))
     with open_lake(spark, lake_dir) as lake:
-        return lake.warehouse.replace(tables.FACT_ORDERS, orders)
+        staged = Tracked.of(Staged(spark, data_dir))
+        with lake.warehouse.change() as change:
+            load_payment_terms(change, staged)
+            facts.load_order_totals(change, staged)
+        return lake.warehouse.read(tables.FACT_ORDERS).drop("payment_key", *tables.BOOKKEEPING)
 
 
 def fact_asof_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +156,34 @@ def fact_pending_items(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_product IS NULL AS product_missing",
         "ingested_at AS waiting_since",
     ).where("order_missing OR customer_missing OR product_missing")
+
+
+def _orders_through_the_star(star: Snapshot) -> DataFrame:
+    def counts(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
+
+    customers = star.read(tables.DIM_CUSTOMER).where("is_current")
+    related = {
+        "order_id": counts(star.read(tables.FACT_TRANSACTIONS), "order_id", "n_transactions"),
+        "customer_id": counts(customers, "customer_id", "n_customer_rows"),
+        "payment_key": star.read(tables.DIM_PAYMENTS),
+        "purchase_date_key": star.read(tables.DIM_DATE).withColumnsRenamed(
+            {"date_key": "purchase_date_key", "calendar_date": "purchase_date"}
+        ),
+    }
+    orders = star.read(tables.FACT_ORDERS)
+    for key, table in related.items():
+        orders = lookup(orders, table, key)
+    return orders.fillna(0, ["n_transactions", "n_customer_rows"]).select(
+        "order_id",
+        "purchase_date",
+        "weekday_no",
+        "n_items",
+        "n_payments",
+        "items_total",
+        "paid_total",
+        "payment_key",
+        *PAYMENT_TERMS,
+        "n_transactions",
+        "n_customer_rows",
+    )

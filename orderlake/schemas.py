@@ -34,6 +34,7 @@ def _text(*names: str) -> T.StructType:
 ORDER_KEY = ("order_id",)
 ITEM_KEY = ("order_id", "order_item_id")
 PAYMENT_KEY = ("order_id", "payment_sequential")
+PAYMENT_TERMS = ("payment_type", "payment_installments")
 # Of any kind of event. Sorts compare a prefix of the first column, so the most varied one leads.
 EVENT_KEY = ("order_id", "line_no", "event_type")
 
@@ -128,6 +129,28 @@ PRODUCTS = schema(LOAD_STAMP, PRODUCT_FILE)
 # Processed order files also hold the delivery measures; their folder names hold the date.
 ORDER_FILES = schema(ORDERS, delivery_days=INT, delivery_delay_days=INT)
 
+# The item fact, as it is exported.
+LOADED_FACT = schema(
+    transaction_key=BIGINT,
+    order_id=STRING,
+    order_item_id=INT,
+    customer_key=BIGINT,
+    product_key=BIGINT,
+    purchase_date_key=INT,
+    approved_date_key=INT,
+    delivered_date_key=INT,
+    order_status=STRING,
+    seller_id=STRING,
+    payment_type=STRING,
+    payment_sequential=INT,
+    payment_installments=INT,
+    item_price=AMOUNT,
+    freight_value=AMOUNT,
+    payment_value=AMOUNT,
+    delivery_days=INT,
+    delivery_delay_days=INT,
+)
+
 # The tables of a data folder, each stored as <name>.parquet.
 TABLES = {
     "feed_orders": FEED_ORDERS,
@@ -141,5 +164,7 @@ TABLES = {
     "stg_payments": PAYMENTS,
     "stg_customers": CUSTOMERS,
     "stg_products": PRODUCTS,
+    "raw_archive": schema(schema(line_id=BIGINT), RAW_ARCHIVE),
+    "loaded_fact": LOADED_FACT,
 }
 STAGING_TABLES = tuple(name for name in TABLES if name.startswith("stg_"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderlake.functions.times import to_utc
+from orderlake.sources.bus import LONG_SEQUENCE
 
 # Room for telling apart the records that arrive within one millisecond.
 _PLACES_PER_MILLISECOND = 2**20
@@ -26,8 +27,8 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 def from_kinesis(records: DataFrame) -> DataFrame:
     """Kinesis records as bus records.
 
-    Their own sequence numbers exceed 64 bits, so they are numbered by arrival time. Within a
-    millisecond the order is arbitrary, but the same on every read.
+    Their own sequence numbers have up to 129 digits. The consumer orders by those, padded to one
+    length. The live tables store a 64-bit number, which is made from the arrival time instead.
     """
     arrived = F.col("approximateArrivalTimestamp")
     place = F.pmod(F.xxhash64("sequenceNumber"), F.lit(_PLACES_PER_MILLISECOND))
@@ -36,6 +37,7 @@ def from_kinesis(records: DataFrame) -> DataFrame:
         to_utc(arrived).alias("arrival_ts"),
         F.col("partitionKey").alias("partition_key"),
         F.col("data").cast("string").alias("payload"),
+        F.lpad("sequenceNumber", 129, "0").alias(LONG_SEQUENCE),
     )
 
 

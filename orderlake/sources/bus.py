@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import utc_now
 from orderlake.operators.keys import keys_after
 from orderlake.schemas import BUS_RECORDS
-from orderlake.session import core_count
 from orderlake.sources.folder import Folder
 from orderlake.sources.tables import NEVER_TOO_OLD, table_path
 
-# A task reads at least a row group, but far less than that is worth parsing in parallel.
-_ROW_GROUP_BYTES = 2**27
-_BYTES_WORTH_SHARING = 2**20
+# A broker whose sequence numbers do not fit 64 bits adds them, as sortable text, in this column.
+LONG_SEQUENCE = "long_sequence_number"
+
+
+def arrival_order(bus: DataFrame) -> str:
+    """The column that orders the records of a key most exactly."""
+    return LONG_SEQUENCE if LONG_SEQUENCE in bus.columns else "sequence_number"
 
 
 def bus_path(data_dir: str) -> str:
@@ -29,7 +32,7 @@ def bus_path(data_dir: str) -> str:
 def read_bus(spark: SparkSession, path: str) -> DataFrame:
     """All records in a bus file or folder."""
     records = spark.read.schema(BUS_RECORDS).parquet(path, recursiveFileLookup=True)
-    return _with_text_payload(_spread(records, Folder(spark, path)))
+    return _with_text_payload(records)
 
 
 def stream_bus(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,21 +40,21 @@ def stream_bus(spark: SparkSession, path: str, files_per_batch: int | None = Non
 
     ``files_per_batch`` works a backlog off in steps, oldest files first.
     """
-    location = Folder(spark, path)
-    if location.is_file():
+    if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(BUS_RECORDS).options(recursiveFileLookup=True, **NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_text_payload(_spread(reader.parquet(path), location))
+    return _with_text_payload(reader.parquet(path))
 
 
-def publish(events: DataFrame, path: str, shards: int = 8) -> None:
+def publish(events: DataFrame, path: str, *order: str, shards: int = 8) -> None:
     """Append events (``partition_key``, ``payload``) to a bus folder, after its last record.
 
     A key's events lie side by side in one shard's folder, in several files if they are many.
+    They are numbered by the columns ``order``.
     """
     spark = events.sparkSession
     Folder(spark, path).create()
@@ -60,7 +63,7 @@ def publish(events: DataFrame, path: str, shards: int = 8) -> None:
     records = (
         events.withColumn("shard", F.pmod(F.hash("partition_key"), F.lit(shards)))
         .hint("rebalance", "partition_key")
-        .sortWithinPartitions("shard", "partition_key")
+        .sortWithinPartitions("shard", "partition_key", *order)
         .select(
             keys_after(last_number).alias("sequence_number"),
             utc_now().alias("arrival_ts"),
@@ -74,12 +77,3 @@ def publish(events: DataFrame, path: str, shards: int = 8) -> None:
 
 def _with_text_payload(records: DataFrame) -> DataFrame:
     return records.withColumn("payload", F.col("data").cast("string")).drop("data")
-
-
-def _spread(records: DataFrame, location: Folder) -> DataFrame:
-    """Share a bus of few, small files among the cores. Others are split by the scan itself."""
-    n_files, n_bytes = location.measure()
-    cores = core_count(records.sparkSession)
-    if n_bytes >= _BYTES_WORTH_SHARING and max(n_files, n_bytes // _ROW_GROUP_BYTES) < cores / 2:
-        return records.repartition(cores, "sequence_number")
-    return records

@@ -1,39 +1,84 @@
-"""The processed folders as external tables, for ad-hoc SQL."""
+"""A lake's processed events, customers and products as external tables, for ad-hoc SQL."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date
 
-from orderlake.events.kinds import KINDS
+from pyspark.sql.types import StructType
+
+from orderlake.events.kinds import KINDS, ORDER
+from orderlake.schemas import TABLES
 from orderlake.session import defaults
+from orderlake.sources.compaction import date_folder
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake
+from orderlake.sources.tables import table_path
 
 # Finding partitions needs their names only, not a listing of every partition's files.
 _NAMES_ONLY = {"spark.sql.hive.gatherFastStats": "false"}
 
 
-def register_processed(lake: Lake, database: str) -> None:
-    """Make ``orders``, ``items`` and ``payments`` of ``database`` show all files written so far.
-
-    Calling it again only picks up new partitions and files.
-    """
-    spark = lake.spark
-    _create_if_missing(spark, "DATABASE", database, "", f"{lake.root}/catalog")
-    for kind in KINDS:
-        table = f"{database}.{kind.table}"
-        definition = f"({kind.schema.toDDL()}) USING parquet"
-        if kind.partition_columns:
-            definition += f" PARTITIONED BY ({', '.join(kind.partition_columns)})"
-        _create_if_missing(spark, "TABLE", table, definition, lake.processed(kind))
-        if kind.partition_columns:
-            with defaults(spark, _NAMES_ONLY):
-                spark.catalog.recoverPartitions(table)
-        spark.catalog.refreshTable(table)
-
-
-def _create_if_missing(
-    spark: SparkSession, what: str, name: str, definition: str, folder: str
-) -> None:
-    Folder(spark, folder).create()
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    statement = f"CREATE {what} IF NOT EXISTS IDENTIFIER(:name) {definition} LOCATION '{location}'"
-    spark.sql(statement, args={"name": name})
+@dataclass(frozen=True)
+class Catalog:
+    """A database of ``orders``, ``items``, ``payments``, ``customers`` and ``products``."""
+
+    lake: Lake
+    database: str = "processed"
+
+    def name(self, table: str) -> str:
+        return f"`{self.database}`.{table}"
+
+    def register(self) -> None:
+        """Make the tables show all files written so far, compacted where they are.
+
+        Calling it again only catches up. A database that belongs to another lake is refused.
+        """
+        spark, lake = self.lake.spark, self.lake
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+            f"COMMENT {_quoted(lake.root)} LOCATION {_quoted(f'{lake.root}/catalog')}"
+        )
+        if (owner := spark.catalog.getDatabase(self.database).description) != lake.root:
+            raise ValueError(f"database {self.database} is not that of this lake: {owner}")
+        for kind in KINDS:
+            self._create(kind.table, kind.schema, lake.processed(kind), *kind.partition_columns)
+        for name in ("customers", "products"):
+            self._create(name, TABLES[f"stg_{name}"], table_path(lake.staging, f"stg_{name}"))
+
+        with defaults(spark, _NAMES_ONLY):
+            spark.catalog.recoverPartitions(self.name(ORDER.table))
+        copies = lake.orders.current_copies()
+        for day in lake.orders.copied_dates():
+            self._place_orders(day, copies.get(day, lake.orders.path))
+
+    def show_new_files(self, table: str, subfolders: Iterable[str]) -> None:
+        """Follow a writer that has just added files to a table, in these date ``subfolders``."""
+        if days := {subfolder.partition("=")[2] for subfolder in subfolders}:
+            self._alter_orders("ADD IF NOT EXISTS", *map(_partition, days))
+            for day in self.lake.orders.copied_dates():
+                if day.isoformat() in days:
+                    self._place_orders(day, self.lake.orders.path)
+        self.lake.spark.catalog.refreshTable(self.name(table))
+
+    def _place_orders(self, day: date, folder: str) -> None:
+        self._alter_orders(_partition(day), "SET LOCATION", _quoted(date_folder(folder, day)))
+
+    def _alter_orders(self, *clauses: str) -> None:
+        self.lake.spark.sql(f"ALTER TABLE {self.name(ORDER.table)} {' '.join(clauses)}")
+
+    def _create(self, table: str, schema: StructType, folder: str, *partitions: str) -> None:
+        Folder(self.lake.spark, folder).create()
+        partitioned = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        self.lake.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toDDL()}) "
+            f"USING parquet {partitioned} LOCATION {_quoted(folder)}"
+        )
+        self.lake.spark.catalog.refreshTable(self.name(table))
+
+
+def _partition(day: date | str) -> str:
+    return f"PARTITION (purchase_date = '{day}')"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

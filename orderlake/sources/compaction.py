@@ -1,99 +1,120 @@
 """Compaction of the small files that streaming leaves in the processed order folder.
 
 The folder itself is never touched: the consumer keeps appending to it, and staging would take
-rewritten files for new ones. Compacted files go to a store instead, published together with
-the names of the files that they replace, and ``read_orders`` combines the two.
+rewritten files for new ones. A compacted copy of a date goes to a store instead, with one mark:
+the fingerprint of the files that it was made from. Readers take the copy while the date still has
+those files. Once a late file lands, they take the small files again until the next compaction.
 """
 
 import math
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake import schemas
 from orderlake.events.kinds import ORDER
+from orderlake.schemas import BIGINT, DATE, STRING, schema
 from orderlake.session import core_count
-from orderlake.sources.lake import Lake
-from orderlake.sources.store import Snapshot, Table
+from orderlake.sources.listing import fingerprint, list_files
+from orderlake.sources.store import Store, Table
 from orderlake.sources.tables import union_all
 from orderlake.sources.workspace import materialize
 
-_STORE = "compacted"
-# A file is known by its path from here on, so a lake can be moved.
-_DATE_FOLDER = "/purchase_date="
 _ORDERS = Table("orders", ORDER.schema)
-_REPLACED = Table("replaced_files", schemas.schema(file=schemas.STRING))
-
-
-def read_orders(lake: Lake) -> DataFrame:
-    """Every processed order once, with the ``file`` that now holds it and its ``file_size``."""
-    return _live_rows(lake, lake.store(_STORE).snapshot()).drop("row_in_file")
-
-
-def compact_orders(lake: Lake, closed_before: date, file_bytes: int = 128 * 2**20) -> DataFrame:
-    """Rewrite the dates before ``closed_before`` that have more files than their size needs.
-
-    Readers switch only once every rewritten date has as many rows as before. Returns the
-    files that the table had until then: ``purchase_date``, ``file``, ``file_size``, ``n_rows``.
-    """
-    with lake.store(_STORE).change() as change:
-        orders = _live_rows(lake, change)
-        files = materialize(
-            orders.groupBy("purchase_date", "file", "file_size").agg(F.count("*").alias("n_rows"))
-        )
-        # One row per calendar day, so it is safe to broadcast.
-        due = F.broadcast(
-            files.where(F.col("purchase_date") < closed_before)
-            .groupBy("purchase_date")
+# One row per calendar day, so it is safe to broadcast or fetch.
+_MARKS = Table("marks", schema(purchase_date=DATE, fingerprint=BIGINT, copy=STRING))
+
+
+@dataclass(frozen=True)
+class OrderFolder:
+    """The processed orders at ``path``, and the ``store`` of their compacted dates."""
+
+    path: str
+    store: Store
+
+    def read(self, *extra: str) -> DataFrame:
+        """Every order once, from as few files as there are. ``extra`` may name file metadata."""
+        copies = self.current_copies()
+        is_copied = F.col("purchase_date").isin(list(copies))
+        parts = [self._scan(self.path).where(~is_copied)] + [
+            self._scan(folder, *[day for day in copies if copies[day] == folder])
+            for folder in set(copies.values())
+        ]
+        return union_all(part.select(*ORDER.schema.names, *extra) for part in parts)
+
+    def current_copies(self) -> dict[date, str]:
+        """For each date whose compacted copy is complete, the folder that holds it."""
+        snapshot = self.store.snapshot()
+        if not snapshot.folders(_MARKS):
+            return {}
+        marks = snapshot.read(_MARKS).join(self._dates(), ["purchase_date", "fingerprint"])
+        return {mark.purchase_date: self.store.root / mark["copy"] for mark in marks.collect()}
+
+    def copied_dates(self) -> list[date]:
+        """The dates that have a compacted copy, complete or not."""
+        return [mark.purchase_date for mark in self.store.read(_MARKS).collect()]
+
+    def compact(self, closed_before: date, file_bytes: int = 128 * 2**20) -> DataFrame:
+        """Copy the dates before ``closed_before`` that have more files than their size needs.
+
+        Readers switch only once every copy has as many rows as its date. Returns each date's
+        small files: ``purchase_date``, ``n_files`` and ``n_bytes``.
+        """
+        dates = materialize(self._dates())
+        with self.store.change() as change:
+            marks = change.read(_MARKS)
+            due = F.broadcast(
+                dates.join(marks, ["purchase_date", "fingerprint"], "left_anti")
+                .withColumn("n_needed", F.ceil(F.col("n_bytes") / file_bytes))
+                .where((dates.purchase_date < closed_before) & (dates.n_files > F.col("n_needed")))
+                .withColumn("first_task", F.sum("n_needed").over(Window.orderBy("purchase_date")))
+            )
+            if sizes := dict(due.select("purchase_date", "n_bytes").collect()):
+                orders, folder = self._scan(self.path, *sizes), change.add_folder(_ORDERS)
+                tasks = max(core_count(change.spark), math.ceil(sum(sizes.values()) / file_bytes))
+                _rewrite(orders, due, folder, tasks)
+                _check_row_counts(orders, self._scan(folder))
+                copy = F.lit(folder.removeprefix(self.store.root / ""))
+                kept = marks.join(due, "purchase_date", "left_anti")
+                new = due.withColumn("copy", copy).select(*marks.columns)
+                marks = change.replace(_MARKS, kept.union(new))
+                in_use = marks.select("copy").distinct().collect()
+                change.keep_folders(_ORDERS, [self.store.root / name for (name,) in in_use])
+        return dates.drop("fingerprint")
+
+    def _dates(self) -> DataFrame:
+        day = F.regexp_extract("path", ".*/purchase_date=([^/]*)", 1).try_cast("date")
+        return (
+            list_files(self.store.spark, self.path)
+            .groupBy(day.alias("purchase_date"))
             .agg(
                 F.count("*").alias("n_files"),
-                F.sum("n_rows").alias("n_expected"),
-                F.sum("file_size").alias("n_bytes"),
+                F.sum("size").alias("n_bytes"),
+                fingerprint().alias("fingerprint"),
             )
-            .withColumn("n_needed", F.ceil(F.col("n_bytes") / file_bytes))
-            .where(F.col("n_files") > F.col("n_needed"))
-            .withColumn("first_task", F.sum("n_needed").over(Window.orderBy("purchase_date")))
         )
-        if bytes_due := due.agg(F.sum("n_bytes")).first()[0]:
-            folder = change.add_folder(_ORDERS)
-            tasks = max(core_count(lake.spark), math.ceil(bytes_due / file_bytes))
-            _rewrite(orders.join(due, "purchase_date"), folder, tasks)
-            _check_row_counts(lake.spark.read.schema(ORDER.schema).parquet(folder), due)
-            change.append(_REPLACED, files.join(due, "purchase_date", "left_semi"))
-    return files
 
+    def _scan(self, folder: str, *days: date) -> DataFrame:
+        reader = self.store.spark.read.schema(ORDER.schema).option("basePath", folder)
+        return reader.parquet(*[date_folder(folder, day) for day in days] or [folder])
 
-def _rewrite(rows: DataFrame, folder: str, tasks: int) -> None:
+
+def date_folder(folder: str, day: date) -> str:
+    return f"{folder}/purchase_date={day}"
+
+
+def _rewrite(orders: DataFrame, due: DataFrame, folder: str, tasks: int) -> None:
     """Deal the new files out to the tasks in turn, so that no task gets two of one date."""
-    new_file = F.pmod(F.xxhash64("file", "row_in_file"), F.col("n_needed"))
-    by_file = rows.repartitionById(tasks, (F.col("first_task") + new_file).cast("int"))
+    rows = orders.withColumn("lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    task = (F.col("first_task") + F.pmod("lot", "n_needed")).cast("int")
+    by_file = rows.join(due, "purchase_date").repartitionById(tasks, task)
     by_file.select(*ORDER.schema.names).write.partitionBy("purchase_date").parquet(folder)
 
 
-def _check_row_counts(written: DataFrame, due: DataFrame) -> None:
-    entries = written.select("purchase_date", F.lit(1).alias("n")).unionByName(
-        due.select("purchase_date", (-F.col("n_expected")).alias("n"))
-    )
+def _check_row_counts(original: DataFrame, copy: DataFrame) -> None:
+    entries = original.selectExpr("purchase_date", "-1 AS n")
+    entries = entries.union(copy.selectExpr("purchase_date", "1 AS n"))
     surplus = entries.groupBy("purchase_date").agg(F.sum("n").alias("n")).where("n != 0").first()
     if surplus:
         raise RuntimeError(f"compacting {surplus.purchase_date} changed its rows by {surplus.n}")
-
-
-def _live_rows(lake: Lake, compacted: Snapshot) -> DataFrame:
-    """Scan the files not yet replaced. Only their names, which Spark lists anyway, are fetched."""
-    replaced = {row.file for row in compacted.read(_REPLACED).collect()}
-
-    def scan(folder: str) -> DataFrame:
-        reader = lake.spark.read.schema(ORDER.schema).option("basePath", folder)
-        rows = reader.parquet(folder)
-        paths = rows.inputFiles() if replaced else []
-        live = [path for path in paths if path.rpartition(_DATE_FOLDER)[2] not in replaced]
-        return (rows if live == paths else reader.parquet(*live)).select(
-            *ORDER.schema.names,
-            F.substring_index("_metadata.file_path", _DATE_FOLDER, -1).alias("file"),
-            "_metadata.file_size",
-            F.col("_metadata.row_index").alias("row_in_file"),
-        )
-
-    return union_all(map(scan, [lake.processed(ORDER), *compacted.folders(_ORDERS)]))

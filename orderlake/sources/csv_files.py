@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
+from orderlake.operators.joins import lookup
 from orderlake.sources.tables import NEVER_TOO_OLD
 
 # A header line, commas, and a quote inside quotes written twice.
-_DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"'}
+_SYNTAX = {"sep": ",", "quote": '"', "escape": '"'}
+_DIALECT = {"header": True, **_SYNTAX}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # What Spark calls the folder of an empty value.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_EXPORT_FOLDER = "/file_name="
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -25,24 +28,43 @@ def write_feed(cells: DataFrame, path: str, rows_per_file: int = 1_000_000) -> N
     writer.csv(path, quoteAll=True, **_DIALECT, **_KEEP_SPACES)
 
 
-def stream_exports(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The lines of the CSV files that land below ``folder``, without headers and blank lines.
+def stream_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the CSV files that land below ``folder``, for ``parse_exports``.
 
-    A line that does not fit ``schema`` has its text in ``rejected_line``. ``file_name`` names
-    the export; ``path`` and ``block_start`` tell where the line was read.
+    They are read as text, because the CSV reader silently skips a line of spaces.
     """
-    lines = spark.readStream.options(**NEVER_TOO_OLD).csv(
-        folder,
-        schemas.schema(schema, rejected_line=schemas.STRING),
-        columnNameOfCorruptRecord="rejected_line",
-        recursiveFileLookup=True,
-        **_DIALECT,
-    )
+    lines = spark.readStream.options(**NEVER_TOO_OLD).text(folder, recursiveFileLookup=True)
     return lines.select(
-        "*",
-        _export_name().alias("file_name"),
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("own_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+
+
+def parse_exports(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The cells of a batch of lines, without headers and empty lines.
+
+    A line that does not fit ``schema`` has its text in ``rejected_line``. ``file_name`` names the
+    export, and ``arrival`` orders lines by when their export had landed whole, then by path and
+    by place in the file.
+    """
+    place = F.struct("block_start", F.monotonically_increasing_id().alias("row"))
+    lines = lines.withColumn("place", place)
+    export = Window.partitionBy(F.regexp_replace("path", f"({_EXPORT_FOLDER}[^/]*)/.*", "$1"))
+    files = (
+        lines.groupBy("path", "own_name", "modified")
+        .agg(F.min("place").alias("header"))
+        .select("path", "header", F.max("modified").over(export).alias("landed"), _export_name())
+    )
+    options = _SYNTAX | {"columnNameOfCorruptRecord": "rejected_line"}
+    fields = schemas.schema(schema, rejected_line=schemas.STRING).toDDL()
+    cells = F.inline(F.array(F.from_csv("line", fields, options)))
+    return (
+        lookup(lines, files, "path", "inner")
+        .where((F.col("place") != F.col("header")) & (F.col("line") != ""))
+        .select("file_name", F.struct("landed", "path", "place").alias("arrival"), cells)
     )
 
 
@@ -74,14 +96,15 @@ def write_exports(
 
 def _export_name() -> Column:
     """The name of the export's folder if it came in parts, else that of the file."""
-    path, marker = F.col("_metadata.file_path"), "/file_name="
-    name = escaped = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
+    path = F.col("path")
+    name = escaped = F.substring_index(F.substring_index(path, _EXPORT_FOLDER, -1), "/", 1)
     # The name was escaped twice: to be a folder name, and as part of a URI.
     for _ in range(2):
         name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return (
-        F.when(~path.contains(marker), F.col("_metadata.file_name"))
+        F.when(~path.contains(_EXPORT_FOLDER), F.col("own_name"))
         .when(escaped.contains("%"), name)
         .when(escaped == _NO_NAME, "")
         .otherwise(escaped)
+        .alias("file_name")
     )

@@ -1,6 +1,6 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
@@ -31,10 +31,9 @@ class Folder:
         """Whether it lies on a local or network mount, as opposed to HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
-    def measure(self) -> tuple[int, int]:
-        """The number of files at or below the path, and their size in bytes."""
-        summary = self._fs.getContentSummary(self._at(""))
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._at("")).getLength()
 
     def names_in(self, subfolder: str) -> list[str]:
         """What ``subfolder`` holds; nothing if it does not exist."""
@@ -51,8 +50,11 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, content: str | bytes) -> None:
-        """Create a small file that readers see whole or not at all. It must not exist yet."""
+    def write_new(self, name: str, content: str | bytes) -> Callable[[], object]:
+        """Create a small file that readers see whole or not at all. It must not exist yet.
+
+        Returns a function that takes the file away again.
+        """
         draft = self._at(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -61,20 +63,23 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(f"{self / name} was written by another job")
+        return lambda: self._fs.delete(self._at(name), False)
 
-    def move_up(self, subfolder: str) -> None:
+    def move_up(self, subfolder: str) -> list[str]:
         """Move the data files of ``subfolder`` to the same relative places in this folder.
 
         Each file moves once, so a call that was interrupted can simply be repeated. Several move
-        at a time, because an object store copies a file to rename it.
+        at a time, because an object store copies a file to rename it. Returns what was moved.
         """
 
         def move(name: str) -> None:
             if not self._fs.rename(self._at(f"{subfolder}/{name}"), self._at(name)):
                 raise OSError(f"could not move {subfolder}/{name} into {self.path}")
 
+        names = list(self._to_move(subfolder)) if self.exists(subfolder) else []
         with ThreadPoolExecutor() as pool:
-            list(pool.map(move, list(self._to_move(subfolder))))
+            list(pool.map(move, names))
+        return names
 
     def _to_move(self, subfolder: str, below: str = "") -> Iterator[str]:
         """The files to move one by one, and the folders that are new here and can move whole."""
@@ -88,14 +93,25 @@ class Folder:
                 yield below + name
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a unique name, which lasts at most until the application ends."""
+class OwnFolder(Folder):
+    """A path with a new, unique name, which its maker may therefore discard."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._at(""), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that lasts at most until the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        super().__init__(spark, parent, prefix)
         self.create()
         self._fs.deleteOnExit(self._at(""))
 
     def discard(self) -> None:
-        self._fs.delete(self._at(""), True)
+        super().discard()
         self._fs.cancelDeleteOnExit(self._at(""))

@@ -8,9 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.events.kinds import EventKind
+from orderlake.events.kinds import ORDER, EventKind
 from orderlake.schemas import RAW_ARCHIVE
 from orderlake.session import defaults, job_defaults
+from orderlake.sources.compaction import OrderFolder
 from orderlake.sources.folder import Folder
 from orderlake.sources.store import Store
 from orderlake.sources.workspace import shared_folder
@@ -45,6 +46,10 @@ class Lake:
     def warehouse(self) -> Store:
         return self.store("warehouse")
 
+    @property
+    def orders(self) -> OrderFolder:
+        return OrderFolder(self.processed(ORDER), self.store("compacted"))
+
     def landing(self, name: str) -> str:
         return f"{self.root}/landing/{name}"
 
@@ -67,6 +72,8 @@ class Lake:
         return self.spark.read.schema(RAW_ARCHIVE).json(self.raw)
 
     def read_processed(self, kind: EventKind) -> DataFrame:
+        if kind is ORDER:
+            return self.orders.read()
         return self.spark.read.schema(kind.schema).parquet(self.processed(kind))
 
 

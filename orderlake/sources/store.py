@@ -7,21 +7,24 @@ deleted, and one job at a time writes to a store.
 """
 
 import json
+import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.sources.folder import Folder
 from orderlake.sources.tables import empty_table
 
-# This many appends are folded into one folder, as many of those into the next, and so on.
-# A table thus keeps few folders, and a row is rewritten only a few times in its life.
+# So many small folders of a similar size are folded into one. A row is thus rewritten only a few
+# times in its life, and only together with appends about as large as its own.
 FOLD_SIZE = 16
+_LARGE_FOLDER_BYTES = 2**30
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -95,38 +98,53 @@ class Change(Snapshot):
             if stored != table.schema.simpleString():
                 raise ValueError(f"{table.name} is stored with another schema: {stored}")
 
-    def add_folder(self, table: Table, level: int = 0) -> str:
+    def add_folder(self, table: Table) -> str:
         """Add a new folder to the table and return its path for the caller to write."""
         self.create_if_missing(table)
         folder = f"{table.name}/{self._manifest['version']}-{uuid4().hex}"
-        self._entry(table)["parts"].append({"folder": folder, "level": level})
+        self._entry(table)["parts"].append({"folder": folder})
         return self._root / folder
 
+    def keep_folders(self, table: Table, folders: Collection[str]) -> None:
+        """Take all other folders out of the table. Their files stay, for earlier snapshots."""
+        parts = self._entry(table)["parts"]
+        parts[:] = [part for part in parts if self._root / part["folder"] in folders]
+
     def clear(self, table: Table) -> None:
-        """Empty the table. Its files stay, for readers of earlier snapshots."""
-        self._entry(table)["parts"].clear()
+        self.keep_folders(table, ())
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back from their files."""
         self.clear(table)
-        return self._write(table, rows)
+        return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, merged among themselves if the table merges. Returns them as read back."""
-        written = self._write(table, rows)
-        parts = self._entry(table)["parts"]
-        while len(parts) >= FOLD_SIZE and parts[-FOLD_SIZE]["level"] == parts[-1]["level"]:
-            folded = self._scan(table, self.folders(table)[-FOLD_SIZE:])
-            level = parts[-1]["level"] + 1
-            del parts[-FOLD_SIZE:]
-            self._write(table, table.layout(folded), level)
-        return written
-
-    def _write(self, table: Table, rows: DataFrame, level: int = 0) -> DataFrame:
-        folder = self.add_folder(table, level)
+        folder = self.add_folder(table)
         rows.select(*table.schema.names).write.parquet(folder)
+        parts, n_bytes = self._entry(table)["parts"], Folder(self.spark, folder).size()
+        if n_bytes < _LARGE_FOLDER_BYTES:
+            tier = parts[-1]["tier"] = int(math.log(n_bytes + 1, FOLD_SIZE))
+            alike = [self._root / part["folder"] for part in parts if part.get("tier") == tier]
+            if len(alike) >= FOLD_SIZE:
+                self._replace_folders(table, alike, self._scan(table, alike))
         return self._scan(table, [folder])
 
+    def rewrite(
+        self, table: Table, concerned: Column, transform: Transform
+    ) -> tuple[DataFrame, DataFrame]:
+        """Transform the folders with a ``concerned`` row. Returns their rows before and after."""
+        name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        holders = self.read(table).where(concerned).select(name).distinct()
+        names = {name for (name,) in holders.collect()}
+        folders = [folder for folder in self.folders(table) if folder.rpartition("/")[2] in names]
+        before = self._scan(table, folders)
+        return before, self._replace_folders(table, folders, transform(before))
+
+    def _replace_folders(self, table: Table, folders: list[str], rows: DataFrame) -> DataFrame:
+        self.keep_folders(table, set(self.folders(table)) - set(folders))
+        return self.append(table, table.layout(rows))
+
 
 class Store:
     """A folder of tables that are published together."""

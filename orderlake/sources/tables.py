@@ -42,8 +42,3 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
-
-
-def count_files(table: DataFrame) -> int:
-    """How many files a table is read from. ``inputFiles`` would fetch their names one by one."""
-    return len(table._jdf.inputFiles())

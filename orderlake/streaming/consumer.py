@@ -1,6 +1,7 @@
 """The bus consumer: a raw archive, and clean order, item and payment tables."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.events.decoding import is_kind, processed_rows, valid_events
 from orderlake.events.kinds import KINDS, EventKind
-from orderlake.schemas import BIGINT, EVENT_KEY, INT, STRING, TIME, schema
+from orderlake.schemas import EVENT_KEY
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake, write_processed
-from orderlake.sources.store import Store, evenly
+from orderlake.sources.store import evenly
 from orderlake.streaming import runner
-from orderlake.streaming.dedup import drop_recent_repeats, first_arrivals
-from orderlake.streaming.sinks import add_files_once, cached
+from orderlake.streaming.dedup import first_arrivals
+from orderlake.streaming.sinks import FileSink, cached
 
 # How often a consumer that is left running writes its tables.
 LIVE_INTERVAL = "5 seconds"
 
-RECENT_EVENTS = schema(
-    event_type=STRING,
-    order_id=STRING,
-    line_no=INT,
-    sequence_number=BIGINT,
-    arrival_ts=TIME,
-    payload=STRING,
-)
-
 
 def start_consumer(
-    bus: DataFrame, lake: Lake, every: str | None = LIVE_INTERVAL, shared_read: bool = False
+    bus: DataFrame,
+    lake: Lake,
+    every: str | None = LIVE_INTERVAL,
+    shared_read: bool = False,
+    catalog: Catalog | None = None,
 ) -> Iterator[StreamingQuery]:
     """Start all four sinks; hand the result to ``runner.run``.
 
@@ -44,7 +41,7 @@ def start_consumer(
         raise ValueError(f"{lake.root} was begun with shared_read={not shared_read}")
     yield start_raw_archive(bus, lake, every)
     for kinds in chosen:
-        yield start_processed(bus, lake, *kinds, every=every)
+        yield start_processed(bus, lake, *kinds, every=every, catalog=catalog)
 
 
 def start_raw_archive(bus: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -54,20 +51,22 @@ def start_raw_archive(bus: DataFrame, lake: Lake, every: str | None = None) -> S
 
 
 def start_processed(
-    bus: DataFrame, lake: Lake, *kinds: EventKind, every: str | None = None
+    bus: DataFrame,
+    lake: Lake,
+    *kinds: EventKind,
+    every: str | None = None,
+    catalog: Catalog | None = None,
 ) -> StreamingQuery:
     """Append the first valid event of every business key to the processed tables of ``kinds``."""
     events = valid_events(bus, *kinds)
     key = kinds[0].key if len(kinds) == 1 else EVENT_KEY
     stored = {name for kind in kinds for name in kind.schema.names} - set(key)
     fresh = first_arrivals(events, key, [name for name in events.columns if name in stored])
+    sinks = {kind: processed_sink(lake, kind, catalog) for kind in kinds}
 
     def write_table(batch: DataFrame, batch_id: int, kind: EventKind) -> None:
         # Left running, a file per state partition and batch would soon be millions of files.
-        rows = processed_rows(evenly(batch) if every else batch, kind)
-        add_files_once(
-            rows, batch_id, lake.processed(kind), lambda new, path: write_processed(new, kind, path)
-        )
+        sinks[kind].add(processed_rows(evenly(batch) if every else batch, kind), batch_id)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if len(kinds) == 1:
@@ -77,27 +76,17 @@ def start_processed(
             for kind in kinds:
                 write_table(batch.where(is_kind(kind)), batch_id, kind)
 
-    for kind in kinds:
-        Folder(lake.spark, lake.processed(kind)).create()
     return runner.start(runner.for_each_batch(fresh, write_batch), _checkpoint(lake, kinds), every)
 
 
-def start_recent_dedup(
-    bus: DataFrame, store: Store, every: str | None = None, memory: str = "1 hour"
-) -> StreamingQuery:
-    """Append valid events to a folder of ``store``, unless their key came within ``memory``.
-
-    The consumer remembers keys for ever. This sink's state stays bounded instead, at the price
-    of letting a much later copy through.
-    """
-    events = valid_events(bus).select(*RECENT_EVENTS.names)
-    writer = drop_recent_repeats(events, EVENT_KEY, memory).writeStream.format("parquet")
-    return runner.start(writer.option("path", store.root / "events"), store.checkpoint, every)
-
-
-def read_recent_events(store: Store) -> DataFrame:
-    """All events that ``start_recent_dedup`` has let through."""
-    return store.spark.read.schema(RECENT_EVENTS).parquet(store.root / "events")
+def processed_sink(lake: Lake, kind: EventKind, catalog: Catalog | None = None) -> FileSink:
+    """The way into a processed table. A ``catalog`` shows each batch as soon as it is added."""
+    return FileSink(
+        lake.spark,
+        lake.processed(kind),
+        lambda rows, path: write_processed(rows, kind, path),
+        catalog and partial(catalog.show_new_files, kind.table),
+    )
 
 
 def _checkpoint(lake: Lake, kinds: tuple[EventKind, ...]) -> str:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import to_instant, utc_now
-from orderlake.session import shuffle_partitions
+from orderlake.functions.times import utc_now
+from orderlake.sources.bus import arrival_order
 
 
 def first_arrivals(events: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -17,36 +17,15 @@ def first_arrivals(events: DataFrame, key: Sequence[str], values: Sequence[str])
     are read. It reports a key in every batch that has a copy, so only keys that no other batch
     has seen are passed on. ``ingested_at`` is that batch's processing time.
     """
+    order = arrival_order(events)
     return (
-        events.select(*key, *values, "sequence_number", utc_now().alias("_batch_time"))
+        events.select(*key, *values, order, utc_now().alias("_batch_time"))
         .groupBy(*key)
         .agg(
-            F.min_by(F.struct(*values), "sequence_number").alias("_first"),
+            F.min_by(F.struct(*values), order).alias("_first"),
             F.min("_batch_time").alias("ingested_at"),
             F.max("_batch_time").alias("_last_seen"),
         )
         .where(F.col("ingested_at") == F.col("_last_seen"))
         .select(*key, "_first.*", "ingested_at")
     )
-
-
-def drop_recent_repeats(events: DataFrame, key: Sequence[str], memory: str) -> DataFrame:
-    """Emit an event unless its key is remembered, which it is for ``memory`` or a little longer.
-
-    The clock is arrival time. The payload's own time mixes purchase times with future deadlines
-    and would have valid events dropped. Arrival times must not run backwards by more than
-    ``memory`` between batches. Copies are first thinned out in separate lanes, so a retry
-    storm on one key reaches the final task as at most one record per lane.
-    """
-    lanes = shuffle_partitions(events.sparkSession)
-    helpers = {
-        "_arrival": to_instant("arrival_ts"),
-        "_lane": F.pmod(F.xxhash64("sequence_number"), F.lit(lanes)),
-    }
-    return (
-        events.withColumns(helpers)
-        .withWatermark("_arrival", memory)
-        .dropDuplicatesWithinWatermark([*key, "_lane"])
-        .dropDuplicatesWithinWatermark(list(key))
-        .drop(*helpers)
-    )

@@ -9,31 +9,39 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.lake import Lake
 from orderlake.streaming import runner
 from orderlake.streaming.consumer import LIVE_INTERVAL, start_consumer
 from orderlake.streaming.staging import start_staging
+from orderlake.warehouse.arrivals import Tracked
 from orderlake.warehouse.refresh import is_up_to_date, refresh
 from orderlake.warehouse.staged import Staged
 
 REFRESH_SECONDS = 300
 
 
-def sync_once(bus: DataFrame, lake: Lake) -> None:
+def sync_once(
+    bus: DataFrame, lake: Lake, catalog: Catalog | None = None, whole_star: bool = True
+) -> None:
     """Carry everything that has arrived through all layers, one after the other.
 
     Each layer remembers how far it got, so the call can be repeated after a stop at any point.
     """
     runner.run(start_consumer(bus, lake, every=None))
     runner.run(start_staging(lake))
-    refresh_from_staging(lake)
+    refresh_from_staging(lake, whole_star)
+    if catalog:
+        catalog.register()
 
 
-def refresh_from_staging(lake: Lake) -> None:
-    """Refresh the warehouse as of today, unless it already reflects all of staging."""
-    staged = Staged(lake.spark, lake.staging)
-    if not is_up_to_date(lake.warehouse, staged):
-        refresh(lake.warehouse, staged, datetime.now(UTC).date(), deduplicate=True)
+def refresh_from_staging(lake: Lake, whole_star: bool = True) -> bool:
+    """Refresh the warehouse as of today, and tell whether there was anything to do."""
+    staged = Tracked.of(Staged(lake.spark, lake.staging))
+    if is_due := not is_up_to_date(lake.warehouse.snapshot(), staged, whole_star):
+        today = datetime.now(UTC).date()
+        refresh(lake.warehouse, staged, today, deduplicate=True, whole_star=whole_star)
+    return is_due
 
 
 @dataclass(frozen=True)
@@ -54,18 +62,29 @@ class Deployment:
         runner.watch(self.streams, self.refresh_seconds)
         refresh_from_staging(self.lake)
 
-    def catch_up(self) -> None:
-        """Wait until all that has arrived is staged, and load it."""
+    def catch_up(self) -> bool:
+        """Wait until all that has arrived is staged, load it, and tell whether there was any."""
         for stream in self.streams:
             stream.processAllAvailable()
-        refresh_from_staging(self.lake)
+        return refresh_from_staging(self.lake)
+
+    def wait_until_quiet(self) -> None:
+        """Catch up once per interval, until one passes in which nothing arrives."""
+        while self.catch_up():
+            runner.watch(self.streams, self.refresh_seconds)
 
 
 @contextmanager
 def deployed(
-    bus: DataFrame, lake: Lake, every: str = LIVE_INTERVAL, refresh_seconds: float = REFRESH_SECONDS
+    bus: DataFrame,
+    lake: Lake,
+    every: str = LIVE_INTERVAL,
+    refresh_seconds: float = REFRESH_SECONDS,
+    catalog: Catalog | None = None,
 ) -> Iterator[Deployment]:
-    """Keep all layers running side by side for the length of a block."""
-    layers = chain(start_consumer(bus, lake, every), start_staging(lake, every))
-    with runner.running(layers) as streams:
+    """Keep all layers running side by side, and a ``catalog`` current, during a block."""
+    if catalog:
+        catalog.register()
+    consumer = start_consumer(bus, lake, every, catalog=catalog)
+    with runner.running(chain(consumer, start_staging(lake, every, catalog))) as streams:
         yield Deployment(lake, streams, refresh_seconds)

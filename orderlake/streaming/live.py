@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.sources.store import Store, Table
-from orderlake.streaming import consumer, monitors, order_tracking
+from orderlake.streaming import monitors, order_tracking, recent
 
 
 class LiveTable(NamedTuple):
@@ -28,7 +28,7 @@ def live_tables(data_dir: str) -> dict[str, LiveTable]:
     start_category_sales = partial(monitors.start_category_sales, data_dir=data_dir)
     return {
         "bad_events": stored(monitors.start_bad_events, monitors.BAD_EVENTS),
-        "recent_events": LiveTable(consumer.start_recent_dedup, consumer.read_recent_events),
+        "recent_events": stored(recent.start_recent_dedup, recent.RECENT_EVENTS),
         "event_counts": stored(monitors.start_event_counts, monitors.EVENT_COUNTS),
         "key_sessions": LiveTable(monitors.start_key_activity, monitors.key_sessions),
         "sliding_payments": stored(monitors.start_sliding_payments, monitors.SLIDING_PAYMENTS),

@@ -2,33 +2,57 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.sources.folder import Folder
+from orderlake.sources.folder import Folder, OwnFolder
 from orderlake.sources.store import Change, Store, Table
 from orderlake.streaming import runner
 
 
-def add_files_once(
-    batch: DataFrame, batch_id: int, path: str, write: Callable[[DataFrame, str], None]
-) -> None:
-    """Add a batch's files to a plain folder, so that no reader ever finds a row in two files.
+class FileSink:
+    """Adds batches to a plain folder, so that no reader ever finds a row in two files.
 
-    ``write`` puts them in a hidden subfolder. A receipt then settles which attempt counts,
-    and only that attempt's files are moved into view, by this run or by the next.
+    ``write`` puts a batch in a hidden subfolder. A receipt then settles which attempt counts, and
+    only that attempt's files are moved into view, by this run or by the next. The sink tidies its
+    own emptied subfolders away, and each of its receipts once a later batch shows that it is done.
+    ``announce`` is told the partition folders that got new files.
     """
-    folder = Folder(batch.sparkSession, path)
-    receipt = f"_batches/{batch_id}"
-    if folder.exists(receipt):
-        _drain(batch)
-    else:
-        attempt = f"_incoming/{uuid4().hex}"
-        write(batch, folder / attempt)
-        folder.write_new(receipt, attempt)
-    folder.move_up(folder.read_text(receipt))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        write: Callable[[DataFrame, str], None],
+        announce: Callable[[set[str]], None] | None = None,
+    ):
+        self._folder, self._write, self._announce = Folder(spark, path), write, announce
+        self._withdraw_last_receipt = lambda: None
+        self._folder.create()
+
+    def add(self, batch: DataFrame, batch_id: int | str) -> None:
+        """Add a batch unless it is there already."""
+        if self.finish(batch_id):
+            _drain(batch)
+            return
+        attempt = OwnFolder(batch.sparkSession, self._folder.path, "_incoming")
+        self._write(batch, attempt.path)
+        self._withdraw_last_receipt()
+        self._withdraw_last_receipt = self._folder.write_new(f"_batches/{batch_id}", attempt.name)
+        self._reveal(attempt.name)
+        attempt.discard()
+
+    def finish(self, batch_id: int | str) -> bool:
+        """Whether a batch has a receipt. If so, its files that are still hidden are revealed."""
+        if has_receipt := self._folder.exists(f"_batches/{batch_id}"):
+            self._reveal(self._folder.read_text(f"_batches/{batch_id}"))
+        return has_receipt
+
+    def _reveal(self, attempt: str) -> None:
+        moved = self._folder.move_up(attempt)
+        if self._announce:
+            self._announce({name.partition("/")[0] for name in moved if "=" in name})
 
 
 def start_changing(

@@ -5,6 +5,7 @@ Each copy is a file stream, whose checkpoint is the ledger of the files already
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from orderlake import schemas
 from orderlake.events.kinds import KINDS, EventKind
 from orderlake.functions.times import day_of, utc_now
 from orderlake.operators.keys import keys_after
-from orderlake.sources.csv_files import stream_exports
+from orderlake.sources.catalog import Catalog
+from orderlake.sources.csv_files import parse_exports, stream_export_lines
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import NEVER_TOO_OLD, empty_table, table_path
 from orderlake.streaming import runner
-from orderlake.streaming.sinks import add_files_once, cached
+from orderlake.streaming.sinks import FileSink, cached
 
 REJECTED_LINES = schemas.schema(file_name=schemas.STRING, line=schemas.STRING)
 
@@ -46,12 +48,14 @@ PRODUCT_EXPORT = Export("products", schemas.PRODUCT_FILE)
 EXPORTS = (CUSTOMER_EXPORT, PRODUCT_EXPORT)
 
 
-def start_staging(lake: Lake, every: str | None = None) -> Iterator[StreamingQuery]:
+def start_staging(
+    lake: Lake, every: str | None = None, catalog: Catalog | None = None
+) -> Iterator[StreamingQuery]:
     """Start the copies into all five staging tables; hand the result to ``runner.run``."""
     for kind in KINDS:
         yield start_processed_copy(lake, kind, every)
     for export in EXPORTS:
-        yield start_export_copy(lake, export, every)
+        yield start_export_copy(lake, export, every, catalog)
 
 
 def start_processed_copy(lake: Lake, kind: EventKind, every: str | None = None) -> StreamingQuery:
@@ -63,33 +67,39 @@ def start_processed_copy(lake: Lake, kind: EventKind, every: str | None = None)
     return runner.start(writer.option("path", target), lake.checkpoint(kind.staging_table), every)
 
 
-def start_export_copy(lake: Lake, export: Export, every: str | None = None) -> StreamingQuery:
+def start_export_copy(
+    lake: Lake, export: Export, every: str | None = None, catalog: Catalog | None = None
+) -> StreamingQuery:
     """Append the lines of CSV files to their staging table, or to quarantine if they do not fit.
 
-    ``load_seq`` rises from load to load, and within one by file name and place in the file.
+    ``load_seq`` rises from load to load, and within one in the order in which the files landed.
     """
     source = lake.landing(export.name)
     target = _prepare(lake, source, export.staging_table, export.staging_schema)
-    Folder(lake.spark, lake.quarantine(export.name)).create()
     rejected = F.col("rejected_line")
 
     def write_accepted(lines: DataFrame, path: str) -> None:
         last = read_staged_export(lake, export).select(F.coalesce(F.max("load_seq"), F.lit(0)))
         stamp = {"load_seq": keys_after(last.scalar()), "load_date": day_of(utc_now())}
-        in_order = lines.where(rejected.isNull()).orderBy("path", "block_start", "place")
+        in_order = lines.where(rejected.isNull()).orderBy("arrival")
         in_order.withColumns(stamp).select(*export.staging_schema.names).write.parquet(path)
 
     def write_rejected(lines: DataFrame, path: str) -> None:
         bad_lines = lines.where(rejected.isNotNull()).select("file_name", rejected.alias("line"))
         bad_lines.write.parquet(path)
 
+    announce = catalog and partial(catalog.show_new_files, export.name)
+    sinks = (
+        FileSink(lake.spark, lake.quarantine(export.name), write_rejected),
+        FileSink(lake.spark, target, write_accepted, announce),
+    )
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("place", F.monotonically_increasing_id())) as lines:
-            add_files_once(lines, batch_id, lake.quarantine(export.name), write_rejected)
-            add_files_once(lines, batch_id, target, write_accepted)
+        with cached(parse_exports(batch, export.file_schema)) as lines:
+            for sink in sinks:
+                sink.add(lines, batch_id)
 
-    stream = stream_exports(lake.spark, source, export.file_schema)
-    writer = runner.for_each_batch(stream, write_batch)
+    writer = runner.for_each_batch(stream_export_lines(lake.spark, source), write_batch)
     return runner.start(writer, lake.checkpoint(export.staging_table), every)
 
 

@@ -7,30 +7,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from orderlake.events.kinds import ITEM, PAYMENT
+from orderlake.events.kinds import KINDS
+from orderlake.events.replay import REPLAYED
 from orderlake.schemas import STAGING_TABLES
-from orderlake.sources.compaction import read_orders
 from orderlake.sources.lake import Lake
 from orderlake.sources.tables import read_table
 from orderlake.streaming.live import live_tables
-from orderlake.warehouse.dimensions import calendar
 from orderlake.warehouse.refresh import STAR_TABLES
-from orderlake.warehouse.staged import Staged
-from orderlake.warehouse.tables import DIM_DATE, REFRESH_LOG
+from orderlake.warehouse.tables import REFRESH_LOG
 
 
 def table_readers(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
     """How to read each table. Those of the star schema all come from one published refresh."""
     star = lake.warehouse.snapshot()
-    live = live_tables(lake.staging)
+    live, replayed = live_tables(lake.staging), lake.store("replayed")
     return {
         "raw_events": lake.read_raw,
-        "orders": partial(read_orders, lake),
-        "items": partial(lake.read_processed, ITEM),
-        "payments": partial(lake.read_processed, PAYMENT),
+        **{kind.table: partial(lake.read_processed, kind) for kind in KINDS},
+        **{f"replayed_{table.name}": partial(replayed.read, table) for table in REPLAYED.values()},
         **{name: partial(read_table, lake.spark, lake.staging, name) for name in STAGING_TABLES},
         **{table.name: partial(star.read, table) for table in (*STAR_TABLES, REFRESH_LOG)},
-        DIM_DATE.name: lambda: calendar(Staged(lake.spark, lake.staging).orders),
         **{name: partial(table.read, lake.live(name)) for name, table in live.items()},
     }
 

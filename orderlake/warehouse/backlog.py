@@ -1,101 +1,71 @@
-"""Finding the staged items that the fact lacks, without comparing all of staging with all of it.
+"""Finding the staged items that a fact lacks, without comparing all of staging with all of it.
 
-Staging is never emptied, so nearly all of its items were loaded long ago. Each load therefore
-leaves a mark in ingestion time, and stores the unloaded items behind it as ``WAITING_ITEMS``. The
-next load looks at the items from the mark on, and at the waiting ones that may have become ready.
+Staging is never emptied, so nearly all of its items were loaded long ago. A load looks at the
+items that have arrived since the last (see ``arrivals``), and stores those that it cannot take
+yet as waiting. It is the same at every size.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup, prefilter
-from orderlake.schemas import ITEM_KEY, TIME
-from orderlake.sources.store import Change
-from orderlake.sources.workspace import materialize
-from orderlake.warehouse.staged import Staged
-from orderlake.warehouse.tables import FACT_TRANSACTIONS, WAITING_ITEMS
-
-# Up to this many fact rows, comparing everything is quicker than keeping track.
-_SHORT_HISTORY = 1_000_000
-# Filtering the history ahead of a join pays off when it is this many times the size of the load.
-_HISTORY_FACTOR = 4
+from orderlake.operators.joins import Scope, lookup
+from orderlake.schemas import ITEM_KEY, ITEMS
+from orderlake.sources.store import Change, Table
+from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.tables import KeyedTable
+from orderlake.warehouse.writing import append_rows
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """Staged ``items``. If they are a small part of the history, ``at_most`` bounds their rows."""
+    """The staged ``items`` that are not in ``fact`` and may be ready for it."""
 
+    change: Change
+    fact: KeyedTable
     items: DataFrame
-    at_most: int | None = None
-
-    def narrow(self, history: DataFrame, *on: str) -> DataFrame:
-        """Cut a table down for a join with the items, so that the rest of it is not shuffled."""
-        if self.at_most is None:
-            return history
-        return prefilter(history, self.items, *on, n_rows=self.at_most)
-
-
-@dataclass(frozen=True)
-class _Growth:
-    """Which rows of a staged table are new to this load, and which will be old to the next."""
-
-    is_new: Column
-    is_behind_mark: Column
-    n_new: int
-    n_rows: int
-
-
-def take_backlog(change: Change, staged: Staged, new_members: bool = True) -> Backlog:
-    """The staged item rows that are not in the fact and may be ready for it. Moves the marks.
-
-    Some items wait for ever. Unless a dimension has ``new_members``, only a new order row can make
-    a waiting item ready, so the others are left alone.
-    """
-    if change.notes(FACT_TRANSACTIONS).get("n_rows", 0) <= _SHORT_HISTORY:
-        return Backlog(_unloaded(change, Backlog(staged.items)))
-
-    marks = change.notes(WAITING_ITEMS)
-    items = _move_mark(staged.items, marks.setdefault("items", {}))
-    orders = _move_mark(staged.orders, marks.setdefault("orders", {}))
-    wake_all = new_members or items.n_new == items.n_rows
-    waiting = change.read(WAITING_ITEMS).where(~items.is_new)
-    if not wake_all:
-        new_orders = staged.orders.where(orders.is_new)
-        waiting = prefilter(waiting, new_orders, "order_id", n_rows=orders.n_new)
+    scope: Scope
+    has_all_waiting: bool
 
-    size = items.n_new + waiting.count()
-    at_most = size if size * _HISTORY_FACTOR <= items.n_rows else None
-    candidates = waiting.unionByName(staged.items.where(items.is_new))
-    due = materialize(_unloaded(change, Backlog(candidates, at_most)))
-    if wake_all:
-        change.replace(WAITING_ITEMS, due.where(items.is_behind_mark))
-    else:
-        change.append(WAITING_ITEMS, due.where(items.is_behind_mark & items.is_new))
-    return Backlog(due, at_most)
+    def load(self, rows: DataFrame) -> DataFrame:
+        """Append the fact rows made of these items, and leave the others waiting."""
+        written = append_rows(self.change, self.fact, rows)
+        left = _not_among(self.items, written)
+        if self.has_all_waiting:
+            self.change.replace(waiting_for(self.fact), left)
+        else:
+            self.change.append(waiting_for(self.fact), left.where("is_new"))
+        return written
 
 
-def _unloaded(change: Change, candidates: Backlog) -> DataFrame:
-    loaded = candidates.narrow(change.read(FACT_TRANSACTIONS), *ITEM_KEY).select(*ITEM_KEY)
-    return lookup(candidates.items, loaded.distinct(), ITEM_KEY, "left_anti")
+def waiting_for(fact: Table) -> Table:
+    """The items that loads could not put in ``fact``. Some may have entered it since."""
+    return Table(f"{fact.name}_waiting", ITEMS)
 
 
-def _move_mark(rows: DataFrame, mark: dict) -> _Growth:
-    """Move ``mark`` to the newest row.
+def take_backlog(change: Change, fact: KeyedTable, staged: Tracked, members: list) -> Backlog:
+    """The new items and the waiting ones that may have become ready. Moves the fact's marks.
 
-    A backfill can add rows behind the old mark. That shows in their number, and then every row
-    counts as new once more.
+    ``members`` stands for the customers and products known, and must change whenever one is
+    added, by whichever job. Some items wait for ever, so while it stays what the fact last saw,
+    only those with a new order row are looked at again.
     """
-    ingested = F.col("ingested_at")
-    is_old = ingested < F.lit(mark.get("time")).cast(TIME)
-    n_rows, n_old, n_behind, newest = rows.agg(
-        F.count("*"),
-        F.count_if(is_old),
-        F.count_if(ingested < rows.select(F.max(ingested)).scalar()),
-        F.max(ingested).cast("string"),
-    ).first()
-    if not n_old or n_old != mark["n_behind"]:
-        is_old, n_old = F.lit(False), 0
-    mark.update(time=newest, n_behind=n_behind)
-    return _Growth(~is_old, ingested < F.lit(newest).cast(TIME), n_rows - n_old, n_rows)
+    notes = change.notes(fact)
+    new = staged.arrivals("items", notes.get("seen"))
+    has_all_waiting = new.are_all or members != notes["members"]
+    items, scope = new.rows.withColumn("is_new", F.lit(True)), Scope()
+    if not new.are_all:
+        waiting = change.read(waiting_for(fact)).withColumn("is_new", F.lit(False))
+        if not has_all_waiting:
+            orders = staged.arrivals("orders", notes["seen"]).rows.select("order_id")
+            waiting = Scope.of(orders).narrow(waiting, "order_id")
+        scope = Scope.of(items.unionByName(waiting))
+        items = scope.rows
+    notes.update(seen=staged.marks, members=members)
+    unloaded = _not_among(items, scope.narrow(change.read(fact), *ITEM_KEY))
+    return Backlog(change, fact, unloaded, scope, has_all_waiting)
+
+
+def _not_among(items: DataFrame, loaded: DataFrame) -> DataFrame:
+    return lookup(items, loaded.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_anti")

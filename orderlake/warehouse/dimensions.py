@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.times import date_key, day_of
 from orderlake.operators import versioning
+from orderlake.operators.dedup import last_per_key
+from orderlake.operators.joins import Scope
+from orderlake.schemas import PAYMENT_TERMS, TIME
 from orderlake.sources.store import Change, Snapshot
 from orderlake.warehouse import tables
-from orderlake.warehouse.writing import ConstraintError, append_rows, replace_versions
+from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.writing import ConstraintError, append_revisions, append_rows, replace_rows
 
 
 @dataclass(frozen=True, eq=False)
@@ -19,6 +23,7 @@ class Dimension:
     """A type-2 dimension: a change in a ``tracked`` column gives the entity a new version."""
 
     table: tables.KeyedTable
+    source: str
     entity: str
     tracked: tuple[str, ...]
     renames: Mapping[str, str] = field(default_factory=dict)
@@ -31,6 +36,16 @@ class Dimension:
         """
         self._apply(versioning.expire_and_insert, change, staged, day)
 
+    def load_latest(self, change: Change, staged: Tracked, day: date) -> None:
+        """``load`` each entity's latest staged row, looking only at entities with new rows."""
+        new = staged.arrivals(self.source, change.notes(self.table).get("seen"))
+        if not new.are_none:
+            scope = Scope() if new.are_all else Scope.of(new.rows)
+            rows = scope.narrow(getattr(staged, self.source), self.entity)
+            latest = last_per_key(rows, [self.entity], "load_seq")
+            self._apply(versioning.expire_and_insert, change, latest, day, scope)
+        change.notes(self.table)["seen"] = staged.marks
+
     def upsert(self, change: Change, latest: DataFrame, day: date) -> None:
         """Like ``load`` for one row per entity, but untracked columns are updated in place."""
         self._apply(versioning.upsert, change, latest, day)
@@ -38,35 +53,55 @@ class Dimension:
     def current_keys(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(self.table).where("is_current").select(self.entity, self.table.key)
 
-    def _apply(self, rule: Callable, change: Change, staged: DataFrame, day: date) -> None:
+    def attributes(self, staged: DataFrame) -> DataFrame:
+        """The columns of staged rows that the dimension stores, under its names."""
         staged = staged.withColumnsRenamed(dict(self.renames))
-        attributes = staged.select(*[n for n in staged.columns if n in self.table.schema.names])
-        versions = rule(change.read(self.table), attributes, self.entity, self.tracked, day)
-        replace_versions(change, self.table, versions)
+        return staged.select(*[name for name in staged.columns if name in self.table.schema.names])
+
+    def _apply(
+        self, rule: Callable, change: Change, staged: DataFrame, day: date, scope: Scope = Scope()
+    ) -> None:
+        stored = change.read(self.table, lambda rows: scope.narrow(rows, self.entity))
+        versions = rule(stored, self.attributes(staged), self.entity, self.tracked, day)
+        append_revisions(change, self.table, versions)
+        change.notes(self.table).pop("seen", None)
 
 
-CUSTOMER = Dimension(tables.DIM_CUSTOMER, "customer_id", ("customer_city", "customer_state"))
+CUSTOMER = Dimension(
+    tables.DIM_CUSTOMER, "customers", "customer_id", ("customer_city", "customer_state")
+)
 PRODUCT = Dimension(
-    tables.DIM_PRODUCT, "product_id", ("product_category_name",), tables.PRODUCT_RENAMES
+    tables.DIM_PRODUCT, "products", "product_id", ("product_category_name",), tables.PRODUCT_RENAMES
 )
 
 
 def backfill_customer_history(change: Change, daily_customers: DataFrame) -> None:
     """Rebuild all customer versions from one row per customer and load date."""
     versions = versioning.history(daily_customers, CUSTOMER.entity, CUSTOMER.tracked, "load_date")
-    stored = replace_versions(change, tables.DIM_CUSTOMER_HISTORY, versions)
+    stored = replace_rows(change, tables.DIM_CUSTOMER_HISTORY, versions)
     per_customer = stored.groupBy("customer_id").agg(F.count_if("is_current").alias("n_current"))
     if wrong := per_customer.where(F.col("n_current") != 1).first():
         raise ConstraintError(f"customer {wrong.customer_id} has {wrong.n_current} current rows")
 
 
-def load_payment_terms(change: Change, payments: DataFrame, load_no: int) -> None:
+def load_payment_terms(change: Change, staged: Tracked) -> None:
     """Add the combinations of payment type and installments that the dimension lacks."""
-    terms = ["payment_type", "payment_installments"]
-    seen = payments.groupBy(*terms).agg(F.min("ingested_at").alias("first_seen_at"))
-    known = change.read(tables.DIM_PAYMENTS)
-    new = seen.join(known, [seen[name].eqNullSafe(known[name]) for name in terms], "left_anti")
-    append_rows(change, tables.DIM_PAYMENTS, new.withColumn("load_no", F.lit(load_no)))
+    notes, known = change.notes(tables.DIM_PAYMENTS), change.read(tables.DIM_PAYMENTS)
+    payments = staged.arrivals("payments", notes.get("seen")).rows
+    notes.update(seen=staged.marks, n_loads=notes.get("n_loads", 0) + 1)
+    seen = payments.groupBy(*PAYMENT_TERMS).agg(F.min("ingested_at").alias("first_seen_at"))
+    new = seen.join(known, [seen[n].eqNullSafe(known[n]) for n in PAYMENT_TERMS], "left_anti")
+    append_rows(change, tables.DIM_PAYMENTS, new.withColumn("load_no", F.lit(notes["n_loads"])))
+
+
+def extend_calendar(change: Change, staged: Tracked) -> None:
+    """Make the date dimension reach the days of the new orders too."""
+    notes = change.notes(tables.DIM_DATE)
+    orders = staged.arrivals("orders", notes.get("seen")).rows
+    day = F.col("calendar_date").cast(TIME)
+    known = change.read(tables.DIM_DATE).select(day.alias("purchase_ts"))
+    change.replace(tables.DIM_DATE, calendar(orders.unionByName(known, allowMissingColumns=True)))
+    notes["seen"] = staged.marks
 
 
 def calendar(orders: DataFrame) -> DataFrame:

@@ -8,62 +8,99 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import to_amount, total, total_or_zero
 from orderlake.functions.times import date_key, delivery_measures
 from orderlake.operators.dedup import first_per_key
-from orderlake.operators.joins import left_join_many, lookup
+from orderlake.operators.joins import Scope, left_join_many, lookup, prefilter
 from orderlake.operators.ordered import with_row_numbers
-from orderlake.schemas import ITEM_KEY, ORDER_KEY
+from orderlake.schemas import ITEM_KEY, ORDER_KEY, PAYMENT_KEY, PAYMENT_TERMS
 from orderlake.sources.store import Change
+from orderlake.sources.tables import union_all
+from orderlake.sources.workspace import materialize
+from orderlake.warehouse.arrivals import Tracked
 from orderlake.warehouse.backlog import take_backlog
 from orderlake.warehouse.staged import Staged
-from orderlake.warehouse.tables import FACT_ITEM_PAYMENTS, FACT_TRANSACTIONS, ITEM_KEYS
-from orderlake.warehouse.writing import append_keyed_rows, append_rows, last_key
+from orderlake.warehouse.tables import (
+    DIM_PAYMENTS,
+    FACT_ITEM_PAYMENTS,
+    FACT_ORDERS,
+    FACT_TRANSACTIONS,
+    ITEM_KEYS,
+)
+from orderlake.warehouse.writing import append_keyed_rows, last_key
 
 
 def load_transactions(
     change: Change,
-    staged: Staged,
+    staged: Tracked,
     customer_keys: DataFrame,
     product_keys: DataFrame,
+    members: list,
     day: date,
     deduplicate: bool = False,
-    new_members: bool = True,
-) -> None:
-    """Append the staged items that no earlier load took.
+) -> DataFrame:
+    """Append the staged items that no earlier load took, and return the new fact rows.
 
     An item waits in staging until its order, customer and product are all there. It takes the
     payment whose number equals its line number, and never changes once loaded. Ids with several
     keys multiply. So do repeated staged rows, unless ``deduplicate`` keeps only the first.
-    ``new_members`` tells whether the keys may cover ids that they did not at the last load.
+    ``members`` must change whenever the keys come to cover another id.
     """
-    backlog = take_backlog(change, staged, new_members)
-    orders = backlog.narrow(staged.orders, *ORDER_KEY)
-    payments = backlog.narrow(_by_paired_item(staged.payments), *ITEM_KEY)
+    backlog = take_backlog(change, FACT_TRANSACTIONS, staged, members)
+    scope = backlog.scope
+    orders = order_columns(staged.orders, scope, deduplicate)
+    if scope.rows is not None:
+        orders = materialize(orders)
+        customer_keys = prefilter(customer_keys, orders, "customer_id")
+    # Orders trade their customer id for a short key before they fan out to their items.
+    orders = lookup(orders, customer_keys, "customer_id", "inner")
+    items = item_columns(backlog.items, staged.payments, scope, deduplicate)
+    items = lookup(items, scope.narrow(product_keys, "product_id"), "product_id", "inner")
+    rows = lookup(items, orders, "order_id", "inner")
+    return backlog.load(rows.withColumn("loaded_on", F.lit(day)))
+
+
+def order_columns(
+    orders: DataFrame, scope: Scope = Scope(), deduplicate: bool = False
+) -> DataFrame:
+    """What the item fact takes from the staged orders of the items in ``scope``."""
+    orders = scope.narrow(orders, *ORDER_KEY)
     if deduplicate:
         orders = first_per_key(orders, ORDER_KEY, "ingested_at")
+    derived = {f"{n}_date_key": date_key(f"{n}_ts") for n in ("purchase", "approved", "delivered")}
+    derived |= delivery_measures()
+    return orders.withColumns(derived).select("order_id", "customer_id", "order_status", *derived)
+
+
+def item_columns(
+    items: DataFrame, payments: DataFrame, scope: Scope = Scope(), deduplicate: bool = False
+) -> DataFrame:
+    """What the item fact takes from staged items, which lie in ``scope``, and their payments."""
+    payments = scope.narrow(_by_paired_item(payments), *ITEM_KEY)
+    if deduplicate:
         payments = first_per_key(payments, ITEM_KEY, "ingested_at").drop("ingested_at")
-        items = first_per_key(backlog.items, ITEM_KEY, "ingested_at")
-        rows = items.join(payments, list(ITEM_KEY), "left")
+        rows = first_per_key(items, ITEM_KEY, "ingested_at").join(payments, list(ITEM_KEY), "left")
     else:
-        rows = left_join_many(backlog.items, payments.drop("ingested_at"), ITEM_KEY)
-
-    # Orders trade their times and customer id for short keys before they fan out to their items.
-    order_columns = orders.drop("ingested_at").withColumns(
-        {
-            "purchase_date_key": date_key("purchase_ts"),
-            "approved_date_key": date_key("approved_ts"),
-            "delivered_date_key": date_key("delivered_ts"),
-            **delivery_measures(),
-        }
-    )
-    order_columns = lookup(order_columns, customer_keys, "customer_id", "inner")
-    rows = lookup(rows, backlog.narrow(product_keys, "product_id"), "product_id", "inner")
-    rows = lookup(rows, order_columns, "order_id", "inner")
-    measures = {
-        "item_price": to_amount("price"),
-        "freight_value": to_amount("freight_value"),
-        "payment_value": to_amount("payment_value"),
-        "loaded_on": F.lit(day),
-    }
-    append_rows(change, FACT_TRANSACTIONS, rows.withColumns(measures))
+        rows = left_join_many(items, payments.drop("ingested_at"), ITEM_KEY)
+    amounts = {name: to_amount(name) for name in ("price", "freight_value", "payment_value")}
+    return rows.withColumns(amounts).withColumnRenamed("price", "item_price")
+
+
+def load_order_totals(change: Change, staged: Tracked) -> DataFrame:
+    """Write the order fact's rows anew for just the orders that have new staged rows of any kind.
+
+    ``payment_key`` points to the terms of an order's first payment, which must be loaded already.
+    Returns the rows written.
+    """
+    notes, sources = change.notes(FACT_ORDERS), ("orders", "items", "payments")
+    new = [staged.arrivals(table, notes.get("seen")) for table in sources]
+    notes.update(seen=staged.marks, revision=notes.get("revision", 0) + 1)
+    if any(arrivals.are_all for arrivals in new):
+        change.clear(FACT_ORDERS)
+        scope = Scope()
+    else:
+        scope = Scope.of(union_all(arrivals.rows.select("order_id") for arrivals in new))
+    totals = _order_totals(*[scope.narrow(getattr(staged, table), "order_id") for table in sources])
+    keys = change.read(DIM_PAYMENTS).select("payment_key", F.struct(*PAYMENT_TERMS).alias("terms"))
+    rows = lookup(totals, keys, "terms").withColumn("revision", F.lit(notes["revision"]))
+    return change.append(FACT_ORDERS, rows)
 
 
 def merge_item_payments(change: Change, staged: Staged, day: date) -> None:
@@ -108,10 +145,10 @@ def load_item_keys(change: Change, items: DataFrame, load_no: int) -> None:
     append_keyed_rows(change, ITEM_KEYS, keyed.withColumn("load_no", F.lit(load_no)))
 
 
-def order_totals(staged: Staged) -> DataFrame:
+def _order_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order. Items and payments are summed apart, so neither multiplies the other."""
     by_seller = (
-        staged.first_items()
+        first_per_key(items, ITEM_KEY, "ingested_at")
         .groupBy("order_id", "seller_id")
         .agg(
             F.count("*").alias("n_items"),
@@ -119,20 +156,25 @@ def order_totals(staged: Staged) -> DataFrame:
             total("freight_value").alias("freight_total"),
         )
     )
-    items = by_seller.groupBy("order_id").agg(
+    billed = by_seller.groupBy("order_id").agg(
         F.count("seller_id").alias("n_sellers"),
         *[F.sum(name).alias(name) for name in ("n_items", "items_total", "freight_total")],
     )
-    payments = (
-        staged.first_payments()
+    unnumbered_last = F.struct(F.isnull("payment_sequential"), "payment_sequential")
+    paid = (
+        first_per_key(payments, PAYMENT_KEY, "ingested_at")
         .groupBy("order_id")
-        .agg(F.count("*").alias("n_payments"), total("payment_value").alias("paid_total"))
+        .agg(
+            F.count("*").alias("n_payments"),
+            total("payment_value").alias("paid_total"),
+            F.min_by(F.struct(*PAYMENT_TERMS), unnumbered_last).alias("terms"),
+        )
     )
     totals = {name: total_or_zero(name) for name in ("items_total", "freight_total", "paid_total")}
     return (
-        staged.first_orders()
-        .join(items, "order_id", "left")
-        .join(payments, "order_id", "left")
+        first_per_key(orders, ORDER_KEY, "ingested_at")
+        .join(billed, "order_id", "left")
+        .join(paid, "order_id", "left")
         .fillna(0, ["n_items", "n_sellers", "n_payments"])
         .withColumns(totals | delivery_measures())
         .withColumn("purchase_date_key", date_key("purchase_ts"))

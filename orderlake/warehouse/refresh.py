@@ -1,82 +1,123 @@
-"""The scheduled refresh: both dimensions, then the fact, published as one change."""
+"""The scheduled refresh: dimensions, then facts, published as one change."""
 
 import logging
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.dedup import last_per_key
 from orderlake.operators.joins import lookup
 from orderlake.session import side_by_side
-from orderlake.sources.store import Snapshot, Store, Table
-from orderlake.sources.tables import count_files, literal_table
+from orderlake.sources.store import Change, Snapshot, Store, Table
+from orderlake.sources.tables import literal_table
 from orderlake.sources.workspace import scratch_scope
-from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension
-from orderlake.warehouse.facts import load_transactions
+from orderlake.warehouse import tables
+from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.dimensions import (
+    CUSTOMER,
+    PRODUCT,
+    Dimension,
+    extend_calendar,
+    load_payment_terms,
+)
+from orderlake.warehouse.facts import load_order_totals, load_transactions
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS, REFRESH_LOG
+from orderlake.warehouse.writing import check_references
 
 log = logging.getLogger(__name__)
 
-STAR_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS)
+# The item fact with its own dimensions, and the whole star.
+CORE_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS)
+STAR_TABLES = (*CORE_TABLES, tables.DIM_DATE, tables.DIM_PAYMENTS, tables.FACT_ORDERS)
 
 
-def refresh(warehouse: Store, staged: Staged, run_date: date, deduplicate: bool = False) -> None:
-    """Bring the star schema up to date with staging, and log what that changed.
+def refresh(
+    warehouse: Store,
+    staged: Staged,
+    run_date: date,
+    deduplicate: bool = False,
+    whole_star: bool = False,
+) -> None:
+    """Bring ``CORE_TABLES``, or all ``STAR_TABLES``, up to date with staging, and log the changes.
 
-    A run that fails publishes nothing, and one that is already published is not run again, so a
-    scheduler may retry freely. Every staged row is loaded, repeats included, unless
-    ``deduplicate`` keeps one current version per id and one fact row per item.
+    A run that fails publishes nothing, and the latest run is not repeated unless something has
+    changed, so a scheduler may retry freely. A run dated before it is refused. Every staged row is
+    loaded, repeats included, unless ``deduplicate`` keeps one current version per id and one fact
+    row per item.
     """
-    position = [run_date.isoformat(), staged.file_count]
-    published = warehouse.snapshot()
-    if published.covers(position):
+    staged, published = Tracked.of(staged), warehouse.snapshot()
+    if run_date < last_run_date(published):
+        raise ValueError(f"cannot refresh as of {run_date} after {last_run_date(published)}")
+    if run_date == last_run_date(published) and is_up_to_date(published, staged, whole_star):
         log.warning("skipping the refresh of %s: the warehouse is already that far", run_date)
         return
 
-    sources = {CUSTOMER: staged.customers, PRODUCT: staged.products}
-    with scratch_scope(), warehouse.change(position) as change:
-
-        def load_dimension(dimension: Dimension) -> None:
-            rows, notes = sources[dimension], change.notes(dimension.table)
-            extent = [count_files(rows), str(staged.before), deduplicate]
-            if not deduplicate:
-                dimension.load(change, rows, run_date)
-            elif extent != notes.get("loaded_from"):
-                # Exports land far more rarely than events, and the same ones change nothing.
-                dimension.load(change, last_per_key(rows, [dimension.entity], "load_seq"), run_date)
-            notes["loaded_from"] = extent
-
-        change.create_if_missing(*STAR_TABLES, REFRESH_LOG)
-        side_by_side(warehouse.spark, load_dimension, sources)
-        keys = CUSTOMER.current_keys(change), PRODUCT.current_keys(change)
-        new_members = any(_rise(published, change, dim.table, "n_rows") for dim in sources)
-        load_transactions(change, staged, *keys, run_date, deduplicate, new_members)
+    with scratch_scope(), warehouse.change() as change:
+        change.create_if_missing(*CORE_TABLES, REFRESH_LOG)
+        load_core = partial(_load_core, change, staged, run_date, deduplicate)
+        if whole_star:
+            others = [partial(load, change, staged) for load in (_load_orders, extend_calendar)]
+            items, orders, _ = side_by_side(warehouse.spark, call, [load_core, *others])
+            check_references(change, items, orders)
+        else:
+            load_core()
         change.append(REFRESH_LOG, _log_rows(published, change, run_date))
-        change.notes(REFRESH_LOG)["staged_files"] = staged.file_count
-    sizes = {table.name: change.notes(table)["n_rows"] for table in STAR_TABLES}
+        basis = _basis(change, staged, whole_star)
+        change.notes(REFRESH_LOG).update(run_date=run_date.isoformat(), basis=basis)
+    sizes = {table.name: change.notes(table)["n_rows"] for table in CORE_TABLES}
     log.info("published the refresh of %s with these rows: %s", run_date, sizes)
 
 
-def is_up_to_date(warehouse: Store, staged: Staged) -> bool:
-    """Whether a published refresh has seen all of ``staged``."""
-    return warehouse.snapshot().notes(REFRESH_LOG).get("staged_files", -1) >= staged.file_count
+def last_run_date(snapshot: Snapshot) -> date:
+    """The date of the latest refresh, or the earliest date there is."""
+    return date.fromisoformat(snapshot.notes(REFRESH_LOG).get("run_date", date.min.isoformat()))
+
+
+def is_up_to_date(snapshot: Snapshot, staged: Tracked, whole_star: bool) -> bool:
+    """Whether staging and the members of the dimensions are as the latest refresh left them."""
+    return snapshot.notes(REFRESH_LOG).get("basis") == _basis(snapshot, staged, whole_star)
 
 
 def star_rows(snapshot: Snapshot) -> DataFrame:
     """The fact with the attributes of the dimension versions that its keys point to."""
     rows = snapshot.read(FACT_TRANSACTIONS)
     for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
-        attributes = snapshot.read(dimension).drop(
-            "effective_date", "expiration_date", "is_current", "created_at"
-        )
+        attributes = snapshot.read(dimension).drop(*tables.VALIDITY.names, *tables.BOOKKEEPING)
         rows = lookup(rows, attributes, dimension.key, "inner")
     return rows
 
 
+def _load_core(change: Change, staged: Tracked, day: date, deduplicate: bool) -> DataFrame:
+    def load_dimension(dimension: Dimension) -> DataFrame:
+        if deduplicate:
+            dimension.load_latest(change, staged, day)
+        else:
+            dimension.load(change, getattr(staged, dimension.source), day)
+        return dimension.current_keys(change)
+
+    keys = side_by_side(change.spark, load_dimension, (CUSTOMER, PRODUCT))
+    return load_transactions(change, staged, *keys, _members(change), day, deduplicate)
+
+
+def _load_orders(change: Change, staged: Tracked) -> DataFrame:
+    load_payment_terms(change, staged)
+    return load_order_totals(change, staged)
+
+
+def _members(snapshot: Snapshot) -> list[int]:
+    """Dimension rows are never deleted, so their numbers change with every new member."""
+    return [snapshot.notes(table).get("n_rows", 0) for table in (DIM_CUSTOMER, DIM_PRODUCT)]
+
+
+def _basis(snapshot: Snapshot, staged: Tracked, whole_star: bool) -> list:
+    return [staged.marks, _members(snapshot), whole_star]
+
+
 def _log_rows(before: Snapshot, after: Snapshot, run_date: date) -> DataFrame:
     entries = []
-    for table in STAR_TABLES:
+    for table in CORE_TABLES:
         inserted, expired = (_rise(before, after, table, n) for n in ("n_rows", "n_expired"))
         entries.append((run_date, table.name, inserted, expired, after.notes(table)["n_rows"]))
     return literal_table(after.spark, REFRESH_LOG.schema, entries)

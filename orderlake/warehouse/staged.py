@@ -11,7 +11,13 @@ from orderlake.functions.text import or_unknown
 from orderlake.operators.dedup import first_per_key, last_per_key
 from orderlake.operators.joins import lookup
 from orderlake.schemas import ITEM_KEY, ORDER_KEY, PAYMENT_KEY
-from orderlake.sources.tables import count_files, read_table
+from orderlake.sources.tables import read_table
+
+# By staging table, the column that tells when a row came.
+ARRIVAL_COLUMNS = {
+    **dict.fromkeys(("orders", "items", "payments"), "ingested_at"),
+    **dict.fromkeys(("customers", "products"), "load_date"),
+}
 
 
 @dataclass(frozen=True)
@@ -29,31 +35,25 @@ class Staged:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._read("stg_orders", "ingested_at")
+        return self._read("orders")
 
     @cached_property
     def items(self) -> DataFrame:
-        return self._read("stg_items", "ingested_at")
+        return self._read("items")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._read("stg_payments", "ingested_at")
+        return self._read("payments")
 
     @cached_property
     def customers(self) -> DataFrame:
         """Customer rows that have an id."""
-        return self._read("stg_customers", "load_date").where("customer_id IS NOT NULL")
+        return self._read("customers").where("customer_id IS NOT NULL")
 
     @cached_property
     def products(self) -> DataFrame:
         """Product rows that have an id."""
-        return self._read("stg_products", "load_date").where("product_id IS NOT NULL")
-
-    @cached_property
-    def file_count(self) -> int:
-        """How far staging has grown: files are only ever added."""
-        tables = (self.orders, self.items, self.payments, self.customers, self.products)
-        return sum(map(count_files, tables))
+        return self._read("products").where("product_id IS NOT NULL")
 
     def first_orders(self) -> DataFrame:
         return first_per_key(self.orders, ORDER_KEY, "ingested_at")
@@ -82,6 +82,11 @@ class Staged:
         """The items that have an order, with that order's columns."""
         return self.with_order(self.first_items())
 
+    def described_items(self) -> DataFrame:
+        """The sold items with product and customer. Orders get theirs before they fan out."""
+        orders = self.with_customer(self.first_orders().drop("ingested_at"))
+        return lookup(self.with_product(self.first_items()), orders, "order_id", "inner")
+
     def with_order(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have an order, with that order's columns."""
         return lookup(rows, self.first_orders().drop("ingested_at"), "order_id", "inner")
@@ -100,6 +105,6 @@ class Staged:
             "category", or_unknown("product_category_name")
         )
 
-    def _read(self, table: str, arrived: str) -> DataFrame:
-        rows = read_table(self.spark, self.data_dir, table)
-        return rows.where(F.col(arrived) < self.before) if self.before else rows
+    def _read(self, table: str) -> DataFrame:
+        rows = read_table(self.spark, self.data_dir, f"stg_{table}")
+        return rows.where(F.col(ARRIVAL_COLUMNS[table]) < self.before) if self.before else rows

@@ -11,7 +11,7 @@ from orderlake.schemas import (
     DATE,
     INT,
     ITEM_KEY,
-    ITEMS,
+    LOADED_FACT,
     PRODUCT_MEASURES,
     STRING,
     TIME,
@@ -41,11 +41,19 @@ def _clustered(by: str, *sort: str) -> Transform:
     return lambda rows: rows.hint("rebalance", by).sortWithinPartitions(*sort)
 
 
-_VALIDITY = schema(effective_date=DATE, expiration_date=DATE, is_current=BOOLEAN, created_at=TIME)
+def _last_revision(*key: str) -> Transform:
+    """A row is changed by appending it again with a higher ``revision``."""
+    return lambda rows: last_per_key(rows, key, "revision")
+
+
+# Columns that tell how a row was stored rather than what it means.
+BOOKKEEPING = ("created_at", "revision")
+VALIDITY = schema(effective_date=DATE, expiration_date=DATE, is_current=BOOLEAN, created_at=TIME)
 
 DIM_CUSTOMER = KeyedTable(
     "dim_customer",
-    schema(schema(customer_key=BIGINT), CUSTOMER_FILE, _VALIDITY),
+    schema(schema(customer_key=BIGINT), CUSTOMER_FILE, VALIDITY, revision=INT),
+    merge=_last_revision("customer_key", "customer_id"),
     layout=_clustered("customer_id", "customer_id"),
     key="customer_key",
     required=("customer_id", "effective_date"),
@@ -55,7 +63,7 @@ DIM_CUSTOMER_HISTORY = KeyedTable(
     schema(
         schema(customer_key=BIGINT, customer_id=STRING, version_no=INT),
         CUSTOMER_FILE[1:],
-        _VALIDITY,
+        VALIDITY,
     ),
     layout=_clustered("customer_id", "customer_id", "version_no"),
     key="customer_key",
@@ -66,8 +74,10 @@ DIM_PRODUCT = KeyedTable(
     schema(
         schema(product_key=BIGINT, product_id=STRING, product_category_name=STRING),
         schema(**dict.fromkeys(PRODUCT_RENAMES.values(), BIGINT)),
-        _VALIDITY,
+        VALIDITY,
+        revision=INT,
     ),
+    merge=_last_revision("product_key", "product_id"),
     layout=_clustered("product_id", "product_id"),
     key="product_key",
     required=("product_id", "effective_date"),
@@ -100,34 +110,11 @@ DIM_DATE = Table(
 )
 FACT_TRANSACTIONS = KeyedTable(
     "fact_order_transactions",
-    schema(
-        transaction_key=BIGINT,
-        order_id=STRING,
-        order_item_id=INT,
-        customer_key=BIGINT,
-        product_key=BIGINT,
-        purchase_date_key=INT,
-        approved_date_key=INT,
-        delivered_date_key=INT,
-        order_status=STRING,
-        seller_id=STRING,
-        payment_type=STRING,
-        payment_sequential=INT,
-        payment_installments=INT,
-        item_price=AMOUNT,
-        freight_value=AMOUNT,
-        payment_value=AMOUNT,
-        delivery_days=INT,
-        delivery_delay_days=INT,
-        loaded_on=DATE,
-        created_at=TIME,
-    ),
+    schema(LOADED_FACT, loaded_on=DATE, created_at=TIME),
     layout=_clustered("customer_key", "purchase_date_key", "order_id"),
     key="transaction_key",
     required=("order_id", "customer_key", "product_key"),
 )
-# Staged items that loads found missing from the transaction fact. Some have entered it since.
-WAITING_ITEMS = Table("waiting_items", ITEMS)
 FACT_ORDERS = Table(
     "fact_orders",
     schema(
@@ -143,7 +130,10 @@ FACT_ORDERS = Table(
         paid_total=TOTAL,
         delivery_days=INT,
         delivery_delay_days=INT,
+        payment_key=BIGINT,
+        revision=INT,
     ),
+    merge=_last_revision("order_id"),
 )
 # An item is written at most twice, without and with its payment; the paid row wins.
 FACT_ITEM_PAYMENTS = Table(
@@ -176,3 +166,11 @@ REFRESH_LOG = Table(
         rows_total=BIGINT,
     ),
 )
+
+# By dimension: its key, and the columns of the facts that point to it.
+REFERENCES = (
+    (DIM_CUSTOMER, "customer_key", ("customer_key",)),
+    (DIM_PRODUCT, "product_key", ("product_key",)),
+    (DIM_PAYMENTS, "payment_key", ("payment_key",)),
+    (DIM_DATE, "date_key", ("purchase_date_key", "approved_date_key", "delivered_date_key")),
+)

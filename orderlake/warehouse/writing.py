@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import utc_now
+from orderlake.operators.joins import prefilter
 from orderlake.operators.keys import keys_after
-from orderlake.sources.store import Change, Snapshot
-from orderlake.warehouse.tables import KeyedTable
+from orderlake.sources.store import Change, Snapshot, Table
+from orderlake.sources.tables import union_all
+from orderlake.sources.workspace import materialize
+from orderlake.warehouse.tables import REFERENCES, KeyedTable
 
 
 class ConstraintError(ValueError):
@@ -18,37 +21,81 @@ def last_key(snapshot: Snapshot, table: KeyedTable) -> int:
     return snapshot.notes(table).get("last_key", 0)
 
 
-def append_rows(change: Change, table: KeyedTable, rows: DataFrame) -> None:
+def append_rows(change: Change, table: KeyedTable, rows: DataFrame) -> DataFrame:
     """Add rows, giving each a key above all earlier ones and a ``created_at`` stamp."""
-    stamp = {table.key: keys_after(last_key(change, table)), "created_at": utc_now()}
-    append_keyed_rows(change, table, table.layout(rows).withColumns(stamp))
+    return append_keyed_rows(change, table, _stamped(change, table, rows))
 
 
-def append_keyed_rows(change: Change, table: KeyedTable, rows: DataFrame) -> None:
-    """Add rows that bring their own keys, which must lie above all earlier ones."""
+def append_keyed_rows(change: Change, table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Add rows whose keys must lie above all earlier ones. Returns them as read back."""
     notes, earlier = change.notes(table), last_key(change, table)
-    written = _check(table, change.append(table, rows), first_key=F.min(table.key))
+    stored = change.append(table, rows)
+    written = _check(table, stored, first_key=F.min(table.key))
     if written.n_rows and written.first_key <= earlier:
         raise ConstraintError(f"{table.name}: {table.key} {written.first_key} is not new")
     notes["n_rows"] = notes.get("n_rows", 0) + written.n_rows
     notes["last_key"] = written.last_key or earlier
+    return stored
 
 
-def replace_versions(change: Change, table: KeyedTable, versions: DataFrame) -> DataFrame:
-    """Store a whole type-2 dimension. Stored rows keep their key and stamp; others get both."""
-    earlier = last_key(change, table)
+def append_revisions(change: Change, table: KeyedTable, versions: DataFrame) -> None:
+    """Add the new and the changed rows of a type-2 dimension. The others are not written again."""
+    notes, earlier = change.notes(table), last_key(change, table)
     stamp = {
         table.key: F.coalesce(table.key, keys_after(earlier)),
         "created_at": F.coalesce("created_at", utc_now()),
+        "revision": F.coalesce(F.col("revision") + 1, F.lit(0)),
     }
-    stored = change.replace(table, table.layout(versions.to(table.schema)).withColumns(stamp))
-    written = _check(table, stored, n_expired=F.count_if(~F.col("is_current")))
-    change.notes(table).update(
-        n_rows=written.n_rows, n_expired=written.n_expired, last_key=written.last_key or earlier
-    )
+    stored = change.append(table, table.layout(versions.to(table.schema)).withColumns(stamp))
+    is_new, is_expired = F.col("revision") == 0, ~F.col("is_current")
+    written = _check(table, stored, n_new=F.count_if(is_new), n_expired=F.count_if(is_expired))
+    notes["n_rows"] = notes.get("n_rows", 0) + written.n_new
+    notes["n_expired"] = notes.get("n_expired", 0) + written.n_expired
+    notes["last_key"] = max(written.last_key or 0, earlier)
+
+
+def replace_rows(change: Change, table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the whole table. They get new keys unless they bring their own."""
+    keyed = table.layout(rows) if table.key in rows.columns else _stamped(change, table, rows)
+    stored = change.replace(table, keyed.to(table.schema))
+    written = _check(table, stored)
+    highest = max(written.last_key or 0, last_key(change, table))
+    change.notes(table).clear()
+    change.notes(table).update(n_rows=written.n_rows, last_key=highest)
     return stored
 
 
+def check_references(snapshot: Snapshot, *facts: DataFrame) -> None:
+    """Verify that every dimension key in some fact rows is null or finds exactly one row."""
+
+    def used_by(rows: DataFrame) -> DataFrame:
+        keys = [
+            _entry(table, column)
+            for table, _, columns in REFERENCES
+            for column in columns
+            if column in rows.columns
+        ]
+        return rows.select(F.inline(F.array(*keys))).where(F.isnotnull("key"))
+
+    used = materialize(union_all(map(used_by, facts)).distinct())
+    offered = union_all(
+        snapshot.read(table).select(_entry(table, key).alias("entry")).select("entry.*")
+        for table, key, _ in REFERENCES
+    )
+    single = prefilter(offered, used, "key").groupBy("dimension", "key").count().where("count = 1")
+    if stray := used.join(single, ["dimension", "key"], "left_anti").first():
+        raise ConstraintError(f"{stray.dimension} has no single row with the key {stray.key}")
+
+
+def _entry(table: Table, column: str) -> Column:
+    return F.struct(F.lit(table.name).alias("dimension"), F.col(column).cast("long").alias("key"))
+
+
+def _stamped(change: Change, table: KeyedTable, rows: DataFrame) -> DataFrame:
+    stamp = {table.key: keys_after(last_key(change, table)), "created_at": utc_now()}
+    return table.layout(rows).withColumns(stamp)
+
+
 def _check(table: KeyedTable, written: DataFrame, **figures: Column) -> Row:
     """Verify the rows as they lie in their files, and measure them in the same pass."""
     filled = {f"n_{name}": F.count(name) for name in table.required}

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderlake.plans.plain_sql import plain_sql, with_cleaned_inputs
 from orderlake.schemas import TABLES
@@ -43,13 +44,15 @@ class Result:
 
 
 def connect(data_dir: str):
-    """A DuckDB connection with a view for each table that the data folder has."""
+    """A DuckDB connection with a view for each table, empty if the data folder lacks it."""
     connection = duckdb.connect(config={"threads": 1})
     for name in TABLES:
         path = Path(table_path(data_dir, name))
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        else:
+            connection.register(name, to_arrow_schema(TABLES[name]).empty_table())
     return connection
 
 

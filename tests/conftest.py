@@ -97,6 +97,7 @@ def start_query(spark, data_dirs) -> Iterator[Callable[[Callable, str], Future]]
 
     def run(query: Callable, tables: str) -> Result:
         session = spark.newSession()
+        session.conf.set("spark.sql.crossJoin.enabled", "false")
         with configured(session, SCATTERED if tables == "odd" else {}):
             return Result.of(query(session, data_dirs[tables]))
 

@@ -131,6 +131,8 @@ class OddRows:
             "stg_payments": self._staged(self._payment, "payment_sequential"),
             "stg_customers": self._loaded(self._customer),
             "stg_products": self._loaded(self._product),
+            "raw_archive": [self._archived(record) for record in self.bus()],
+            "loaded_fact": [self._fact(key) for key in range(self._size)],
         }
 
     def bus(self) -> list[dict]:
@@ -139,6 +141,19 @@ class OddRows:
         minutes = (0, 1, 5, 15, 30, 30.001, 60, 90, 120.5, 1440, 1470, 3000)
         return [bus_record(number, self._event(), self._pick(minutes)) for number in numbers]
 
+    def _archived(self, record: dict) -> dict:
+        payload = record["data"].decode().replace("2025-01", "2023-10")
+        return {"line_id": record["sequence_number"], "json_str": payload}
+
+    def _fact(self, key: int) -> dict:
+        return {
+            **dict.fromkeys(["transaction_key", "customer_key", "product_key"], key),
+            "order_id": self._id(12),
+            "order_item_id": self._pick([None, 1, 1, 2, 3]),
+            "purchase_date_key": self._pick([None, 20231001, 20231002, 20231130, 20231201]),
+            "order_status": self._pick(self.STATUSES),
+        }
+
     def _id(self, spread: int = 4) -> str:
         if self._random.random() < 1 / 3:
             return self.ODD_IDS[0]

@@ -1,46 +1,62 @@
 """A refresh that follows a long history touches little of it, and still misses nothing."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
-from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
 
 from orderlake import plans
+from orderlake.plans.schedule import LOAD_DATES
 from orderlake.schemas import ITEM_KEY
 from orderlake.sources.tables import table_path
-from orderlake.warehouse import backlog, facts
-from orderlake.warehouse.refresh import refresh
+from orderlake.warehouse import facts
+from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.dimensions import PRODUCT
+from orderlake.warehouse.refresh import is_up_to_date, refresh
 from orderlake.warehouse.staged import Staged
-from orderlake.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_TRANSACTIONS
-from tests.comparing import assert_matches_sql, assert_same_rows
+from orderlake.warehouse.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, FACT_TRANSACTIONS
 from tests.made_up import write_rows
 
 START = datetime(2024, 1, 1)
+TODAY = date(2025, 1, 1)
+HISTORY = [f"old{number}" for number in range(40)]
 
 
 class GrowingStaging:
-    """Staging that gets one more file with every ``add``, and is refreshed on demand."""
+    """Staging with a history, in which two items wait. It gets one more file with every ``add``."""
 
     def __init__(self, lake):
-        self._lake = lake
-        self._numbers = count(1)
-
-    def add(self, table: str, *rows: dict) -> None:
-        path = f"{table_path(self._lake.staging, table)}/{next(self._numbers)}.parquet"
+        self._lake, self.data_dir, self._numbers = lake, lake.staging, count(1)
+        self.add("stg_payments")
+        self.add_member("customer", "c1")
+        self.add_member("product", "p1")
+        self.add("stg_orders", *map(order, HISTORY, count()))
+        self.add("stg_items", *[item(order_id, 1, hour) for hour, order_id in enumerate(HISTORY)])
+        self.add("stg_items", item("no_order", 1, 3), item("old0", 2, 3, product="not_yet"))
+
+    def add(self, table: str, *rows: dict) -> str:
+        number = next(self._numbers)
+        path = f"{table_path(self.data_dir, table)}/{number}.parquet"
         write_rows(path, table, rows)
+        os.utime(path, (1000 + number, 1000 + number))
+        return path
 
-    def add_product(self, product_id: str) -> None:
+    def add_member(self, entity: str, member: str, **attributes: str) -> None:
         stamp = {"load_seq": next(self._numbers), "load_date": START.date()}
-        self.add("stg_products", {"product_id": product_id, **stamp})
+        self.add(f"stg_{entity}s", {f"{entity}_id": member, **stamp, **attributes})
+
+    def now(self) -> Tracked:
+        return Tracked.of(Staged(self._lake.spark, self.data_dir))
 
-    def refresh(self, deduplicate: bool) -> list[tuple]:
-        """The order and line of each row that the refresh adds to the fact."""
-        day = date(2025, 1, 1) + timedelta(next(self._numbers))
-        staged = Staged(self._lake.spark, self._lake.staging)
-        refresh(self._lake.warehouse, staged, day, deduplicate)
-        fact = self._lake.warehouse.read(FACT_TRANSACTIONS).collect()
-        return sorted((row.order_id, row.order_item_id) for row in fact if row.loaded_on == day)
+    def refresh(self, deduplicate: bool = True, whole_star: bool = False) -> list[tuple]:
+        """The order and line of each fact row added by a refresh, which is always of one day."""
+        warehouse = self._lake.warehouse
+        before = set(warehouse.read(FACT_TRANSACTIONS).collect())
+        refresh(warehouse, self.now(), TODAY, deduplicate, whole_star)
+        added = set(warehouse.read(FACT_TRANSACTIONS).collect()) - before
+        return sorted((row.order_id, row.order_item_id) for row in added)
 
 
 def order(order_id: str, hour: int) -> dict:
@@ -53,75 +69,112 @@ def item(order_id: str, line: int, hour: int, product: str = "p1") -> dict:
     return {**key, "product_id": product, "ingested_at": START + timedelta(hours=hour)}
 
 
-@pytest.fixture(autouse=True)
-def any_history_is_long(monkeypatch):
-    monkeypatch.setattr(backlog, "_SHORT_HISTORY", 0)
+@pytest.fixture
+def staging(lake) -> GrowingStaging:
+    return GrowingStaging(lake)
 
 
 @pytest.fixture
-def backlogs(monkeypatch) -> list:
-    """For each fact load, the bound of its backlog and the orders that it had to join."""
-    taken, take_backlog = [], facts.take_backlog
+def orders_joined(monkeypatch) -> list[set]:
+    """For each fact load, the orders that it had to join."""
+    joined, order_columns = [], facts.order_columns
 
-    def take_and_record(change, staged, new_members):
-        due = take_backlog(change, staged, new_members)
-        orders = {row.order_id for row in due.narrow(staged.orders, "order_id").collect()}
-        taken.append(SimpleNamespace(at_most=due.at_most, orders=orders))
-        return due
+    def record(*arguments):
+        orders = order_columns(*arguments)
+        joined.append({row.order_id for row in orders.collect()})
+        return orders
 
-    monkeypatch.setattr(facts, "take_backlog", take_and_record)
-    return taken
+    monkeypatch.setattr(facts, "order_columns", record)
+    return joined
 
 
 @pytest.mark.parametrize("deduplicate", [False, True])
-def test_small_loads_after_a_history(spark, lake, backlogs, deduplicate):
-    staging = GrowingStaging(lake)
-    history = [f"old{number}" for number in range(40)]
-    staging.add("stg_payments")
-    staging.add("stg_customers", {"customer_id": "c1", "load_seq": 1, "load_date": START.date()})
-    staging.add_product("p1")
-    staging.add("stg_orders", *map(order, history, count()))
-    staging.add("stg_items", *[item(order_id, 1, hour) for hour, order_id in enumerate(history)])
-    staging.add("stg_items", item("no_order", 1, 3), item("old0", 2, 3, product="not_yet"))
+def test_small_loads_after_a_history(lake, staging, orders_joined, deduplicate):
     assert len(staging.refresh(deduplicate)) == 40
     assert staging.refresh(deduplicate) == []
 
-    # A replay, a copied row, a row as old as the mark, and the order that an old item waits for.
-    staging.add("stg_items", item("old1", 1, 50), *[item("old2", 2, 50)] * 2, item("old3", 2, 39))
+    # A replay, a copied row, a backfilled row, and the order that an old item waits for.
+    staging.add("stg_items", item("old1", 1, 50), *[item("old2", 2, 50)] * 2, item("old3", 2, 1))
     staging.add("stg_orders", order("no_order", hour=50))
     copies = [("old2", 2)] * (1 if deduplicate else 2)
     assert staging.refresh(deduplicate) == [("no_order", 1), *copies, ("old3", 2)]
-    assert backlogs[-1].orders == {"no_order", "old2", "old3"}
+    assert orders_joined[-1] == {"no_order", "old1", "old2", "old3"}
 
     before = lake.warehouse.snapshot()
-    staging.add_product("not_yet")
+    staging.add_member("product", "not_yet")
     assert staging.refresh(deduplicate) == [("old0", 2)]
-    assert backlogs[-1].at_most < 10
+    assert orders_joined[-1] == {"no_order", "old0"}
     after = lake.warehouse.snapshot()
     assert after.folders(DIM_PRODUCT) != before.folders(DIM_PRODUCT)
     assert (after.folders(DIM_CUSTOMER) == before.folders(DIM_CUSTOMER)) == deduplicate
 
-    # A backfilled row from long before the mark.
-    staging.add("stg_items", item("old4", 2, hour=1))
+    # A restored file that is dated before those already seen.
+    os.utime(staging.add("stg_items", item("old4", 2, hour=1)), (5, 5))
     assert staging.refresh(deduplicate) == [("old4", 2)]
-    assert backlogs[-1].at_most is None
-
-
-def test_filtering_the_history_loads_the_same_fact(spark, data_dirs, backlogs, monkeypatch):
-    monkeypatch.setattr(backlog, "_HISTORY_FACTOR", 0)
-    fact = plans.load_fact_transactions(spark, data_dirs["odd"])
-    assert backlogs[-1].at_most
-    assert_matches_sql(fact, plans.load_fact_transactions, data_dirs["odd"])
-
 
-def test_keeping_track_loads_what_comparing_everything_does(spark, lake, data_dirs, monkeypatch):
-    def fact_after_many_loads(name: str):
-        store = lake.store(name)
-        for day in (date(2024, 9, 1) + timedelta(days) for days in (0, 1, 8, 36, 999)):
-            refresh(store, Staged(spark, data_dirs["odd"], before=day), day)
-        return store.read(FACT_TRANSACTIONS).select(*ITEM_KEY, "item_price", "loaded_on")
 
-    monkeypatch.setattr(backlog, "_HISTORY_FACTOR", 0)
-    tracked = fact_after_many_loads("tracked")
-    monkeypatch.setattr(backlog, "_SHORT_HISTORY", float("inf"))
-    assert_same_rows(tracked, fact_after_many_loads("compared").collect())
+def test_only_the_files_that_arrived_since_are_opened(staging):
+    seen = staging.now().marks
+    for path in Path(table_path(staging.data_dir, "stg_items")).iterdir():
+        was = path.stat()
+        path.write_bytes(bytes(was.st_size))
+        os.utime(path, (was.st_atime, was.st_mtime))
+    assert staging.now().arrivals("items", seen).are_none
+    staging.add("stg_items", item("new", 1, 50))
+    assert [row.order_id for row in staging.now().arrivals("items", seen).rows.collect()] == ["new"]
+
+
+def test_a_product_loaded_by_another_job_wakes_its_items(spark, lake, staging):
+    staging.refresh()
+    with lake.warehouse.change() as change:
+        product = staging.now().products.replace("p1", "not_yet")
+        PRODUCT.upsert(change, product, TODAY)
+    assert staging.refresh() == [("old0", 2)]
+
+
+def test_staging_rewritten_into_fewer_files_hides_no_new_row(spark, lake, staging, tmp_path):
+    for _ in range(8):
+        staging.add("stg_items", item("old1", 1, 50))
+    staging.refresh()
+    staging.add("stg_items", item("old5", 2, hour=1))
+    repaired = str(tmp_path / "repaired")
+    plans.staging_dedup(spark, staging.data_dir, repaired)
+    assert plans.staging_dedup(spark, repaired).where("n_removed > 0").isEmpty()
+
+    staging.data_dir = repaired
+    assert not is_up_to_date(lake.warehouse.snapshot(), staging.now(), whole_star=False)
+    assert staging.refresh() == [("old5", 2)]
+
+
+def test_a_refresh_dated_before_the_last_is_refused(lake, staging):
+    staging.refresh()
+    with pytest.raises(ValueError, match="cannot refresh as of 2024-12-31"):
+        refresh(lake.warehouse, staging.now(), TODAY - timedelta(1))
+
+
+@pytest.mark.parametrize("query", [plans.load_fact_transactions, plans.assign_surrogate_keys])
+def test_a_finished_backfill_needs_a_later_date_for_new_rows(spark, lake, staging, query):
+    def items(*dates: date) -> set:
+        return set(query(spark, staging.data_dir, lake.root, dates).select(*ITEM_KEY).collect())
+
+    loaded = items(TODAY)
+    assert items(TODAY) == loaded
+    staging.add("stg_items", item("old5", 2, hour=1))
+    with pytest.raises(ValueError, match="staging has changed"):
+        items(TODAY)
+    assert items(TODAY, LOAD_DATES[-1]) == loaded | {("old5", 2)}
+
+
+def test_one_changed_customer_and_one_new_item_write_only_their_own_rows(spark, lake, staging):
+    staging.add_member("customer", "unmoved")
+    for line, city in enumerate(["first", "second", "third"], 2):
+        staging.add_member("customer", "c1", customer_city=city)
+        staging.add("stg_items", item("old7", line, hour=50))
+        staging.refresh(whole_star=True)
+    star = lake.warehouse.snapshot()
+    last_folders = (star.folders(table)[-1] for table in (DIM_CUSTOMER, FACT_ORDERS))
+    customers, orders = map(spark.read.parquet, last_folders)
+    written = sorted(customers.select("customer_city", "is_current").collect())
+    assert written == [("second", False), ("third", True)]
+    assert orders.select("order_id", "n_items").collect() == [("old7", 4)]
+    assert (star.read(DIM_CUSTOMER).count(), star.read(FACT_ORDERS).count()) == (4, len(HISTORY))

@@ -1,14 +1,18 @@
 """Broker records in and out. Built-in formats stand in for the connectors."""
 
+import json
 from datetime import datetime
 
 import pytest
 
 from orderlake.cli import main
+from orderlake.events.kinds import ITEM
 from orderlake.sources.brokers import CONNECTORS, from_kafka, from_kinesis
+from orderlake.streaming import runner
+from orderlake.streaming.consumer import start_processed
 from tests.comparing import assert_same_rows
 from tests.conftest import configured
-from tests.made_up import bus_record, write_rows
+from tests.made_up import bus_record, item_event, write_rows
 
 
 def test_kafka_messages_become_bus_records(spark, scattered):
@@ -31,6 +35,19 @@ def test_kinesis_records_are_numbered_in_order_of_arrival(spark, scattered):
     assert read[0][1:3] == (datetime(2025, 4, 1), "o1")
 
 
+def test_the_consumer_orders_kinesis_records_by_their_own_numbers(spark, lake):
+    records = [
+        (json.dumps(item_event("o1", price=price)).encode(), "o1", number, datetime(2025, 4, day))
+        for price, number, day in [(1.0, "9" * 55, 2), (2.0, "1" + "0" * 55, 1)]
+    ]
+    schema = "data binary, partitionKey string, sequenceNumber string, "
+    schema += "approximateArrivalTimestamp timestamp"
+    spark.createDataFrame(records, schema).write.parquet(lake.bus)
+    bus = from_kinesis(spark.readStream.schema(schema).parquet(lake.bus))
+    runner.run(start_processed(bus, lake, ITEM))
+    assert lake.read_processed(ITEM).select("price").collect() == [(1.0,)]
+
+
 @pytest.mark.parametrize(
     ("broker", "columns"), [("kafka", ["key", "value"]), ("aws-kinesis", ["partitionKey", "data"])]
 )

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from orderlake import schemas
 from orderlake.cli import main
 from orderlake.events.kinds import ORDER
-from orderlake.events.replay import REPLAYED
-from orderlake.sources.compaction import read_orders
 from orderlake.warehouse.refresh import star_rows
 from tests.comparing import assert_same_rows
 from tests.conftest import configured
@@ -48,7 +46,11 @@ def test_feeds_reach_the_star_schema_and_the_reports(spark, lake, tmp_path, caps
     write_csv(Path(lake.landing("customers"), "1.csv"), schemas.CUSTOMER_FILE, "c1,u1,1,here,QA")
     write_csv(Path(lake.landing("products"), "1.csv"), schemas.PRODUCT_FILE, "p1,tools,,,,,,,")
     publish("o1", "10.50")
-    run("sync", "--once")
+    run("sync", "--once", "--database", "synced")
+    assert spark.sql("SHOW PARTITIONS synced.orders").collect() == [("purchase_date=2025-03-01",)]
+    paid = """SELECT calendar_date, payment_type, paid_total FROM fact_orders
+              JOIN dim_payments USING (payment_key) JOIN dim_date ON date_key = purchase_date_key"""
+    assert_same_rows(ask("sql", paid), [(date(2025, 3, 1), "voucher", Decimal("10.50"))])
 
     write_csv(Path(lake.landing("customers"), "2.csv"), schemas.CUSTOMER_FILE, "c1,u1,1,there,QB")
     publish("o1", "99.00")
@@ -79,15 +81,16 @@ def test_feeds_reach_the_star_schema_and_the_reports(spark, lake, tmp_path, caps
     assert_same_rows(ask("sql", by_state), [("QA", True, 10.5), ("QB", True, 4)])
     assert ask("reconcile", "--keys").isEmpty()
     run("retired", "warehouse", "--keep-versions", "1")
-    assert [Path(line).parent.name for line in capsys.readouterr().out.split()] == ["dim_customer"]
+    retired = [Path(line).parent.name for line in capsys.readouterr().out.split()]
+    assert retired == ["dim_date", "fact_order_transactions_waiting"]
 
     run("live", "category_sales", "event_counts", "--once")
     sales = ask("sql", "SELECT category, sum(revenue) FROM category_sales GROUP BY ALL")
     assert_same_rows(sales, [("tools", Decimal("14.50"))])
     assert_same_rows(ask("sql", "SELECT sum(n_events) FROM event_counts"), [(12,)])
     run("replay")
-    assert lake.store("replayed").read(REPLAYED[ORDER]).count() == 2
-    run("compact", "--before", "2025-04-01")
-    assert_same_rows(read_orders(lake).groupBy("file").count().drop("file"), [(2,)])
+    assert_same_rows(ask("sql", "SELECT count(*) FROM replayed_orders"), [(2,)])
+    run("compact", "--before", "2025-04-01", "--database", "synced")
+    assert lake.read_processed(ORDER).selectExpr("input_file_name()").distinct().count() == 1
     run("register", "--database", "from_cli")
     assert spark.table("from_cli.orders").count() == 2

@@ -14,8 +14,8 @@ from orderlake.events.reconciliation import reconcile
 from orderlake.events.replay import REPLAYED, replay
 from orderlake.schemas import CUSTOMER_FILE, ORDERS, TABLES
 from orderlake.sources import compaction
-from orderlake.sources.catalog import register_processed
-from orderlake.sources.lake import write_processed
+from orderlake.sources.catalog import Catalog
+from orderlake.sources.lake import Lake, write_processed
 from orderlake.sources.tables import table_path
 from orderlake.streaming import runner, staging
 from orderlake.streaming.staging import CUSTOMER_EXPORT
@@ -36,8 +36,8 @@ def add_orders(lake, *days: date, copies: int = 1) -> None:
 
 
 def files_and_rows(lake):
-    by_date = compaction.read_orders(lake).groupBy("purchase_date")
-    return by_date.agg(F.count_distinct("file"), F.count("*"))
+    by_date = lake.orders.read("_metadata.file_path").groupBy("purchase_date")
+    return by_date.agg(F.count_distinct("file_path"), F.count("*"))
 
 
 def test_staging_tables_are_created_with_their_schemas(spark, lake):
@@ -55,31 +55,31 @@ def test_staged_orders_keep_all_columns_of_their_files(spark, lake):
     assert_same_rows(staged.select("purchase_ts", "delivery_days"), [(datetime(2025, 2, 1), 28)])
 
 
-def test_each_csv_file_is_staged_once_and_in_order(lake):
+def test_each_csv_file_is_staged_once_and_in_order_of_landing(lake):
     folder = Path(lake.landing("customers"))
     folder.mkdir(parents=True)
 
-    def land(name: str, *lines: str) -> None:
+    def land(name: str, day: int, *lines: str) -> None:
         (folder / name).write_bytes("\r\n".join([",".join(CUSTOMER_FILE.names), *lines]).encode())
+        os.utime(folder / name, (day * 86_400, day * 86_400))
 
-    land("b.csv", "c1,u1,3,third,X")
-    land("a.csv", "c1,u1,001,first,X", "", "c1,u1,none,bad,X", 'c1,u1,2,"se,""c""ond",X')
+    land("10.csv", 100, "c1,u1,3,third,X", "  ")
+    land("9.csv", 99, "c1,u1,001,first,X", "", "c1,u1,none,bad,X", 'c1,u1,2,"se,""c""ond",X')
     runner.run(staging.start_export_copy(lake, CUSTOMER_EXPORT))
-    land("0.csv", "c1,u1,4,fourth,X", "too,few")
-    os.utime(folder / "0.csv", (86_400, 86_400))
+    land("0.csv", 1, "c1,u1,4,fourth,X", "too,few")
     for _ in range(2):
         runner.run(staging.start_export_copy(lake, CUSTOMER_EXPORT))
 
     staged = staging.read_staged_export(lake, CUSTOMER_EXPORT).orderBy("load_seq")
     assert staged.select("file_name", "customer_zip_code_prefix", "customer_city").collect() == [
-        ("a.csv", 1, "first"),
-        ("a.csv", 2, 'se,"c"ond'),
-        ("b.csv", 3, "third"),
+        ("9.csv", 1, "first"),
+        ("9.csv", 2, 'se,"c"ond'),
+        ("10.csv", 3, "third"),
         ("0.csv", 4, "fourth"),
     ]
     assert_same_rows(
         staging.read_rejected_lines(lake, CUSTOMER_EXPORT),
-        [("a.csv", "c1,u1,none,bad,X"), ("0.csv", "too,few")],
+        [("9.csv", "c1,u1,none,bad,X"), ("10.csv", "  "), ("0.csv", "too,few")],
     )
 
 
@@ -90,33 +90,45 @@ def test_a_date_range_is_read_by_partition_pruning(result_of):
 
 
 def test_registering_again_picks_up_new_partitions_and_files(spark, lake):
-    register_processed(lake, "shop")
+    Catalog(lake, "shop").register()
     assert spark.table("shop.orders").isEmpty()
     for days in ([JANUARY], [JANUARY, FEBRUARY], []):
         add_orders(lake, *days)
-        register_processed(lake, "shop")
+        Catalog(lake, "shop").register()
     counts = spark.sql("SELECT purchase_date, count(*) FROM shop.orders GROUP BY ALL")
     assert_same_rows(counts, [(JANUARY, 2), (FEBRUARY, 1)])
     assert {table.tableType for table in spark.catalog.listTables("shop")} == {"EXTERNAL"}
+    with pytest.raises(ValueError, match="not that of this lake"):
+        Catalog(Lake(spark, f"{lake.root}/other"), "shop").register()
 
 
-def test_late_files_show_beside_compacted_ones_until_the_next_compaction(lake):
+def test_readers_take_compacted_files_but_never_miss_a_late_one(spark, lake):
+    catalog = Catalog(lake, "compacted_shop")
+
+    def assert_all_readers_find(*expected: tuple) -> None:
+        assert_same_rows(files_and_rows(lake), expected)
+        for orders in (lake.read_processed(ORDER), spark.table(catalog.name("orders"))):
+            by_date = orders.withColumn("file", F.input_file_name()).groupBy("purchase_date")
+            assert_same_rows(by_date.agg(F.count_distinct("file"), F.count("*")), expected)
+
     for _ in range(3):
-        add_orders(lake, JANUARY, MARCH)
-    compaction.compact_orders(lake, closed_before=MARCH)
-    assert_same_rows(files_and_rows(lake), [(JANUARY, 1, 3), (MARCH, 3, 3)])
+        add_orders(lake, JANUARY, FEBRUARY, MARCH)
+    lake.orders.compact(closed_before=MARCH)
+    catalog.register()
+    assert_all_readers_find((JANUARY, 1, 3), (FEBRUARY, 1, 3), (MARCH, 3, 3))
     add_orders(lake, JANUARY)
-    assert_same_rows(files_and_rows(lake), [(JANUARY, 2, 4), (MARCH, 3, 3)])
-    compaction.compact_orders(lake, closed_before=date.max)
-    assert_same_rows(files_and_rows(lake), [(JANUARY, 1, 4), (MARCH, 1, 3)])
-    assert lake.read_processed(ORDER).count() == 7
+    catalog.show_new_files("orders", [f"purchase_date={JANUARY}"])
+    assert_all_readers_find((JANUARY, 4, 4), (FEBRUARY, 1, 3), (MARCH, 3, 3))
+    lake.orders.compact(closed_before=date.max)
+    catalog.register()
+    assert_all_readers_find((JANUARY, 1, 4), (FEBRUARY, 1, 3), (MARCH, 1, 3))
 
 
 def test_a_date_larger_than_one_file_is_compacted_into_several(lake):
     for _ in range(6):
         add_orders(lake, JANUARY, copies=50)
-    file_size = compaction.read_orders(lake).first().file_size
-    compaction.compact_orders(lake, closed_before=MARCH, file_bytes=2 * file_size)
+    file_size = lake.orders.read("_metadata.file_size").first().file_size
+    lake.orders.compact(closed_before=MARCH, file_bytes=2 * file_size)
     assert_same_rows(files_and_rows(lake), [(JANUARY, 3, 300)])
 
 
@@ -126,7 +138,7 @@ def test_a_compaction_that_loses_rows_is_not_published(lake, monkeypatch):
     for _ in range(2):
         add_orders(lake, JANUARY)
     with pytest.raises(RuntimeError, match="changed its rows by -1"):
-        compaction.compact_orders(lake, closed_before=MARCH)
+        lake.orders.compact(closed_before=MARCH)
     assert_same_rows(files_and_rows(lake), [(JANUARY, 2, 2)])
 
 

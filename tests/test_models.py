@@ -76,7 +76,10 @@ def test_segments_are_compact_and_settled(result_of, tables):
     assert ((points - means[segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-def test_recommendations_find_later_purchases(result_of, data_dirs):
+@pytest.mark.parametrize(
+    ("query", "bar"), [(plans.product_recommendations, 0.5), (plans.category_recommendations, 1.2)]
+)
+def test_recommendations_find_later_purchases(result_of, data_dirs, query, bar):
     history = defaultdict(set)
     for customer, product, _ in ask(data_dirs["sf0.1"], PURCHASES.format("<")):
         history[customer].add(product)
@@ -88,7 +91,7 @@ def test_recommendations_find_later_purchases(result_of, data_dirs):
         for customer, bought in history.items()
         for product in [p for p in popular[: len(bought) + 5] if p not in bought][:5]
     }
-    recommended = result_of(plans.product_recommendations, "sf0.1")
+    recommended = result_of(query, "sf0.1")
     offers = set(recommended.pick("customer_id", "product_id"))
 
     def hits(pairs: set) -> int:
@@ -96,7 +99,31 @@ def test_recommendations_find_later_purchases(result_of, data_dirs):
 
     assert Counter(customer for customer, _ in offers) == dict.fromkeys(history, 5)
     assert len({product for _, product in offers}) >= 20
-    assert hits(offers) >= hits(baseline) / 2
+    assert hits(offers) >= bar * hits(baseline)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_category_recommendations_are_unbought_and_led_by_a_favourite(result_of, data_dirs, tables):
+    known = """SELECT product_id, arg_max_null(nullif(product_category_name, ''), load_seq)
+               FROM stg_products WHERE load_date < DATE '2024-11-01' GROUP BY ALL"""
+    category = dict(ask(data_dirs[tables], known))
+    history, offers = defaultdict(set), defaultdict(list)
+    for customer, product, _ in ask(data_dirs[tables], PURCHASES.format("<")):
+        history[customer].add(product)
+    for row in sorted(result_of(plans.category_recommendations, tables).rows):
+        offers[row.customer_id].append(row)
+
+    products = set().union(*history.values())
+    for customer, bought in history.items():
+        rows, unbought = offers[customer], products - bought
+        assert [row.rank_no for row in rows] == list(range(1, min(5, len(unbought)) + 1))
+        assert len({row.product_id for row in rows} & unbought) == len(rows)
+        assert all(row.category == category.get(row.product_id) for row in rows)
+        assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+        counts = Counter(filter(None, map(category.get, bought)))
+        favourites = {name for name, n in counts.items() if n == max(counts.values())}
+        if favourites & set(map(category.get, unbought)):
+            assert rows[0].category in favourites
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

@@ -3,14 +3,16 @@
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from orderlake import plans
 from orderlake.events.kinds import KINDS
 from orderlake.plans.plain_sql import plain_sql
-from orderlake.schemas import ENVELOPE_HEADER, TABLES
+from orderlake.schemas import ENVELOPE_HEADER, PAYMENT_TERMS, TABLES
 from tests.comparing import ask, assert_matches_sql, assert_same_rows
 
 QUERIES = [getattr(plans, name) for name in plans.__all__]
@@ -39,6 +41,13 @@ def test_query_finds_rows_and_joins_only_on_keys(result_of, query):
         assert operator not in result.plan
 
 
+def test_no_step_of_a_query_can_join_without_a_condition(result_of):
+    """The session that the queries run in refuses that also in the loads behind their results."""
+    session = result_of(plans.warehouse_refresh, "sf0.01").frame.sparkSession
+    with pytest.raises(AnalysisException, match="cartesian product"):
+        session.range(2).join(session.range(2)).collect()
+
+
 @both_tables
 @pytest.mark.parametrize(
     ("query", "key", "load"),
@@ -114,6 +123,30 @@ def test_a_replayed_amount_comes_from_one_of_the_copies(result_of, data_dirs, ta
     assert set(map(repr, survivors)) <= set(map(repr, ask(data_dirs[tables], statement)))
 
 
+@both_tables
+def test_a_key_gets_through_at_most_once_an_hour(result_of, data_dirs, tables):
+    statement = """SELECT event_type, order_id, line_no,
+                          least(count(*), 1 + date_sub('hour', min(arrival_ts), max(arrival_ts)))
+                   FROM valid_events GROUP BY ALL"""
+    most = {row[:3]: row[3] for row in ask(data_dirs[tables], statement)}
+    emitted = result_of(plans.stream_dedup_bounded, tables).rows
+    assert all(1 <= row.n_emitted <= most[row[:3]] for row in emitted)
+
+
+@both_tables
+def test_payment_keys_stand_one_to_one_for_their_terms(result_of, tables):
+    rows = result_of(plans.full_star_refresh, tables).pick("payment_key", *PAYMENT_TERMS)
+    keyed = {row for row in rows if row[0] is not None}
+    assert len(keyed) == len({row[0] for row in keyed}) == len({row[1:] for row in keyed}) > 1
+
+
+def test_the_events_of_a_key_are_published_side_by_side(result_of):
+    files = result_of(plans.publish_feed_events, "odd").frame.inputFiles()
+    keys = [pq.read_table(path)["partition_key"].to_pylist() for path in files]
+    runs = [key for in_file in keys for key, _ in groupby(in_file)]
+    assert len(files) > 1 and len(runs) == len(set(runs))
+
+
 @both_tables
 def test_only_closed_dates_are_compacted(result_of, data_dirs, tables):
     statement = """SELECT purchase_date, count(DISTINCT date_trunc('month', ingested_at))

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.schemas import BIGINT, STRING, schema
-from orderlake.sources import store as store_module
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import open_lake
-from orderlake.sources.store import Table
+from orderlake.sources.store import FOLD_SIZE, Table
 from orderlake.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.comparing import assert_same_rows
 
@@ -65,14 +64,27 @@ def test_the_newest_of_many_manifests_is_found(store):
         assert store.snapshot().covers(position)
 
 
-def test_many_upserts_fold_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_SIZE", 2)
-    for size in range(1, 8):
+def test_small_upserts_fold_together_and_leave_a_large_load_alone(spark, store):
+    def add(size: int) -> list[str]:
         with store.change() as change:
-            change.append(SUMS, spark.range(size).selectExpr("id", "1L AS n"))
-    assert len(store.snapshot().folders(SUMS)) == 3
-    assert_same_rows(store.read(SUMS), [(key, 7 - key) for key in range(7)])
-    assert_same_rows(store.snapshot().read(SUMS, lambda rows: rows.where("id = 1")), [(1, 6)])
+            change.append(SUMS, spark.range(0, size, 1, 1).selectExpr("id", "1L AS n"))
+        return store.snapshot().folders(SUMS)
+
+    [large] = add(200_000)
+    *_, folders = (add(size) for size in range(1, 21))
+    assert large in folders and len(folders) == 1 + 1 + 20 - FOLD_SIZE
+    assert_same_rows(store.read(SUMS).where("n > 1"), [(key, 21 - key) for key in range(20)])
+    assert_same_rows(store.snapshot().read(SUMS, lambda rows: rows.where("id = 1")), [(1, 20)])
+
+
+def test_a_rewrite_touches_only_the_folders_concerned(spark, store):
+    with store.change() as change:
+        for start in (0, 10):
+            change.append(LEFT, spark.range(start, start + 2))
+        untouched = change.folders(LEFT)[0]
+        change.rewrite(LEFT, F.col("id") == 11, lambda rows: rows.selectExpr("-id AS id"))
+    assert store.snapshot().folders(LEFT)[0] == untouched
+    assert_same_rows(store.read(LEFT), [(0,), (1,), (-10,), (-11,)])
 
 
 def test_only_folders_that_no_kept_version_or_open_change_uses_are_retired(spark, store):

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from orderlake import plans
 from orderlake.events.kinds import ITEM, KINDS, ORDER
 from orderlake.sources.bus import bus_path, stream_bus
+from orderlake.sources.catalog import Catalog
 from orderlake.sources.folder import Folder
-from orderlake.streaming import consumer, runner
-from orderlake.streaming.deployment import deployed
+from orderlake.streaming import consumer, recent, runner
+from orderlake.streaming.deployment import deployed, sync_once
 from orderlake.streaming.live import live_tables
+from orderlake.streaming.recovery import recover_from_archive
+from orderlake.warehouse.tables import FACT_TRANSACTIONS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.conftest import configured
 from tests.made_up import OddRows, bus_record, item_event, order_event, payment_event, write_rows
@@ -46,6 +49,13 @@ def bus(tmp_path) -> GrowingBus:
     return GrowingBus(tmp_path / "data")
 
 
+def land_members(lake) -> None:
+    """The customer and the product that the made-up events name."""
+    for export, line in (("customers", "c1,u1,1,here,QA"), ("products", "p1,tools,,,,,,,")):
+        Path(lake.landing(export)).mkdir(parents=True)
+        Path(lake.landing(export), "1.csv").write_text(f"header\n{line}\n")
+
+
 def crash_after_writing(monkeypatch) -> None:
     """Make batches fail once their output is published but before the checkpoint records it."""
     for_each_batch = runner.for_each_batch
@@ -76,6 +86,7 @@ def crash_after_writing(monkeypatch) -> None:
         plans.stream_order_milestones,
         plans.stream_order_balance,
         plans.stream_order_payment_join,
+        plans.stream_dedup_bounded,
     ],
 )
 def test_a_stream_survives_a_stop_and_a_crash(spark, lake, bus, monkeypatch, query):
@@ -179,9 +190,8 @@ def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(spark, lake, b
     sink = lake.live("recent_events")
 
     def work_off() -> int:
-        query = consumer.start_recent_dedup(stream_bus(spark, bus.path), sink)
-        runner.run(query)
-        return min(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        runner.run(recent.start_recent_dedup(stream_bus(spark, bus.path), sink))
+        return sink.read(recent.REMEMBERED_KEYS).count()
 
     bus.add(*[bus_record(n, order_event("storm"), minute=0) for n in range(30)])
     bus.add(bus_record(30, payment_event("old", number=None), minute=1))
@@ -190,9 +200,64 @@ def test_recent_keys_survive_a_restart_and_old_ones_are_forgotten(spark, lake, b
     bus.add(bus_record(32, order_event("new"), minute=600))
     assert work_off() == 1
     bus.add(bus_record(33, payment_event("old", number=None), minute=601))
-    work_off()
-    emitted = consumer.read_recent_events(sink).groupBy("order_id").count()
-    assert_same_rows(emitted, [("storm", 1), ("old", 2), ("new", 1)])
+    for number in (34, 35):
+        bus.add(bus_record(number, order_event("late"), minute=100))
+        work_off()
+    emitted = sink.read(recent.RECENT_EVENTS).groupBy("order_id").count()
+    assert_same_rows(emitted, [("storm", 1), ("old", 2), ("new", 1), ("late", 1)])
+
+
+def test_over_many_batches_few_keys_are_remembered_and_none_is_repeated(spark, lake, bus):
+    # An order a minute, each sent again fifty minutes later.
+    sent = sorted((minute + delay, f"o{minute}") for minute in range(1500) for delay in (0, 50))
+    records = [bus_record(n, order_event(key), minute) for n, (minute, key) in enumerate(sent)]
+    for first in range(0, len(records), 500):
+        bus.add(*records[first : first + 500])
+        emitted = plans.stream_dedup_bounded(spark, bus.data_dir, lake.root)
+        assert lake.live("recent_events").read(recent.REMEMBERED_KEYS).count() <= 61
+    assert_same_rows(emitted.groupBy("n_emitted").count(), [(1, 1500)])
+
+
+def test_late_arrivals_reach_the_catalog_and_with_their_payments_the_star(spark, lake, bus):
+    def order_of(day: int) -> list[dict]:
+        events = order_event(f"o{day}", purchased=f"2025-01-0{day}"), item_event(f"o{day}")
+        return [bus_record(day, event) for event in (*events, payment_event(f"o{day}", value=day))]
+
+    land_members(lake)
+    catalog = Catalog(lake, "deployed")
+    bus.add(*order_of(1))
+    with deployed(stream_bus(spark, bus.path), lake, "0.2 seconds", 0.1, catalog) as job:
+        job.catch_up()
+        assert [spark.table(f"deployed.{t}").count() for t in ("orders", "customers")] == [1, 1]
+        bus.add(*order_of(2))
+        job.wait_until_quiet()
+        assert spark.table("deployed.orders").select("purchase_date").distinct().count() == 2
+    fact = lake.warehouse.read(FACT_TRANSACTIONS)
+    assert_same_rows(fact.select("order_id", "payment_value"), [("o1", 1), ("o2", 2)])
+    assert len(list(Path(lake.processed(ITEM)).glob("_*/[!.]*"))) == 1
+
+
+def test_a_recovery_fills_the_gaps_once_even_if_it_is_stopped(spark, lake, bus, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    land_members(lake)
+    seen = [order_event("o1"), item_event("o1"), item_event("o2")]
+    missed = [order_event("o2"), item_event("o1", price=99), *[payment_event("o2", None)] * 2]
+    bus.add(*[bus_record(number, event) for number, event in enumerate(seen + missed)])
+    records = stream_bus(spark, bus.path)
+    runner.run(consumer.start_raw_archive(records, lake))
+    sync_once(records.where(F.col("sequence_number") < len(seen)), lake)
+    [loaded] = lake.warehouse.read(FACT_TRANSACTIONS).collect()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Folder, "move_up", fail)
+        recover_from_archive(lake)
+    for _ in range(2):
+        recover_from_archive(lake)
+    assert [lake.read_processed(kind).count() for kind in KINDS] == [2, 2, 1]
+    first, second = lake.warehouse.read(FACT_TRANSACTIONS).orderBy("transaction_key").collect()
+    assert (first, second.order_id) == (loaded, "o2")
 
 
 def test_a_payment_in_a_later_batch_lifts_the_unpaid_flag(spark, lake, bus):

@@ -1,5 +1,6 @@
 """Dimension and fact loads on a few rows whose outcome was worked out by hand."""
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,12 +12,12 @@ from orderlake import plans
 from orderlake.operators import versioning
 from orderlake.operators.dedup import last_per_key
 from orderlake.plans.schedule import LOAD_DATES
-from orderlake.warehouse import facts, refresh, tables
+from orderlake.warehouse import facts, inferred, refresh, tables
 from orderlake.warehouse.dimensions import CUSTOMER, PRODUCT
 from orderlake.warehouse.staged import Staged
-from orderlake.warehouse.writing import ConstraintError, append_keyed_rows
+from orderlake.warehouse.writing import ConstraintError, append_keyed_rows, check_references
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import write_tables
+from tests.made_up import item_event, order_event, payment_event, write_tables
 
 DAY_1, DAY_2, DAY_3 = (date(2018, 1, day) for day in (1, 2, 3))
 OPEN = date(9999, 12, 31)
@@ -123,10 +124,10 @@ def test_a_refresh_is_published_whole_and_once(spark, lake, shop, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(refresh, "load_transactions", fail)
         refresh.refresh(lake.warehouse, Staged(spark, shop), DAY_2)
-    assert all(lake.warehouse.read(table).isEmpty() for table in refresh.STAR_TABLES)
+    assert all(lake.warehouse.read(table).isEmpty() for table in refresh.CORE_TABLES)
     for _ in range(2):
         refresh.refresh(lake.warehouse, Staged(spark, shop), DAY_2)
-        assert [lake.warehouse.read(table).count() for table in refresh.STAR_TABLES] == [3, 1, 5]
+        assert [lake.warehouse.read(table).count() for table in refresh.CORE_TABLES] == [3, 1, 5]
 
 
 def test_a_stopped_backfill_resumes_with_the_load_that_failed(spark, lake, data_dirs, monkeypatch):
@@ -149,12 +150,62 @@ def test_a_stopped_backfill_resumes_with_the_load_that_failed(spark, lake, data_
 def test_files_are_sorted_as_their_table_declares(spark, lake, data_dirs):
     refresh.refresh(lake.warehouse, Staged(spark, data_dirs["sf0.001"]), DAY_1)
     sorts = (["customer_id"], ["product_id"], ["purchase_date_key", "order_id"])
-    for table, columns in zip(refresh.STAR_TABLES, sorts, strict=True):
+    for table, columns in zip(refresh.CORE_TABLES, sorts, strict=True):
         for path in lake.warehouse.read(table).inputFiles():
             keys = pq.read_table(path, columns=columns)
             assert keys.equals(keys.sort_by([(name, "ascending") for name in columns]))
 
 
+def test_a_customers_fact_rows_lie_in_one_file(spark, scattered, data_dirs):
+    fact = plans.load_fact_transactions(spark, data_dirs["sf0.001"], dates=[DAY_1])
+    files = [set(pq.read_table(path)["customer_key"].to_pylist()) for path in fact.inputFiles()]
+    assert len(files) > 1 and sum(map(len, files)) == len(set().union(*files))
+
+
+def test_a_fact_key_without_its_dimension_row_is_refused(spark, lake):
+    key = load_customers(lake, DAY_1, ("c1", "a", "X", 1)).first().customer_key
+    star = lake.warehouse.snapshot()
+    check_references(star, spark.sql(f"SELECT {key} AS customer_key, NULL AS approved_date_key"))
+    with pytest.raises(ConstraintError, match="dim_product has no single row"):
+        check_references(star, spark.sql(f"SELECT {key} AS product_key"))
+
+
+def test_a_placeholder_is_filled_under_its_key_and_no_fact_row_changes(spark, lake, shop):
+    def load(*dates: date):
+        plans.fact_inferred_members(spark, shop, lake.root, dates)
+        stored = (inferred.FACT, inferred.DIMENSIONS["customer"].table)
+        return [sorted(lake.warehouse.read(table).collect()) for table in stored]
+
+    fact, customers = load(DAY_1, DAY_2)
+    [early] = (row for row in fact if row.customer_inferred)
+    [filled] = (row for row in customers if row.customer_key == early.customer_key)
+    assert (early.order_id, early.loaded_on) == ("o2", DAY_1)
+    assert (filled.customer_city, filled.is_placeholder, filled.filled_on) == ("here", False, DAY_2)
+    assert sum(row.customer_id == "c1" for row in customers) == 2
+    assert load(DAY_3) == [fact, customers]
+
+
+def test_restating_corrects_only_rows_in_range_and_then_has_nothing_to_do(spark, lake, tmp_path):
+    events = [order_event("o1", purchased="2023-10-02"), item_event("o1", price=1.005)]
+    events += [item_event("o1", price=9), item_event("o1", 2), payment_event("o1", 3)]
+    loaded = [(1, 20231002), (1, 20231130), (2, 20231001), (3, 20231002), (None, 20231002)]
+    stale = {"order_id": "o1", "customer_key": 7, "product_key": 8, "payment_value": Decimal(5)}
+    data_dir = write_tables(
+        tmp_path / "old",
+        raw_archive=[{"line_id": n, "json_str": json.dumps(e)} for n, e in enumerate(events)],
+        loaded_fact=[
+            {"transaction_key": key, "order_item_id": line, "purchase_date_key": day, **stale}
+            for key, (line, day) in enumerate(loaded)
+        ],
+    )
+    for outcome in ("corrected", "unchanged"):
+        fact = plans.fact_restate_from_replay(spark, data_dir, lake.root).orderBy("transaction_key")
+        assert fact.select("outcome", "customer_key", "item_price", "payment_value").collect() == [
+            *[(outcome, 7, Decimal("1.01"), None)] * 2,
+            *[(left, 7, None, 5) for left in ("outside", "unmatched", "unmatched")],
+        ]
+
+
 def test_a_late_payment_is_attached_and_repeating_the_merge_changes_nothing(spark, lake, shop):
     for day, before in [(DAY_1, DAY_1), (DAY_2, None), (DAY_2, None)]:
         with lake.warehouse.change() as change:
