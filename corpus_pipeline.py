@@ -28,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop each document with ten consecutive words of a benchmark item, or a shorter item."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
@@ -43,8 +43,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Returns, read back from the token files, each row's id, place, length and checksum.
     """
-    stored_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return export_tokens(docs, stored_order)
+    as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    return export_tokens(docs, as_stored)
 
 
 STAGES = [

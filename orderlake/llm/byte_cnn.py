@@ -57,7 +57,7 @@ class ByteCnn:
         return [*self.filters, self.weights, self.bias]
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """Per window, the probability of each class. Few at a time stay in the processor's cache."""
+        """Per window, the probability of each class. A few windows at a time stay in cache."""
         steps = np.split(windows, range(_WINDOWS_PER_STEP, len(windows), _WINDOWS_PER_STEP))
         pooled = [[_responses(f, some).max(axis=0) for f in self.filters] for some in steps]
         return self._softmax(np.maximum(np.block(pooled), 0))

@@ -85,7 +85,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int, most_bytes: int) ->
     scans = docs.select(row_key(), _words()).withColumn("n", F.explode(F.lit(lengths or [width])))
     candidates = _windows(scans, width).join(wanted.drop("n"), "hash")
 
-    # Verifying after the join, not in its condition, spells out only the windows whose hash is known.
+    # Verifying after the join, not in its condition, spells out only windows with a known hash.
     def verified(value: Column) -> Column:
         return F.collect_set(F.when(F.col("wording") == F.col("wanted"), value))
 

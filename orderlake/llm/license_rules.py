@@ -88,7 +88,7 @@ _NOTICES = {
 _CLAUSES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "include_notice": "copyright notice and this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "isc_condition": "provided that the above copyright notice and this permission notice appear",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",

@@ -82,7 +82,8 @@ def _identifiers(sentence: Column) -> Column:
     unknown = F.array(F.lit(UNKNOWN))
 
     def or_unknown(found: Column) -> Column:
-        return F.when((F.size(found) > 0) | sentence.rlike(_BARE_COPYRIGHT), found).otherwise(unknown)
+        is_understood = (F.size(found) > 0) | sentence.rlike(_BARE_COPYRIGHT)
+        return F.when(is_understood, found).otherwise(unknown)
 
     found = let(F.filter(F.array(*known), lambda name: name.isNotNull()), or_unknown)
     return F.when(sentence.rlike(DENIAL), unknown).otherwise(found)
@@ -95,10 +96,11 @@ def _matching_rules(identifiers: Column) -> Column:
     def apply(now: Column, rule: Column) -> Column:
         used_up = F.regexp_replace(now["left"], rule["pattern"], F.lit("|"))
         matches = now["left"].contains("<") & F.regexp_like(now["left"], rule["pattern"])
-        return F.when(matches, state(used_up, F.concat(now["matched"], F.array(rule)))).otherwise(now)
+        matched = F.concat(now["matched"], F.array(rule))
+        return F.when(matches, state(used_up, matched)).otherwise(now)
 
     rules = F.array(*map(_literal, RULES))
-    sequence = F.array_join(F.transform(identifiers, lambda name: F.format_string("<%s>", name)), "")
+    sequence = F.array_join(F.transform(identifiers, lambda one: F.format_string("<%s>", one)), "")
     return F.aggregate(rules, state(sequence, F.slice(rules, 1, 0)), apply)["matched"]
 
 

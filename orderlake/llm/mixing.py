@@ -26,7 +26,7 @@ def source_rates(
     epochs: float = 1.0,
     size: Column | None = None,
 ) -> DataFrame:
-    """Per ``source``: its ``size``, its target ``share`` and the mean copies per document, ``rate``.
+    """Per ``source``: its ``size``, its target ``share``, and ``rate``, the copies per document.
 
     Shares are of ``size``, by default the bytes of text, and the mix is ``epochs`` times as large
     as the corpus. ``weights`` are scaled to add up to 1 over the sources present, and a source
@@ -34,7 +34,7 @@ def source_rates(
     1 / ``temperature``. Null is a source like any other, and one of size 0 gets no share.
     """
     if temperature <= 0 or epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError("weights and epochs must not be negative, nor temperature 0 or less")
     size = F.octet_length(whole_text()) if size is None else size
     weight = F.pow("size", 1 / temperature) if weights is None else _weight_of_source(weights)
     sources = settle(

@@ -79,7 +79,8 @@ def _groups(docs: DataFrame, forest: Forest, width: int, block_sets: int) -> Dat
     links = confirmed_links(members, forest.threshold, block_sets)
     roots = component_roots(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
 
-    grouped = lookup(sets, roots, "doc_id").select("digest", F.coalesce("root", "doc_id").alias("id"))
+    smallest = F.coalesce("root", "doc_id").alias("id")
+    grouped = lookup(sets, roots, "doc_id").select("digest", smallest)
     return lookup(sketches, grouped, "digest").select(
         "doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id")
     )

@@ -57,9 +57,9 @@ def with_pii_spans(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     model = model or fit_pii_model(candidates)
     chosen = candidates.where(F.col("base") | model.accepts)
 
-    document = Window.partitionBy(ROW_KEY)
-    base_end = F.max(F.when(F.col("base"), F.col("end"))).over(document.orderBy("start"))
-    base_start = F.min(F.when(F.col("base"), F.col("start"))).over(document.orderBy(F.desc("start")))
+    document, is_base = Window.partitionBy(ROW_KEY), F.col("base")
+    base_end = F.max(F.when(is_base, F.col("end"))).over(document.orderBy("start"))
+    base_start = F.min(F.when(is_base, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = F.coalesce((base_end > F.col("start")) | (base_start < F.col("end")), F.lit(False))
     entry = F.struct("kind_number", "start", F.struct("kind", "start", "end", "base").alias("span"))
     spans = (
@@ -124,7 +124,8 @@ def fit_pii_model(candidates: DataFrame) -> PiiModel:
     accuracies, chances = estimate_accuracies(values[:, : len(expected)], counts, certain, expected)
     start = np.pad(log_odds(accuracies), (0, len(features) - len(expected)))
     weights = fit_classifier(values[~certain], counts[~certain], chances[~certain], start)
-    return PiiModel(dict(zip(LABELERS, accuracies.tolist())), dict(zip(_features(), weights.tolist())))
+    by_labeler = dict(zip(LABELERS, accuracies.tolist()))
+    return PiiModel(by_labeler, dict(zip(_features(), weights.tolist())))
 
 
 def _matches(kind: Kind) -> Column:

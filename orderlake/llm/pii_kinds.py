@@ -52,7 +52,8 @@ def _is_card_number(value: Column) -> Column:
 
 
 def _is_ip_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(1?\d?\d?|2[0-4]\d|25[0-5])$"))
+    up_to_255 = r"^0*+(1?\d?\d?|2[0-4]\d|25[0-5])$"
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike(up_to_255))
 
 
 def _is_phone_number(value: Column) -> Column:
@@ -71,11 +72,11 @@ def _is_iban(value: Column) -> Column:
 # Common given names in English, French, German and Spanish.
 _GIVEN_NAMES = _any_of("""
     Alejandro Alice Ana Andreas Andrew Anna Anne Antonio Barbara Bob Camille Carlos Carmen Charles
-    Christopher Claire Daniel David Elena Elizabeth Emily Emma Francisco François Hans Isabel Jacques
-    James Jane Javier Jean Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen Klaus Laura
-    Linda Lucía Luis Lukas Manuel Maria María Marie Mark Martin Mary Matthew Michael Michel Miguel
-    Monika Nathalie Nicolas Olivia Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Richard Robert
-    Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+    Christopher Claire Daniel David Elena Elizabeth Emily Emma Francisco François Hans Isabel
+    Jacques James Jane Javier Jean Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen
+    Klaus Laura Linda Lucía Luis Lukas Manuel Maria María Marie Mark Martin Mary Matthew Michael
+    Michel Miguel Monika Nathalie Nicolas Olivia Pablo Patricia Paul Pedro Peter Petra Philippe
+    Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
 """)
 # Words that make two capitalised words a place, an organisation or a role rather than a person.
 NOT_A_PERSON = _any_of("""

@@ -118,7 +118,8 @@ def cohort_thresholds(measured: DataFrame, tolerance: float, least_docs: int) ->
     failing that of the whole corpus. These come from merging sketches, not from another scan.
     """
     values = _per_signal(lambda signal: [F.when(~F.col("base_failed"), signal.value).alias("x")])
-    sketches = build_sketches(measured.select("cohort", F.inline(values)), ["cohort", "signal"], "x")
+    observed = measured.select("cohort", F.inline(values))
+    sketches = build_sketches(observed, ["cohort", "signal"], "x")
     pooled = settle(sketches).withColumn("pool", F.explode(_pools(F.col("cohort"))))
     key = ["pool", "signal"]
     quartiles = read_quantiles(merge_sketches(pooled, key), key, {"q1": 0.25, "q3": 0.75})

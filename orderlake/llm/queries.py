@@ -1,4 +1,4 @@
-"""Each operator applied to the whole corpus of a data folder, with a compact result per document."""
+"""Each operator applied to the whole corpus of a data folder, with a short result per document."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +28,14 @@ CONTEXT_TOKENS = 1024
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of each document, and whether it meets the standard of its language and source."""
+    """Each document's measures, and whether it meets the standard of its language and source."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *measures, "base_failed", "kept", _listed("outliers"))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document states, how restrictive they are, and the sentences behind them."""
+    """The licences that each document states, how restrictive they are, and by which sentences."""
     scanned = with_licenses(read_documents(spark, data_dir))
     return scanned.select(
         "doc_id", _listed("licenses"), "license_category", _listed("license_sentences")
@@ -84,7 +84,7 @@ def export_tokens(
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shuffled corpus of the same size in which each source weighs the square root of its size."""
+    """A shuffled corpus of equal size in which each source weighs the square root of its own."""
     return mix_sources(read_documents(spark, data_dir))
 
 
@@ -103,7 +103,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of its base spans of personal data, and all its spans."""
+    """Per document, counts and a digest of its base spans of personal data, and all its spans."""
 
     def written(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -128,7 +128,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What goes from each document if every passage of 100 bytes stays only where it comes first."""
+    """What each document loses if every passage of 100 bytes stays only where it comes first."""
     return with_repeats_removed(read_documents(spark, data_dir)).select(
         "doc_id",
         _n_bytes(),

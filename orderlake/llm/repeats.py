@@ -38,7 +38,7 @@ _MOST_SEGMENT_WINDOWS = 256
 
 
 def with_repeats_removed(docs: DataFrame, window: int = 100, group_limit: int = 1024) -> DataFrame:
-    """Add ``removed_spans``, the maximal runs of repeated UTF-8 bytes, and the rest, ``kept_bytes``.
+    """Add ``removed_spans``, the maximal runs of repeated UTF-8 bytes, and ``kept_bytes``.
 
     A byte is removed if it lies in ``window`` bytes that also start earlier: in a document with
     a smaller id, or earlier in the same one. Windows may overlap, never cross documents, and are

@@ -43,7 +43,8 @@ def prose(seed: int, n_words: int = 120, lang: str = "en") -> str:
     """Sentences of invented words, some lines of them."""
     draw = random.Random(seed)
     words = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(n_words))
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in words)
+    breaks = {" ": 30, ", ": 2, ". ": 2, ".\n": 1}
+    return "".join(word + draw.choices(list(breaks), breaks.values())[0] for word in words)
 
 
 def documents_table(rows: Iterable[tuple]) -> pa.Table:

@@ -5,7 +5,8 @@ from orderlake.llm.queries import benchmark_overlap
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import benchmark_table, documents, rows_by_sql
 
-ITEMS = [(1, "A b c d e"), (2, "b, c, d"), (2, "b c d"), (3, "É x"), (None, "zz"), (4, ""), (5, None)]
+ITEMS = [(1, "A b c d e"), (2, "b, c, d"), (2, "b c d"), (3, "É x")]
+ITEMS += [(None, "zz"), (4, ""), (5, None)]
 TEXTS = ["> Say: a-B\nc; then c d e!", "a b x c d", "É X é x", "zz zz top", None]
 
 
@@ -21,7 +22,7 @@ def test_the_overlap_matches_its_sql(spark, scattered, corpus_dir):
 
 
 @pytest.mark.parametrize("most_broadcast_bytes", [0, 1 << 20])
-def test_hits_are_the_same_whether_or_not_windows_are_broadcast(given, scattered, most_broadcast_bytes):
+def test_hits_are_the_same_with_and_without_a_broadcast(given, scattered, most_broadcast_bytes):
     found = with_benchmark_hits(*given, 3, most_broadcast_bytes).orderBy("doc_id").collect()
     assert [(row.n_words, list(map(tuple, row.hit_spans)), row.item_ids) for row in found] == [
         (8, [(1, 4), (5, 8)], [1]),

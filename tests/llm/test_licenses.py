@@ -15,7 +15,7 @@ BSD_GRANT = """Redistribution and use in source and binary forms, with or withou
 """
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n * notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-ENDORSE = "3. Neither the name of the holder may be used to endorse or promote products derived from it. "
+ENDORSE = "3. No holder's name may be used to endorse or promote products derived from it. "
 AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY WARRANTIES ARE DISCLAIMED. '
 FOREIGN = "This software may not be used on Sundays. "
 MIT = """Permission is hereby granted, free of charge, to any person obtaining
@@ -23,8 +23,9 @@ MIT = """Permission is hereby granted, free of charge, to any person obtaining
 #
 # The above copyright notice and this permission notice shall be
 # included in all copies or substantial portions of the Software."""
-GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the
-GNU {}General Public License as published by the Free Software Foundation, either version {} of it."""
+GPL = """This program is free software: you can redistribute it and/or modify it under
+the terms of the GNU {}General Public License as published by the Free Software
+Foundation, either version {} of it."""
 
 CASES = {
     COPYRIGHT + BSD_GRANT + SOURCE + BINARY + ENDORSE + AS_IS: (["BSD-3-Clause"], "permissive"),
@@ -40,13 +41,13 @@ CASES = {
     "Released under GPLv3.": (["GPL-3.0"], "copyleft"),
     "Released under the GPL.": (["GPL"], "copyleft"),
     "// SPDX-License-Identifier: Apache-2.0 OR MIT": (["Apache-2.0", "MIT"], "permissive"),
-    "This is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
+    "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "RELEASED   UNDER\nTHE MIT LICENCE": (["MIT"], "permissive"),
     "Licensed under CC BY 4.0. Photos are licensed under CC BY-NC-SA 3.0.": (
         ["CC-BY-4.0", "CC-BY-NC-SA-3.0"],
         "restricted",
     ),
-    "Available under the Creative Commons Attribution-ShareAlike License": (["CC-BY-SA"], "copyleft"),
+    "Available under Creative Commons Attribution-ShareAlike": (["CC-BY-SA"], "copyleft"),
     "This text is released into the public domain.": (["Public-Domain"], "public_domain"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "The MIT License is a short one.": ([], "unknown"),

@@ -45,7 +45,8 @@ def test_sources_reach_their_weights_with_poisson_counts(docs, scattered):
 
 def test_by_default_a_source_weighs_the_root_of_its_size(docs):
     shares = {row.source: row.share for row in source_rates(docs).collect()}
-    assert shares == pytest.approx({"hot": 80 / 142, "mid": 40 / 142, None: 20 / 142, "rare": 2 / 142})
+    roots = {"hot": 80, "mid": 40, None: 20, "rare": 2}
+    assert shares == pytest.approx({name: n / sum(roots.values()) for name, n in roots.items()})
 
 
 def test_the_order_is_global_and_depends_on_the_seed_alone(spark, docs):

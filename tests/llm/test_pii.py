@@ -56,7 +56,7 @@ def by_plain_patterns(text: str) -> tuple:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(d := digits(v)) <= 19 and passes_luhn(d)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 15 < len(d := digits(v)) < 20 and passes_luhn(d)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
     }
     spans = [

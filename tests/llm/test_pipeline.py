@@ -17,7 +17,8 @@ LEAKS = [(3000, prose(8) + ITEM.replace(" ", ", ", 3) + prose(9))]
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("planted"), CLEAN + JUNK + COPIES + LEAKS, [(1, ITEM)])
+    rows = CLEAN + JUNK + COPIES + LEAKS
+    return data_folder(tmp_path_factory.mktemp("planted"), rows, [(1, ITEM)])
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_tokens_are_written_in_the_order_of_the_mix(outputs):
     assert [row["start"] for row in tokens] == [0, *ends[:-1]]
 
 
-def test_a_run_that_keeps_losing_shuffle_output_gives_the_same(spark, data_dir, outputs, losing_shuffles):
+def test_losing_shuffle_output_changes_nothing(spark, data_dir, outputs, losing_shuffles):
     expected = [tuple(row.values()) for row in outputs["token_output"]]
     assert_same_rows(corpus_pipeline.run(spark, data_dir), expected)
 

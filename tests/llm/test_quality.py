@@ -55,7 +55,8 @@ def test_merged_sketches_give_quantiles_within_their_error(spark, scattered):
     rows = spark.createDataFrame([(n % 7, x) for n, x in enumerate(values)], "part int, x double")
     parts = sketches.build_sketches(rows, ["part"], "x").withColumn("all", F.lit(0))
     levels = {"low": 0.05, "middle": 0.5, "high": 0.99}
-    found = sketches.read_quantiles(sketches.merge_sketches(parts, ["all"]), ["all"], levels).first()
+    whole = sketches.merge_sketches(parts, ["all"])
+    found = sketches.read_quantiles(whole, ["all"], levels).first()
     assert found.n == len(values)
     for name, level in levels.items():
         exact = np.quantile(values, level, method="inverted_cdf")

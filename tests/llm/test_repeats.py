@@ -72,7 +72,7 @@ def test_the_removed_bytes_are_those_of_remembering_every_window(spark, corpus_d
 def test_splitting_the_groups_of_a_very_common_passage_changes_nothing(spark, scattered):
     draw, common = random.Random(0), prose(0, 12, "de")
     texts = {
-        n: prose(n, 5, "ru") + common[draw.randrange(30) :] + prose(-n, 5) + "ab" * draw.randrange(400)
+        n: prose(n, 5, "ru") + common[draw.randrange(30) :] + prose(-n, 5) + "ab" * (n % 400)
         for n in draw.sample(range(1, 1000), 200)
     }
     rows = with_repeats_removed(documents(spark, texts.items()), window=40, group_limit=3).collect()

@@ -26,7 +26,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, stored_texts
 
 FRAGMENTS = [*" \n\t\r\x00\x1f\x85\xa0   　́aAΣéà漢😀1.=", "'s", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
+TEXTS = st.lists(st.text() | TRICKY, min_size=1)
 QUICKLY = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
