@@ -11,9 +11,10 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "propriet
 
 # A sentence is legal wording only if it holds one of these.
 LEGAL_WORDS = (
-    "cc by", "cc0", "copyright", "creative commons", "endorse", "free software", "gpl", "liab",
-    "licen", "misrepresented", "permission", "public domain", "redistribut", "reserv", "réserv",
-    "source distribution", "this software", "vorbehalten", "warrant",
+    "cc by", "cc0", "copyright", "creative commons", "derechos reservados", "droits réservés",
+    "endorse or promote", "free software", "gpl", "in no event", "licen", "rechte vorbehalten",
+    "redistribut", "released under", "rights reserved", "software is provided", "source versions",
+    "the public domain", "this software",
 )
 
 _GRANT = (

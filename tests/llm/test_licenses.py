@@ -52,6 +52,7 @@ CASES = {
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "The MIT License is a short one.": ([], "unknown"),
     "They studied at MIT under an Apache elder.": ([], "none"),
+    "We reserved a reliable car with their permission.": ([], "none"),
     "": ([], "none"),
     None: ([], "none"),
 }
