@@ -6,15 +6,24 @@ stage reads it, so a lost executor never costs more than part of one stage. No d
 no documents out.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import read_benchmark, read_documents, settle
+from orderlake.llm.corpus import read_benchmark, read_documents
 from orderlake.llm.decontamination import drop_contaminated
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.near_duplicates import drop_near_duplicates
 from orderlake.llm.quality import filter_quality
 from orderlake.llm.queries import export_tokens
+from orderlake.sources.folder import TemporaryFolder
+from orderlake.sources.workspace import scratch_scope, shared_folder
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +47,15 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return mix_sources(packed).select("row.*")
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row as token ids, in the order of its files so that the shuffle holds.
 
     Returns, read back from the token files, each row's id, place, length and checksum.
     """
     as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
-    return export_tokens(docs, as_stored)
+    return export_tokens(docs, as_stored, folder)
 
 
 STAGES = [
@@ -56,9 +67,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the result of the last."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the result of the last.
+
+    The token files outlast the application only if they are given a ``token_folder``.
+    """
+    *stages, (last, encode) = STAGES
+    between_stages = TemporaryFolder(spark, shared_folder(spark), "orderlake-stages")
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in [*stages, (last, partial(encode, folder=token_folder))]:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(between_stages / name)
+        docs = spark.read.parquet(between_stages / name)
+        log.info("%s left %d rows", name, docs.count())
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="a new folder for the token files")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.data_dir, args.token_folder)
+
+
+if __name__ == "__main__":
+    main()

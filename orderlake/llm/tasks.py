@@ -120,7 +120,7 @@ def _ship_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     folder = TemporaryFolder(spark, shared_folder(spark), "orderlake-code")
-    name = f"{Path(folder.path).name}.zip"
+    name = f"{folder.name}.zip"
     folder.write_new(name, content.getvalue())
     spark.sparkContext.addPyFile(folder / name)
     _equipped.add(spark.sparkContext)

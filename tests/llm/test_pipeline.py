@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from orderlake.llm.token_files import read_token_files
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import AWKWARD_TEXTS, data_folder, prose
 
@@ -69,4 +70,5 @@ def test_losing_shuffle_output_changes_nothing(spark, data_dir, outputs, losing_
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []
+    corpus_pipeline.main([data_folder(tmp_path, []), str(tmp_path / "tokens")])
+    assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
