@@ -59,7 +59,7 @@ def prefilter(
 
 @dataclass(frozen=True)
 class Scope:
-    """The counted ``rows`` that a job is about, or without any, everything."""
+    """The ``rows`` that a job is about, at most ``n_rows``. Without any, it is about everything."""
 
     rows: DataFrame | None = None
     n_rows: int | None = None

@@ -13,7 +13,7 @@ from orderlake.functions.times import utc_now
 from orderlake.operators.keys import keys_after
 from orderlake.schemas import BUS_RECORDS
 from orderlake.sources.folder import Folder
-from orderlake.sources.tables import NEVER_TOO_OLD, table_path
+from orderlake.sources.tables import NEVER_TOO_OLD, share_among_cores, table_path
 
 # A broker whose sequence numbers do not fit 64 bits adds them, as sortable text, in this column.
 LONG_SEQUENCE = "long_sequence_number"
@@ -32,7 +32,7 @@ def bus_path(data_dir: str) -> str:
 def read_bus(spark: SparkSession, path: str) -> DataFrame:
     """All records in a bus file or folder."""
     records = spark.read.schema(BUS_RECORDS).parquet(path, recursiveFileLookup=True)
-    return _with_text_payload(records)
+    return _with_text_payload(share_among_cores(records, path))
 
 
 def stream_bus(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.schemas import TABLES
+from orderlake.session import core_count
+from orderlake.sources.folder import Folder
 
 # By default a file stream silently skips a file dated a week before the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+# A task reads at least a row group, but far less than that is worth parsing in parallel.
+_ROW_GROUP_BYTES = 2**27
+_BYTES_WORTH_SHARING = 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def share_among_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of a single file that the scan cannot split, for costly work on each."""
+    file = Folder(rows.sparkSession, path)
+    if file.is_file() and _BYTES_WORTH_SHARING <= file.size() < _ROW_GROUP_BYTES:
+        return rows.repartition(core_count(rows.sparkSession))
+    return rows
+
+
 def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A handful of constant rows. Unlike ``createDataFrame`` it starts no Python workers."""
 

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import Scope, lookup
+from orderlake.operators.joins import Scope, lookup, prefilter
 from orderlake.schemas import ITEM_KEY, ITEMS
 from orderlake.sources.store import Change, Table
+from orderlake.sources.workspace import materialize
 from orderlake.warehouse.arrivals import Tracked
 from orderlake.warehouse.tables import KeyedTable
 from orderlake.warehouse.writing import append_rows
@@ -51,20 +52,19 @@ def take_backlog(change: Change, fact: KeyedTable, staged: Tracked, members: lis
     added, by whichever job. Some items wait for ever, so while it stays what the fact last saw,
     only those with a new order row are looked at again.
     """
-    notes = change.notes(fact)
-    new = staged.arrivals("items", notes.get("seen"))
-    has_all_waiting = new.are_all or members != notes["members"]
-    items, scope = new.rows.withColumn("is_new", F.lit(True)), Scope()
-    if not new.are_all:
-        waiting = change.read(waiting_for(fact)).withColumn("is_new", F.lit(False))
-        if not has_all_waiting:
-            orders = staged.arrivals("orders", notes["seen"]).rows.select("order_id")
-            waiting = Scope.of(orders).narrow(waiting, "order_id")
-        scope = Scope.of(items.unionByName(waiting))
-        items = scope.rows
+    notes, loaded = change.notes(fact), change.read(fact)
+    seen, has_new_members = notes.get("seen"), members != notes.get("members")
     notes.update(seen=staged.marks, members=members)
-    unloaded = _not_among(items, scope.narrow(change.read(fact), *ITEM_KEY))
-    return Backlog(change, fact, unloaded, scope, has_all_waiting)
+    new = staged.arrivals("items", seen)
+    if new.are_all:
+        return Backlog(change, fact, _not_among(new.rows, loaded), Scope(), has_all_waiting=True)
+
+    waiting = change.read(waiting_for(fact)).withColumn("is_new", F.lit(False))
+    if not has_new_members:
+        waiting = prefilter(waiting, staged.arrivals("orders", seen).rows, "order_id")
+    candidates = Scope.of(new.rows.withColumn("is_new", F.lit(True)).unionByName(waiting))
+    due = materialize(_not_among(candidates.rows, candidates.narrow(loaded, *ITEM_KEY)))
+    return Backlog(change, fact, due, Scope(due, candidates.n_rows), has_new_members)
 
 
 def _not_among(items: DataFrame, loaded: DataFrame) -> DataFrame:

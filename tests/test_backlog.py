@@ -98,12 +98,12 @@ def test_small_loads_after_a_history(lake, staging, orders_joined, deduplicate):
     staging.add("stg_orders", order("no_order", hour=50))
     copies = [("old2", 2)] * (1 if deduplicate else 2)
     assert staging.refresh(deduplicate) == [("no_order", 1), *copies, ("old3", 2)]
-    assert orders_joined[-1] == {"no_order", "old1", "old2", "old3"}
+    assert orders_joined[-1] == {"no_order", "old2", "old3"}
 
     before = lake.warehouse.snapshot()
     staging.add_member("product", "not_yet")
     assert staging.refresh(deduplicate) == [("old0", 2)]
-    assert orders_joined[-1] == {"no_order", "old0"}
+    assert orders_joined[-1] == {"old0"}
     after = lake.warehouse.snapshot()
     assert after.folders(DIM_PRODUCT) != before.folders(DIM_PRODUCT)
     assert (after.folders(DIM_CUSTOMER) == before.folders(DIM_CUSTOMER)) == deduplicate
