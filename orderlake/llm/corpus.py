@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
 from orderlake.session import defaults
-from orderlake.sources.tables import table_path
+from orderlake.sources.tables import share_among_cores, table_path
 from orderlake.sources.workspace import materialize
 
 ROW_KEY = "row_key"
+MOST_BROADCAST_BYTES = 64 << 20
 
 _FRUGAL_WRITES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -18,7 +19,8 @@ _FRUGAL_WRITES = {
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and whatever else it holds."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    path = table_path(data_dir, "documents")
+    return share_among_cores(spark.read.parquet(path), path)
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,15 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """Mark settled rows for a broadcast join if they take at most ``most_bytes`` as JSON.
+
+    That spares the documents on the other side their shuffle. Larger tables are shuffled.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= most_bytes else rows
+
+
 def row_key(*also: str) -> Column:
     """Identifies a row by id, text and ``also``, so that null and repeated ids mix nothing up."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"), *also).alias(ROW_KEY)
@@ -50,7 +61,7 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, *also: str) -> DataFrame:
     """Each row, packed as the struct ``doc``, beside what ``findings`` has under its row key."""
     packed = docs.select(F.struct("*").alias("doc"), row_key(*also))
-    return lookup(packed, findings, ROW_KEY).drop(ROW_KEY)
+    return lookup(packed, broadcast_if_small(settle(findings)), ROW_KEY).drop(ROW_KEY)
 
 
 def unpack(rows: DataFrame) -> DataFrame:

@@ -7,14 +7,22 @@ characters other than letters and digits. So case, punctuation and line breaks h
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import ROW_KEY, attach, row_key, settle, unpack, whole_text
+from orderlake.llm.corpus import (
+    MOST_BROADCAST_BYTES,
+    ROW_KEY,
+    attach,
+    broadcast_if_small,
+    row_key,
+    settle,
+    unpack,
+    whole_text,
+)
 from orderlake.llm.expressions import ascii_lower, cut, find_all, gaps, let, merged, or_empty, span
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"[a-zA-Z0-9\P{ASCII}]+"
 
 WINDOW_WORDS = 10
-MOST_BROADCAST_BYTES = 128 << 20
 
 
 def with_benchmark_hits(
@@ -76,14 +84,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int, most_bytes: int) ->
         .groupBy("hash", "n", F.col("wording").alias("wanted"))
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("item_ids")
-    size, lengths = wanted.agg(F.sum(row_bytes), F.collect_set("n")).first()
-    if (size or 0) <= most_bytes:
-        wanted = F.broadcast(wanted)
 
     # Documents are scanned once for each length that a window of the benchmark has.
+    lengths = sorted(wanted.agg(F.collect_set("n")).first()[0])
     scans = docs.select(row_key(), _words()).withColumn("n", F.explode(F.lit(lengths or [width])))
-    candidates = _windows(scans, width).join(wanted.drop("n"), "hash")
+    known = broadcast_if_small(wanted.drop("n"), most_bytes)
+    candidates = _windows(scans, width).join(known, "hash")
 
     # Verifying after the join, not in its condition, spells out only windows with a known hash.
     def verified(value: Column) -> Column:
@@ -93,7 +99,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int, most_bytes: int) ->
         merged(verified(span(F.col("at"), F.col("at") + F.col("n")))).alias("hit_spans"),
         F.sort_array(F.array_distinct(F.flatten(verified(F.col("item_ids"))))).alias("item_ids"),
     )
-    return settle(hits).where(F.size("hit_spans") > 0)
+    return hits.where(F.size("hit_spans") > 0)
 
 
 def _words() -> Column:

@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 
 from orderlake.llm.chosen_path import Forest, candidate_links
 from orderlake.llm.confirmation import confirmed_links
-from orderlake.llm.corpus import settle, unpack, whole_text
+from orderlake.llm.corpus import broadcast_if_small, settle, unpack, whole_text
 from orderlake.llm.shingles import shingle_sets, signatures
 from orderlake.llm.tasks import Columns, map_portions
 from orderlake.operators.components import component_roots
@@ -54,24 +54,33 @@ def drop_near_duplicates(
     the other columns breaks ties.
     """
     groups = _groups(docs, forest, shingle_words, block_sets)
-    kept_ids = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    verdicts = groups.withColumn("is_kept", F.col("doc_id") == F.col("component_id"))
+    contested = settle(verdicts.where("NOT is_kept OR n_rows > 1").select("doc_id", "is_kept"))
     others = F.to_json(F.struct("*").dropFields("text"))
-    rows = docs.where(F.isnotnull("doc_id")).select(
+    rows = docs.select(
         F.struct("*").alias("doc"),
         F.col("doc_id").cast("long"),
         F.struct(F.xxhash64(whole_text()), F.xxhash64(others)).alias("rank"),
     )
-    kept = first_per_key(rows, ["doc_id"], "rank").join(kept_ids, "doc_id", "left_semi")
-    return kept.select("doc.*").union(docs.where(F.isnull("doc_id")))
+    kept = lookup(rows, broadcast_if_small(contested), "doc_id", "left_anti")
+    if not (repeated := contested.where("is_kept")).isEmpty():
+        copies = lookup(rows, repeated, "doc_id", "left_semi")
+        kept = kept.unionByName(first_per_key(copies, ["doc_id"], "rank"))
+    return kept.select("doc.*")
 
 
 def _groups(docs: DataFrame, forest: Forest, width: int, block_sets: int) -> DataFrame:
-    """``n_shingles`` and ``component_id`` for each ``doc_id``."""
+    """``n_rows``, ``n_shingles`` and ``component_id`` for each ``doc_id``."""
     texts = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), "text"
     )
-    sketches = map_portions(texts, partial(_sketch, width), _SKETCH, "text", 1 << 18)
-    sketches = settle(first_per_key(sketches, ["doc_id"], "text_hash"))
+    sketch = F.struct("text_hash", "n_shingles", "digest", "signature")
+    sketches = settle(
+        map_portions(texts, partial(_sketch, width), _SKETCH, "text", 1 << 18)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_rows"), F.min(sketch).alias("sketch"))
+        .select("doc_id", "n_rows", "sketch.*")
+    )
     sets = settle(first_per_key(sketches.where(F.col("n_shingles") > 0), ["digest"], "doc_id"))
 
     candidates = candidate_links(sets.select("doc_id", "signature"), forest)
@@ -82,7 +91,7 @@ def _groups(docs: DataFrame, forest: Forest, width: int, block_sets: int) -> Dat
     smallest = F.coalesce("root", "doc_id").alias("id")
     grouped = lookup(sets, roots, "doc_id").select("digest", smallest)
     return lookup(sketches, grouped, "digest").select(
-        "doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id")
+        "doc_id", "n_rows", "n_shingles", F.coalesce("id", "doc_id").alias("component_id")
     )
 
 

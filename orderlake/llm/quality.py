@@ -74,7 +74,7 @@ def judge_quality(docs: DataFrame, tolerance: float = 3.0, least_docs: int = 200
 def filter_quality(docs: DataFrame, tolerance: float = 3.0, least_docs: int = 200) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged and as often as they were given."""
     judged = _judged(docs, tolerance, least_docs)
-    rejected = settle(judged.where(~F.col("kept")).select(ROW_KEY, "kept").distinct())
+    rejected = judged.where(~F.col("kept")).select(ROW_KEY, "kept").distinct()
     return attach(docs, rejected, "lang", "source").where(F.isnull("kept")).select("doc.*")
 
 
