@@ -9,7 +9,6 @@ from orderlake.sources.tables import share_among_cores, table_path
 from orderlake.sources.workspace import materialize
 
 ROW_KEY = "row_key"
-MOST_BROADCAST_BYTES = 64 << 20
 
 _FRUGAL_WRITES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -39,7 +38,7 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, most_bytes: int = 32 << 20) -> DataFrame:
     """Mark settled rows for a broadcast join if they take at most ``most_bytes`` as JSON.
 
     That spares the documents on the other side their shuffle. Larger tables are shuffled.

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import (
-    MOST_BROADCAST_BYTES,
     ROW_KEY,
     attach,
     broadcast_if_small,
@@ -23,6 +22,7 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"[a-zA-Z0-9\P{ASCII}]+"
 
 WINDOW_WORDS = 10
+MOST_BROADCAST_BYTES = 256 << 20
 
 
 def with_benchmark_hits(
