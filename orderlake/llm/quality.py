@@ -45,7 +45,7 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.7, two_sided=True),
+    Signal("word_length", "word_chars", "n_words", 1.0, two_sided=True),
     Signal("symbols", "n_symbols", "n_words", 0.03),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.13),
     Signal("repeated_words", "n_repeat_words", "n_words", 0.13),
