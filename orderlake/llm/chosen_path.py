@@ -8,7 +8,8 @@ threshold so share one child per node on average, while dissimilar ones soon par
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from orderlake.sources.tables import union_all
 
 # Sets go down so many levels on their own, before a shuffle tells which nodes are still large.
 _DESCENTS = (4, 8)
+# The share of missed pairs that comparing signatures may cause. A lax comparison costs little.
+_MISSES_BY_SIGNATURE = 0.01
 
 
 @dataclass(frozen=True)
@@ -45,46 +48,61 @@ class Forest:
     def fork_chance(self) -> float:
         return 1 / self.threshold - 1
 
-    @property
+    @cached_property
     def n_trees(self) -> int:
-        """Half of the misses allowed may come from pairs that share no deepest node."""
-        parted = 0.0
+        """Judged by the deepest nodes, and over every share of tokens that a pair may agree in."""
+        agreement, parted = np.linspace(0, 1, SIGNATURE_LENGTH + 1), 0.0
         for _ in range(sum(_DESCENTS)):
-            on_one_branch = 1 - self.threshold * (1 - parted)
+            on_one_branch = 1 - agreement * (1 - parted)
             parted = (1 - self.fork_chance) * on_one_branch + self.fork_chance * on_one_branch**2
-        return math.ceil(math.log((1 - self.recall) / 2, parted)) if parted else 1
+        allowed = (1 - self.recall) * (1 - _MISSES_BY_SIGNATURE)
+        return next(n for n in count(1) if self._agreement_chances @ parted**n <= allowed)
 
     @property
     def fewest_equal_tokens(self) -> int:
-        """The other half may come from pairs whose signatures agree in fewer places than this."""
+        """Sets whose signatures agree in fewer places are not worth comparing in full."""
+        allowed = (1 - self.recall) * _MISSES_BY_SIGNATURE
+        return int(np.searchsorted(np.cumsum(self._agreement_chances), allowed))
+
+    @cached_property
+    def _agreement_chances(self) -> np.ndarray:
+        """How likely a pair at the threshold is to agree in 0, 1, ... places of the signature."""
         n, p = SIGNATURE_LENGTH, self.threshold
-        chances = [math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
-        return int(np.searchsorted(np.cumsum(chances), (1 - self.recall) / 2))
+        return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
 
-def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Links ``doc_id`` to ``other`` that connect each similar pair of ``sets``, maybe indirectly.
+def tree_leaves(sets: DataFrame, forest: Forest) -> DataFrame:
+    """For ``sets`` of ``doc_id`` and ``signature``: a row per leaf ``node`` shared with others.
 
-    ``sets`` has ``doc_id`` and ``signature``. A node yields fewer links than it has sets: a small
-    one a spanning forest of its similar signatures, and one that is still large at the bottom,
-    whose sets agree in twelve tokens, a star.
+    A leaf holds ``n`` sets, of which ``other`` is the first. It is a small node, or one that is
+    still large at the bottom, where its sets agree in twelve tokens.
     """
-    links, descending = [], sets
+    leaves, descending = [], sets
     for levels in _DESCENTS:
         step = partial(_descend, forest, levels)
         placed = map_portions(descending, step, "node long, doc_id long", "signature")
         nodes = placed.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("other"))
         shared = settle(lookup(placed, nodes.where(F.col("n") > 1), "node", "inner"))
 
-        is_small = F.col("n") <= forest.small_node
-        small, large = shared.where(is_small), shared.where(~is_small)
-        signed = lookup(small.select("node", "doc_id"), sets, "doc_id", "inner")
-        compare = partial(_compare_exhaustively, forest.fewest_equal_tokens)
-        links.append(map_groups(signed, "node", compare, "doc_id long, other long", "signature"))
+        leaves.append(shared.where(F.col("n") <= forest.small_node))
+        large = shared.where(F.col("n") > forest.small_node)
         if large.isEmpty():
             break
         descending = lookup(large.select("node", "doc_id"), sets, "doc_id", "inner")
-    return union_all([*links, large.select("doc_id", "other")])
+    return union_all([*leaves, large])
+
+
+def candidate_links(leaves: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Links ``doc_id`` to ``other`` that connect each similar pair of ``sets``, maybe indirectly.
+
+    A leaf yields no more links than it has sets: a small one a spanning forest of its similar
+    signatures, and a large one a star.
+    """
+    is_small = F.col("n") <= forest.small_node
+    signed = lookup(leaves.where(is_small).select("node", "doc_id"), sets, "doc_id", "inner")
+    compare = partial(_compare_exhaustively, forest.fewest_equal_tokens)
+    links = map_groups(signed, "node", compare, "doc_id long, other long", "signature")
+    return links.union(leaves.where(~is_small).select("doc_id", "other"))
 
 
 def _descend(forest: Forest, levels: int, batch: pa.RecordBatch) -> Columns:

@@ -2,12 +2,13 @@
 
 Sets that candidate links connect form a neighbourhood. Nearly all of these fit one tile, where
 every overlap is counted and a spanning forest of the true links comes out. A larger one is
-worked off exactly as well, but without comparing all its pairs:
+worked off in three steps that drop no candidate:
 
 1. Sets with too many shingles that no neighbour has cannot be linked, and are set aside.
 2. The rest is cut into blocks, each joined by the most typical set, the hub. Whatever reaches
    the hub in its block is one component, and needs no comparing with the like of it.
-3. Only the sets left over are compared with all blocks.
+3. Only the sets left over are compared with all blocks. Where they are many, as in a long chain
+   or in several crowds that touch, they are compared only with the sets in their own tree leaves.
 """
 
 from fractions import Fraction
@@ -28,12 +29,17 @@ from orderlake.sources.tables import union_all
 
 # A set counts once more towards a block for each so many shingles.
 _SHINGLES_PER_PLACE = 2048
+# With more blocks of left-over sets, it is cheaper to copy a set once per leaf than per block.
+_MOST_LEFT_BLOCKS = 64
 
 
-def confirmed_links(members: DataFrame, threshold: float, block_sets: int) -> DataFrame:
-    """Links ``doc_id`` to ``root`` that connect exactly what the similar pairs of members connect.
+def confirmed_links(
+    members: DataFrame, leaves: DataFrame, threshold: float, block_sets: int
+) -> DataFrame:
+    """Links ``doc_id`` to ``root`` that connect what the similar pairs of members connect.
 
     ``members`` has ``neighbourhood``, ``doc_id``, ``n_shingles`` and their hashes ``shingles``.
+    ``leaves`` tells each ``node`` that a ``doc_id`` lies in.
     """
     least = Fraction(threshold).limit_denominator(10**6)
     blocks = _block_counts(members, block_sets, "n_blocks")
@@ -55,16 +61,29 @@ def confirmed_links(members: DataFrame, threshold: float, block_sets: int) -> Da
         )
     )
 
-    sets = sets.where(F.col("n_blocks") > 1)
-    left_over = settle(lookup(sets, around_hubs.where("reaches_hub"), "doc_id", "left_anti"))
-    counts = _block_counts(left_over, block_sets, "n_left")
-    left_over, sets = (lookup(side, counts, "neighbourhood", "inner") for side in (left_over, sets))
-    rest = _compare(
+    sets = sets.where(F.col("n_blocks") > 1).select(*members.columns)
+    sets = settle(sets.join(around_hubs.select("doc_id", "reaches_hub").distinct(), "doc_id"))
+    sprawling = _left_blocks(sets, block_sets).where(F.col("n_left") > _MOST_LEFT_BLOCKS)
+    if not sprawling.isEmpty():
+        in_leaves = lookup(sets, sprawling, "neighbourhood", "left_semi").join(leaves, "doc_id")
+        sets = lookup(sets, sprawling, "neighbourhood", "left_anti").unionByName(
+            in_leaves.withColumn("neighbourhood", F.col("node")).select(*sets.columns)
+        )
+    return union_all([links, around_hubs, _left_over_against_all(sets, least, block_sets)])
+
+
+def _left_over_against_all(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    blocks = _block_counts(sets, block_sets, "n_blocks")
+    grids = settle(blocks.join(_left_blocks(sets, block_sets), "neighbourhood"))
+    sets = lookup(sets, grids, "neighbourhood", "inner")
+    # Two left-over sets need to meet only once, so one of them visits just the earlier blocks.
+    own = _own_block("n_left")
+    visited = F.filter(_every_block("n_left"), lambda at: F.col("reaches_hub") | (at < own[0]))
+    return _compare(
         least,
-        _tiled(left_over, _every_block("n_blocks"), _own_block("n_left")),
-        _tiled(sets, _own_block("n_blocks"), _every_block("n_left")),
+        _tiled(sets.where("NOT reaches_hub"), _every_block("n_blocks"), own),
+        _tiled(sets, _own_block("n_blocks"), visited),
     )
-    return union_all([links, around_hubs, rest])
 
 
 def _linkable(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -101,6 +120,10 @@ def _block_counts(sets: DataFrame, block_sets: int, name: str, *more: Column) ->
     return sets.groupBy("neighbourhood").agg(blocks.alias(name), *more)
 
 
+def _left_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
+    return _block_counts(sets.where("NOT reaches_hub"), block_sets, "n_left")
+
+
 def _own_block(count: str) -> Column:
     return F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from orderlake.llm.chosen_path import Forest, candidate_links
+from orderlake.llm.chosen_path import Forest, candidate_links, tree_leaves
 from orderlake.llm.confirmation import confirmed_links
 from orderlake.llm.corpus import broadcast_if_small, settle, unpack, whole_text
 from orderlake.llm.shingles import shingle_sets, signatures
@@ -83,9 +83,11 @@ def _groups(docs: DataFrame, forest: Forest, width: int, block_sets: int) -> Dat
     )
     sets = settle(first_per_key(sketches.where(F.col("n_shingles") > 0), ["digest"], "doc_id"))
 
-    candidates = candidate_links(sets.select("doc_id", "signature"), forest)
+    signed = sets.select("doc_id", "signature")
+    leaves = tree_leaves(signed, forest)
+    candidates = candidate_links(leaves, signed, forest)
     members = _full_sets(component_roots(candidates, "doc_id", "other"), sets, texts, width)
-    links = confirmed_links(members, forest.threshold, block_sets)
+    links = confirmed_links(members, leaves, forest.threshold, block_sets)
     roots = component_roots(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
 
     smallest = F.coalesce("root", "doc_id").alias("id")

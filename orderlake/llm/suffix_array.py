@@ -56,7 +56,7 @@ def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nda
         group_bits = -(-int(group[-1]).bit_length() // 8) * 8
         starts = suffixes[tied]
         keys = (group << (64 - group_bits)) | (words[offset:][starts] >> group_bits)
-        # After the first round the keys are nearly in order, which a merge sort exploits.
+        # After the first pass the keys are nearly in order, which a merge sort exploits.
         order = np.argsort(keys, kind="stable" if offset else None)
         suffixes[tied] = starts[order]
         heads = run_heads(keys[order])

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlake.llm.chosen_path import Forest, candidate_links
+from orderlake.llm import confirmation
+from orderlake.llm.chosen_path import Forest, candidate_links, tree_leaves
 from orderlake.llm.near_duplicates import drop_near_duplicates, with_duplicate_groups
 from orderlake.llm.queries import near_duplicate_groups
 from orderlake.llm.shingles import overlaps, shingle_sets, signatures
@@ -58,6 +59,21 @@ def test_crowds_and_chains_larger_than_any_node_or_block_lose_no_link(spark, sca
     assert_same_rows(grouped.drop("text", "lang", "source"), expected)
 
 
+def test_a_long_chain_with_weak_spots_is_confirmed_leaf_by_leaf(spark, monkeypatch):
+    copies, compare = [], confirmation._compare
+
+    def count_and_compare(least, *tiled):
+        copies.append(sum(sets.count() for sets in tiled))
+        return compare(least, *tiled)
+
+    monkeypatch.setattr(confirmation, "_compare", count_and_compare)
+    # Each text shares 90 of 100 shingles with the next, and every tenth only 88, which is too few.
+    rows = [(n, numbered_words("chain", 10 * n + 2 * (n // 10), 100)) for n in range(1500)]
+    kept = drop_near_duplicates(documents(spark, rows), block_sets=8)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, len(rows), 10))
+    assert sum(copies) < 150 * len(rows)
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     rows = [(n, numbered_words(f"t{n}", 0, 100)) for n in range(600)]
     rows += [(1000 + n, numbered_words(f"t{n}", 0, 80 - n % 2)) for n in range(600)]
@@ -76,7 +92,8 @@ def test_candidate_links_grow_with_a_crowd_and_not_with_its_square(spark):
     texts = pa.array([edited(prose(1), 1, draw) for _ in range(crowd)])
     signed = [tokens.tobytes() for tokens in signatures(shingle_sets(texts, 5))]
     sets = spark.createDataFrame(pa.table({"doc_id": range(crowd), "signature": signed}))
-    assert candidate_links(sets, Forest(0.85)).distinct().count() < 30 * crowd
+    forest = Forest(0.85)
+    assert candidate_links(tree_leaves(sets, forest), sets, forest).distinct().count() < 30 * crowd
 
 
 def test_overlaps_are_exact_for_rare_and_common_shingles():
