@@ -18,6 +18,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 2000
 
 _LETTER = r"\p{L}"
+_LEAST_QUOTA = 30
 _EXCERPT_CHARS = 4 * WINDOW_BYTES
 
 
@@ -46,12 +47,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, ignoring rows without a language or without a letter.
 
-    Training sees at most ``sample_docs`` documents, about equally many of each language where
-    there are enough, and of each an excerpt of 512 characters. Both are chosen by hashing the
-    text, so the model depends on neither ids nor partitioning.
+    Training sees at most ``sample_docs`` distinct texts, about equally many of each language
+    where there are enough, and of each an excerpt of 512 characters. Both are chosen by hashing
+    the text, so the model depends on neither ids nor partitioning.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    counts = usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = sizes.limit(MOST_LANGUAGES + 1).collect()
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     if not counts:
@@ -65,8 +67,10 @@ def fit_language_model(
         "lang",
         F.make_valid_utf8(F.substring("text", start, _EXCERPT_CHARS)).alias("text"),
     )
-    sample = excerpts.orderBy("turn", "lang").limit(sample_docs).toArrow()
-    sample = sample.group_by(["lang", "text"], use_threads=False).aggregate([])
+    # So many documents of each language pass on average, which keeps the final sort small.
+    quota = max(sample_docs / len(counts), _LEAST_QUOTA)
+    drawn = excerpts.where(F.col("turn") < quota).distinct()
+    sample = drawn.orderBy("turn", "lang").limit(sample_docs).toArrow()
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     texts = _normalised(sample["text"].combine_chunks())
     return LanguageModel(tuple(languages), train(texts, classes, steps, seed))
