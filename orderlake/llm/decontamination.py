@@ -2,8 +2,13 @@
 
 Both sides are normalised alike: A to Z are lower-cased, and words are what lies between ASCII
 characters other than letters and digits. So case, punctuation and line breaks hide nothing.
+
+The windows of the corpus are about ten times its size, so they never leave the task that reads it.
+Each is looked up in a broadcast set of hashes, and only those found are spelled out and verified.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +22,16 @@ from orderlake.llm.corpus import (
     whole_text,
 )
 from orderlake.llm.expressions import ascii_lower, cut, find_all, gaps, let, merged, or_empty, span
+from orderlake.operators.joins import lookup
+from orderlake.sources.tables import union_all
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"[a-zA-Z0-9\P{ASCII}]+"
 
 WINDOW_WORDS = 10
 MOST_BROADCAST_BYTES = 256 << 20
+# About what a hash takes in the table that an executor builds of a broadcast.
+_BYTES_PER_HASH = 64
 
 
 def with_benchmark_hits(
@@ -38,7 +47,8 @@ def with_benchmark_hits(
     occurrences of windows, and ``item_ids`` the items of those windows, sorted, each once.
     Texts without words match nothing. An item with a null id makes hits but is not listed.
 
-    The windows are broadcast if they take at most ``most_broadcast_bytes``, else shuffled.
+    A benchmark whose hashes take more than ``most_broadcast_bytes`` is broadcast in parts, with one
+    scan of the documents for each. The result is the same.
     """
     hits = _hits(docs, benchmark, window_words, most_broadcast_bytes)
     n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
@@ -81,25 +91,37 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int, most_bytes: int) ->
     items = benchmark.select("item_id", _words())
     wanted = settle(
         _windows(items.withColumn("n", F.least(F.size("words"), F.lit(width))), width)
-        .groupBy("hash", "n", F.col("wording").alias("wanted"))
+        .groupBy("hash", "n", "wording")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
-    # Documents are scanned once for each length that a window of the benchmark has.
-    lengths = sorted(wanted.agg(F.collect_set("n")).first()[0])
+    # A text is gone through once for each length that a window of the benchmark has.
+    lengths, n_hashes = wanted.agg(F.sort_array(F.collect_set("n")), F.count("*")).first()
     scans = docs.select(row_key(), _words()).withColumn("n", F.explode(F.lit(lengths or [width])))
-    known = broadcast_if_small(wanted.drop("n"), most_bytes)
-    candidates = _windows(scans, width).join(known, "hash")
+    n_parts = math.ceil(n_hashes / max(most_bytes // _BYTES_PER_HASH, 1))
+    suspects = _with_known_hash(_windows(scans, width), wanted.select("hash"), n_parts)
+
+    wordings = broadcast_if_small(wanted.select("wording", "item_ids"), most_bytes)
+    return (
+        lookup(suspects, wordings, "wording", "inner")
+        .groupBy(ROW_KEY)
+        .agg(
+            merged(F.collect_set(span(F.col("at"), F.col("at") + F.col("n")))).alias("hit_spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
+    )
 
-    # Verifying after the join, not in its condition, spells out only windows with a known hash.
-    def verified(value: Column) -> Column:
-        return F.collect_set(F.when(F.col("wording") == F.col("wanted"), value))
 
-    hits = candidates.groupBy(ROW_KEY).agg(
-        merged(verified(span(F.col("at"), F.col("at") + F.col("n")))).alias("hit_spans"),
-        F.sort_array(F.array_distinct(F.flatten(verified(F.col("item_ids"))))).alias("item_ids"),
-    )
-    return hits.where(F.size("hit_spans") > 0)
+def _with_known_hash(windows: DataFrame, hashes: DataFrame, n_parts: int) -> DataFrame:
+    """The windows with one of ``hashes``. Several parts take turns, to be in memory one by one."""
+
+    def found_in(part: DataFrame) -> DataFrame:
+        return windows.join(F.broadcast(part), "hash", "left_semi")
+
+    if n_parts <= 1:
+        return found_in(hashes)
+    number = F.pmod("hash", F.lit(n_parts))
+    return union_all(settle(found_in(hashes.where(number == one))) for one in range(n_parts))
 
 
 def _words() -> Column:

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.llm import decontamination
 from orderlake.llm.decontamination import cut_contaminated, drop_contaminated, with_benchmark_hits
 from orderlake.llm.queries import benchmark_overlap
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import benchmark_table, documents, rows_by_sql
+from tests.llm.corpora import benchmark_table, documents, prose, rows_by_sql
 
 ITEMS = [(1, "A b c d e"), (2, "b, c, d"), (2, "b c d"), (3, "É x")]
 ITEMS += [(None, "zz"), (4, ""), (5, None)]
@@ -33,6 +35,31 @@ def test_hits_are_the_same_with_and_without_a_broadcast(given, scattered, most_b
     ]
 
 
+def test_a_benchmark_in_several_parts_sends_only_hits_to_be_verified(spark, scattered, monkeypatch):
+    verified, lookup = [], decontamination.lookup
+
+    def count_and_look_up(suspects, *rest):
+        verified.append(suspects.count())
+        return lookup(suspects, *rest)
+
+    monkeypatch.setattr(decontamination, "lookup", count_and_look_up)
+    items = [(n, prose(1000 + n, 30)) for n in range(10)]
+    rows = [(n, prose(n) + text) for n, text in items] + [(n, prose(n)) for n in range(10, 60)]
+    benchmark = spark.createDataFrame(benchmark_table(items))
+    found = with_benchmark_hits(documents(spark, rows), benchmark, most_broadcast_bytes=5000)
+    hits = {row.doc_id: (row.hit_spans, row.item_ids) for row in found.collect() if row.hit_spans}
+    assert hits == {n: ([(120, 150)], [n]) for n, _ in items}
+    assert verified == [21 * len(items)]
+
+
+def test_a_window_that_only_shares_a_hash_is_no_hit(given, monkeypatch):
+    windows, expected = decontamination._windows, with_benchmark_hits(*given, 3).collect()
+    monkeypatch.setattr(
+        decontamination, "_windows", lambda *of: windows(*of).withColumn("hash", F.col("hash") % 2)
+    )
+    assert sorted(with_benchmark_hits(*given, 3).collect()) == sorted(expected)
+
+
 def test_either_documents_or_spans_are_removed(given):
     assert sorted(row.doc_id for row in drop_contaminated(*given, 3).collect()) == [1, 4]
     rest = [row.text for row in cut_contaminated(*given, 3).orderBy("doc_id").collect()]
