@@ -28,6 +28,8 @@ def job_defaults(spark: SparkSession, on_mount: bool) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A timed refresh waits for each stream to report, which an idle one would do only rarely.
+        "spark.sql.streaming.noDataProgressEventInterval": "500ms",
         # A stream keeps this many state stores for life. Spark's 200 are too many for one machine
         # and too few for a large cluster.
         "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 2 * cores)),

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +13,7 @@ from orderlake.sources.lake import Lake
 from orderlake.streaming import runner
 from orderlake.streaming.consumer import LIVE_INTERVAL, start_consumer
 from orderlake.streaming.staging import start_staging
-from orderlake.warehouse.arrivals import Tracked
+from orderlake.warehouse.arrivals import StagingFiles, Tracked
 from orderlake.warehouse.refresh import is_up_to_date, refresh
 from orderlake.warehouse.staged import Staged
 
@@ -35,9 +34,13 @@ def sync_once(
         catalog.register()
 
 
-def refresh_from_staging(lake: Lake, whole_star: bool = True) -> bool:
+def refresh_from_staging(
+    lake: Lake, whole_star: bool = True, items_as_of: StagingFiles | None = None
+) -> bool:
     """Refresh the warehouse as of today, and tell whether there was anything to do."""
     staged = Tracked.of(Staged(lake.spark, lake.staging))
+    if items_as_of:
+        staged.files.rewind("items", items_as_of)
     if is_due := not is_up_to_date(lake.warehouse.snapshot(), staged, whole_star):
         today = datetime.now(UTC).date()
         refresh(lake.warehouse, staged, today, deduplicate=True, whole_star=whole_star)
@@ -49,18 +52,30 @@ class Deployment:
     """The running consumer and staging streams of a lake, and the refresh that follows them."""
 
     lake: Lake
-    streams: list[StreamingQuery]
+    consumer: list[StreamingQuery]
+    copies: list[StreamingQuery]
     refresh_seconds: float
 
+    @property
+    def streams(self) -> list[StreamingQuery]:
+        return [*self.consumer, *self.copies]
+
     def wait(self) -> None:
         """Keep refreshing until a stream or a refresh fails, and raise its error."""
         while any(stream.isActive for stream in self.streams):
             self.refresh_when_due()
 
     def refresh_when_due(self) -> None:
-        """Let one interval pass, then load what is staged by then. The streams run on meanwhile."""
+        """Let one interval pass, then load the items staged by then. The streams run on meanwhile.
+
+        A fact row never changes, and the streams of payments may lag behind those of items. So each
+        layer first takes one more batch, which brings in the payments that came with these items.
+        """
         runner.watch(self.streams, self.refresh_seconds)
-        refresh_from_staging(self.lake)
+        when_due = StagingFiles(self.lake.spark, self.lake.staging)
+        for layer in (self.consumer, self.copies):
+            runner.await_next_batches(layer)
+        refresh_from_staging(self.lake, items_as_of=when_due)
 
     def catch_up(self) -> bool:
         """Wait until all that has arrived is staged, load it, and tell whether there was any."""
@@ -85,6 +100,8 @@ def deployed(
     """Keep all layers running side by side, and a ``catalog`` current, during a block."""
     if catalog:
         catalog.register()
-    consumer = start_consumer(bus, lake, every, catalog=catalog)
-    with runner.running(chain(consumer, start_staging(lake, every, catalog))) as streams:
-        yield Deployment(lake, streams, refresh_seconds)
+    with (
+        runner.running(start_consumer(bus, lake, every, catalog=catalog)) as consumer,
+        runner.running(start_staging(lake, every, catalog)) as copies,
+    ):
+        yield Deployment(lake, consumer, copies, refresh_seconds)

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -70,6 +71,22 @@ def watch(queries: Sequence[StreamingQuery], seconds: float = float("inf")) -> N
         active[0].awaitTermination(_POLL_SECONDS)
 
 
+def await_next_batches(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until each query has finished a trigger that began after this call, or has ended.
+
+    Unlike ``processAllAvailable``, this returns even if the input never pauses.
+    """
+    called = datetime.now(UTC)
+
+    def is_behind(query: StreamingQuery) -> bool:
+        latest = query.lastProgress
+        return query.isActive and (not latest or datetime.fromisoformat(latest.timestamp) < called)
+
+    while any(map(is_behind, queries)):
+        watch(queries, _POLL_SECONDS)
+    watch(queries, 0)
+
+
 def run(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """See queries through as one job: if one fails, the others stop and its error is raised."""
     with running([queries] if isinstance(queries, StreamingQuery) else queries) as started:

@@ -35,6 +35,10 @@ class StagingFiles:
         states = files.groupBy("table").agg(F.max("modified"), fingerprint()).collect()
         self.states = dict.fromkeys(paths, [0, 0]) | {table: state for table, *state in states}
 
+    def rewind(self, table: str, earlier: "StagingFiles") -> None:
+        """Take one table as it was ``earlier``. Later files are left for the next load."""
+        self._files[table], self.states[table] = earlier._files[table], earlier.states[table]
+
     def have_grown_from(self, table: str, state: list[int]) -> bool:
         """Whether a table that was in ``state`` has since got nothing but later files."""
         newest, expected = state

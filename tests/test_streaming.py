@@ -3,20 +3,24 @@
 from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
+from threading import Event, Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlake import plans
-from orderlake.events.kinds import ITEM, KINDS, ORDER
+from orderlake.events.kinds import ITEM, KINDS, ORDER, PAYMENT
 from orderlake.sources.bus import bus_path, stream_bus
 from orderlake.sources.catalog import Catalog
 from orderlake.sources.folder import Folder
 from orderlake.streaming import consumer, recent, runner
-from orderlake.streaming.deployment import deployed, sync_once
+from orderlake.streaming.deployment import deployed, refresh_from_staging, sync_once
 from orderlake.streaming.live import live_tables
 from orderlake.streaming.recovery import recover_from_archive
+from orderlake.streaming.staging import start_staging
+from orderlake.warehouse.arrivals import StagingFiles
+from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import FACT_TRANSACTIONS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.conftest import configured
@@ -175,7 +179,7 @@ def test_a_failing_sink_ends_the_running_consumer_with_its_error(spark, lake, bu
 
 
 def test_a_failing_refresh_ends_the_deployment_with_its_error(spark, lake, bus, monkeypatch):
-    def fail(_lake):
+    def fail(_lake, **_options):
         raise OSError("made-up outage")
 
     monkeypatch.setattr("orderlake.streaming.deployment.refresh_from_staging", fail)
@@ -237,6 +241,49 @@ def test_late_arrivals_reach_the_catalog_and_with_their_payments_the_star(spark,
     assert len(list(Path(lake.processed(ITEM)).glob("_*/[!.]*"))) == 1
 
 
+def test_a_timed_refresh_waits_for_payments_that_lag_behind_their_items(
+    spark, lake, bus, monkeypatch
+):
+    write_processed, may_write_payments = consumer.write_processed, Event()
+
+    def hold_payments_up(rows, kind, path):
+        if kind is PAYMENT:
+            may_write_payments.wait(60)
+        write_processed(rows, kind, path)
+
+    monkeypatch.setattr(consumer, "write_processed", hold_payments_up)
+    land_members(lake)
+    events = order_event("o1"), payment_event("o1", value=7), item_event("o1")
+    bus.add(*[bus_record(number, event) for number, event in enumerate(events)])
+    with deployed(stream_bus(spark, bus.path), lake, "0.2 seconds", 0.1) as job:
+        for table in ("orders", "items", "customers", "products"):
+            while getattr(Staged(spark, lake.staging), table).isEmpty():
+                runner.watch(job.streams, 0.2)
+        Timer(4, may_write_payments.set).start()
+        job.refresh_when_due()
+    fact = lake.warehouse.read(FACT_TRANSACTIONS)
+    assert_same_rows(fact.select("order_id", "payment_value"), [("o1", 7)])
+
+
+def test_items_staged_while_a_refresh_waits_enter_with_the_next(spark, lake, bus):
+    def loaded():
+        return lake.warehouse.read(FACT_TRANSACTIONS).select("order_id", "payment_value")
+
+    def stage(*numbered: tuple) -> None:
+        bus.add(*[bus_record(*one) for one in numbered])
+        runner.run(consumer.start_consumer(stream_bus(spark, bus.path), lake, every=None))
+        runner.run(start_staging(lake))
+
+    land_members(lake)
+    stage((1, order_event("o1")), (2, item_event("o1")))
+    when_due = StagingFiles(spark, lake.staging)
+    stage((3, payment_event("o1", value=1)), (4, order_event("o2")), (5, item_event("o2")))
+    refresh_from_staging(lake, whole_star=False, items_as_of=when_due)
+    assert_same_rows(loaded(), [("o1", 1)])
+    assert refresh_from_staging(lake, whole_star=False)
+    assert_same_rows(loaded(), [("o1", 1), ("o2", None)])
+
+
 def test_a_recovery_fills_the_gaps_once_even_if_it_is_stopped(spark, lake, bus, monkeypatch):
     def fail(*_):
         raise OSError("made-up outage")
