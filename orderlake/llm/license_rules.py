@@ -107,19 +107,58 @@ _CLAUSES = {
     "|tous droits réservés",
 }
 
+# The headings of long licence texts, by licence, with its category.
+_TITLES = {
+    "AGPL-3.0": ("copyleft", "gnu affero general public license version 3 19 november 2007"),
+    "Apache-2.0": ("permissive", "apache license version 2.0 january 2004"),
+    "EPL-1.0": ("copyleft", "^eclipse public license v 1.0$"),
+    "EPL-2.0": ("copyleft", "^eclipse public license v 2.0$"),
+    "GFDL": ("copyleft", r"gnu free documentation license version 1.\d (?:\d+ )?[a-z]+ 200\d"),
+    "GPL-1.0": ("copyleft", "gnu general public license version 1 february 1989"),
+    "GPL-2.0": ("copyleft", "gnu general public license version 2 june 1991"),
+    "GPL-3.0": ("copyleft", "gnu general public license version 3 29 june 2007"),
+    "LGPL-2.0": ("copyleft", "gnu library general public license version 2 june 1991"),
+    "LGPL-2.1": ("copyleft", "gnu lesser general public license version 2.1 february 1999"),
+    "LGPL-3.0": ("copyleft", "gnu lesser general public license version 3 29 june 2007"),
+    "MPL-1.1": ("copyleft", "^mozilla public license version 1.1$"),
+    "MPL-2.0": ("copyleft", "^mozilla public license version 2.0$"),
+    "PSF-2.0": ("permissive", "^python software foundation license version 2$"),
+}
+# The GNU texts speak of each other, and two others quote a reservation of rights.
+_GNU_MENTIONS = "names_AGPL|names_GPL|names_LGPL"
+_QUOTING_A_RESERVATION = ("MPL-1.1", "PSF-2.0")
+
 UNKNOWN = "unknown"
-SENTENCES = {f"names_{name}": pattern for name, (_, pattern) in _NOTICES.items()} | _CLAUSES
+SENTENCES = (
+    {f"title_{name}": pattern for name, (_, pattern) in _TITLES.items()}
+    | {f"names_{name}": pattern for name, (_, pattern) in _NOTICES.items()}
+    | _CLAUSES
+)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A licence is stated by consecutive legal ``sentences``. ``?`` marks an optional one."""
+    """A licence is stated by consecutive legal ``sentences``.
+
+    ``|`` separates alternatives, ``?`` marks an optional one and ``*`` any number of them.
+    """
 
     license: str
     category: str
     sentences: str
 
 
+def _whole_text(name: str) -> str:
+    """A heading and the terms below it, whose mentions of other licences grant nothing."""
+    terms = [UNKNOWN, "as_is", "no_liability"]
+    if name in _NOTICES:
+        terms.append(f"names_{name}")
+    if "GPL" in name:
+        terms.append(_GNU_MENTIONS)
+    ending = "reserved?" if name in _QUOTING_A_RESERVATION else ""
+    return f"reserved? title_{name} {'|'.join(terms)}* {ending}"
+
+
 # The first rule that matches uses its sentences up. A reservation of rights directly before a
 # grant is part of the copyright line, and only one that is left over closes a work.
 RULES = (
@@ -140,6 +179,7 @@ RULES = (
         "reserved? as_is? no_liability? zlib_grant zlib_origin unknown? zlib_altered",
     ),
     Rule("Unlicense", "public_domain", "unencumbered dedication"),
+    *(Rule(name, category, _whole_text(name)) for name, (category, _) in _TITLES.items()),
     *(Rule(name, category, f"reserved? names_{name}") for name, (category, _) in _NOTICES.items()),
     Rule("Public-Domain", "public_domain", "dedication"),
     Rule("All-Rights-Reserved", "proprietary", "reserved"),

@@ -27,7 +27,7 @@ from orderlake.llm.license_rules import (
 
 # A sentence ends with a stop before white space, or at a line without words. Licence texts are
 # wrapped, so a single line break ends none, and neither does the stop in "v. 2.0".
-_SENTENCE_END = r"[.!?\n](?:(?<=\n)[^\p{L}\p{N}\n]*+\n|(?<!\n| [vV]\.)\s)"
+_SENTENCE_END = r"[.!?\n](?:(?<=\n)[^\p{L}\p{N}\n]*+\n|(?<!\n|\s[vV]\.)\s)"
 _BARE_COPYRIGHT = r"\bcopyright (?:c )?\d"
 
 
@@ -105,8 +105,10 @@ def _matching_rules(identifiers: Column) -> Column:
 
 
 def _literal(rule: Rule) -> Column:
-    def element(name: str) -> str:
-        return f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
+    def element(written: str) -> str:
+        names = "|".join(map(re.escape, written.rstrip("?*").split("|")))
+        # A possessive repeat needs no stack, however many sentences it takes.
+        return f"(?:<(?:{names})>)" + {"?": "?", "*": "*+"}.get(written[-1], "")
 
     return F.struct(
         F.lit(rule.license).alias("license"),

@@ -1,5 +1,7 @@
 """The holders and years in these notices are made up."""
 
+import re
+
 import pytest
 
 from orderlake.llm.license_rules import RULES, SENTENCES, UNKNOWN
@@ -26,8 +28,24 @@ MIT = """Permission is hereby granted, free of charge, to any person obtaining
 GPL = """This program is free software: you can redistribute it and/or modify it under
 the terms of the GNU {}General Public License as published by the Free Software
 Foundation, either version {} of it."""
+APACHE_TEXT = """Apache License
+Version 2.0, January 2004
+
+"License" shall mean the terms and conditions for use, reproduction, and distribution.
+"""
+GPL_TITLE = "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n"
+GPL_TERMS = """This License covers it. You may combine any covered work with a work licensed
+under version 3 of the GNU Affero General Public License.
+"""
 
 CASES = {
+    APACHE_TEXT: (["Apache-2.0"], "permissive"),
+    COPYRIGHT + APACHE_TEXT: (["Apache-2.0"], "permissive"),
+    APACHE_TEXT + "The parser is released under the GPL.": (["Apache-2.0", "GPL"], "copyleft"),
+    APACHE_TEXT + COPYRIGHT: (["All-Rights-Reserved", "Apache-2.0"], "proprietary"),
+    GPL_TITLE + GPL_TERMS: (["GPL-3.0"], "copyleft"),
+    GPL_TITLE + GPL_TERMS + COPYRIGHT + MIT: (["GPL-3.0", "MIT"], "copyleft"),
+    "Subject to the terms of the Mozilla Public License,\nv. 2.0.": (["MPL-2.0"], "copyleft"),
     COPYRIGHT + BSD_GRANT + SOURCE + BINARY + ENDORSE + AS_IS: (["BSD-3-Clause"], "permissive"),
     COPYRIGHT + BSD_GRANT + SOURCE + BINARY + AS_IS: (["BSD-2-Clause"], "permissive"),
     BSD_GRANT + BINARY + SOURCE + AS_IS: ([], "unknown"),
@@ -80,6 +98,11 @@ def test_a_notice_at_the_end_of_a_very_long_text_is_found(spark):
     assert with_licenses(documents(spark, [(1, text)])).first().license_sentences == ["names_MIT"]
 
 
+def test_a_licence_text_may_have_any_number_of_terms(spark):
+    docs = documents(spark, [(1, GPL_TITLE + GPL_TERMS * 5000)])
+    assert with_licenses(docs).first().licenses == ["GPL-3.0"]
+
+
 def test_exactly_the_supplied_notices_are_found_without_a_shuffle(spark, data_dirs):
     result = Result.of(license_findings(spark, data_dirs["sf0.01"]))
     assert dict(result.pick("doc_id", "licenses")) == {
@@ -90,5 +113,5 @@ def test_exactly_the_supplied_notices_are_found_without_a_shuffle(spark, data_di
 
 
 def test_rules_name_only_known_sentences():
-    named = {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()}
+    named = {name for rule in RULES for name in re.findall(r"[^ |?*]+", rule.sentences)}
     assert named == {*SENTENCES, UNKNOWN}
