@@ -19,6 +19,7 @@ from orderlake.llm.repeats import with_repeats_removed
 from orderlake.llm.token_counts import with_token_counts
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.sources.folder import TemporaryFolder
+from orderlake.sources.tables import table_path
 from orderlake.sources.workspace import shared_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -36,7 +37,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, how restrictive they are, and by which sentences."""
-    scanned = with_licenses(read_documents(spark, data_dir))
+    # The scan is too light to be worth the shuffle by which ``read_documents`` spreads one file.
+    scanned = with_licenses(spark.read.parquet(table_path(data_dir, "documents")))
     return scanned.select(
         "doc_id", _listed("licenses"), "license_category", _listed("license_sentences")
     )
