@@ -8,19 +8,20 @@ no documents out.
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import read_benchmark, read_documents
+from orderlake.llm.corpus import data_version, read_benchmark, read_documents, shuffle_settings
 from orderlake.llm.decontamination import drop_contaminated
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.near_duplicates import drop_near_duplicates
 from orderlake.llm.quality import filter_quality
 from orderlake.llm.queries import export_tokens
-from orderlake.sources.folder import TemporaryFolder
+from orderlake.session import defaults
+from orderlake.sources.folder import Folder, OwnFolder, TemporaryFolder
 from orderlake.sources.workspace import scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
@@ -67,31 +68,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    token_folder: str | None = None,
+    work_folder: str | None = None,
+) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the result of the last.
 
-    The token files outlast the application only if they are given a ``token_folder``.
+    The token files outlast the application only if they are given a ``token_folder``, and the
+    results of the other stages only in a ``work_folder``. A later run with that work folder takes
+    over the stages that were finished, unless a file of the documents or the benchmark has changed.
+    The token files are always written anew.
     """
+    if work_folder:
+        work = Folder(spark, f"{work_folder}/{data_version(spark, sf_dir)}")
+    else:
+        work = TemporaryFolder(spark, shared_folder(spark), "orderlake-stages")
+
+    def write(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> str:
+        attempt = OwnFolder(spark, work.path, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+        return attempt.name
+
     *stages, (last, encode) = STAGES
-    between_stages = TemporaryFolder(spark, shared_folder(spark), "orderlake-stages")
     docs = read_documents(spark, sf_dir)
-    for name, stage in [*stages, (last, partial(encode, folder=token_folder))]:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(between_stages / name)
-        docs = spark.read.parquet(between_stages / name)
-        log.info("%s left %d rows", name, docs.count())
-    return docs
+    with defaults(spark, shuffle_settings(spark, sf_dir)):
+        for name, stage in stages:
+            if not work.exists(receipt := f"{name}.done"):
+                work.write_new(receipt, write(name, stage, docs))
+            docs = spark.read.parquet(work / work.read_text(receipt))
+            log.info("%s left %d rows", name, docs.count())
+        return spark.read.parquet(work / write(last, partial(encode, folder=token_folder), docs))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("token_folder", help="a new folder for the token files")
+    parser.add_argument("--work-folder", help="where to keep finished stages for a later run")
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    run(spark, args.data_dir, args.token_folder)
+    run(spark, args.data_dir, args.token_folder, args.work_folder)
 
 
 if __name__ == "__main__":

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup
-from orderlake.session import defaults
-from orderlake.sources.tables import share_among_cores, table_path
+from orderlake.session import defaults, shuffle_partitions
+from orderlake.sources.folder import Folder
+from orderlake.sources.listing import fingerprint, list_files
+from orderlake.sources.tables import share_among_cores, table_path, union_all
 from orderlake.sources.workspace import materialize
 
 ROW_KEY = "row_key"
@@ -14,6 +16,9 @@ _FRUGAL_WRITES = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_STORED_BYTES_PER_PARTITION = 128 << 20
+# Beyond this, keeping track of the shuffle blocks costs more than the spills of larger tasks.
+_MOST_PARTITIONS = 1 << 18
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +32,19 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def data_version(spark: SparkSession, data_dir: str) -> str:
+    """A name that changes with any file of the documents or the benchmark. None is opened."""
+    tables = (list_files(spark, table_path(data_dir, name)) for name in ("documents", "benchmark"))
+    return union_all(tables).agg(F.hex(fingerprint())).first()[0]
+
+
+def shuffle_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Settings that give a larger corpus more shuffle partitions rather than larger ones."""
+    needed = Folder(spark, table_path(data_dir, "documents")).size() // _STORED_BYTES_PER_PARTITION
+    n_partitions = max(shuffle_partitions(spark), min(needed, _MOST_PARTITIONS))
+    return {"spark.sql.shuffle.partitions": str(n_partitions)}
+
+
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
     return F.coalesce("text", F.lit(""))

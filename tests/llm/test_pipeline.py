@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from orderlake.llm.corpus import data_version, shuffle_settings
 from orderlake.llm.token_files import read_token_files
+from orderlake.sources.folder import Folder
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import AWKWARD_TEXTS, data_folder, prose
+from tests.llm.corpora import AWKWARD_TEXTS, benchmark_table, data_folder, prose
 
 ITEM = prose(-1, 30)
 CLEAN = [(n, prose(n), "en", "large" if n % 10 else None) for n in range(10, 310)]
@@ -69,6 +71,43 @@ def test_losing_shuffle_output_changes_nothing(spark, data_dir, outputs, losing_
     assert_same_rows(corpus_pipeline.run(spark, data_dir), expected)
 
 
+def test_a_run_takes_over_the_stages_that_a_failed_one_finished(
+    spark, data_dir, outputs, tmp_path, monkeypatch
+):
+    def fail_while_writing(docs, *_):
+        return docs.where("assert_true(doc_id < 100, 'made-up outage') IS NULL")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(corpus_pipeline, "drop_contaminated", fail_while_writing)
+        corpus_pipeline.run(spark, data_dir, work_folder=str(tmp_path))
+    for finished in ("filter_quality", "drop_near_duplicates"):
+        monkeypatch.setattr(corpus_pipeline, finished, fail_while_writing)
+    resumed = corpus_pipeline.run(spark, data_dir, work_folder=str(tmp_path))
+    assert_same_rows(resumed, [tuple(row.values()) for row in outputs["token_output"]])
+
+
+def test_stages_of_other_documents_are_not_taken_over(spark, tmp_path, monkeypatch):
+    def pass_on(spark, docs, sf_dir, folder=None):
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", pass_on), ("last", pass_on)])
+    for rows in (CLEAN[:2], CLEAN[2:5]):
+        data_dir = data_folder(tmp_path, rows)
+        assert_same_rows(corpus_pipeline.run(spark, data_dir, None, f"{tmp_path}/work"), rows)
+
+
+def test_a_new_benchmark_is_a_new_version_of_the_data(spark, tmp_path):
+    before = data_version(spark, data_folder(tmp_path, CLEAN[:2]))
+    pq.write_table(benchmark_table([(1, ITEM)]), tmp_path / "benchmark.parquet")
+    assert data_version(spark, str(tmp_path)) != before
+
+
+@pytest.mark.parametrize("n_bytes, n_partitions", [(0, 8), (2**40, 8192), (2**50, 2**18)])
+def test_a_larger_corpus_gets_more_partitions(spark, data_dir, monkeypatch, n_bytes, n_partitions):
+    monkeypatch.setattr(Folder, "size", lambda _: n_bytes)
+    assert shuffle_settings(spark, data_dir) == {"spark.sql.shuffle.partitions": str(n_partitions)}
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     corpus_pipeline.main([data_folder(tmp_path, []), str(tmp_path / "tokens")])
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
