@@ -2,12 +2,14 @@
 
 Sets that candidate links connect form a neighbourhood. Nearly all of these fit one tile, where
 every overlap is counted and a spanning forest of the true links comes out. A larger one is
-worked off in three steps that drop no candidate:
+worked off in four steps that drop no candidate:
 
 1. Sets with too many shingles that no neighbour has cannot be linked, and are set aside.
 2. The rest is cut into blocks, each joined by the most typical set, the hub. Whatever reaches
    the hub in its block is one component, and needs no comparing with the like of it.
-3. Only the sets left over are compared with all blocks. Where they are many, as in a long chain
+3. Where many sets are left over, as among the pages of one template, their rarest shingles split
+   them into families. A family that fits one tile holds all partners of these sets.
+4. Only the sets still left are compared with all blocks. Where they are many, as in a long chain
    or in several crowds that touch, they are compared only with the sets in their own tree leaves.
 """
 
@@ -17,20 +19,24 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import settle
 from orderlake.llm.ragged import Ragged, run_heads, smallest_linked
 from orderlake.llm.shingles import overlaps
 from orderlake.llm.tasks import Columns, map_groups, map_portions
+from orderlake.operators.components import component_roots
 from orderlake.operators.joins import lookup
 from orderlake.sources.tables import union_all
 
 # A set counts once more towards a block for each so many shingles.
 _SHINGLES_PER_PLACE = 2048
+# With more blocks of left-over sets, it is cheaper to find families than to copy a set per block.
+_FEW_LEFT_BLOCKS = 8
 # With more blocks of left-over sets, it is cheaper to copy a set once per leaf than per block.
 _MOST_LEFT_BLOCKS = 64
+_SHINGLE_KEY = ["neighbourhood", "shingle"]
 
 
 def confirmed_links(
@@ -63,15 +69,58 @@ def confirmed_links(
 
     sets = sets.where(F.col("n_blocks") > 1).select(*members.columns)
     sets = settle(sets.join(around_hubs.select("doc_id", "reaches_hub").distinct(), "doc_id"))
-    sprawling = _left_blocks(sets, block_sets).where(F.col("n_left") > _MOST_LEFT_BLOCKS)
-    if not sprawling.isEmpty():
-        in_leaves = lookup(sets, sprawling, "neighbourhood", "left_semi").join(leaves, "doc_id")
-        sets = lookup(sets, sprawling, "neighbourhood", "left_anti").unionByName(
-            in_leaves.withColumn("neighbourhood", F.col("node")).select(*sets.columns)
-        )
+    crowded = _left_blocks(sets, block_sets).where(F.col("n_left") > _FEW_LEFT_BLOCKS)
+    if not crowded.isEmpty():
+        kin = _families(lookup(sets, crowded, "neighbourhood", "left_semi"), least, block_sets)
+        in_families = sets.join(kin, "doc_id").withColumn("neighbourhood", F.col("family"))
+        links = links.unionByName(_compare(least, _tiled(in_families)))
+        sets = settle(sets.join(kin.where("is_enclosed"), "doc_id", "left_anti"))
+        sets = _sprawling_by_leaf(sets, leaves, block_sets)
     return union_all([links, around_hubs, _left_over_against_all(sets, least, block_sets)])
 
 
+def _families(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    """The ``family`` of each ``doc_id`` in one that fits a tile, and whether it ``is_enclosed``.
+
+    A partner lacks at most ``slack`` of a set's shingles, so it holds one of the ``slack`` + 1
+    rarest. If few sets hold each of these, they all join its family, and it has no partner outside.
+    """
+    holdings = _holdings(sets)
+    rare = _holder_counts(holdings).where(F.col("holders") <= block_sets)
+    held = settle(lookup(holdings, rare, _SHINGLE_KEY, "inner"))
+
+    left_over = _with_slack(sets, least).where("NOT reaches_hub").select("doc_id", "slack")
+    of_set = Window.partitionBy("doc_id")
+    rarest = settle(
+        held.join(left_over, "doc_id")
+        .withColumn("n_rare", F.count("*").over(of_set))
+        .withColumn("rank", F.row_number().over(of_set.orderBy("holders", "first", "shingle")))
+        .where("n_rare > slack AND rank <= slack + 1")
+        .select("doc_id", *_SHINGLE_KEY)
+    )
+
+    ties = settle(held.join(rarest, _SHINGLE_KEY, "left_semi").select("doc_id", "first").distinct())
+    roots = component_roots(ties, "doc_id", "first").withColumnRenamed("node", "doc_id")
+    enclosed = rarest.select("doc_id", F.lit(True).alias("is_enclosed")).distinct()
+    tied = sets.select("doc_id", "n_shingles").join(ties, "doc_id", "left_semi")
+    kin = tied.join(roots, "doc_id", "left").join(enclosed, "doc_id", "left")
+    kin = kin.withColumn("neighbourhood", F.coalesce("root", "doc_id")).fillna(False, "is_enclosed")
+    too_large = _block_counts(kin, block_sets, "n_blocks").where(F.col("n_blocks") > 1)
+    small = lookup(kin, too_large, "neighbourhood", "left_anti")
+    return settle(small.select("doc_id", F.col("neighbourhood").alias("family"), "is_enclosed"))
+
+
+def _sprawling_by_leaf(sets: DataFrame, leaves: DataFrame, block_sets: int) -> DataFrame:
+    """Replace each neighbourhood with very many left-over sets by the tree leaves of its sets."""
+    sprawling = _left_blocks(sets, block_sets).where(F.col("n_left") > _MOST_LEFT_BLOCKS)
+    if sprawling.isEmpty():
+        return sets
+    in_leaves = lookup(sets, sprawling, "neighbourhood", "left_semi").join(leaves, "doc_id")
+    return lookup(sets, sprawling, "neighbourhood", "left_anti").unionByName(
+        in_leaves.withColumn("neighbourhood", F.col("node")).select(*sets.columns)
+    )
+
+
 def _left_over_against_all(sets: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
     blocks = _block_counts(sets, block_sets, "n_blocks")
     grids = settle(blocks.join(_left_blocks(sets, block_sets), "neighbourhood"))
@@ -87,10 +136,32 @@ def _left_over_against_all(sets: DataFrame, least: Fraction, block_sets: int) ->
 
 
 def _linkable(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The sets that could be linked with a neighbour, with ``n_own``, the shingles only they have.
+    """The sets that could have a partner, with ``n_own``, the shingles that only they have."""
+    own = (
+        _holder_counts(_holdings(sets))
+        .where(F.col("holders") == 1)
+        .groupBy(F.col("first").alias("doc_id"))
+        .agg(F.count("*").alias("n_own"))
+    )
+    known = lookup(_with_slack(sets, least), own, "doc_id").fillna(0, "n_own")
+    return known.where(F.col("n_own") <= F.col("slack"))
+
+
+def _with_slack(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Add ``slack``, the most shingles of a set that a partner can lack.
 
     The best partner possible holds all the other shingles, and is as small as any neighbour.
     """
+    part, whole = least.numerator, least.denominator
+    smallest = sets.groupBy("neighbourhood").agg(F.min("n_shingles").alias("smallest"))
+    as_subset = F.col("n_shingles") * (whole - part) / whole
+    as_smallest = (F.col("n_shingles") * whole - F.col("smallest") * part) / (whole + part)
+    slack = F.floor(F.least(as_subset, as_smallest))
+    return lookup(sets, smallest, "neighbourhood").withColumn("slack", slack)
+
+
+def _holdings(sets: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` of each set."""
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         shingles = Ragged.of_binary(batch["shingles"], "<i8")
@@ -98,19 +169,13 @@ def _linkable(sets: DataFrame, least: Fraction) -> DataFrame:
         return holders | {"shingle": shingles.values}
 
     schema = "neighbourhood long, doc_id long, shingle long"
-    own = (
-        map_portions(sets, list_shingles, schema, "shingles")
-        .groupBy("neighbourhood", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-        .where(F.col("holders") == 1)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_own"))
-    )
-    smallest = sets.groupBy("neighbourhood").agg(F.min("n_shingles").alias("smallest"))
-    known = lookup(lookup(sets, smallest, "neighbourhood"), own, "doc_id").fillna(0, "n_own")
-    most_shared = F.col("n_shingles") - F.col("n_own")
-    least_union = F.col("n_own") + F.greatest(most_shared, "smallest")
-    return known.where(most_shared * least.denominator >= least_union * least.numerator)
+    return map_portions(sets, list_shingles, schema, "shingles")
+
+
+def _holder_counts(holdings: DataFrame) -> DataFrame:
+    """Per shingle of a neighbourhood, the number of its ``holders`` and the ``first`` of them."""
+    first = F.min("doc_id").alias("first")
+    return holdings.groupBy(_SHINGLE_KEY).agg(F.count("*").alias("holders"), first)
 
 
 def _block_counts(sets: DataFrame, block_sets: int, name: str, *more: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from orderlake.llm import confirmation
 from orderlake.llm.chosen_path import Forest, candidate_links, tree_leaves
 from orderlake.llm.near_duplicates import drop_near_duplicates, with_duplicate_groups
 from orderlake.llm.queries import near_duplicate_groups
+from orderlake.llm.ragged import smallest_linked
 from orderlake.llm.shingles import overlaps, shingle_sets, signatures
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose, stored_texts
@@ -41,6 +42,24 @@ def edited(text: str, n_edits: int, draw: random.Random, choices: int = 10**6) -
     return " ".join(words)
 
 
+def templated(page: int, n_own_words: int) -> str:
+    own = (f"page{page}w{at}" for at in range(n_own_words))
+    return " ".join([numbered_words("template", 0, 100), *own])
+
+
+@pytest.fixture
+def copies(monkeypatch) -> list[int]:
+    """How many sets each step of the confirmation has sent to its tiles."""
+    sent, compare = [], confirmation._compare
+
+    def count_and_compare(least, *tiled):
+        sent.append(sum(sets.count() for sets in tiled))
+        return compare(least, *tiled)
+
+    monkeypatch.setattr(confirmation, "_compare", count_and_compare)
+    return sent
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, corpus_dir):
     expected = by_all_pairs(stored_texts(corpus_dir), 85)
     assert_same_rows(near_duplicate_groups(spark, corpus_dir), expected)
@@ -59,14 +78,34 @@ def test_crowds_and_chains_larger_than_any_node_or_block_lose_no_link(spark, sca
     assert_same_rows(grouped.drop("text", "lang", "source"), expected)
 
 
-def test_a_long_chain_with_weak_spots_is_confirmed_leaf_by_leaf(spark, monkeypatch):
-    copies, compare = [], confirmation._compare
+def test_pages_of_one_template_meet_only_their_own_versions(spark, copies):
+    # Two pages share 100 of 130 shingles, which is too few, and two versions of one 114 of 116.
+    rows = [(n, f"{templated(n // 2, 14)} version{n}") for n in range(600)]
+    kept = drop_near_duplicates(documents(spark, rows), block_sets=16)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, len(rows), 2))
+    assert sum(copies) < 3 * len(rows)
 
-    def count_and_compare(least, *tiled):
-        copies.append(sum(sets.count() for sets in tiled))
-        return compare(least, *tiled)
 
-    monkeypatch.setattr(confirmation, "_compare", count_and_compare)
+def test_families_of_any_size_lose_no_link_to_each_other_or_to_bare_pages(spark, scattered):
+    draw = random.Random(0)
+    texts = [
+        edited(templated(page, draw.randrange(4, 30)), draw.randrange(3), draw, choices=1)
+        for page in range(70)
+        for _ in range(draw.choice([1, 2, 2, 3, 5, 12]))
+    ]
+    draw.shuffle(texts)
+    sets = shingle_sets(pa.array(texts), 5)
+    ids = {"doc_id": range(len(texts)), "neighbourhood": [0] * len(texts)}
+    members = spark.createDataFrame(
+        pa.table(ids | {"n_shingles": sets.lengths, "shingles": sets.to_binary()})
+    )
+    one_leaf = members.selectExpr("doc_id", "neighbourhood AS node")
+    links = np.array(confirmation.confirmed_links(members, one_leaf, 0.85, 8).collect())
+    expected = [group for _, _, group, _ in by_all_pairs(dict(enumerate(texts)), 85)]
+    assert smallest_linked(len(texts), links[:, 0], links[:, 1]).tolist() == expected
+
+
+def test_a_long_chain_with_weak_spots_is_confirmed_leaf_by_leaf(spark, copies):
     # Each text shares 90 of 100 shingles with the next, and every tenth only 88, which is too few.
     rows = [(n, numbered_words("chain", 10 * n + 2 * (n // 10), 100)) for n in range(1500)]
     kept = drop_near_duplicates(documents(spark, rows), block_sets=8)
