@@ -91,6 +91,8 @@ _CLAUSES = {
     "include_notice": "copyright notice and this permission notice shall be included in all copies",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "isc_condition": "provided that the above copyright notice and this permission notice appear",
+    "hpnd_grant": "permission to use copy modify (?:and distribute|distribute and sell) this"
+    " software and its (?:associated )?documentation for any purpose",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -103,8 +105,8 @@ _CLAUSES = {
     "dedication": "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
     "as_is": r"software is provided (?:\S+ ){0,12}as is",
     "no_liability": r"in no event (?:shall|will) (?:\S+ ){1,12}liable",
-    "reserved": "all rights reserved|alle rechte vorbehalten|todos los derechos reservados"
-    "|tous droits réservés",
+    "reserved": "all rights reserved(?! are retained)|alle rechte vorbehalten"
+    "|todos los derechos reservados|tous droits réservés",
 }
 
 # The headings of long licence texts, by licence, with its category.
@@ -124,9 +126,12 @@ _TITLES = {
     "MPL-2.0": ("copyleft", "^mozilla public license version 2.0$"),
     "PSF-2.0": ("permissive", "^python software foundation license version 2$"),
 }
-# The GNU texts speak of each other, and two others quote a reservation of rights.
+# The GNU texts speak of each other, and another ends in a form with a reservation of rights.
 _GNU_MENTIONS = "names_AGPL|names_GPL|names_LGPL"
-_QUOTING_A_RESERVATION = ("MPL-1.1", "PSF-2.0")
+_QUOTING_A_RESERVATION = ("MPL-1.1",)
+# The wording of a licence begins with its holders, and maybe a remark or two on what it covers.
+_HOLDERS = "reserved? unknown? unknown?"
+_BSD = f"{_HOLDERS} bsd_grant bsd_source bsd_binary"
 
 UNKNOWN = "unknown"
 SENTENCES = (
@@ -141,6 +146,7 @@ class Rule:
     """A licence is stated by consecutive legal ``sentences``.
 
     ``|`` separates alternatives, ``?`` marks an optional one and ``*`` any number of them.
+    Several ``reserved`` in a row count as one.
     """
 
     license: str
@@ -159,20 +165,17 @@ def _whole_text(name: str) -> str:
     return f"reserved? title_{name} {'|'.join(terms)}* {ending}"
 
 
-# The first rule that matches uses its sentences up. A reservation of rights directly before a
-# grant is part of the copyright line, and only one that is left over closes a work.
+# The first rule that matches uses its sentences up. Reservations of rights before a grant are
+# part of its copyright lines, and only one that is left over closes a work.
 RULES = (
-    Rule(
-        "BSD-4-Clause",
-        "permissive",
-        "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement",
-    ),
-    Rule("BSD-3-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
-    Rule("BSD-2-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary as_is"),
-    Rule("MIT", "permissive", "reserved? mit_grant include_notice"),
-    Rule("MIT-0", "permissive", "reserved? mit_grant as_is"),
-    Rule("ISC", "permissive", "reserved? isc_grant isc_condition"),
-    Rule("0BSD", "permissive", "reserved? isc_grant as_is"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising bsd_endorsement"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorsement"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD} as_is"),
+    Rule("MIT", "permissive", f"{_HOLDERS} mit_grant include_notice"),
+    Rule("MIT-0", "permissive", f"{_HOLDERS} mit_grant as_is"),
+    Rule("ISC", "permissive", f"{_HOLDERS} isc_grant isc_condition"),
+    Rule("0BSD", "permissive", f"{_HOLDERS} isc_grant as_is"),
+    Rule("HPND", "permissive", f"{_HOLDERS} hpnd_grant"),
     Rule(
         "Zlib",
         "permissive",

@@ -101,6 +101,7 @@ def _matching_rules(identifiers: Column) -> Column:
 
     rules = F.array(*map(_literal, RULES))
     sequence = F.array_join(F.transform(identifiers, lambda one: F.format_string("<%s>", one)), "")
+    sequence = F.regexp_replace(sequence, "(?:<reserved>)++", "<reserved>")
     return F.aggregate(rules, state(sequence, F.slice(rules, 1, 0)), apply)["matched"]
 
 

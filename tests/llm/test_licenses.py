@@ -37,8 +37,21 @@ GPL_TITLE = "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n"
 GPL_TERMS = """This License covers it. You may combine any covered work with a work licensed
 under version 3 of the GNU Affero General Public License.
 """
+HPND = """Permission to use, copy, modify, and distribute this software and its
+documentation for any purpose and without fee is hereby granted."""
+PSF_TEXT = """PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2
+
+Licensee may use it, provided that the words "All Rights Reserved" are retained in it.
+"""
 
 CASES = {
+    COPYRIGHT * 3 + MIT: (["MIT"], "permissive"),
+    COPYRIGHT + "More copyrights may follow.\n" + MIT: (["MIT"], "permissive"),
+    COPYRIGHT + FOREIGN * 3 + MIT: (["All-Rights-Reserved", "MIT"], "proprietary"),
+    f"{MIT}\n{COPYRIGHT * 2}": (["All-Rights-Reserved", "MIT"], "proprietary"),
+    COPYRIGHT + HPND: (["HPND"], "permissive"),
+    PSF_TEXT: (["PSF-2.0"], "permissive"),
+    PSF_TEXT + COPYRIGHT: (["All-Rights-Reserved", "PSF-2.0"], "proprietary"),
     APACHE_TEXT: (["Apache-2.0"], "permissive"),
     COPYRIGHT + APACHE_TEXT: (["Apache-2.0"], "permissive"),
     APACHE_TEXT + "The parser is released under the GPL.": (["Apache-2.0", "GPL"], "copyleft"),
@@ -103,6 +116,11 @@ def test_a_licence_text_may_have_any_number_of_terms(spark):
     assert with_licenses(docs).first().licenses == ["GPL-3.0"]
 
 
+def test_a_licence_may_have_any_number_of_holders(spark):
+    docs = documents(spark, [(1, COPYRIGHT * 5000 + MIT)])
+    assert with_licenses(docs).first().licenses == ["MIT"]
+
+
 def test_exactly_the_supplied_notices_are_found_without_a_shuffle(spark, data_dirs):
     result = Result.of(license_findings(spark, data_dirs["sf0.01"]))
     assert dict(result.pick("doc_id", "licenses")) == {
