@@ -14,6 +14,7 @@ from orderlake.events.kinds import KINDS
 from orderlake.events.reconciliation import reconcile, summarize
 from orderlake.events.replay import replay
 from orderlake.operators.sampling import shuffled_sample
+from orderlake.retention import erase_lapsed
 from orderlake.sources.brokers import CONNECTORS, broker_writer, stream_broker
 from orderlake.sources.bus import publish, stream_bus
 from orderlake.sources.catalog import Catalog
@@ -106,6 +107,13 @@ def _compact(lake: Lake, args: argparse.Namespace) -> None:
     Catalog(lake, args.database).register()
 
 
+def _erase(lake: Lake, args: argparse.Namespace) -> None:
+    """Erase lapsed customers' personal data, and print the old folders that must be removed."""
+    superseded = erase_lapsed(lake, args.active_since)
+    Catalog(lake, args.database).register()
+    print(*superseded, sep="\n")
+
+
 def _register(lake: Lake, args: argparse.Namespace) -> None:
     """Register the processed folders in the catalog, or pick up their new partitions."""
     Catalog(lake, args.database).register()
@@ -218,6 +226,14 @@ def _parser() -> argparse.ArgumentParser:
     option = job("compact", _compact, catalog)
     option("--before", type=date.fromisoformat, required=True, help="the first date still open")
 
+    option = job("erase", _erase, catalog)
+    option(
+        "--active-since",
+        type=date.fromisoformat,
+        required=True,
+        help="spare the customers who bought or were staged on this date or later",
+    )
+
     job("register", _register, catalog)
 
     option = job("reconcile", _reconcile, output)

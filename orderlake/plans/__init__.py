@@ -113,6 +113,7 @@ from orderlake.plans.star.dimensions import (
     load_dim_customer,
     load_dim_product,
 )
+from orderlake.plans.star.erasure import erase_lapsed_customers
 from orderlake.plans.star.facts import (
     assign_surrogate_keys,
     fact_asof_dimensions,
@@ -150,6 +151,7 @@ __all__ = [
     "dim_payments",
     "dim_product_upsert",
     "double_submitted_orders",
+    "erase_lapsed_customers",
     "fact_asof_dimensions",
     "fact_fanout_audit",
     "fact_inferred_members",

@@ -11,7 +11,7 @@ from orderlake.operators.ordered import with_previous
 from orderlake.session import side_by_side
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import open_lake
-from orderlake.sources.tables import literal_table, read_table, table_path, union_all
+from orderlake.sources.tables import current_path, literal_table, read_table, table_path, union_all
 from orderlake.warehouse.staged import Staged
 from orderlake.warehouse.tables import NARROW_TEXT_BYTES, TEXT_BYTES
 
@@ -111,7 +111,7 @@ def staging_dedup(spark: SparkSession, data_dir: str, repaired_dir: str | None =
             )
 
         for table in ("stg_customers", "stg_products"):
-            if Folder(spark, table_path(data_dir, table)).exists():
+            if Folder(spark, current_path(spark, data_dir, table)).exists():
                 write(read_table(spark, data_dir, table), table)
         return union_all(side_by_side(spark, repair, KINDS))
 

@@ -12,7 +12,7 @@ from orderlake.session import defaults
 from orderlake.sources.compaction import date_folder
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake
-from orderlake.sources.tables import table_path
+from orderlake.sources.tables import current_path
 
 # Finding partitions needs their names only, not a listing of every partition's files.
 _NAMES_ONLY = {"spark.sql.hive.gatherFastStats": "false"}
@@ -43,7 +43,10 @@ class Catalog:
         for kind in KINDS:
             self._create(kind.table, kind.schema, lake.processed(kind), *kind.partition_columns)
         for name in ("customers", "products"):
-            self._create(name, TABLES[f"stg_{name}"], table_path(lake.staging, f"stg_{name}"))
+            folder = current_path(spark, lake.staging, f"stg_{name}")
+            self._create(name, TABLES[f"stg_{name}"], folder)
+            location = _quoted(Folder(spark, folder).qualified())
+            spark.sql(f"ALTER TABLE {self.name(name)} SET LOCATION {location}")
 
         with defaults(spark, _NAMES_ONLY):
             spark.catalog.recoverPartitions(self.name(ORDER.table))

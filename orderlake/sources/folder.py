@@ -21,6 +21,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def qualified(self) -> str:
+        """The path with its scheme, independent of any working folder."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

@@ -1,7 +1,9 @@
 """Reading the tables of a data folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,50 @@ _BYTES_WORTH_SHARING = 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them."""
+    """Where a table is first written: one Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+class Editions:
+    """The folders that a table of a data folder has had.
+
+    A plain folder cannot change all at once. So a table is replaced by writing a new folder, and
+    then a numbered pointer to it.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self._data, self._name, self._pointers = Folder(spark, data_dir), name, f"_editions/{name}"
+
+    def current(self) -> str:
+        latest = self._count()
+        name = self._data.read_text(f"{self._pointers}/{latest}") if latest else self._name
+        return table_path(self._data.path, name)
+
+    def superseded(self) -> list[str]:
+        """The folders that nothing reads any more, also those of replacements that failed."""
+        own = (f"{self._name}.parquet", f"{self._name}-edition-")
+        folders = {self._data / name for name in self._data.names_in("") if name.startswith(own)}
+        return sorted(folders - {self.current()})
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new folder, which becomes the table if the block ends without an error."""
+        number, name = self._count() + 1, f"{self._name}-edition-{uuid4().hex}"
+        yield table_path(self._data.path, name)
+        self._data.write_new(f"{self._pointers}/{number}", name)
+
+    def _count(self) -> int:
+        return sum(name.isdigit() for name in self._data.names_in(self._pointers))
+
+
+def current_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies now: at its ``table_path``, unless it was replaced."""
+    return Editions(spark, data_dir, name).current()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(current_path(spark, data_dir, name))
 
 
 def share_among_cores(rows: DataFrame, path: str) -> DataFrame:

@@ -55,6 +55,15 @@ class FileSink:
             self._announce({name.partition("/")[0] for name in moved if "=" in name})
 
 
+def hand_over_batches(old: Folder, new: Folder) -> None:
+    """Finish the batches of a ``FileSink``, and mark them as added in the folder succeeding it."""
+    for batch_id in old.names_in("_batches"):
+        if not batch_id.endswith(".draft"):
+            attempt = old.read_text(f"_batches/{batch_id}")
+            old.move_up(attempt)
+            new.write_new(f"_batches/{batch_id}", attempt)
+
+
 def start_changing(
     stream: DataFrame,
     store: Store,

@@ -3,7 +3,7 @@
 Each copy is a file stream, whose checkpoint is the ledger of the files already loaded.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,9 +20,10 @@ from orderlake.sources.catalog import Catalog
 from orderlake.sources.csv_files import parse_exports, stream_export_lines
 from orderlake.sources.folder import Folder
 from orderlake.sources.lake import Lake
-from orderlake.sources.tables import NEVER_TOO_OLD, empty_table, table_path
+from orderlake.sources.listing import fingerprint, list_files
+from orderlake.sources.tables import NEVER_TOO_OLD, Editions, current_path, empty_table
 from orderlake.streaming import runner
-from orderlake.streaming.sinks import FileSink, cached
+from orderlake.streaming.sinks import FileSink, cached, hand_over_batches
 
 REJECTED_LINES = schemas.schema(file_name=schemas.STRING, line=schemas.STRING)
 
@@ -98,14 +99,34 @@ def start_export_copy(
         with cached(parse_exports(batch, export.file_schema)) as lines:
             for sink in sinks:
                 sink.add(lines, batch_id)
+        if current_path(lake.spark, lake.staging, export.staging_table) != target:
+            raise RuntimeError(f"{export.staging_table} was replaced; start its copy again")
 
     writer = runner.for_each_batch(stream_export_lines(lake.spark, source), write_batch)
     return runner.start(writer, lake.checkpoint(export.staging_table), every)
 
 
+def rewrite_staged_export(
+    lake: Lake, export: Export, transform: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace an export's staging table by its transformed rows. Its copy then goes on in these."""
+
+    def state_of_files() -> int:
+        return list_files(lake.spark, old).agg(fingerprint()).first()[0]
+
+    editions = Editions(lake.spark, lake.staging, export.staging_table)
+    with editions.replacing() as new:
+        old = editions.current()
+        hand_over_batches(Folder(lake.spark, old), Folder(lake.spark, new))
+        as_read = state_of_files()
+        transform(read_staged_export(lake, export)).write.mode("append").parquet(new)
+        if state_of_files() != as_read:
+            raise RuntimeError(f"{export.staging_table} grew meanwhile; stop its copy first")
+
+
 def read_staged_export(lake: Lake, export: Export) -> DataFrame:
     """An export's staging table, with the name of the file that each row came from."""
-    path = table_path(lake.staging, export.staging_table)
+    path = current_path(lake.spark, lake.staging, export.staging_table)
     return lake.spark.read.schema(export.staging_schema).parquet(path)
 
 
@@ -117,7 +138,7 @@ def read_rejected_lines(lake: Lake, export: Export) -> DataFrame:
 def _prepare(lake: Lake, source: str, table: str, schema: StructType) -> str:
     """Create the watched folder and the staging table if they are missing; return the table."""
     Folder(lake.spark, source).create()
-    target = table_path(lake.staging, table)
+    target = current_path(lake.spark, lake.staging, table)
     if not Folder(lake.spark, target).exists():
         empty_table(lake.spark, schema).write.mode("ignore").parquet(target)
     return target

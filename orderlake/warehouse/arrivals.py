@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import is_before
 from orderlake.sources.folder import Folder
 from orderlake.sources.listing import file_modified, fingerprint, list_files
-from orderlake.sources.tables import table_path, union_all
+from orderlake.sources.tables import current_path, union_all
 from orderlake.warehouse.staged import ARRIVAL_COLUMNS, Staged
 
 
@@ -26,7 +26,7 @@ class StagingFiles:
     """The files that the staging tables of a data folder had at one moment."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        paths = {table: table_path(data_dir, f"stg_{table}") for table in ARRIVAL_COLUMNS}
+        paths = {table: current_path(spark, data_dir, f"stg_{table}") for table in ARRIVAL_COLUMNS}
         present = [table for table, path in paths.items() if Folder(spark, path).exists()]
         self._files = {table: list_files(spark, paths[table]) for table in present}
         if not self._files:
