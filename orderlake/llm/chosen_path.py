@@ -3,7 +3,8 @@
 The method follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
 (2018). Each node of a tree chooses one or two places of the MinHash signature, 1 / threshold on
 average, and sends each of its sets to the child named by the set's token there. Two sets at the
-threshold so share one child per node on average, while dissimilar ones soon part.
+threshold so share one child per node on average, while dissimilar ones soon part. A crowd of near
+copies never parts, and every fork would copy it, so a node that holds one is not split further.
 """
 
 import math
@@ -23,8 +24,8 @@ from orderlake.llm.tasks import Columns, map_groups, map_portions
 from orderlake.operators.joins import lookup
 from orderlake.sources.tables import union_all
 
-# Sets go down so many levels on their own, before a shuffle tells which nodes are still large.
-_DESCENTS = (4, 8)
+# Sets go down so many levels on their own, before a shuffle tells which nodes are worth splitting.
+_DESCENTS = (4, 4, 4)
 # The share of missed pairs that comparing signatures may cause. A lax comparison costs little.
 _MISSES_BY_SIGNATURE = 0.01
 
@@ -74,22 +75,28 @@ class Forest:
 def tree_leaves(sets: DataFrame, forest: Forest) -> DataFrame:
     """For ``sets`` of ``doc_id`` and ``signature``: a row per leaf ``node`` shared with others.
 
-    A leaf holds ``n`` sets, of which ``other`` is the first. It is a small node, or one that is
-    still large at the bottom, where its sets agree in twelve tokens.
+    A leaf holds ``n`` sets, of which ``other`` is the first. It is a small node, or the union of
+    the large nodes with that first set which hold a crowd or have reached the bottom.
     """
-    leaves, descending = [], sets
+    small, unsplit, descending = [], [], sets
     for levels in _DESCENTS:
         step = partial(_descend, forest, levels)
         placed = map_portions(descending, step, "node long, doc_id long", "signature")
-        nodes = placed.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("other"))
-        shared = settle(lookup(placed, nodes.where(F.col("n") > 1), "node", "inner"))
+        # The many nodes below the roots are cheaper to compute twice than to store.
+        shared = settle(_shared_nodes(settle(placed) if small else placed))
 
-        leaves.append(shared.where(F.col("n") <= forest.small_node))
+        small.append(shared.where(F.col("n") <= forest.small_node))
         large = shared.where(F.col("n") > forest.small_node)
         if large.isEmpty():
             break
+        sets = settle(lookup(sets, large.select("doc_id").distinct(), "doc_id", "left_semi"))
+        crowds = settle(_crowded_nodes(large, sets, forest))
+        unsplit.append(lookup(large, crowds, "node", "left_semi"))
+        large = lookup(large, crowds, "node", "left_anti")
         descending = lookup(large.select("node", "doc_id"), sets, "doc_id", "inner")
-    return union_all([*leaves, large])
+    # Many trees find the same crowd, which is kept once.
+    united = union_all([*unsplit, large]).select(F.xxhash64("other").alias("node"), "doc_id")
+    return union_all([*small, settle(_shared_nodes(united.distinct()))])
 
 
 def candidate_links(leaves: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
@@ -105,6 +112,32 @@ def candidate_links(leaves: DataFrame, sets: DataFrame, forest: Forest) -> DataF
     return links.union(leaves.where(~is_small).select("doc_id", "other"))
 
 
+def _shared_nodes(placed: DataFrame) -> DataFrame:
+    """The rows of each ``node`` with several sets, their number ``n`` and the first, ``other``."""
+    nodes = placed.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("other"))
+    return lookup(placed, nodes.where(F.col("n") > 1), "node", "inner")
+
+
+def _crowded_nodes(shared: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` whose sets are, on average, worth comparing in full with its first."""
+    firsts = sets.select(F.col("doc_id").alias("other"), F.col("signature").alias("first"))
+    pairs = lookup(shared.select("doc_id", "other").distinct(), sets, "doc_id", "inner")
+    pairs = lookup(pairs, firsts, "other", "inner")
+    agreed = map_portions(pairs, _count_equal, "doc_id long, other long, n_equal long", "signature")
+    return (
+        lookup(shared, agreed, ["doc_id", "other"], "inner")
+        .groupBy("node")
+        .agg(F.avg("n_equal").alias("n_equal"))
+        .where(F.col("n_equal") >= forest.fewest_equal_tokens)
+        .select("node")
+    )
+
+
+def _count_equal(batch: pa.RecordBatch) -> Columns:
+    n_equal = (_tokens(batch) == _tokens(batch, "first")).sum(axis=1)
+    return {"doc_id": batch["doc_id"], "other": batch["other"], "n_equal": n_equal}
+
+
 def _descend(forest: Forest, levels: int, batch: pa.RecordBatch) -> Columns:
     """The nodes that sets reach from their ``node``, or without one from all the roots."""
     tokens, row = _tokens(batch), np.arange(len(batch))
@@ -138,5 +171,5 @@ def _compare_exhaustively(fewest_equal: int, batch: pa.RecordBatch) -> Columns:
     return {"doc_id": ids, "other": ids[root]}
 
 
-def _tokens(batch: pa.RecordBatch) -> np.ndarray:
-    return Ragged.of_binary(batch["signature"], "<u2").values.reshape(-1, SIGNATURE_LENGTH)
+def _tokens(batch: pa.RecordBatch, column: str = "signature") -> np.ndarray:
+    return Ragged.of_binary(batch[column], "<u2").values.reshape(-1, SIGNATURE_LENGTH)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlake.llm import confirmation
+from orderlake.llm import chosen_path, confirmation
 from orderlake.llm.chosen_path import Forest, candidate_links, tree_leaves
 from orderlake.llm.near_duplicates import drop_near_duplicates, with_duplicate_groups
 from orderlake.llm.queries import near_duplicate_groups
@@ -60,6 +60,21 @@ def copies(monkeypatch) -> list[int]:
     return sent
 
 
+@pytest.fixture
+def split_rows(monkeypatch) -> list[int]:
+    """How many rows each splitting of large nodes has made."""
+    made, map_portions = [], chosen_path.map_portions
+
+    def map_and_count(rows, *how):
+        mapped = map_portions(rows, *how)
+        if "node" in rows.columns:
+            made.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(chosen_path, "map_portions", map_and_count)
+    return made
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, corpus_dir):
     expected = by_all_pairs(stored_texts(corpus_dir), 85)
     assert_same_rows(near_duplicate_groups(spark, corpus_dir), expected)
@@ -135,6 +150,18 @@ def test_candidate_links_grow_with_a_crowd_and_not_with_its_square(spark):
     assert candidate_links(tree_leaves(sets, forest), sets, forest).distinct().count() < 30 * crowd
 
 
+def test_a_crowd_is_not_copied_down_the_trees_and_keeps_the_links_at_its_fringe(spark, split_rows):
+    draw = random.Random(0)
+    texts = [edited(prose(1, 300), draw.randrange(1, 4), draw) for _ in range(300)]
+    fringe = [edited(prose(1, 300), draw.randrange(4, 25), draw) for _ in range(30)]
+    texts += [*fringe, *(edited(text, 2, draw) for text in fringe)]
+    draw.shuffle(texts)
+    grouped = with_duplicate_groups(documents(spark, enumerate(texts)), Forest(0.85))
+    expected = by_all_pairs(dict(enumerate(texts)), 85)
+    assert_same_rows(grouped.drop("text", "lang", "source"), expected)
+    assert sum(split_rows) < 20 * len(texts)
+
+
 def test_overlaps_are_exact_for_rare_and_common_shingles():
     draw = random.Random(0)
     texts = [*AWKWARD_TEXTS, *(edited(prose(1), 5, draw, choices=2) for _ in range(30))]
