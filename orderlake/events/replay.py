@@ -16,17 +16,26 @@ REPLAYED = {
 }
 
 
-def replayed_events(archive: DataFrame, kind: EventKind) -> DataFrame:
+def replayed_events(
+    archive: DataFrame, kind: EventKind, known: DataFrame | None = None
+) -> DataFrame:
     """One valid event of ``kind`` per key, with its ``n_copies`` in the archive.
 
     The archive keeps no arrival order, so of a key's copies the one with the smallest values
-    survives. That makes a replay repeatable.
+    survives. That makes a replay repeatable. The keys of the rows ``known`` are left out; null
+    keys are equal.
     """
     events = valid_events(archive.select(F.col("json_str").alias("payload")), kind)
     values = [n for n in kind.schema.names if n in events.columns and n not in kind.key]
+    copies = events.select(*kind.key, F.struct(*values).alias("values"))
+    if known is not None:
+        # Known keys are grouped along with the events, which a join would shuffle a second time.
+        copies = copies.unionByName(known.select(*kind.key), allowMissingColumns=True)
+    survivor = F.when(F.every(F.isnotnull("values")), F.min("values"))
     return (
-        events.groupBy(*kind.key)
-        .agg(F.min(F.struct(*values)).alias("values"), F.count("*").alias("n_copies"))
+        copies.groupBy(*kind.key)
+        .agg(survivor.alias("values"), F.count("*").alias("n_copies"))
+        .where(F.isnotnull("values"))
         .select(*kind.key, "values.*", "n_copies", utc_now().alias("ingested_at"))
     )
 

@@ -37,6 +37,8 @@ def job_defaults(spark: SparkSession, on_mount: bool) -> dict[str, str]:
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
         # List date folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Every layer stores the long ids again, and the default codec hardly shrinks them.
+        "spark.sql.parquet.compression.codec": "zstd",
     }
     return settings | _ON_A_MOUNT if on_mount else settings
 

@@ -20,6 +20,9 @@ from orderlake.streaming.sinks import FileSink, cached
 
 # How often a consumer that is left running writes its tables.
 LIVE_INTERVAL = "5 seconds"
+# As plain text the archive outweighs all other layers. One task reads a whole gzip file, so a large
+# batch is written as many files.
+_ARCHIVE_FILES = {"compression": "gzip", "maxRecordsPerFile": "100000"}
 
 
 def start_consumer(
@@ -45,9 +48,10 @@ def start_consumer(
 
 
 def start_raw_archive(bus: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append every payload, untouched, to the raw zone as JSON files."""
+    """Append every payload, untouched, to the raw zone as gzipped JSON files."""
     writer = bus.select(F.col("payload").alias("json_str")).writeStream.format("json")
-    return runner.start(writer.option("path", lake.raw), lake.checkpoint("raw"), every)
+    writer = writer.options(path=lake.raw, **_ARCHIVE_FILES)
+    return runner.start(writer, lake.checkpoint("raw"), every)
 
 
 def start_processed(

@@ -24,9 +24,8 @@ def recover_from_archive(lake: Lake) -> None:
     def fill_gaps(kind: EventKind) -> None:
         sink = processed_sink(lake, kind)
         name = next(name for n in count() if not sink.finish(name := f"recovery-{n}"))
-        archived, stored = replayed_events(lake.read_raw(), kind), lake.read_processed(kind)
-        same_key = [archived[column].eqNullSafe(stored[column]) for column in kind.key]
-        sink.add(processed_rows(archived.join(stored, same_key, "left_anti"), kind), name)
+        missing = replayed_events(lake.read_raw(), kind, known=lake.read_processed(kind))
+        sink.add(processed_rows(missing, kind), name)
 
     side_by_side(lake.spark, fill_gaps, KINDS)
     runner.run(start_staging(lake))

@@ -307,6 +307,37 @@ def test_a_recovery_fills_the_gaps_once_even_if_it_is_stopped(spark, lake, bus,
     assert (first, second.order_id) == (loaded, "o2")
 
 
+def test_a_recovery_shuffles_the_archived_events_once(spark, lake, bus, scattered, monkeypatch):
+    shuffles, write = [], consumer.write_processed
+
+    def count_and_write(rows, *where):
+        shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        write(rows, *where)
+
+    land_members(lake)
+    events = [order_event("o1"), item_event("o1"), payment_event("o1"), item_event("o1", 2)]
+    bus.add(*[bus_record(number, event) for number, event in enumerate(events)])
+    records = stream_bus(spark, bus.path)
+    runner.run(consumer.start_raw_archive(records, lake))
+    seen = records.where(F.col("sequence_number") < 3)
+    runner.run(consumer.start_processed(seen, lake, kind) for kind in KINDS)
+    monkeypatch.setattr(consumer, "write_processed", count_and_write)
+    recover_from_archive(lake)
+    assert [lake.read_processed(kind).count() for kind in KINDS] == [1, 2, 1]
+    assert shuffles == [1, 1, 1]
+
+
+def test_the_archive_and_the_processed_tables_are_stored_compressed(spark, lake, bus):
+    bus.add(*[bus_record(number, item_event("o1", number)) for number in range(500)])
+    records = stream_bus(spark, bus.path)
+    runner.run(consumer.start_raw_archive(records, lake))
+    runner.run(consumer.start_processed(records, lake, ITEM))
+    payloads = [row.json_str for row in lake.read_raw().collect()]
+    stored = sum(file.stat().st_size for file in Path(lake.raw).glob("part-*"))
+    assert len(set(payloads)) == 500 and 0 < 5 * stored < sum(map(len, payloads))
+    assert {name.split(".")[-2] for name in lake.read_processed(ITEM).inputFiles()} == {"zstd"}
+
+
 def test_a_payment_in_a_later_batch_lifts_the_unpaid_flag(spark, lake, bus):
     def matches():
         table = plans.stream_order_payment_join(spark, bus.data_dir, lake.root)
