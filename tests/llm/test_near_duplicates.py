@@ -162,6 +162,14 @@ def test_a_crowd_is_not_copied_down_the_trees_and_keeps_the_links_at_its_fringe(
     assert sum(split_rows) < 20 * len(texts)
 
 
+def test_dropping_a_group_that_outgrows_a_small_node_splits_no_node(spark, split_rows):
+    draw = random.Random(0)
+    rows = [(n, edited(prose(n % 2, 300), 1, draw)) for n in range(400)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert split_rows == [0]
+
+
 def test_overlaps_are_exact_for_rare_and_common_shingles():
     draw = random.Random(0)
     texts = [*AWKWARD_TEXTS, *(edited(prose(1), 5, draw, choices=2) for _ in range(30))]
